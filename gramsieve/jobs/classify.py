@@ -3,20 +3,20 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramsieve.model.classifier import Model, fit, train
 from gramsieve.model.config import ModelConfig
 from gramsieve.operators.corpus import select_paths, unlabelled_corpus
 from gramsieve.operators.labels import known_labels, parse_verdicts
-from gramsieve.operators.manifests import align_labels, blank_lines, resolve
+from gramsieve.operators.manifests import align_labels, audit, blank_lines, resolve
 from gramsieve.operators.metrics import accuracy, with_expected
 from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.sizing import Pinned, pin
 from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
-from gramsieve.sources.files import decode, missing_files, qualify, read_files
+from gramsieve.sources.files import missing_files, qualify, with_text
 from gramsieve.sources.lines import read_lines
 from gramsieve.sources.predictions import read_predictions, write_predictions
 
@@ -55,7 +55,7 @@ class LooseFiles:
 
     def read(self, listed: Pinned) -> DataFrame:
         """Add each file's ``text``."""
-        return read_files(listed.frame, decompress=True).select(*listed.frame.columns, decode("content").alias("text"))
+        return with_text(listed.frame, decompress=True)
 
 
 @dataclass(frozen=True)
@@ -91,9 +91,10 @@ class RunInputs:
 
 @dataclass(frozen=True)
 class Classification:
-    """What a run made. ``predictions`` are read back from the output; ``accuracy`` needs expected labels."""
+    """What a run made. ``predictions`` are read back from ``folder``; ``accuracy`` needs expected labels."""
 
     model: Model
+    folder: str
     predictions: DataFrame
     accuracy: DataFrame | None = None
 
@@ -150,11 +151,11 @@ def classify_rest(
 
 def publish(model: Model, corpus: DataFrame, output: str, expected_labels: DataFrame | None = None) -> Classification:
     """Classify a corpus and replace the predictions at ``output``."""
-    write_predictions(model.predict(corpus).select("doc_id", "prediction"), output)
+    folder = write_predictions(model.predict(corpus).select("doc_id", "prediction"), output)
     predictions = read_predictions(corpus.sparkSession, output)
     if expected_labels is None:
-        return Classification(model, predictions)
-    return Classification(model, predictions, accuracy(with_expected(predictions, expected_labels)))
+        return Classification(model, folder, predictions)
+    return Classification(model, folder, predictions, accuracy(with_expected(predictions, expected_labels)))
 
 
 def read_manifest(spark: SparkSession, folder: str, names_path: str, labels_path: str | None = None) -> Manifest:
@@ -162,22 +163,17 @@ def read_manifest(spark: SparkSession, folder: str, names_path: str, labels_path
     return Manifest(folder, read_lines(spark, names_path), read_lines(spark, labels_path) if labels_path else None)
 
 
-def resolve_inputs(source: FileSource, training: Manifest, test: Manifest, extension: str, reporter: Reporter) -> RunInputs:
+def resolve_inputs(
+    source: FileSource, training: Manifest, test: Manifest, extension: str, reporter: Reporter
+) -> RunInputs:
     """Work out each listed file's label, and report faulty lines before any text is read."""
-    if training.labels is None:
-        raise ValueError("The training manifest needs labels")
-    names = _as_list("train", training.names).union(_as_list("test", test.names))
-    label_lines = _as_list("train", training.labels)
-    if test.labels is not None:
-        label_lines = label_lines.union(_as_list("test", test.labels))
-    is_training = F.col("list_name") == "train"
-    entries = resolve(names, F.when(is_training, training.folder).otherwise(test.folder), extension)
-
+    names, label_lines, folder = _as_two_lists(training, test)
+    entries = resolve(names, folder, extension)
     documents = pin(align_labels(entries, label_lines).drop("line_no"))
     last_lines = entries.groupBy("list_name", "path", "doc_id").agg(F.max("line_no").alias("line_no"))
     listed = pin(last_lines.join(documents.side(), ["list_name", "doc_id"]))
 
-    unlabelled = listed.frame.where(is_training & F.col("label").isNull())
+    unlabelled = listed.frame.where((F.col("list_name") == "train") & F.col("label").isNull())
     faults = (
         _faults("blank", blank_lines(names).withColumn("path", F.lit(None).cast("string")))
         .union(_faults("absent", source.missing(listed.frame)))
@@ -187,6 +183,25 @@ def resolve_inputs(source: FileSource, training: Manifest, test: Manifest, exten
     return RunInputs(source, listed, documents.frame)
 
 
+def audit_inputs(source: FileSource, training: Manifest, test: Manifest, extension: str = "") -> DataFrame:
+    """``list_name, line_no, problem`` for every line of a run's manifests that would harm it."""
+    names, label_lines, folder = _as_two_lists(training, test)
+    paths = materialize(resolve(names, folder, extension).select("path").distinct())
+    present = source.read(pin(paths.join(source.missing(paths), "path", "left_anti")))
+    return audit(names, label_lines, present, folder, extension)
+
+
+def _as_two_lists(training: Manifest, test: Manifest) -> tuple[DataFrame, DataFrame, Column]:
+    """The names and labels of both manifests as the lists ``train`` and ``test``, and a line's folder."""
+    if training.labels is None:
+        raise ValueError("The training manifest needs labels")
+    names = _as_list("train", training.names).union(_as_list("test", test.names))
+    label_lines = _as_list("train", training.labels)
+    if test.labels is not None:
+        label_lines = label_lines.union(_as_list("test", test.labels))
+    return names, label_lines, F.when(F.col("list_name") == "train", training.folder).otherwise(test.folder)
+
+
 def _as_list(name: str, lines: DataFrame) -> DataFrame:
     return lines.select(F.lit(name).alias("list_name"), "line_no", "line")
 

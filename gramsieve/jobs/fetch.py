@@ -49,7 +49,8 @@ def fetch(
     """
     wanted = wanted_objects(manifest, file_types)
     versions = _versions(source, wanted)
-    readable = versions.groupBy("object_key").agg(F.max_by(F.col("content").isNotNull(), "modified_at").alias("readable"))
+    latest_is_readable = F.max_by(F.col("content").isNotNull(), "modified_at")
+    readable = versions.groupBy("object_key").agg(latest_is_readable.alias("readable"))
     status = F.when(F.col("readable"), "copied").when(~F.col("readable"), "unreadable").otherwise("absent")
     plan = materialize(wanted.join(readable, "object_key", "left").withColumn("status", status))
     copied = F.col("status") == "copied"

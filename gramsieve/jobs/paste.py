@@ -24,6 +24,7 @@ def paste(names: DataFrame, labels: DataFrame, output: str, reporter: Reporter |
 
 def paste_files(spark: SparkSession, names_path: str, labels_path: str, output: str) -> str:
     """Paste two text files, or raise ``InputError`` if their lengths differ; return the folder of parts."""
-    names, labels = (read_lines(spark, path).withColumn("list_name", F.lit("pasted")) for path in (names_path, labels_path))
+    names = read_lines(spark, names_path).withColumn("list_name", F.lit("pasted"))
+    labels = read_lines(spark, labels_path).withColumn("list_name", F.lit("pasted"))
     paste(names, labels, output, Reporter(strict=True))
     return f"{written_lines_folder(spark, output)}/list_name=pasted"

@@ -20,6 +20,11 @@ from gramsieve.reporting import Reporter
 
 logger = logging.getLogger(__name__)
 
+ORDERS = (1, 2)
+TOKEN_FILTERS = ("bytes", "all")
+ALPHAS = (1.0, 0.1)
+N_FOLDS = 3
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -32,7 +37,8 @@ class Candidate:
 
     def config(self) -> ModelConfig:
         """The model settings it stands for."""
-        return ModelConfig.profile(self.profile, terms=TermSpec(self.n, NAMED_FILTERS[self.token_filter]), alpha=self.alpha)
+        terms = TermSpec(self.n, NAMED_FILTERS[self.token_filter])
+        return ModelConfig.profile(self.profile, terms=terms, alpha=self.alpha)
 
 
 @dataclass(frozen=True)
@@ -45,10 +51,10 @@ class Selection:
 
 
 def candidate_grid(
-    orders: Sequence[int] = (1, 2),
-    token_filters: Sequence[str] = ("bytes", "all"),
+    orders: Sequence[int] = ORDERS,
+    token_filters: Sequence[str] = TOKEN_FILTERS,
     profiles: Sequence[str] = tuple(PROFILES),
-    alphas: Sequence[float] = (1.0, 0.1),
+    alphas: Sequence[float] = ALPHAS,
 ) -> list[Candidate]:
     """Every combination of the settings; with the defaults, smaller models come first."""
     return [Candidate(*point) for point in product(orders, token_filters, profiles, alphas)]
@@ -63,7 +69,7 @@ def select_and_classify(
     model_path: str,
     extension: str = "",
     candidates: Sequence[Candidate] | None = None,
-    n_folds: int = 3,
+    n_folds: int = N_FOLDS,
     reporter: Reporter | None = None,
 ) -> Selection:
     """Pick the best candidate, refit it on the whole training manifest, save it and classify ``test``.

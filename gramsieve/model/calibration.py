@@ -39,7 +39,8 @@ def fit_alpha(model: Model, held_out: DataFrame, low: float = 0.001, high: float
         losses = _search(histogram, lambda rows: rows.groupBy("point").agg(loss), low, high)
         best = min(losses, key=losses.get)
         result |= {"alpha": best, "mean_log_likelihood": -losses[best]}
-    return constant_rows(held_out.sparkSession, [result], "alpha double, mean_log_likelihood double, n_occurrences bigint")
+    schema = "alpha double, mean_log_likelihood double, n_occurrences bigint"
+    return constant_rows(held_out.sparkSession, [result], schema)
 
 
 def fit_temperature(scores: DataFrame, expected_labels: DataFrame, high: float = 10_000.0) -> DataFrame:
@@ -72,7 +73,9 @@ def fit_temperature(scores: DataFrame, expected_labels: DataFrame, high: float =
     return constant_rows(scores.sparkSession, [result], schema)
 
 
-def _search(rows: DataFrame, losses_of: Callable[[DataFrame], DataFrame], low: float, high: float) -> dict[float, float]:
+def _search(
+    rows: DataFrame, losses_of: Callable[[DataFrame], DataFrame], low: float, high: float
+) -> dict[float, float]:
     """The loss at every point tried, in ascending order of the points.
 
     Each Spark job tries a whole geometric grid, and the next grid spans the best point's neighbours.

@@ -14,7 +14,9 @@ from gramsieve.operators.ranking import best_class
 from gramsieve.plans.sizing import join_side
 
 
-def predict_from_views(views: Mapping[str, DataFrame], labels: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
+def predict_from_views(
+    views: Mapping[str, DataFrame], labels: DataFrame, config: ModelConfig = ModelConfig()
+) -> DataFrame:
     """``doc_id, prediction, score`` for each unlabelled document with terms in any view.
 
     Each view's files train a model of their own. A document's evidence adds up over the views it
@@ -29,10 +31,12 @@ def predict_from_views(views: Mapping[str, DataFrame], labels: DataFrame, config
     )
     has_label = F.col("label").isNotNull()
     labels_per_view = labels.withColumn("view", F.explode(F.lit(list(views))))
-    rows, sizes = partial_counts(corpus.where(has_label), labels_per_view, config.terms, config.counts_documents, ["view"])
+    labelled = corpus.where(has_label)
+    rows, sizes = partial_counts(labelled, labels_per_view, config.terms, config.counts_documents, ["view"])
     model = Model(config, tally(rows, sizes, ["view"], config.min_docs))
 
-    in_every_view = model.classes.where(F.col("n_terms") > 0).groupBy("label").count().where(F.col("count") == len(views))
+    views_per_class = model.classes.where(F.col("n_terms") > 0).groupBy("label").count()
+    in_every_view = views_per_class.where(F.col("count") == len(views))
     scores = (
         model.scores(corpus.where(~has_label), ["view", "doc_id"])
         .join(join_side(in_every_view, model.counts.classes.n_bytes), "label", "left_semi")

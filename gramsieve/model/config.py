@@ -62,7 +62,7 @@ class ModelConfig:
 
     @property
     def counts_documents(self) -> bool:
-        """Whether training must count the documents of each term, which costs a further shuffle."""
+        """Whether training must count the documents of each term as well as its occurrences."""
         return self.idf_mode == "document" or self.min_docs is not None
 
 

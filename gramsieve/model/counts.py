@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gramsieve.model.layouts import ColumnPerClass, Layout, arrange
 from gramsieve.operators.labels import class_sizes
-from gramsieve.operators.terms import TermSpec, occurrences, term_and_document_counts, term_frequencies
+from gramsieve.operators.terms import TermSpec, occurrences, term_and_document_parts, term_frequencies
 from gramsieve.plans.sizing import ROW_OVERHEAD_BYTES, Pinned, fits_broadcast, pin_summary
 
 
@@ -100,7 +100,7 @@ def partial_counts(
     if not count_documents:
         return _single_occurrences(labelled, spec, keys), sizes
     with_file = labelled.groupBy(*keys).agg(F.count_distinct("doc_id").alias("n_documents"))
-    return term_and_document_counts(labelled, spec, keys), sizes.unionByName(with_file, allowMissingColumns=True)
+    return term_and_document_parts(labelled, spec, keys), sizes.unionByName(with_file, allowMissingColumns=True)
 
 
 def entry_counts(labels: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

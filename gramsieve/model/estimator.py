@@ -77,7 +77,8 @@ class DocumentClassifierModel(ml.Model, _ClassifierParams, MLReadable, MLWritabl
         predictions = self.model.predict(self._corpus(dataset)).select(
             F.col("doc_id").alias(id_column), F.col("prediction").alias(self.getPredictionCol())
         )
-        return dataset.join(pin(predictions).side(), id_column, "left").select(*dataset.columns, self.getPredictionCol())
+        joined = dataset.join(pin(predictions).side(), id_column, "left")
+        return joined.select(*dataset.columns, self.getPredictionCol())
 
     def write(self) -> DefaultParamsWriter:
         """A writer for the parameters and the model's tables."""

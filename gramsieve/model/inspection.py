@@ -26,7 +26,8 @@ def summarize_classes(model: Model) -> DataFrame:
 
 def look_up(model: Model, pairs: DataFrame) -> DataFrame:
     """Add ``seen`` and ``log_likelihood`` to rows with a candidate ``label`` and a ``term``."""
-    known = join_side(model.terms.select("label", "term", F.col("log_likelihood").alias("known")), model.counts.cell_bytes)
+    terms = model.terms.select("label", "term", F.col("log_likelihood").alias("known"))
+    known = join_side(terms, model.counts.cell_bytes)
     return (
         pairs.join(model.candidates("unseen"), "label")
         .join(known, ["label", "term"], "left")
@@ -50,7 +51,8 @@ def explain(model: Model, corpus: DataFrame, k: int) -> DataFrame:
         rows = found.withColumnRenamed("log_likelihood", f"in_{side}").drop("label", "seen")
     contribution = F.col("tf") * (F.col("in_prediction") - F.col("in_runner_up"))
     contributions = rows.select("doc_id", "term", "prediction", "runner_up", contribution.alias("contribution"))
-    return top_rows(contributions, ["doc_id"], [highest_first("contribution", _TERM_DECIMALS), "term"], k).drop("rank_no")
+    order = [highest_first("contribution", _TERM_DECIMALS), "term"]
+    return top_rows(contributions, ["doc_id"], order, k).drop("rank_no")
 
 
 def distinctive_terms(model: Model, k: int) -> DataFrame:

@@ -108,7 +108,8 @@ class ColumnPerClass(Layout):
             )
         )
         gains = [self._array(f"gain_{i}")[F.col("slot")].alias(f"gain_{i}") for i in range(len(scales))]
-        return sums.select("*", F.posexplode(self.labels).alias("slot", "label")).select(*keys, "label", "length", *gains)
+        per_label = sums.select("*", F.posexplode(self.labels).alias("slot", "label"))
+        return per_label.select(*keys, "label", "length", *gains)
 
     def _array(self, prefix: str) -> Column:
         return F.expr(f"array({', '.join(f'{prefix}_{slot}' for slot in range(self.width))})")

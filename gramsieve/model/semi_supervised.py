@@ -50,12 +50,14 @@ def expectation_maximisation(
     vocabulary, and documents without terms play no part in the priors.
     """
     labelled = labelled_corpus(files, labels)
-    with_terms = spec.token_filter.tokenize(labelled).where(F.size("tokens") >= spec.n).select("doc_id", "label").distinct()
+    tokenized = spec.token_filter.tokenize(labelled)
+    with_terms = tokenized.where(F.size("tokens") >= spec.n).select("doc_id", "label").distinct()
     supervised = fit(labelled, with_terms, ModelConfig(spec, alpha, idf_mode="none", prior_mode="log"))
     unlabelled = materialize(term_frequencies(unlabelled_corpus(files, labels), spec))
     model = supervised
     for _ in range(n_passes):
-        shares = with_posteriors(model.score_terms(unlabelled)).select("doc_id", "label", F.col("posterior").alias("share"))
+        posteriors = with_posteriors(model.score_terms(unlabelled))
+        shares = posteriors.select("doc_id", "label", F.col("posterior").alias("share"))
         model = _with_documents(supervised, unlabelled, pin(shares.where(F.col("share") > 0)))
     return best_class(model.score_terms(unlabelled))
 

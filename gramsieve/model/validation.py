@@ -79,7 +79,8 @@ def learning_curve(
     """
     shares = F.lit(list(percents))
     joins_in = F.filter(shares, lambda pct: (F.col("position") - 1) * 100 < pct * F.col("group_size"))
-    tiers = number_rows(known_labels(labels), ["label"], "doc_id").select("doc_id", "label", F.array_min(joins_in).alias("tier"))
+    numbered = number_rows(known_labels(labels), ["label"], "doc_id")
+    tiers = numbered.select("doc_id", "label", F.array_min(joins_in).alias("tier"))
     from_tier_on = F.filter(shares, lambda pct: pct >= F.col("tier"))
     counts = _tally_family(labelled_corpus(files, tiers), tiers, config, "tier", from_tier_on, "train_pct")
 
@@ -146,8 +147,8 @@ def _tally_family(
 ) -> ClassCounts:
     """Count each ``part`` of the corpus once, and add it to every model in the array ``trains``."""
     rows, sizes = partial_counts(labelled, labels, config.terms, config.counts_documents, [part])
-    if not config.counts_documents:
-        rows = rows.groupBy(part, "label", "term").agg(F.sum("tf").alias("tf"))
+    cell = [part, "label", "term"]
+    rows = rows.groupBy(*cell).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in cell])
 
     def per_model(counts: DataFrame) -> DataFrame:
         return counts.select(*[name for name in counts.columns if name != part], F.explode(trains).alias(by))

@@ -64,8 +64,21 @@ def report_unlabelled(files: DataFrame, labels: DataFrame, reporter: Reporter) -
     reporter.report("unlabelled_documents", with_tokens.join(labels.dropna(subset="label"), "doc_id", "left_anti"))
 
 
-def count_document_files(files: DataFrame) -> DataFrame:
-    """The corpus with ``n_files``, the number of files that share each file's ``doc_id``."""
-    corpus = distinct_files(files)
-    pooled = pin(corpus.groupBy("doc_id").agg(F.count("*").alias("n_files")).where(F.col("n_files") > 1))
-    return corpus.join(pooled.side(), "doc_id", "left").fillna({"n_files": 1})
+def count_document_files(corpus: DataFrame) -> DataFrame:
+    """Add ``n_files``, the number of files that share each file's ``doc_id``."""
+    return corpus.join(_pooled_documents(corpus).side(), "doc_id", "left").fillna({"n_files": 1})
+
+
+def split_off_pooled(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two parts of a corpus: files known to be a whole document, and all others.
+
+    If the documents with several files are too many to broadcast, the first part is empty.
+    """
+    pooled = _pooled_documents(corpus)
+    if not pooled.is_small:
+        return corpus.limit(0), corpus
+    return corpus.join(pooled.side(), "doc_id", "left_anti"), corpus.join(pooled.side(), "doc_id", "left_semi")
+
+
+def _pooled_documents(corpus: DataFrame) -> Pinned:
+    return pin(corpus.groupBy("doc_id").agg(F.count("*").alias("n_files")).where(F.col("n_files") > 1))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramsieve.operators.ranking import highest_first
-from gramsieve.operators.terms import TermSpec, occurrences, term_and_document_counts, term_frequencies
+from gramsieve.operators.terms import TermSpec, document_frequencies, occurrences, term_frequencies
 from gramsieve.plans.sizing import pin, pin_summary
 
 _INFORMATION_DECIMALS = 9
@@ -18,12 +18,13 @@ def informative_terms(labelled: DataFrame, spec: TermSpec, k: int) -> DataFrame:
     """
     sizes = pin_summary(labelled.groupBy("label").agg(F.count_distinct("doc_id").alias("class_size")))
     n_documents = sizes.frame.agg(F.sum("class_size")).scalar()
+    information = (_split_entropy(F.col("df"), n_documents) - F.col("within")) / n_documents
     return (
-        term_and_document_counts(labelled, spec)
+        document_frequencies(labelled, spec, ["label"])
         .join(sizes.side(), "label")
         .groupBy("term")
         .agg(F.sum("n_docs").alias("df"), F.sum(_split_entropy(F.col("n_docs"), F.col("class_size"))).alias("within"))
-        .select("term", "df", ((_split_entropy(F.col("df"), n_documents) - F.col("within")) / n_documents).alias("information"))
+        .select("term", "df", information.alias("information"))
         .orderBy(highest_first("information", _INFORMATION_DECIMALS), "term")
         .limit(k)
     )
@@ -36,7 +37,10 @@ def unseen_rates(training: DataFrame, corpus: DataFrame, spec: TermSpec) -> Data
         term_frequencies(corpus, spec)
         .join(vocabulary.side(), "term", "left")
         .groupBy("doc_id")
-        .agg(F.sum("tf").alias("n_occurrences"), F.sum(F.when(F.col("seen"), 0).otherwise(F.col("tf"))).alias("n_unseen"))
+        .agg(
+            F.sum("tf").alias("n_occurrences"),
+            F.sum(F.when(F.col("seen"), 0).otherwise(F.col("tf"))).alias("n_unseen"),
+        )
         .withColumn("unseen_rate", F.col("n_unseen") / F.col("n_occurrences"))
     )
 

@@ -48,4 +48,5 @@ def _cut_to_edges(blocks: DataFrame, n: int) -> DataFrame:
 
 def _gather(blocks: DataFrame, key: str, parent: Column) -> DataFrame:
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("block", "tokens")))["tokens"])
-    return blocks.groupBy(key, parent.alias("parent")).agg(in_order.alias("tokens")).withColumnRenamed("parent", "block")
+    gathered = blocks.groupBy(key, parent.alias("parent")).agg(in_order.alias("tokens"))
+    return gathered.withColumnRenamed("parent", "block")

@@ -51,7 +51,8 @@ def listed_files(entries: DataFrame) -> DataFrame:
 
 def locate_files(entries: DataFrame, files: DataFrame) -> DataFrame:
     """The listed files with ``found`` and ``n_chars``, the length of the text."""
-    present = files.groupBy("path").agg(F.lit(True).alias("found"), F.max(F.length("text")).cast("long").alias("n_chars"))
+    n_chars = F.max(F.length("text")).cast("long")
+    present = files.groupBy("path").agg(F.lit(True).alias("found"), n_chars.alias("n_chars"))
     return (
         listed_files(entries)
         .join(present, "path", "left")
@@ -89,7 +90,7 @@ def audit(
     manifest: DataFrame,
     label_lines: DataFrame,
     files: DataFrame,
-    folder: str,
+    folder: str | Column,
     extension: str,
     train_list: str = "train",
     test_list: str = "test",

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramsieve.functions.filters import AllTokens, TokenFilter
-from gramsieve.operators.terms import TermSpec, occurrences, occurrences_by_order
+from gramsieve.operators.corpus import split_off_pooled
+from gramsieve.operators.terms import TermSpec, distinct_terms, occurrences, occurrences_by_order
 from gramsieve.operators.weighting import count_documents
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, and 2^12 one of 1.6%.
@@ -52,19 +53,27 @@ def frequent_terms(labelled: DataFrame, spec: TermSpec, min_share: float) -> Dat
 
 
 def approximate_idf(corpus: DataFrame, spec: TermSpec) -> DataFrame:
-    """``term, approx_df, approx_idf`` for every term, without shuffling pairs of document and term."""
+    """``term, approx_df, approx_idf`` for every term, without shuffling pairs of document and term.
+
+    Documents of one file are simply counted; only those with several need a sketch.
+    """
+    whole, pooled = split_off_pooled(corpus)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("doc_id"), _DOCUMENT_PRECISION))
+    sketched = distinct_terms(pooled, spec, ["doc_id"]).groupBy("term").agg(estimate.alias("n_docs"))
+    counted = distinct_terms(whole, spec, []).withColumn("n_docs", F.lit(1))
     n_documents = count_documents(corpus)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("doc_hash", _DOCUMENT_PRECISION))
     return (
-        occurrences(corpus.withColumn("doc_hash", F.xxhash64("doc_id")), spec)
+        sketched.union(counted)
         .groupBy("term")
-        .agg(estimate.alias("estimate"))
-        .select("term", F.least(F.greatest("estimate", F.lit(1)), n_documents).alias("approx_df"))
+        .agg(F.sum("n_docs").alias("n_docs"))
+        .select("term", F.least(F.greatest("n_docs", F.lit(1)), n_documents).alias("approx_df"))
         .withColumn("approx_idf", F.log(n_documents / F.col("approx_df")))
     )
 
 
-def length_quantiles(labelled: DataFrame, percents: Sequence[int], token_filter: TokenFilter = AllTokens()) -> DataFrame:
+def length_quantiles(
+    labelled: DataFrame, percents: Sequence[int], token_filter: TokenFilter = AllTokens()
+) -> DataFrame:
     """``label, pct, n_docs, approx_length``: percentiles of the documents' numbers of tokens."""
     quantiles = F.percentile_approx("length", [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
     return (

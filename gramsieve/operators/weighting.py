@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gramsieve.operators.terms import TermSpec, term_and_document_counts, term_frequencies
+from gramsieve.operators.terms import TermSpec, document_frequencies, term_frequencies
 from gramsieve.plans.sizing import pin
 from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
@@ -18,14 +18,16 @@ def inverse_frequencies(frequencies: DataFrame, total: float | Column) -> DataFr
 
 def document_idf(corpus: DataFrame, spec: TermSpec = TermSpec(), n_documents: float | None = None) -> DataFrame:
     """Textbook IDF. Unless given, the number of documents is that of the corpus, empty ones included."""
-    document_counts = term_and_document_counts(corpus, spec, keys=[]).select("term", F.col("n_docs").alias("df"))
+    document_counts = document_frequencies(corpus, spec).withColumnRenamed("n_docs", "df")
     return _with_idf(document_counts, count_documents(corpus) if n_documents is None else n_documents)
 
 
 def class_idf(labelled: DataFrame, spec: TermSpec = TermSpec()) -> DataFrame:
     """The default model's IDF: all occurrences, set against the number of classes that have the term."""
     by_term = materialize(
-        term_frequencies(labelled, spec, ["label"]).groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("tf"))
+        term_frequencies(labelled, spec, ["label"])
+        .groupBy("term")
+        .agg(F.count("*").alias("df"), F.sum("tf").alias("tf"))
     )
     return _with_idf(by_term.select("term", "df"), by_term.agg(F.sum("tf")).scalar())
 
@@ -40,10 +42,8 @@ def weigh(frequencies: DataFrame, weights: DataFrame, reporter: Reporter | None
 
     It is null for a term without a weight. Such terms are reported if there is a ``reporter``.
     """
-    weighted = (
-        frequencies.join(pin(weights.select("term", "weight")).side(), "term", "left")
-        .select(*frequencies.columns, (F.col("tf") * F.col("weight")).alias("weighted"))
-    )
+    joined = frequencies.join(pin(weights.select("term", "weight")).side(), "term", "left")
+    weighted = joined.select(*frequencies.columns, (F.col("tf") * F.col("weight")).alias("weighted"))
     if reporter is not None:
         weighted = materialize(weighted)
         reporter.report("unweighted_terms", weighted.where(F.col("weighted").isNull()).select("term").distinct())
@@ -89,5 +89,5 @@ def likelihoods(
     return counts.withColumns({column: F.log(ratio) if logs else ratio for column, ratio in plain.items()})
 
 
-def _with_idf(document_frequencies: DataFrame, total: float | Column) -> DataFrame:
-    return document_frequencies.withColumn("idf", F.log(F.lit(total) / F.col("df")))
+def _with_idf(terms: DataFrame, total: float | Column) -> DataFrame:
+    return terms.withColumn("idf", F.log(F.lit(total) / F.col("df")))

@@ -5,13 +5,13 @@ key only when both sides come straight from a shuffle. Pinning the lookup side s
 size is known, and any aggregate that produced it is out of the join's stage.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from gramsieve.plans.staging import materialize
 
@@ -46,7 +46,7 @@ class Pinned:
 
 
 def pin(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> Pinned:
-    """Compute a table of atomic columns through ``keep``, measuring it in the same pass."""
+    """Compute a table through ``keep``, measuring it in the same pass."""
     sizes = Observation()
     kept = keep(frame.observe(sizes, F.count("*").alias("n_rows"), F.sum(_row_bytes(frame)).alias("n_bytes")))
     measured = sizes.get
@@ -89,8 +89,14 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
 
 
 def _row_bytes(frame: DataFrame) -> Column:
-    size = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(frame.columns)).cast("long")
-    for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+    return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES}L", *_field_bytes(frame.schema)]))
+
+
+def _field_bytes(schema: StructType, prefix: str = "") -> Iterator[str]:
+    for field in schema:
+        name = f"{prefix}`{field.name}`"
+        yield str(FIELD_BYTES)
+        if isinstance(field.dataType, StructType):
+            yield from _field_bytes(field.dataType, f"{name}.")
+        elif isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType)):
+            yield f"coalesce(octet_length(string({name})), 0)"

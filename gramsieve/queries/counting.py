@@ -24,7 +24,8 @@ def class_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_frequency_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump's byte counts, written as a table of maps and read back with the maps as JSON."""
-    maps = terms.frequency_maps(terms.term_frequencies(distinct_files(Inputs(spark, data_dir).dumps), byte_grams(1))).drop("shard")
+    counts = terms.term_frequencies(distinct_files(Inputs(spark, data_dir).dumps), byte_grams(1))
+    maps = terms.frequency_maps(counts).drop("shard")
     path = scratch_path(spark, "frequency-maps")
     maps.write.parquet(path)
     return spark.read.schema(maps.schema).parquet(path).withColumn("counts", F.to_json("counts"))

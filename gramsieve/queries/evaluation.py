@@ -13,6 +13,7 @@ from gramsieve.operators import metrics
 from gramsieve.operators.corpus import labelled_corpus
 from gramsieve.operators.labels import known_labels
 from gramsieve.operators.ranking import best_class
+from gramsieve.plans.staging import materialize
 from gramsieve.queries.inputs import Inputs, byte_grams
 from gramsieve.queries.prediction import class_scores
 
@@ -41,7 +42,10 @@ def compare_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_order_and_alpha(
-    spark: SparkSession, data_dir: str, orders: Sequence[int] = (1, 2, 3), alphas: Sequence[float] = (0.01, 0.1, 1.0, 10.0)
+    spark: SparkSession,
+    data_dir: str,
+    orders: Sequence[int] = (1, 2, 3),
+    alphas: Sequence[float] = (0.01, 0.1, 1.0, 10.0),
 ) -> DataFrame:
     """The held-out accuracy of byte n-gram models over a grid of orders and smoothing values."""
     configs = [ModelConfig(byte_grams(n), alpha) for n, alpha in product(orders, alphas)]
@@ -56,7 +60,8 @@ def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 5) -> Data
     """The default model's accuracy on each stratified fold of the training set."""
     inputs = Inputs(spark, data_dir)
     folds = validation.assign_folds(inputs.labels, n_folds)
-    return validation.cross_validate(labelled_corpus(inputs.dumps, folds), folds, n_folds, [ModelConfig()]).drop("config_no")
+    labelled = labelled_corpus(inputs.dumps, folds)
+    return validation.cross_validate(labelled, folds, n_folds, [ModelConfig()]).drop("config_no")
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +85,7 @@ def leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothing under which the byte bigrams of held-out dumps are likeliest in their own families."""
     inputs = Inputs(spark, data_dir)
-    held_out_labels = inputs.expected_labels.join(known_labels(inputs.labels), "doc_id", "left_anti")
+    held_out_labels = materialize(inputs.expected_labels.join(known_labels(inputs.labels), "doc_id", "left_anti"))
     model = train(inputs.dumps, inputs.labels, ModelConfig(byte_grams(2)))
     return calibration.fit_alpha(model, labelled_corpus(inputs.dumps, held_out_labels))
 

@@ -1,10 +1,20 @@
 """DuckDB statements of the results in ``evaluation``, and of the objectives that its searches optimise."""
 
 from gramsieve.queries.prediction_sql import DEFAULT_MODEL
-from gramsieve.queries.sql_parts import ACCURACY, BY_SCORE, IS_BYTE, OBSERVED_VOCABULARY, corpus_terms, model, outcomes, statement
+from gramsieve.queries.sql_parts import (
+    ACCURACY,
+    BY_SCORE,
+    IS_BYTE,
+    OBSERVED_VOCABULARY,
+    corpus_terms,
+    model,
+    outcomes,
+    statement,
+)
 
 _NUMBERED_LABELS = """
-    SELECT *, row_number() OVER (PARTITION BY label ORDER BY doc_id) AS place, count(*) OVER (PARTITION BY label) AS size
+    SELECT *, row_number() OVER (PARTITION BY label ORDER BY doc_id) AS place,
+           count(*) OVER (PARTITION BY label) AS size
     FROM train_labels WHERE label IS NOT NULL"""
 
 
@@ -21,7 +31,8 @@ CONFUSION_MATRIX = statement(
 )
 
 PER_CLASS_METRICS = statement(
-    """SELECT label, count(*) FILTER (expected = label) AS n_expected, count(*) FILTER (prediction = label) AS n_predicted,
+    """SELECT label, count(*) FILTER (expected = label) AS n_expected,
+              count(*) FILTER (prediction = label) AS n_predicted,
               count(*) FILTER (expected = prediction) AS matches, matches / nullif(n_predicted, 0) AS label_precision,
               matches / nullif(n_expected, 0) AS label_recall, 2 * matches / (n_expected + n_predicted) AS f1
        FROM (SELECT expected AS label FROM judged UNION SELECT prediction FROM judged)
@@ -40,7 +51,9 @@ COMPARE_PROFILES = " UNION ALL ".join(
 )
 
 TUNE_ORDER_AND_ALPHA = " UNION ALL ".join(
-    _accuracy(f"{n} AS n, {alpha}::DOUBLE AS alpha", corpus_terms("byte_files", n, IS_BYTE) | model(f"pow(256, {n})", alpha))
+    _accuracy(
+        f"{n} AS n, {alpha}::DOUBLE AS alpha", corpus_terms("byte_files", n, IS_BYTE) | model(f"pow(256, {n})", alpha)
+    )
     for n in (1, 2, 3)
     for alpha in (0.01, 0.1, 1.0, 10.0)
 )
@@ -62,7 +75,8 @@ LEARNING_CURVE = statement(
     models="SELECT unnest([10, 25, 50, 100]) AS model",
     **DEFAULT_MODEL
     | {
-        "trained": f"SELECT model, doc_id, label FROM ({_NUMBERED_LABELS}) JOIN models ON place <= ceil(size * model / 100)",
+        "trained": f"""
+            SELECT model, doc_id, label FROM ({_NUMBERED_LABELS}) JOIN models ON place <= ceil(size * model / 100)""",
         "tested": "SELECT unnest([10, 25, 50, 100]) AS model, * FROM occ ANTI JOIN trained USING (doc_id)",
     },
     outcomes=outcomes(),
@@ -78,7 +92,9 @@ BACKTEST_BY_MONTH = statement(
     }
     | DEFAULT_MODEL
     | {
-        "trained": "SELECT model, doc_id, label FROM dated JOIN (SELECT DISTINCT arrival AS model FROM dated) ON arrival < model",
+        "trained": """
+            SELECT model, doc_id, label
+            FROM dated JOIN (SELECT DISTINCT arrival AS model FROM dated) ON arrival < model""",
         "tested": "SELECT arrival AS model, doc_id, term FROM occ JOIN dated USING (doc_id)",
     },
     outcomes=outcomes("train_labels"),
@@ -107,7 +123,8 @@ LEAVE_ONE_OUT = statement(
 
 HELD_OUT_WEIGHTS = statement(
     """SELECT coalesce(weight, 0) AS weight, total_weight
-       FROM tested JOIN expected_labels USING (doc_id) JOIN classes USING (label) LEFT JOIN weights USING (label, term)""",
+       FROM tested JOIN expected_labels USING (doc_id) JOIN classes USING (label)
+       LEFT JOIN weights USING (label, term)""",
     **corpus_terms("byte_files", 2, IS_BYTE),
     **model("65536"),
 )

@@ -10,7 +10,9 @@ from gramsieve.reporting import Reporter
 from gramsieve.sources import label_store
 
 
-def scan_manifest(spark: SparkSession, data_dir: str, folder: str = DUMP_FOLDER, extension: str = DUMP_EXTENSION) -> DataFrame:
+def scan_manifest(
+    spark: SparkSession, data_dir: str, folder: str = DUMP_FOLDER, extension: str = DUMP_EXTENSION
+) -> DataFrame:
     """The dumps that the train and test manifests name, and whether each is there. Blank lines are reported."""
     inputs = Inputs(spark, data_dir)
     lines = inputs.manifest_lines("train", "test")
@@ -21,7 +23,8 @@ def scan_manifest(spark: SparkSession, data_dir: str, folder: str = DUMP_FOLDER,
 def audit_run_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the train and test manifests that would stop a strict run or distort its accuracy."""
     inputs = Inputs(spark, data_dir)
-    return manifests.audit(inputs.read("manifest_lines"), inputs.read("label_lines"), inputs.dumps, DUMP_FOLDER, DUMP_EXTENSION)
+    names, label_lines = inputs.read("manifest_lines"), inputs.read("label_lines")
+    return manifests.audit(names, label_lines, inputs.dumps, DUMP_FOLDER, DUMP_EXTENSION)
 
 
 def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

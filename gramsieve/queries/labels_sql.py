@@ -24,7 +24,10 @@ _PROBLEMS = {
 
 AUDIT_RUN_INPUTS = statement(
     f"SELECT list_name, line_no, 'blank' AS problem FROM manifest_lines WHERE {_RUN_LISTS} AND {trim('line')} = ''"
-    + "".join(f"\nUNION ALL SELECT list_name, line_no, '{name}' FROM entries e WHERE {test}" for name, test in _PROBLEMS.items()),
+    + "".join(
+        f"\nUNION ALL SELECT list_name, line_no, '{name}' FROM entries e WHERE {condition}"
+        for name, condition in _PROBLEMS.items()
+    ),
     entries=entries("data/bytes", ".bytes", _RUN_LISTS),
     corpus=files("byte_files"),
 )

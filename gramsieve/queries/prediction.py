@@ -51,7 +51,8 @@ def predict_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     model_path = scratch_path(spark, "model")
     save_model(train(inputs.dumps, inputs.labels), model_path)
-    return publish(load_model(spark, model_path), inputs.unlabelled(inputs.dumps), scratch_path(spark, "predictions")).predictions
+    model = load_model(spark, model_path)
+    return publish(model, inputs.unlabelled(inputs.dumps), scratch_path(spark, "predictions")).predictions
 
 
 def predict_byte_4grams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,8 @@ def compact_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     hashed = TermSpec(3, ByteTokens(), buckets=COMPACT_BUCKETS)
-    model = train(inputs.dumps, inputs.labels, ModelConfig.profile("multinomial", terms=hashed, vocab_size=COMPACT_BUCKETS))
+    config = ModelConfig.profile("multinomial", terms=hashed, vocab_size=COMPACT_BUCKETS)
+    model = train(inputs.dumps, inputs.labels, config)
     save_model(model, scratch_path(spark, "model"))
     return with_expected(model.predict(inputs.unlabelled(inputs.dumps)).drop("score"), inputs.expected_labels)
 

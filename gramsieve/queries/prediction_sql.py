@@ -1,6 +1,17 @@
 """DuckDB statements of the results in ``prediction``."""
 
-from gramsieve.queries.sql_parts import BY_SCORE, IS_BYTE, IS_OPCODE, OBSERVED_VOCABULARY, corpus_terms, files, model, occurrences, split, statement
+from gramsieve.queries.sql_parts import (
+    BY_SCORE,
+    IS_BYTE,
+    IS_OPCODE,
+    OBSERVED_VOCABULARY,
+    corpus_terms,
+    files,
+    model,
+    occurrences,
+    split,
+    statement,
+)
 from gramsieve.queries.text_sql import JOINED_DUMP_LINES
 
 DEFAULT_MODEL = corpus_terms("byte_files") | model()
@@ -40,7 +51,9 @@ PREDICT_MULTINOMIAL = statement(
 
 PREDICT_OPCODE_TRIGRAMS = statement(_PREDICTIONS, **corpus_terms("asm_files", 3, IS_OPCODE), **model("pow(256, 3)"))
 
-PREDICT_TFIDF = statement(_PREDICTIONS, **corpus_terms("asm_files"), **model(OBSERVED_VOCABULARY, idf="document", log_prior=True))
+PREDICT_TFIDF = statement(
+    _PREDICTIONS, **corpus_terms("asm_files"), **model(OBSERVED_VOCABULARY, idf="document", log_prior=True)
+)
 
 PREDICT_PRUNED_VOCABULARY = statement(
     _PREDICTIONS,
@@ -63,7 +76,8 @@ def _view_evidence(table: str) -> str:
 
 
 PREDICT_BYTES_AND_ASM = statement(
-    f"SELECT doc_id, label AS prediction, score FROM sums QUALIFY row_number() OVER (PARTITION BY doc_id {BY_SCORE}) = 1",
+    f"""SELECT doc_id, label AS prediction, score FROM sums
+        QUALIFY row_number() OVER (PARTITION BY doc_id {BY_SCORE}) = 1""",
     dumps=_view_evidence("byte_files"),
     listings=_view_evidence("asm_files"),
     sums="""
@@ -75,7 +89,8 @@ PREDICT_BYTES_AND_ASM = statement(
 PREDICT_FROM_LINES = statement(
     "SELECT doc_id AS file_name, prediction, score FROM predictions",
     joined=JOINED_DUMP_LINES,
-    **corpus_terms("byte_files", 2, IS_BYTE) | {"tested": f"SELECT 0 AS model, * FROM ({occurrences(2, IS_BYTE, 'joined')})"},
+    **corpus_terms("byte_files", 2, IS_BYTE)
+    | {"tested": f"SELECT 0 AS model, * FROM ({occurrences(2, IS_BYTE, 'joined')})"},
     **model("65536"),
 )
 

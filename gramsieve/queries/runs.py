@@ -21,7 +21,8 @@ def classify_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved predictions for the dumps of the test manifest, learned from those of the train manifest."""
     inputs = Inputs(spark, data_dir)
     training, test = inputs.manifest("train", DUMP_FOLDER), inputs.manifest("test", DUMP_FOLDER, with_labels=False)
-    return classify(FileTable(inputs.dumps), training, test, scratch_path(spark, "predictions"), DUMP_EXTENSION).predictions
+    output = scratch_path(spark, "predictions")
+    return classify(FileTable(inputs.dumps), training, test, output, DUMP_EXTENSION).predictions
 
 
 def classify_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,8 @@ def classify_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     training, test = inputs.manifest("asm_train", "data/asm"), inputs.manifest("asm_test", "holdout/asm")
     config = ModelConfig(TermSpec(2), alpha=0.5)
-    return classify(FileTable(inputs.listings), training, test, scratch_path(spark, "predictions"), ".asm", config).accuracy
+    output = scratch_path(spark, "predictions")
+    return classify(FileTable(inputs.listings), training, test, output, ".asm", config).accuracy
 
 
 def classify_with_csv_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +59,14 @@ def select_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each dump and listing of the fetch manifest when it was copied into a new store."""
     inputs = Inputs(spark, data_dir)
-    return fetch(inputs.manifest_lines("fetch"), inputs.read("bucket_objects"), FILE_TYPES, scratch_path(spark, "corpus"))
+    manifest, bucket = inputs.manifest_lines("fetch"), inputs.read("bucket_objects")
+    return fetch(manifest, bucket, FILE_TYPES, scratch_path(spark, "corpus"))
 
 
 def refresh_corpus_store(spark: SparkSession, data_dir: str, fetched_at: datetime = LAST_FETCHED_AT) -> DataFrame:
     """A store of the dumps uploaded before ``fetched_at``, after a refresh from the whole bucket."""
     inputs = Inputs(spark, data_dir)
-    manifest, bucket, path = inputs.manifest_lines("fetch"), inputs.read("bucket_objects"), scratch_path(spark, "corpus")
+    manifest, bucket = inputs.manifest_lines("fetch"), inputs.read("bucket_objects")
+    path = scratch_path(spark, "corpus")
     refresh(manifest, bucket.where(F.col("modified_at") < fetched_at), ["bytes"], path)
     return refresh(manifest, bucket, ["bytes"], path)

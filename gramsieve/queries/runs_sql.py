@@ -47,7 +47,8 @@ CLASSIFY_WITH_CSV_LABELS = statement(
 
 FETCH_CORPUS = statement(
     """SELECT name, file_type,
-              CASE WHEN modified_at IS NULL THEN 'absent' WHEN n_bytes IS NULL THEN 'unreadable' ELSE 'copied' END AS status,
+              CASE WHEN modified_at IS NULL THEN 'absent'
+                   WHEN n_bytes IS NULL THEN 'unreadable' ELSE 'copied' END AS status,
               n_bytes, sha256
        FROM wanted LEFT JOIN latest USING (object_key)""",
     wanted=parts.WANTED_OBJECTS,

@@ -4,7 +4,8 @@ from gramsieve.queries.sql_parts import IS_BYTE, corpus_terms, statement, tokens
 
 
 def _vocabulary_size(n: int) -> str:
-    select = f"SELECT label, {n} AS n, count(*) AS n_occurrences, count(DISTINCT term) AS n_terms FROM seen GROUP BY label"
+    select = f"""
+        SELECT label, {n} AS n, count(*) AS n_occurrences, count(DISTINCT term) AS n_terms FROM seen GROUP BY label"""
     return statement(select, **corpus_terms("byte_files", n, IS_BYTE))
 
 
@@ -17,7 +18,8 @@ EXACT_6GRAM_COUNTS = statement(
 )
 
 EXACT_DOCUMENT_FREQUENCIES = statement(
-    "SELECT term, count(DISTINCT doc_id) AS df, (SELECT count(DISTINCT doc_id) FROM corpus) AS n_docs FROM occ GROUP BY term",
+    """SELECT term, count(DISTINCT doc_id) AS df, (SELECT count(DISTINCT doc_id) FROM corpus) AS n_docs
+       FROM occ GROUP BY term""",
     **corpus_terms("byte_files", 2, IS_BYTE),
 )
 

@@ -62,7 +62,7 @@ def occurrences(n: int = 1, keep: str = "true", corpus: str = "corpus") -> str:
 
 
 def corpus_terms(table: str, n: int = 1, keep: str = "true", labels: str = "train_labels") -> dict[str, str]:
-    """``corpus`` and ``occ``; ``trained``, the label map; ``seen`` and ``tested``, the occurrences in and outside it."""
+    """``corpus``, its occurrences ``occ``, and their :func:`split` by a label map."""
     return {"corpus": files(table), "occ": occurrences(n, keep)} | split(labels)
 
 
@@ -89,7 +89,9 @@ def model(vocab_size: str = "256", alpha: float = 1.0, idf: str = "class", log_p
             SELECT model, label, {"ln(share)" if log_prior else "share"} AS prior, fsum(weight) AS total_weight,
                    fsum(weight) + {alpha}::DOUBLE * ({vocab_size}) AS divisor
             FROM weights JOIN shares USING (model, label) GROUP BY model, label, share""",
-        "terms": f"SELECT *, ln((weight + {alpha}) / divisor) AS log_likelihood FROM weights JOIN classes USING (model, label)",
+        "terms": f"""
+            SELECT *, ln((weight + {alpha}) / divisor) AS log_likelihood
+            FROM weights JOIN classes USING (model, label)""",
         "addends": f"""
             SELECT model, doc_id, label, term, prior, times * ln((coalesce(weight, 0) + {alpha}) / divisor) AS addend
             FROM (SELECT model, doc_id, term, count(*) AS times FROM tested GROUP BY ALL)

@@ -32,14 +32,16 @@ def stream_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opcode bigram model learned from the listings as they arrive."""
     inputs = Inputs(spark, data_dir)
     config = ModelConfig(inputs.opcode_grams(2))
-    job = training.training_stream(key_files(inputs.stream("asm_files")), inputs.labels, config.terms, scratch_path(spark, "counts"))
+    listings = key_files(inputs.stream("asm_files"))
+    job = training.training_stream(listings, inputs.labels, config.terms, scratch_path(spark, "counts"))
     return training.current_model(job.run_available(), config).terms.select("label", "term", "tf", "log_likelihood")
 
 
 def stream_train_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's byte counts when the dumps and their verdicts arrive separately."""
     inputs = Inputs(spark, data_dir)
-    job = training.late_label_stream(_arriving_dumps(inputs), inputs.stream("label_csv_lines"), byte_grams(1), scratch_path(spark, "counts"))
+    dumps, lines = _arriving_dumps(inputs), inputs.stream("label_csv_lines")
+    job = training.late_label_stream(dumps, lines, byte_grams(1), scratch_path(spark, "counts"))
     return job.run_available().read(training.CLASS_COUNTS)
 
 
@@ -48,7 +50,8 @@ def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     model_path = scratch_path(spark, "model")
     save_model(train(inputs.dumps, inputs.labels), model_path)
-    job = prediction.prediction_stream(_arriving_dumps(inputs), load_model(spark, model_path), inputs.labels, scratch_path(spark, "predictions"))
+    model, output = load_model(spark, model_path), scratch_path(spark, "predictions")
+    job = prediction.prediction_stream(_arriving_dumps(inputs), model, inputs.labels, output)
     return job.run_available().read(prediction.PREDICTIONS).drop("version")
 
 
@@ -56,15 +59,18 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model's accuracy on the files of each day."""
     inputs = Inputs(spark, data_dir)
     model = train(inputs.dumps, inputs.labels)
-    job = prediction.daily_accuracy_stream(_arriving_dumps(inputs), model, inputs.labels, inputs.expected_labels, scratch_path(spark, "days"))
+    job = prediction.daily_accuracy_stream(
+        _arriving_dumps(inputs), model, inputs.labels, inputs.expected_labels, scratch_path(spark, "days")
+    )
     return with_accuracy(job.run_available().read(prediction.DAYS))
 
 
 def stream_predict_while_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump's latest prediction from a byte model that learns from the verdicts, with the model's version."""
     inputs = Inputs(spark, data_dir)
+    config = ModelConfig(byte_grams(1))
     job = prediction.learning_prediction_stream(
-        _arriving_dumps(inputs), inputs.stream("label_csv_lines"), ModelConfig(byte_grams(1)), scratch_path(spark, "learner")
+        _arriving_dumps(inputs), inputs.stream("label_csv_lines"), config, scratch_path(spark, "learner")
     )
     return job.run_available().read(prediction.LEARNER_PREDICTIONS).drop("version")
 

@@ -14,7 +14,8 @@ from gramsieve.reporting import Reporter
 
 def document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that each dump belongs to, and how many files share it."""
-    return count_document_files(Inputs(spark, data_dir).dumps).select("folder", "file_name", "doc_id", "n_files")
+    corpus = distinct_files(Inputs(spark, data_dir).dumps)
+    return count_document_files(corpus).select("folder", "file_name", "doc_id", "n_files")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +30,16 @@ def filter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_files(Inputs(spark, data_dir).dumps)
         .withColumn("tokens", text.byte_tokens("text"))
         .withColumn("n_kept", F.size("tokens").cast("long"))
-        .select("folder", "file_name", "tokens", "n_kept", (F.size(text.tokens("text")) - F.col("n_kept")).alias("n_dropped"))
+        .withColumn("n_dropped", F.size(text.tokens("text")) - F.col("n_kept"))
+        .select("folder", "file_name", "tokens", "n_kept", "n_dropped")
     )
 
 
 def filter_tokens_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of three or more letters in each text, chosen by a plain Python predicate."""
     words = PythonPredicate(lambda token: len(token) >= 3 and token.isalpha())
-    return words.tokenize(Inputs(spark, data_dir).prose).select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_kept"))
+    tokenized = words.tokenize(Inputs(spark, data_dir).prose)
+    return tokenized.select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_kept"))
 
 
 def ngrams(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

@@ -39,7 +39,8 @@ def retrain_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "model")
     before = incremental.start_model(path, inputs.dumps, inputs.labels, ModelConfig(byte_grams(2)))
     after = incremental.update_model(path, inputs.dumps, parse_verdicts(inputs.read("label_csv_lines")))
-    return incremental.compare_counts(before, after).where(F.col("tf_before") != F.col("tf_after")).drop("log_likelihood")
+    counts = incremental.compare_counts(before, after).drop("log_likelihood")
+    return counts.where(F.col("tf_before") != F.col("tf_after"))
 
 
 def unseen_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def top_terms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dumps that up to five passes of self-training adopt, each with a lead of at least 20."""
     inputs = Inputs(spark, data_dir)
-    adopted = semi_supervised.self_train(inputs.dumps, inputs.labels, ModelConfig(byte_grams(1)), min_lead=20, max_passes=5)
+    config = ModelConfig(byte_grams(1))
+    adopted = semi_supervised.self_train(inputs.dumps, inputs.labels, config, min_lead=20, max_passes=5)
     return adopted.withColumnRenamed("pass_no", "round_no")
 
 

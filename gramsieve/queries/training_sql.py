@@ -1,8 +1,20 @@
 """DuckDB statements of the results in ``training``."""
 
-from gramsieve.queries.sql_parts import BY_SCORE, IS_BYTE, VERDICTS, corpus_terms, files, model, occurrences, split, statement
+from gramsieve.queries.sql_parts import (
+    BY_SCORE,
+    IS_BYTE,
+    VERDICTS,
+    corpus_terms,
+    files,
+    model,
+    occurrences,
+    split,
+    statement,
+)
 
-TRAIN_MODEL = statement("SELECT label, term, tf, idf, weight, log_likelihood FROM terms", **corpus_terms("byte_files"), **model())
+TRAIN_MODEL = statement(
+    "SELECT label, term, tf, idf, weight, log_likelihood FROM terms", **corpus_terms("byte_files"), **model()
+)
 
 UPDATE_MODEL = statement(
     "SELECT label, term, tf_before, tf, log_likelihood FROM terms JOIN earlier USING (label, term)",
@@ -19,11 +31,13 @@ RETRAIN_AFTER_CORRECTIONS = statement(
     **corpus_terms("byte_files", 2, IS_BYTE),
     both_maps=f"""
         SELECT doc_id, label, false AS is_new FROM trained
-        UNION ALL SELECT doc_id, coalesce(v.label, t.label), true FROM trained t FULL JOIN {VERDICTS} v USING (doc_id)""",
+        UNION ALL
+        SELECT doc_id, coalesce(v.label, t.label), true FROM trained t FULL JOIN {VERDICTS} v USING (doc_id)""",
 )
 
 UNSEEN_LIKELIHOODS = statement(
-    """SELECT label, count(*) AS n_terms, total_weight, ln(1 / divisor) AS unseen, fsum((weight + 1) / divisor) AS seen_mass
+    """SELECT label, count(*) AS n_terms, total_weight, ln(1 / divisor) AS unseen,
+              fsum((weight + 1) / divisor) AS seen_mass
        FROM terms GROUP BY label, total_weight, divisor""",
     **corpus_terms("asm_files"),
     **model(),
@@ -38,7 +52,8 @@ LOOKUP_LIKELIHOODS = statement(
 )
 
 TOP_TERMS_PER_CLASS = statement(
-    """SELECT label, row_number() OVER (PARTITION BY label ORDER BY round(lift, 6) DESC, term)::INT AS rank_no, term, lift
+    """SELECT label, row_number() OVER (PARTITION BY label ORDER BY round(lift, 6) DESC, term)::INT AS rank_no,
+              term, lift
        FROM lifts QUALIFY rank_no <= 20""",
     **corpus_terms("byte_files", 2, IS_BYTE),
     **model("65536"),
@@ -76,7 +91,8 @@ def _expectation_maximisation(n_passes: int) -> str:
             counts="SELECT label, term, fsum(share) AS c FROM occ JOIN members USING (doc_id) GROUP BY ALL",
             classes="""
                 SELECT 0 AS model, label, p, fsum(c) AS total FROM counts
-                JOIN (SELECT label, fsum(share) / sum(fsum(share)) OVER () AS p FROM members GROUP BY label) USING (label)
+                JOIN (SELECT label, fsum(share) / sum(fsum(share)) OVER () AS p FROM members GROUP BY label)
+                USING (label)
                 GROUP BY label, p""",
         )
         members = f"""

@@ -8,13 +8,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of text is a second of work, so small shuffles should not be merged into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Passes and micro-batches repeat more generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark gives back the space of checkpoints that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The paths that a stream has seen are kept on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

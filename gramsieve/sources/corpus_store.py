@@ -48,13 +48,15 @@ def inventory_changes(before: Version, after: Version) -> DataFrame:
         .when(F.col("modified_at") > F.col("stored_at"), "replaced")
         .otherwise("kept")
     )
-    return inventory(after).join(_stored_times(before), "object_key", "left").withColumn("outcome", outcome).drop("stored_at")
+    compared = inventory(after).join(_stored_times(before), "object_key", "left")
+    return compared.withColumn("outcome", outcome).drop("stored_at")
 
 
 def stored_files(spark: SparkSession, path: str) -> DataFrame:
     """The store as a corpus whose ``path`` is the object key, such as ``bytes/NAME.bytes``."""
-    return Store(spark, path).current().read(OBJECTS).select(
-        F.col("object_key").alias("path"), stem("object_key").alias("doc_id"), "modified_at", decode("content").alias("text")
+    objects = Store(spark, path).current().read(OBJECTS)
+    return objects.select(
+        F.col("object_key").alias("path"), stem("object_key").alias("doc_id"), decode("content").alias("text")
     )
 
 

@@ -5,9 +5,10 @@ DataFrame and leave out empty files. Here the paths are ordinary rows: tasks lis
 file is opened only after the joins that select it, so its text never crosses a shuffle.
 """
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,13 @@ def qualify(spark: SparkSession, location: str) -> str:
     return (location if transport.is_web(location) else HadoopPath(spark, location).qualified()).rstrip("/")
 
 
-def decode(content: Column | str) -> Column:
+def decode(content: str) -> Column:
     """Bytes as UTF-8 text, with U+FFFD for what is not valid. Line ends and byte order marks stay."""
-    return F.make_valid_utf8(F.coalesce(content).cast("string"))
+    return F.make_valid_utf8(F.col(content).cast("string"))
 
 
 def list_files(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
-    """The ``path`` of every file at or below the locations, found one folder level at a time.
+    """``path, doc_id`` of every file at or below the locations, found one folder level at a time.
 
     Entries whose name starts with a dot or an underscore are hidden, unless given by name.
     """
@@ -47,25 +48,37 @@ def list_files(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame
         entries = materialize(_deal(pending).mapInArrow(transport.entry_batches, "path string, is_folder boolean"))
         levels.append(entries.where(~F.col("is_folder")).select("path"))
         pending = entries.where("is_folder").select("path")
-    return reduce(DataFrame.union, levels).distinct()
+    return reduce(DataFrame.union, levels).distinct().withColumn("doc_id", stem("path"))
 
 
 def read_files(paths: DataFrame, decompress: bool = False) -> DataFrame:
-    """Add ``found``, ``modified_at`` and the raw ``content`` to rows with a qualified ``path``."""
-    schema = f"{paths.schema.toDDL()}, found boolean, modified_at timestamp, content binary"
-    return _deal(paths).mapInArrow(partial(transport.read_batches, decompress=decompress), schema)
+    """Add ``found``, ``modified_at`` and the raw ``content`` to rows with a qualified ``path``.
+
+    A plan that uses none of the three opens no file.
+    """
+
+    @F.arrow_udf("struct<found: boolean, modified_at: timestamp, content: binary>")
+    def read(path_arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return transport.read_arrays(path_arrays, decompress)
+
+    return _deal(paths).withColumn("fetched", read("path")).select(*paths.columns, "fetched.*")
+
+
+def with_text(paths: DataFrame, decompress: bool = False) -> DataFrame:
+    """Add ``text`` to rows with a qualified ``path``; null where there is no readable file."""
+    return read_files(paths, decompress).select(*paths.columns, decode("content").alias("text"))
 
 
 def missing_files(paths: DataFrame) -> DataFrame:
     """The rows whose qualified ``path`` is not a file. No file is opened."""
-    return _deal(paths).mapInArrow(transport.missing_batches, paths.schema)
+    # Marked so that the optimizer leaves the checks behind the shuffle that spreads them.
+    exists = F.arrow_udf(transport.exists_arrays, "boolean").asNondeterministic()
+    return _deal(paths).where(~exists("path"))
 
 
 def read_corpus(spark: SparkSession, locations: str | Sequence[str], decompress: bool = False) -> DataFrame:
-    """A folder tree or a list of paths as a corpus: ``path, doc_id, modified_at, text`` per file."""
-    return read_files(list_files(spark, locations), decompress).select(
-        "path", stem("path").alias("doc_id"), "modified_at", decode("content").alias("text")
-    )
+    """A folder tree or a list of paths as a corpus: ``path, doc_id, text`` per file."""
+    return with_text(list_files(spark, locations), decompress)
 
 
 def write_files(files: DataFrame, output: str) -> str:

@@ -8,7 +8,9 @@ from gramsieve.plans.sizing import Pinned, pin
 from gramsieve.sources.store import Draft, Store, Table, Version, latest_by
 
 LABELS = Table(
-    "labels", "doc_id string, label string, old_label string, outcome string, version int", latest_by("doc_id", "version")
+    "labels",
+    "doc_id string, label string, old_label string, outcome string, version int",
+    latest_by("doc_id", "version"),
 )
 
 
@@ -22,7 +24,8 @@ def upsert_labels(path: str, verdicts: DataFrame) -> DataFrame:
     with store.commit() as draft:
         merge_labels(draft, verdicts)
     changed = F.col("version") == draft.number
-    return store.current().read(LABELS).select(
+    merged = store.current().read(LABELS)
+    return merged.select(
         "doc_id",
         "label",
         F.when(changed, F.col("old_label")).otherwise(F.col("label")).alias("old_label"),

@@ -9,23 +9,23 @@ from gramsieve.functions.text import trim
 from gramsieve.plans.numbering import number_runs
 from gramsieve.sources.store import Store
 
+LineMapper = Callable[[Column], Column]
 
-def read_lines(
-    spark: SparkSession, paths: str | Sequence[str], mapper: Callable[[Column], Column] = trim
-) -> DataFrame:
-    """``source, line_no, line`` for every line, numbered from 1 in each file.
 
-    Only LF ends a line and blank lines are kept. ``mapper`` turns the raw line into ``line``. A
-    large file is read in parallel splits, which has no effect on the numbers. A byte order mark
-    that opens a file is not part of its first line.
+def read_lines(spark: SparkSession, path: str, mapper: LineMapper = trim) -> DataFrame:
+    """``line_no, line`` of one list: a text file, or a folder whose files in name order make it up.
+
+    Lines count from 1. Only LF ends one, and blank ones are kept. ``mapper`` turns the raw line into
+    ``line``. A large file is read in parallel splits, which has no effect on the numbers. A byte
+    order mark that opens a file is not part of its first line.
     """
-    raw = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("source"), F.col("_metadata.file_block_start").alias("run"), "value"
-    )
-    decoded_source = F.url_decode(F.replace("source", F.lit("+"), F.lit("%2B")))
-    return number_runs(raw, ["source"]).select(
-        decoded_source.alias("source"), F.col("position").alias("line_no"), mapper(F.col("value")).alias("line")
-    )
+    return _numbered(spark, [path], F.lit(path), mapper).drop("source")
+
+
+def read_line_files(spark: SparkSession, paths: Sequence[str], mapper: LineMapper = trim) -> DataFrame:
+    """Like :func:`read_lines` for many lists at once: each file, named in ``source``, is its own list."""
+    decoded = F.url_decode(F.replace("source", F.lit("+"), F.lit("%2B")))
+    return _numbered(spark, paths, F.col("_metadata.file_path"), mapper).withColumn("source", decoded)
 
 
 def write_lines(lines: DataFrame, output: str) -> None:
@@ -41,3 +41,10 @@ def write_lines(lines: DataFrame, output: str) -> None:
 def written_lines_folder(spark: SparkSession, output: str) -> str:
     """The folder that the last complete :func:`write_lines` filled."""
     return Store(spark, output).current().folders("lines")[0]
+
+
+def _numbered(spark: SparkSession, paths: Sequence[str], source: Column, mapper: LineMapper) -> DataFrame:
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    raw = spark.read.text(list(paths), lineSep="\n").select(source.alias("source"), split.alias("run"), "value")
+    line = mapper(F.col("value"))
+    return number_runs(raw, ["source"]).select("source", F.col("position").alias("line_no"), line.alias("line"))

@@ -20,7 +20,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _RETRY_PAUSES_SECONDS = (1, 5, 25)
 _TIMEOUT_SECONDS = 60
 _UNDATED = datetime.fromtimestamp(0, timezone.utc)
-_BATCH_BYTES = 32 * 1024 * 1024
+_PIECE_BYTES = 32 * 1024 * 1024
+_FETCHED_TYPE = pa.struct({"found": pa.bool_(), "modified_at": pa.timestamp("us", "UTC"), "content": pa.binary()})
 
 
 class Fetched(NamedTuple):
@@ -94,30 +95,24 @@ class Transport:
         return system, base.rstrip("/") + parts["path"]
 
 
-def read_batches(batches: Iterable[pa.RecordBatch], decompress: bool) -> Iterator[pa.RecordBatch]:
-    """Add the fields of ``Fetched`` to rows with a ``path``, holding few files in memory at a time."""
+def read_arrays(path_arrays: Iterable[pa.Array], decompress: bool) -> Iterator[pa.Array]:
+    """A ``Fetched`` struct per path, passed on in pieces so that few files are in memory at a time."""
     transport = Transport()
-    for batch in batches:
+    for paths in path_arrays:
         held, held_bytes = [], 0
-        for done, path in enumerate(batch["path"].to_pylist(), start=1):
+        for done, path in enumerate(paths.to_pylist(), start=1):
             held.append(transport.read(path, decompress))
             held_bytes += len(held[-1].content or b"")
-            if held_bytes >= _BATCH_BYTES or done == batch.num_rows:
-                found, modified_at, content = zip(*held)
-                yield (
-                    batch.slice(done - len(held), len(held))
-                    .append_column("found", pa.array(found, pa.bool_()))
-                    .append_column("modified_at", pa.array(modified_at, pa.timestamp("us", "UTC")))
-                    .append_column("content", pa.array(content, pa.binary()))
-                )
+            if held_bytes >= _PIECE_BYTES or done == len(paths):
+                yield pa.array(held, _FETCHED_TYPE)
                 held, held_bytes = [], 0
 
 
-def missing_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the rows whose ``path`` is not a file."""
+def exists_arrays(path_arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each path is a file."""
     transport = Transport()
-    for batch in batches:
-        yield batch.filter(pa.array([not transport.exists(path) for path in batch["path"].to_pylist()], pa.bool_()))
+    for paths in path_arrays:
+        yield pa.array([transport.exists(path) for path in paths.to_pylist()], pa.bool_())
 
 
 def entry_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +121,8 @@ def entry_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for path in batch["path"].to_pylist():
             if entries := transport.entries(path):
-                yield pa.record_batch([pa.array(values) for values in zip(*entries)], names=["path", "is_folder"])
+                paths, is_folder = zip(*entries)
+                yield pa.record_batch({"path": paths, "is_folder": is_folder})
 
 
 def write_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,9 @@ from gramsieve.sources.corpus_store import store_latest
 from gramsieve.streaming.runner import StreamJob
 
 
-def fetch_stream(versions: DataFrame, manifest: DataFrame, output: str, file_types: Sequence[str] = FILE_TYPES) -> StreamJob:
+def fetch_stream(
+    versions: DataFrame, manifest: DataFrame, output: str, file_types: Sequence[str] = FILE_TYPES
+) -> StreamJob:
     """Upsert the readable versions of the wanted objects. An older version never replaces a newer one."""
     wanted = wanted_objects(manifest, file_types).select("object_key", "file_name")
     return StreamJob(versions.dropna(subset="content"), output, lambda draft, batch: store_latest(draft, batch, wanted))

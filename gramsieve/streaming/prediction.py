@@ -11,12 +11,21 @@ from gramsieve.operators.metrics import count_matches, with_expected
 from gramsieve.operators.ranking import best_class
 from gramsieve.plans.sizing import pin
 from gramsieve.sources.store import Draft, Table, latest_by, summed_by
-from gramsieve.streaming.runner import StreamJob, first_arrivals
-from gramsieve.streaming.training import DOCUMENT_COUNTS, LEARNING_TABLES, current_model, files_and_verdicts, learn
+from gramsieve.streaming.runner import SEEN_PATHS, StreamJob, take_new_files
+from gramsieve.streaming.training import (
+    DOCUMENT_COUNTS,
+    FILE_COLUMNS,
+    LEARNING_TABLES,
+    current_model,
+    files_and_verdicts,
+    learn,
+)
 from gramsieve.streaming.verdicts import VERDICTS
 
 EVIDENCE = Table("evidence", "doc_id string, label string, evidence double", summed_by("doc_id", "label"))
-PREDICTIONS = Table("predictions", "doc_id string, prediction string, score double, version int", latest_by("doc_id", "version"))
+PREDICTIONS = Table(
+    "predictions", "doc_id string, prediction string, score double, version int", latest_by("doc_id", "version")
+)
 DAYS = Table("days", "file_day date, matches bigint, total bigint", summed_by("file_day"))
 LEARNER_PREDICTIONS = Table(
     "learner_predictions",
@@ -35,13 +44,13 @@ def prediction_stream(files: DataFrame, model: Model, labels: DataFrame, output:
     labelled = pin(known_labels(labels).select("doc_id"))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        scores = model.scores(batch.join(labelled.side(), "doc_id", "left_anti"))
+        scores = model.scores(take_new_files(draft, batch).join(labelled.side(), "doc_id", "left_anti"))
         touched = draft.append(EVIDENCE, scores.select("doc_id", "label", "evidence"))
         so_far = draft.look_up(EVIDENCE, touched, "doc_id").join(model.candidates("prior"), "label")
         revised = best_class(so_far.withColumn("score", F.col("prior") + F.col("evidence")))
         draft.append(PREDICTIONS, revised.withColumn("version", F.lit(draft.number)))
 
-    return StreamJob(first_arrivals(files.select("path", "doc_id", "text")), output, apply_batch, [EVIDENCE, PREDICTIONS])
+    return StreamJob(files.select(*FILE_COLUMNS), output, apply_batch, [SEEN_PATHS, EVIDENCE, PREDICTIONS])
 
 
 def daily_accuracy_stream(
@@ -51,14 +60,17 @@ def daily_accuracy_stream(
     labelled = pin(known_labels(labels).select("doc_id"))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        predictions = model.predict(batch.join(labelled.side(), "doc_id", "left_anti"), ["path", "doc_id", "file_day"])
+        arrived = take_new_files(draft, batch).join(labelled.side(), "doc_id", "left_anti")
+        predictions = model.predict(arrived, ["path", "doc_id", "file_day"])
         draft.append(DAYS, count_matches(with_expected(predictions, expected_labels), ["file_day"]))
 
     dated = files.select("path", "doc_id", "text", utc_day("modified_at").alias("file_day"))
-    return StreamJob(first_arrivals(dated), output, apply_batch, [DAYS])
+    return StreamJob(dated, output, apply_batch, [SEEN_PATHS, DAYS])
 
 
-def learning_prediction_stream(files: DataFrame, verdict_lines: DataFrame, config: ModelConfig, output: str) -> StreamJob:
+def learning_prediction_stream(
+    files: DataFrame, verdict_lines: DataFrame, config: ModelConfig, output: str
+) -> StreamJob:
     """Learn from each batch, then classify the documents that got a file in it, into ``LEARNER_PREDICTIONS``.
 
     ``model_version`` is the store version whose counts made the prediction, so ``current_model`` can
@@ -81,4 +93,5 @@ def learning_prediction_stream(files: DataFrame, verdict_lines: DataFrame, confi
         draft.append(LEARNER_PREDICTIONS, best_class(scores).join(verdicts, "doc_id", "left").withColumns(versions))
         draft.drop(WAITING.name)
 
-    return StreamJob(files_and_verdicts(files, verdict_lines), output, apply_batch, [*LEARNING_TABLES, LEARNER_PREDICTIONS])
+    tables = [*LEARNING_TABLES, LEARNER_PREDICTIONS]
+    return StreamJob(files_and_verdicts(files, verdict_lines), output, apply_batch, tables)

@@ -1,4 +1,4 @@
-"""Apply each micro-batch of a stream to a store exactly once."""
+"""Apply the micro-batches of a stream to a store, each of them in effect exactly once."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -6,18 +6,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gramsieve.plans.sizing import constant_rows
+from gramsieve.operators.corpus import distinct_files
+from gramsieve.plans.sizing import constant_rows, pin
 from gramsieve.plans.staging import materialize
 from gramsieve.sources.store import Draft, Store, Table, Version
 
+SEEN_PATHS = Table("seen_paths", "path string")
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and what each of its batches does to the store at ``output``.
 
-    A batch's changes to all tables are published together with its number. After a stop, Spark
-    offers the last batch again, and it is skipped if it was published. The stream's own checkpoint
-    lies in the store, so the two cannot be mixed up with another job's.
+    A batch's changes to all tables are published together, and ``apply_batch`` passes over whatever
+    the store already holds. So a batch that Spark offers again after a stop changes nothing, and
+    neither does the whole stream if its checkpoint is lost. The ``compacted`` tables are rewritten
+    as one folder whenever they have grown to more than ``max_folders``.
     """
 
     stream: DataFrame
@@ -35,25 +39,32 @@ class StreamJob:
         """Start the stream. With an ``interval`` such as ``"1 minute"`` it keeps looking for more."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.stream.writeStream.foreachBatch(self._on_batch)
+            self.stream.writeStream.foreachBatch(lambda batch, _: self.publish(batch))
             .option("checkpointLocation", f"{self.output}/_stream")
             .trigger(**trigger)
             .start()
         )
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def publish(self, batch: DataFrame) -> None:
+        """Apply one batch, from the stream or from a backfill, as one new version of the store."""
         spark = self.stream.sparkSession
-        # Reading the batch once, in full, lets its stateful operators commit. The union moves it to
-        # the caller's session, where adaptive execution is on and splits hot join keys.
-        rows = constant_rows(spark, [], batch.schema.toDDL()).union(materialize(batch))
+        # The union moves the batch to the caller's session, where adaptive execution splits hot join keys.
+        rows = constant_rows(spark, [], batch.schema.toDDL()).union(batch)
         with Store(spark, self.output).commit() as draft:
-            if batch_id > draft.properties.get("batch_id", -1):
-                self.apply_batch(draft, rows)
-                draft.properties["batch_id"] = batch_id
-                for table in self.compacted:
-                    draft.compact(table, self.max_folders)
+            self.apply_batch(draft, rows)
+            for table in self.compacted:
+                draft.compact(table, self.max_folders)
+
 
+def take_new_files(draft: Draft, files: DataFrame) -> DataFrame:
+    """The corpus of the files in a batch that no earlier batch had, which are added to ``SEEN_PATHS``.
 
-def first_arrivals(files: DataFrame) -> DataFrame:
-    """A stream of files without the later copies. The state holds one path per file and no text."""
-    return files.dropDuplicates(["path"])
+    Unlike a stateful ``dropDuplicates``, this collapses copies before they are shuffled, and it keeps
+    the ever-growing set of paths in Parquet rather than on the executors.
+    """
+    corpus = materialize(distinct_files(files))
+    if draft.folders(SEEN_PATHS.name):
+        repeats = pin(draft.look_up(SEEN_PATHS, pin(corpus.select("path")), "path"))
+        corpus = corpus.join(repeats.side(), "path", "left_anti")
+    draft.append(SEEN_PATHS, corpus.select("path"))
+    return corpus

@@ -11,13 +11,16 @@ from gramsieve.model.counts import tally
 from gramsieve.operators.labels import class_sizes, known_labels, signed_labels
 from gramsieve.operators.terms import TermSpec, term_frequencies
 from gramsieve.plans.sizing import Pinned, pin
+from gramsieve.plans.staging import materialize
 from gramsieve.sources.store import Draft, Table, Version, summed_by
-from gramsieve.streaming.runner import StreamJob, first_arrivals
+from gramsieve.streaming.runner import SEEN_PATHS, StreamJob, take_new_files
 from gramsieve.streaming.verdicts import CLASS_SIZES, VERDICT_TABLES, VERDICTS, apply_verdicts
 
 CLASS_COUNTS = Table("class_counts", "label string, term string, tf bigint", summed_by("label", "term", drop_zero="tf"))
 DOCUMENT_COUNTS = Table("document_counts", "doc_id string, term string, tf bigint", summed_by("doc_id", "term"))
-LEARNING_TABLES = (*VERDICT_TABLES, CLASS_COUNTS, DOCUMENT_COUNTS)
+LEARNING_TABLES = (*VERDICT_TABLES, SEEN_PATHS, CLASS_COUNTS, DOCUMENT_COUNTS)
+
+FILE_COLUMNS = ("path", "doc_id", "text")
 
 
 def training_stream(files: DataFrame, labels: DataFrame, spec: TermSpec, output: str) -> StreamJob:
@@ -27,9 +30,10 @@ def training_stream(files: DataFrame, labels: DataFrame, spec: TermSpec, output:
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         if not draft.folders(CLASS_SIZES.name):
             draft.replace(CLASS_SIZES, class_sizes(label_map.frame))
-        draft.append(CLASS_COUNTS, term_frequencies(batch.join(label_map.side(), "doc_id"), spec, ["label"]))
+        labelled = take_new_files(draft, batch).join(label_map.side(), "doc_id")
+        draft.append(CLASS_COUNTS, term_frequencies(labelled, spec, ["label"]))
 
-    return StreamJob(first_arrivals(files.select("path", "doc_id", "text")), output, apply_batch, [CLASS_COUNTS])
+    return StreamJob(files.select(*FILE_COLUMNS), output, apply_batch, [SEEN_PATHS, CLASS_COUNTS])
 
 
 def late_label_stream(files: DataFrame, verdict_lines: DataFrame, spec: TermSpec, output: str) -> StreamJob:
@@ -47,9 +51,7 @@ def current_model(version: Version, config: ModelConfig) -> Model:
 
 def files_and_verdicts(files: DataFrame, verdict_lines: DataFrame) -> DataFrame:
     """One stream of both, so that a batch of each is published in the same version."""
-    return first_arrivals(files.select("path", "doc_id", "text")).unionByName(
-        verdict_lines.select("line_no", "line"), allowMissingColumns=True
-    )
+    return files.select(*FILE_COLUMNS).unionByName(verdict_lines.select("line_no", "line"), allowMissingColumns=True)
 
 
 def learn(draft: Draft, batch: DataFrame, spec: TermSpec) -> Pinned:
@@ -57,8 +59,8 @@ def learn(draft: Draft, batch: DataFrame, spec: TermSpec) -> Pinned:
 
     Every document's counts are kept, so a verdict moves them between classes without the text.
     """
-    files = batch.dropna(subset="path").select("path", "doc_id", "text")
-    moves = apply_verdicts(draft, batch.dropna(subset="line_no").select("line_no", "line"))
+    files = take_new_files(draft, batch.dropna(subset="path").select(*FILE_COLUMNS))
+    moves = apply_verdicts(draft, materialize(batch.dropna(subset="line_no").select("line_no", "line")))
     earlier = signed_labels(draft.changes(DOCUMENT_COUNTS).join(moves.side(), "doc_id"))
     moved = earlier.select("label", "term", (F.col("tf") * F.col("sign")).alias("tf"))
 

@@ -8,7 +8,9 @@ from gramsieve.plans.sizing import Pinned, pin
 from gramsieve.sources.store import Draft, Table, latest_by, summed_by
 from gramsieve.streaming.runner import StreamJob
 
-VERDICTS = Table("verdicts", "doc_id string, label string, line_no bigint, old_label string", latest_by("doc_id", "line_no"))
+VERDICTS = Table(
+    "verdicts", "doc_id string, label string, line_no bigint, old_label string", latest_by("doc_id", "line_no")
+)
 CLASS_SIZES = Table("class_sizes", "label string, n_docs bigint", summed_by("label", drop_zero="n_docs"))
 MALFORMED_LINES = Table("malformed_lines", "line_no bigint, line string", lambda lines: lines.distinct())
 VERDICT_TABLES = (VERDICTS, CLASS_SIZES, MALFORMED_LINES)
