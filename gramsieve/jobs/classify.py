@@ -16,7 +16,7 @@ from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.sizing import Pinned, pin
 from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
-from gramsieve.sources.files import missing_files, qualify, with_text
+from gramsieve.sources.files import inspect_files, qualify, with_text
 from gramsieve.sources.lines import read_lines
 from gramsieve.sources.predictions import read_predictions, write_predictions
 
@@ -51,7 +51,7 @@ class LooseFiles:
 
     def missing(self, listed: DataFrame) -> DataFrame:
         """The rows whose ``path`` is not a file."""
-        return missing_files(listed)
+        return inspect_files(listed).where(~F.col("found")).select(*listed.columns)
 
     def read(self, listed: Pinned) -> DataFrame:
         """Add each file's ``text``."""

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from gramsieve.operators.manifests import named_lines
 from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
-from gramsieve.sources.corpus_store import inventory, inventory_changes, store_latest
-from gramsieve.sources.files import qualify, read_files
-from gramsieve.sources.store import Store
+from gramsieve.sources.corpus_store import inventory, inventory_changes, store_latest, stored_times
+from gramsieve.sources.files import inspect_files, qualify, read_files
+from gramsieve.sources.store import Store, Version
 
 FILE_TYPES = ("bytes", "asm")
 
@@ -48,7 +48,8 @@ def fetch(
     back from the store.
     """
     wanted = wanted_objects(manifest, file_types)
-    versions = _versions(source, wanted)
+    store = Store(manifest.sparkSession, output)
+    versions = _versions(source, wanted, store.current())
     latest_is_readable = F.max_by(F.col("content").isNotNull(), "modified_at")
     readable = versions.groupBy("object_key").agg(latest_is_readable.alias("readable"))
     status = F.when(F.col("readable"), "copied").when(~F.col("readable"), "unreadable").otherwise("absent")
@@ -56,7 +57,6 @@ def fetch(
     copied = F.col("status") == "copied"
     (reporter or Reporter()).report("unfetched_objects", plan.where(~copied).select("name", "file_type", "status"))
 
-    store = Store(manifest.sparkSession, output)
     with store.commit() as draft:
         store_latest(draft, versions, plan.select("object_key", "file_name"))
     described = [F.when(copied, F.col(name)).alias(name) for name in ("n_bytes", "sha256")]
@@ -72,14 +72,20 @@ def refresh(manifest: DataFrame, source: DataFrame | str, file_types: Sequence[s
     store = Store(manifest.sparkSession, output)
     before = store.current()
     with store.commit() as draft:
-        store_latest(draft, _versions(source, wanted).dropna(subset="content"), wanted)
+        store_latest(draft, _versions(source, wanted, before).dropna(subset="content"), wanted)
     return inventory_changes(before, store.current())
 
 
-def _versions(source: DataFrame | str, wanted: DataFrame) -> DataFrame:
+def _versions(source: DataFrame | str, wanted: DataFrame, stored: Version) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     base = qualify(wanted.sparkSession, source)
-    downloads = read_files(wanted.select("object_key", F.concat(F.lit(f"{base}/"), "object_key").alias("path")))
+    paths = wanted.join(stored_times(stored), "object_key", "left").select(
+        "object_key", "stored_at", F.concat(F.lit(f"{base}/"), "object_key").alias("path")
+    )
+    unchanged = inspect_files(paths.dropna(subset="stored_at")).where(F.col("modified_at") <= F.col("stored_at"))
     # The checkpoint keeps the later steps, and their retries, from downloading again.
-    return materialize(downloads.where("found").select("object_key", "modified_at", "content"))
+    downloads = materialize(read_files(paths.join(unchanged, "object_key", "left_anti")))
+    # An object that the store already has is not downloaded. Its stand-in is not newer, so it is never stored.
+    stand_ins = unchanged.select("object_key", "modified_at", F.lit(b"").alias("content"))
+    return stand_ins.unionByName(downloads.where("found").select(*stand_ins.columns))

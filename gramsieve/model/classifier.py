@@ -8,24 +8,18 @@ unseen value by ln(1 + weight / alpha), so
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramsieve.model.config import ModelConfig
 from gramsieve.model.counts import ClassCounts, partial_counts, tally
+from gramsieve.model.formulas import Formulas
 from gramsieve.operators.corpus import labelled_corpus
 from gramsieve.operators.ranking import best_class
-from gramsieve.operators.terms import BYTE_VALUES
-from gramsieve.operators.weighting import smoothed
 from gramsieve.plans.sizing import join_side, pin
 
-# Per IDF mode: the total in the numerator, the term's divisor, and its logarithm summed over a class.
-_IDF_PARTS = {
-    "class": ("n_occurrences", "class_df", "class_spread"),
-    "document": ("n_documents", "doc_df", "doc_spread"),
-}
-
 
 @dataclass(frozen=True)
 class Model:
@@ -34,6 +28,11 @@ class Model:
     config: ModelConfig
     counts: ClassCounts
 
+    @cached_property
+    def formulas(self) -> Formulas:
+        """The model's arithmetic."""
+        return Formulas(self.config, self.counts)
+
     @property
     def training_size(self) -> int:
         """The number of term occurrences the model has learned from."""
@@ -45,22 +44,25 @@ class Model:
 
         A class without terms keeps its prior but is never a candidate; its ``unseen`` is null.
         """
-        return (
-            self.counts.classes.frame.drop("vocabulary", "key_bytes")
-            .withColumns({"total_weight": self._total_weight(), "unseen": self._unseen(), "prior": self._prior()})
-            .drop("class_spread", "doc_spread")
-        )
+        formulas = self.formulas
+        derived = {"total_weight": formulas.total_weight, "unseen": formulas.unseen, "prior": formulas.prior}
+        classes = self.counts.classes.frame.withColumns(derived)
+        return classes.drop("class_spread", "doc_spread", "vocabulary", "key_bytes")
+
+    @property
+    def idfs(self) -> DataFrame:
+        """A row per term with ``class_df``, ``doc_df`` if documents were counted, and ``idf``."""
+        return self.counts.layout.vocabulary().withColumn("idf", self.formulas.idf)
 
     @property
     def terms(self) -> DataFrame:
         """A row per class and term that occurs in it, with ``tf, idf, weight, log_likelihood``."""
-        likelihood = smoothed(F.col("weight"), F.col("total_weight"), self.config.alpha, self.vocab_size())
         return (
             self.counts.layout.cells()
-            .withColumn("idf", self._idf())
+            .withColumn("idf", self.formulas.idf)
             .withColumn("weight", F.col("tf") * F.col("idf"))
             .join(self.candidates("total_weight"), [*self.counts.by, "label"])
-            .withColumn("log_likelihood", F.log(likelihood))
+            .withColumn("log_likelihood", self.formulas.log_likelihood(F.col("weight"), F.col("total_weight")))
             .drop("class_df", "doc_df", "total_weight")
         )
 
@@ -84,42 +86,6 @@ class Model:
         """``<keys>, prediction, score`` for every document with terms."""
         return best_class(self.scores(corpus, keys), keys)
 
-    def vocab_size(self) -> Column:
-        """The number of possible terms that smoothing assumes."""
-        if self.config.vocab_size == "observed":
-            return F.rint(self.counts.total("vocabulary"))
-        if self.config.vocab_size == "bytes":
-            return F.lit(float(BYTE_VALUES) ** self.config.terms.n)
-        return F.lit(float(self.config.vocab_size))
-
-    def gain_scale(self) -> Column:
-        """What one count of a term is worth against smoothing, over the rows of the layout."""
-        return self._idf() / self.config.alpha
-
-    def baseline(self) -> Column:
-        """The ``prior`` and ``unseen`` of a class as a struct, over the rows of the class tallies."""
-        return F.struct(self._prior().alias("prior"), self._unseen().alias("unseen"))
-
-    def _idf(self) -> Column:
-        if self.config.idf_mode == "none":
-            return F.lit(1.0)
-        total, divisor, _ = _IDF_PARTS[self.config.idf_mode]
-        return F.log(self.counts.total(total) / F.col(divisor))
-
-    def _total_weight(self) -> Column:
-        if self.config.idf_mode == "none":
-            return F.col("n_occurrences").cast("double")
-        total, _, spread = _IDF_PARTS[self.config.idf_mode]
-        return F.greatest(F.col("n_occurrences") * F.log(self.counts.total(total)) - F.col(spread), F.lit(0.0))
-
-    def _unseen(self) -> Column:
-        likelihood = smoothed(0.0, self._total_weight(), self.config.alpha, self.vocab_size())
-        return F.when(F.col("n_terms") > 0, F.log(likelihood))
-
-    def _prior(self) -> Column:
-        share = F.col("n_entries") / self.counts.total("n_entries")
-        return F.log(share) if self.config.prior_mode == "log" else share
-
 
 def train(files: DataFrame, labels: DataFrame, config: ModelConfig = ModelConfig()) -> Model:
     """Train on the files whose ``doc_id`` has a label. Priors count every label, with a file or not."""
@@ -140,18 +106,21 @@ def score_variants(
     The result is that of :meth:`Model.scores` with ``variant``, the index into ``configs``. The
     configs must agree on ``terms`` and ``min_docs``, and ``keys`` must include ``counts.by``.
     """
-    models = [Model(config, counts) for config in configs]
     if configs[0].min_docs is not None:
         frequencies = frequencies.join(pin(counts.layout.vocabulary()).side(), [*counts.by, "term"], "left_semi")
-    scales = [model.gain_scale() for model in models]
-    gains = counts.layout.gains(frequencies, keys, scales, counts.lookup_bytes(len(models)))
+    readings = [Formulas(config, counts) for config in configs]
+    scales = [reading.idf / reading.config.alpha for reading in readings]
+    gains = counts.layout.gains(frequencies, keys, scales, counts.lookup_bytes(len(scales)))
 
     baselines = counts.classes.frame.where(F.col("n_terms") > 0).select(
-        *counts.by, "label", *[model.baseline().alias(f"base_{i}") for i, model in enumerate(models)]
+        *counts.by,
+        "label",
+        *[reading.prior.alias(f"prior_{i}") for i, reading in enumerate(readings)],
+        *[reading.unseen.alias(f"unseen_{i}") for i, reading in enumerate(readings)],
     )
     variants = [
-        F.expr(f"struct({i} AS variant, base_{i}.prior AS prior, length * base_{i}.unseen + gain_{i} AS evidence)")
-        for i in range(len(models))
+        F.expr(f"struct({i} AS variant, prior_{i} AS prior, length * unseen_{i} + gain_{i} AS evidence)")
+        for i in range(len(readings))
     ]
     return (
         gains.join(join_side(baselines, counts.classes.n_bytes), [*counts.by, "label"])

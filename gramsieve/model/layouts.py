@@ -55,6 +55,9 @@ class Layout(ABC):
         them, where count is the term's count in the class, so a term the class lacks adds nothing.
         """
 
+    def _term_columns(self) -> list[str]:
+        return [name for name in (*self.by, "term", "class_df", "doc_df") if name in self.table.columns]
+
 
 def arrange(rows: DataFrame, sizes: Pinned, by: Sequence[str], min_docs: int | None) -> Layout:
     """Sum rows ``<by>, label, term, tf[, n_docs]`` into the shape that suits the classes in ``sizes``."""
@@ -84,7 +87,7 @@ class ColumnPerClass(Layout):
         return slots.where(F.col("tf") > 0).select(*columns)
 
     def vocabulary(self) -> DataFrame:
-        return self.table.select(*self.by, "term")
+        return self.table.select(*self._term_columns())
 
     def with_each_label(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("label", F.explode(self.labels))
@@ -94,18 +97,17 @@ class ColumnPerClass(Layout):
 
     def gains(self, rows: DataFrame, keys: Sequence[str], scales: Sequence[Column], n_bytes: float) -> DataFrame:
         grid = [(i, slot) for i in range(len(scales)) for slot in range(self.width)]
-        lookup = self.table.withColumns({f"scale_{i}": scale for i, scale in enumerate(scales)}).selectExpr(
-            *self.by,
-            "term",
-            *[f"if(tf_{slot} > 0, log1p(tf_{slot} * scale_{i}), 0D) AS gain_{i}_{slot}" for i, slot in grid],
-        )
+        vector = ", ".join(f"if(tf_{slot} > 0, log1p(tf_{slot} * scale_{i}), 0D)" for i, slot in grid)
+        scaled = self.table.withColumns({f"scale_{i}": scale for i, scale in enumerate(scales)})
+        lookup = scaled.selectExpr(*self.by, "term", f"array({vector}) AS vector")
+        vector_sums = [
+            F.expr(f"coalesce(sum(tf * get(vector, {index})), 0D) AS gain_{i}_{slot}")
+            for index, (i, slot) in enumerate(grid)
+        ]
         sums = (
             rows.join(join_side(lookup, n_bytes), [*self.by, "term"], "left")
             .groupBy(*keys)
-            .agg(
-                F.sum("tf").alias("length"),
-                *[F.expr(f"sum(tf * coalesce(gain_{i}_{slot}, 0D)) AS gain_{i}_{slot}") for i, slot in grid],
-            )
+            .agg(F.sum("tf").alias("length"), *vector_sums)
         )
         gains = [self._array(f"gain_{i}")[F.col("slot")].alias(f"gain_{i}") for i in range(len(scales))]
         per_label = sums.select("*", F.posexplode(self.labels).alias("slot", "label"))
@@ -125,7 +127,7 @@ class RowPerClass(Layout):
         return self.table
 
     def vocabulary(self) -> DataFrame:
-        return self.table.select(*self.by, "term").distinct()
+        return self.table.select(*self._term_columns()).distinct()
 
     def with_each_label(self, rows: DataFrame) -> DataFrame:
         labels = self.classes.select("label").distinct().withColumn("list", F.lit("labels"))

@@ -125,7 +125,7 @@ def leave_one_out(files: DataFrame, labels: DataFrame, spec: TermSpec, alpha: fl
     )
     class_counts = counts.layout.cells().select("label", "term", F.col("tf").alias("class_tf"))
     remaining = F.col("n_occurrences") - F.col("length")
-    evidence = F.col("numerators") - F.col("length") * F.log(remaining + alpha * model.vocab_size())
+    evidence = F.col("numerators") - F.col("length") * F.log(remaining + alpha * model.formulas.vocab_size)
     own_class = (
         frequencies.join(join_side(class_counts, counts.cell_bytes), ["label", "term"])
         .groupBy("doc_id", "label")

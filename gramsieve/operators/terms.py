@@ -18,7 +18,9 @@ BYTE_VALUES = 256
 class TermSpec:
     """What a term is: a run of ``n`` tokens that ``token_filter`` keeps, joined by single spaces.
 
-    With ``buckets``, each term is replaced by its hash bucket, which bounds the vocabulary.
+    With ``buckets``, terms are hashed into that many buckets, which bounds the vocabulary. A term of
+    several tokens then also counts in the bucket of its first token, so that a term which is rare, or
+    shares its own bucket with others, still says something.
     """
 
     n: int = 1
@@ -46,7 +48,7 @@ def explode_terms(tokenized: DataFrame, spec: TermSpec) -> DataFrame:
         .where(F.col("term").isNotNull())
         .drop("tokens", "offset", "window")
     )
-    return rows if spec.buckets is None else rows.withColumn("term", _bucket(F.col("term"), spec))
+    return rows if spec.buckets is None else rows.withColumn("term", F.explode(_buckets(F.col("term"), spec)))
 
 
 def occurrences(corpus: DataFrame, spec: TermSpec = TermSpec()) -> DataFrame:
@@ -148,9 +150,10 @@ def corpus_size(corpus: DataFrame, orders: Sequence[int], token_filter: TokenFil
 def _term_lists(corpus: DataFrame, spec: TermSpec, keys: Sequence[str]) -> DataFrame:
     terms = ngrams(F.col("tokens"), spec.n)
     if spec.buckets is not None:
-        terms = F.transform(terms, lambda term: _bucket(term, spec))
+        terms = F.flatten(F.transform(terms, lambda term: _buckets(term, spec)))
     return spec.token_filter.tokenize(corpus).select(*keys, terms.alias("terms"))
 
 
-def _bucket(term: Column, spec: TermSpec) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(spec.buckets)).cast("string")
+def _buckets(term: Column, spec: TermSpec) -> Column:
+    hashed = [term] if spec.n == 1 else [term, F.substring_index(term, " ", 1)]
+    return F.array(*[F.pmod(F.xxhash64(value), F.lit(spec.buckets)).cast("string") for value in hashed])

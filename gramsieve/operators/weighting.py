@@ -22,16 +22,6 @@ def document_idf(corpus: DataFrame, spec: TermSpec = TermSpec(), n_documents: fl
     return _with_idf(document_counts, count_documents(corpus) if n_documents is None else n_documents)
 
 
-def class_idf(labelled: DataFrame, spec: TermSpec = TermSpec()) -> DataFrame:
-    """The default model's IDF: all occurrences, set against the number of classes that have the term."""
-    by_term = materialize(
-        term_frequencies(labelled, spec, ["label"])
-        .groupBy("term")
-        .agg(F.count("*").alias("df"), F.sum("tf").alias("tf"))
-    )
-    return _with_idf(by_term.select("term", "df"), by_term.agg(F.sum("tf")).scalar())
-
-
 def count_documents(corpus: DataFrame) -> Column:
     """The number of documents as a scalar subquery that reads no text."""
     return corpus.agg(F.count_distinct("doc_id")).scalar()
@@ -52,9 +42,8 @@ def weigh(frequencies: DataFrame, weights: DataFrame, reporter: Reporter | None
 
 def tfidf(corpus: DataFrame, spec: TermSpec = TermSpec()) -> DataFrame:
     """Sparse TF-IDF vectors as rows ``doc_id, term, tf, tfidf``, neither smoothed nor normalised."""
-    frequencies = materialize(term_frequencies(corpus, spec))
-    weights = inverse_frequencies(frequencies, count_documents(corpus)).withColumnRenamed("idf", "weight")
-    return weigh(frequencies, weights).withColumnRenamed("weighted", "tfidf")
+    weights = document_idf(corpus, spec).withColumnRenamed("idf", "weight")
+    return weigh(term_frequencies(corpus, spec), weights).withColumnRenamed("weighted", "tfidf")
 
 
 def check_alpha(alpha: float, logs: bool = True) -> None:

@@ -78,7 +78,7 @@ def join_side(frame: DataFrame, n_bytes: float) -> DataFrame:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core work when a scan has too few splits; a large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores, key)
 
 
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

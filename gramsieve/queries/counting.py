@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gramsieve.model.classifier import train
+from gramsieve.model.config import ModelConfig
 from gramsieve.operators import features, terms, weighting
 from gramsieve.operators.corpus import distinct_files
 from gramsieve.operators.terms import BYTE_VALUES, TermSpec
@@ -45,7 +47,7 @@ def idf_by_document(spark: SparkSession, data_dir: str, n_documents: int | None
 def idf_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model's IDF for byte trigrams, in which ``df`` counts classes."""
     inputs = Inputs(spark, data_dir)
-    return weighting.class_idf(inputs.labelled(inputs.dumps), byte_grams(3))
+    return train(inputs.dumps, inputs.labels, ModelConfig(byte_grams(3))).idfs.withColumnRenamed("class_df", "df")
 
 
 def weighted_tf(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -18,7 +18,7 @@ from gramsieve.plans.staging import scratch_path
 from gramsieve.queries.inputs import Inputs, byte_grams
 
 NEGLIGIBLE_POSTERIOR = 1e-12
-COMPACT_BUCKETS = 2**15
+COMPACT_BUCKETS = 50_000
 HOLDOUT_EVERY = 5
 
 

@@ -24,12 +24,17 @@ def store_latest(draft: Draft, versions: DataFrame, wanted: DataFrame) -> None:
         OBJECTS.merge(versions.select("object_key", "modified_at", "content"))
         .dropna(subset="content")
         .join(wanted, "object_key")
-        .join(_stored_times(draft), "object_key", "left")
+        .join(stored_times(draft), "object_key", "left")
         .where(F.col("stored_at").isNull() | (F.col("modified_at") > F.col("stored_at")))
     )
     draft.append(OBJECTS, newer.select("object_key", "file_name", "modified_at", "content"))
 
 
+def stored_times(version: Version) -> DataFrame:
+    """``object_key, stored_at``: when the stored version of each object was modified. No content is read."""
+    return version.changes(OBJECTS).groupBy("object_key").agg(F.max("modified_at").alias("stored_at"))
+
+
 def inventory(version: Version) -> DataFrame:
     """``object_key, modified_at, n_bytes, sha256`` of the stored content."""
     described = version.changes(OBJECTS).select(
@@ -48,7 +53,7 @@ def inventory_changes(before: Version, after: Version) -> DataFrame:
         .when(F.col("modified_at") > F.col("stored_at"), "replaced")
         .otherwise("kept")
     )
-    compared = inventory(after).join(_stored_times(before), "object_key", "left")
+    compared = inventory(after).join(stored_times(before), "object_key", "left")
     return compared.withColumn("outcome", outcome).drop("stored_at")
 
 
@@ -70,7 +75,3 @@ def compact(spark: SparkSession, path: str) -> None:
     """Rewrite the store without superseded versions. It copies all content, so run it rarely."""
     with Store(spark, path).commit() as draft:
         draft.compact(OBJECTS)
-
-
-def _stored_times(version: Version) -> DataFrame:
-    return version.changes(OBJECTS).groupBy("object_key").agg(F.max("modified_at").alias("stored_at"))

@@ -2,11 +2,11 @@
 
 Spark's own file sources hold the complete listing in one process, cannot take their paths from a
 DataFrame and leave out empty files. Here the paths are ordinary rows: tasks list the folders, and a
-file is opened only after the joins that select it, so its text never crosses a shuffle.
+file can be opened after the joins that select it, so that its text never crosses a shuffle.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -56,12 +56,13 @@ def read_files(paths: DataFrame, decompress: bool = False) -> DataFrame:
 
     A plan that uses none of the three opens no file.
     """
+    return _visit(paths, partial(transport.Transport.read, decompress=decompress))
 
-    @F.arrow_udf("struct<found: boolean, modified_at: timestamp, content: binary>")
-    def read(path_arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return transport.read_arrays(path_arrays, decompress)
 
-    return _deal(paths).withColumn("fetched", read("path")).select(*paths.columns, "fetched.*")
+def inspect_files(paths: DataFrame) -> DataFrame:
+    """Add ``found`` and ``modified_at`` to rows with a qualified ``path``. No file is opened."""
+    # The checkpoint also keeps a later filter from being pushed ahead of the shuffle that spreads the work.
+    return materialize(_visit(paths, transport.Transport.inspect).drop("content"))
 
 
 def with_text(paths: DataFrame, decompress: bool = False) -> DataFrame:
@@ -69,13 +70,6 @@ def with_text(paths: DataFrame, decompress: bool = False) -> DataFrame:
     return read_files(paths, decompress).select(*paths.columns, decode("content").alias("text"))
 
 
-def missing_files(paths: DataFrame) -> DataFrame:
-    """The rows whose qualified ``path`` is not a file. No file is opened."""
-    # Marked so that the optimizer leaves the checks behind the shuffle that spreads them.
-    exists = F.arrow_udf(transport.exists_arrays, "boolean").asNondeterministic()
-    return _deal(paths).where(~exists("path"))
-
-
 def read_corpus(spark: SparkSession, locations: str | Sequence[str], decompress: bool = False) -> DataFrame:
     """A folder tree or a list of paths as a corpus: ``path, doc_id, text`` per file."""
     return with_text(list_files(spark, locations), decompress)
@@ -95,6 +89,14 @@ def write_files(files: DataFrame, output: str) -> str:
     return folder
 
 
+def _visit(paths: DataFrame, fetch: Callable[[transport.Transport, str], transport.Fetched]) -> DataFrame:
+    @F.arrow_udf("struct<found: boolean, modified_at: timestamp, content: binary>")
+    def fetched(path_arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return transport.fetched_arrays(path_arrays, fetch)
+
+    return _deal(paths).withColumn("fetched", fetched("path")).select(*paths.columns, "fetched.*")
+
+
 def _deal(paths: DataFrame) -> DataFrame:
     # A fixed count, because adaptive execution would size tasks by the paths and not by the files.
     spark = paths.sparkSession

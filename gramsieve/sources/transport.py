@@ -3,7 +3,8 @@
 import re
 import time
 import urllib.request
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from email.utils import parsedate_to_datetime
 from http import HTTPStatus
@@ -17,6 +18,7 @@ from pyarrow import fs
 _LOCATION = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _WEB_PREFIXES = ("http://", "https://")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ATOMIC_UPLOADS = ("s3", "gcs")
 _RETRY_PAUSES_SECONDS = (1, 5, 25)
 _TIMEOUT_SECONDS = 60
 _UNDATED = datetime.fromtimestamp(0, timezone.utc)
@@ -43,36 +45,44 @@ class Transport:
     def __init__(self) -> None:
         self._systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
-    def exists(self, location: str) -> bool:
-        """Whether a file is there."""
+    def inspect(self, location: str) -> Fetched:
+        """Whether a file is there and when it was modified, without its content."""
         if is_web(location):
-            return _request(location, "HEAD").found
-        return self._file_info(location) is not None
+            return _request(location, "HEAD")._replace(content=None)
+        system, path = self._resolve(location)
+        info = system.get_file_info(path)
+        return Fetched(True, info.mtime or _UNDATED) if info.is_file else Fetched(False)
 
     def read(self, location: str, decompress: bool = False) -> Fetched:
         """A whole file, unpacked on request if its extension names a compression."""
         if is_web(location):
             return _request(location, "GET")
-        info = self._file_info(location)
-        if info is None:
-            return Fetched(False)
+        outcome = self.inspect(location)
+        if not outcome.found:
+            return outcome
         system, path = self._resolve(location)
         try:
             with system.open_input_stream(path, compression="detect" if decompress else None) as stream:
-                return Fetched(True, info.mtime or _UNDATED, stream.read())
+                return outcome._replace(content=stream.read())
         except PermissionError:
-            return Fetched(True, info.mtime or _UNDATED)
+            return outcome
 
     def write(self, location: str, content: bytes) -> None:
-        """Write a whole file, making its folder if needed."""
+        """Make a file appear whole, even if two attempts of a task write it at once."""
         system, path = self._resolve(location)
-        system.create_dir(path.rpartition("/")[0])
-        with system.open_output_stream(path, compression=None) as stream:
+        draft = path
+        if system.type_name not in _ATOMIC_UPLOADS:
+            folder = path.rpartition("/")[0]
+            system.create_dir(folder)
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+        with system.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
+        if draft != path:
+            system.move(draft, path)
 
     def entries(self, location: str) -> list[tuple[str, bool]]:
         """``(location, is_folder)`` for each visible entry of a folder, or for a file itself."""
-        if self.exists(location):
+        if self.inspect(location).found:
             return [(location, False)]
         system, path = self._resolve(location)
         return [
@@ -81,11 +91,6 @@ class Transport:
             if not info.base_name.startswith((".", "_"))
         ]
 
-    def _file_info(self, location: str) -> fs.FileInfo | None:
-        system, path = self._resolve(location)
-        info = system.get_file_info(path)
-        return info if info.is_file else None
-
     def _resolve(self, location: str) -> tuple[fs.FileSystem, str]:
         parts = _LOCATION.fullmatch(location)
         origin = f"{_ARROW_SCHEMES.get(parts['scheme'], parts['scheme'])}://{parts['authority'] or ''}/"
@@ -95,26 +100,19 @@ class Transport:
         return system, base.rstrip("/") + parts["path"]
 
 
-def read_arrays(path_arrays: Iterable[pa.Array], decompress: bool) -> Iterator[pa.Array]:
+def fetched_arrays(path_arrays: Iterable[pa.Array], fetch: Callable[[Transport, str], Fetched]) -> Iterator[pa.Array]:
     """A ``Fetched`` struct per path, passed on in pieces so that few files are in memory at a time."""
     transport = Transport()
     for paths in path_arrays:
         held, held_bytes = [], 0
         for done, path in enumerate(paths.to_pylist(), start=1):
-            held.append(transport.read(path, decompress))
+            held.append(fetch(transport, path))
             held_bytes += len(held[-1].content or b"")
             if held_bytes >= _PIECE_BYTES or done == len(paths):
                 yield pa.array(held, _FETCHED_TYPE)
                 held, held_bytes = [], 0
 
 
-def exists_arrays(path_arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Whether each path is a file."""
-    transport = Transport()
-    for paths in path_arrays:
-        yield pa.array([transport.exists(path) for path in paths.to_pylist()], pa.bool_())
-
-
 def entry_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each ``path`` by its entries, as ``(path, is_folder)``."""
     transport = Transport()

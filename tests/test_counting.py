@@ -36,11 +36,11 @@ def test_copies_count_once_and_files_pool_into_documents(spark, any_size, n):
     assert_rows(sketches.approximate_idf(corpus, TermSpec(n)), idfs)
 
 
-def test_hashing_bounds_the_vocabulary_and_loses_no_occurrence(spark):
+def test_hashing_bounds_the_vocabulary_and_counts_each_term_and_its_first_token(spark):
     corpus = files_of(spark, {"a": " ".join(map(str, range(500))), "x/b": "1 2 3", "y/b": "1 2"})
     counts = terms.term_and_document_counts(corpus, TermSpec(2, buckets=8), []).collect()
     assert len(counts) == 8
-    assert sum(row.tf for row in counts) == 499 + 2 + 1
+    assert sum(row.tf for row in counts) == 2 * (499 + 2 + 1)
     assert max(row.n_docs for row in counts) == 2
 
 
@@ -49,6 +49,11 @@ def test_the_caller_may_supply_the_number_of_documents(spark):
     assert_rows(idfs, [("x", 2, math.log(5)), ("y", 1, math.log(10))])
 
 
+def test_inverse_frequencies_count_any_kind_of_key(spark):
+    counts = frame(spark, COUNTS, [("a", "x", 3), ("a", "y", 1), ("b", "y", 4)])
+    assert_rows(weighting.inverse_frequencies(counts, 8), [("x", 1, math.log(8)), ("y", 2, math.log(4))])
+
+
 def test_sharded_maps_together_hold_every_count(spark):
     counts = frame(spark, COUNTS, [("a", str(term), term) for term in range(1, 40)])
     maps = terms.frequency_maps(counts, "key", shards=4).collect()

@@ -1,6 +1,7 @@
 """The batch jobs on real files, through their functions and the command line."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -161,6 +162,22 @@ def test_a_refresh_writes_only_what_changed(spark, tmp_path):
     assert_rows(stored, [("a.asm", b"a"), ("b.asm", b"B"), ("c.asm", b"")])
 
 
+def test_a_second_fetch_downloads_only_what_is_newer(spark, tmp_path):
+    manifest, source, path = lines_of(spark, fetch=["a", "b"]), str(tmp_path), str(tmp_path / "store")
+
+    def upload(name, content, seconds):
+        write_tree(tmp_path, {name: content})
+        os.utime(tmp_path / name, (seconds, seconds))
+
+    upload("asm/a.asm", "old", 1_000)
+    upload("asm/b.asm", "old", 1_000)
+    fetch(manifest, source, ["asm"], path)
+    upload("asm/a.asm", "not read again", 1_000)
+    upload("asm/b.asm", "newer", 2_000)
+    outcomes = fetch(manifest, source, ["asm"], path).select("name", "status", "n_bytes")
+    assert_rows(outcomes, [("a", "copied", 3), ("b", "copied", 5)])
+
+
 def test_commands_fetch_and_classify_from_the_store(command, tree):
     write_tree(tree, {"all.txt": TREE["train.txt"] + TREE["test.txt"] + "\ngone"})
     fetched = command("fetch --manifest {0}/all.txt --source {0} --file-type bytes --output {0}/store --export {0}/x")

@@ -59,7 +59,7 @@ def test_large_files_are_passed_on_a_few_at_a_time(tmp_path, monkeypatch):
     monkeypatch.setattr(transport, "_PIECE_BYTES", 10)
     write_tree(tmp_path, {name: "123456" for name in "abcde"})
     paths = pa.array([f"file:{tmp_path}/{name}" for name in "abcde"])
-    assert [len(piece) for piece in transport.read_arrays([paths], decompress=False)] == [2, 2, 1]
+    assert [len(piece) for piece in transport.fetched_arrays([paths], transport.Transport.read)] == [2, 2, 1]
 
 
 def test_downloads_retry_and_tell_absent_from_unreadable(monkeypatch):
@@ -77,7 +77,7 @@ def test_downloads_retry_and_tell_absent_from_unreadable(monkeypatch):
     monkeypatch.setattr(transport, "_RETRY_PAUSES_SECONDS", (0,))
     web = transport.Transport()
     assert web.read(f"{base}/a b+.bytes") == (True, datetime(2025, 1, 1, tzinfo=timezone.utc), b"00")
-    assert not web.exists(f"{base}/gone")
+    assert not web.inspect(f"{base}/gone").found
     locked = web.read(f"{base}/locked")
     assert locked.found and locked.content is None
 
