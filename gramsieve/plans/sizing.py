@@ -18,6 +18,7 @@ from gramsieve.plans.staging import materialize
 BROADCAST_SETTING = "spark.gramsieve.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_LOCAL_ROWS = 2_000
+MAX_PUSHED_KEYS = 200
 
 ROW_OVERHEAD_BYTES = 64
 FIELD_BYTES = 8
@@ -75,6 +76,13 @@ def join_side(frame: DataFrame, n_bytes: float) -> DataFrame:
     return frame.hint("broadcast" if fits_broadcast(frame.sparkSession, n_bytes) else "merge")
 
 
+def rows_with_keys(rows: DataFrame, wanted: Pinned, key: str) -> DataFrame:
+    """A semi-join. A few keys become a filter instead, with which a Parquet scan can skip most pages."""
+    if wanted.n_rows > MAX_PUSHED_KEYS:
+        return rows.join(wanted.side(), key, "left_semi")
+    return rows.where(F.col(key).isin([row[key] for row in wanted.frame.select(key).collect()]))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core work when a scan has too few splits; a large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

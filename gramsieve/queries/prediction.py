@@ -8,6 +8,7 @@ from gramsieve.jobs.classify import publish
 from gramsieve.model.classifier import fit, train
 from gramsieve.model.combined import predict_from_views
 from gramsieve.model.config import ModelConfig
+from gramsieve.model.estimator import DocumentClassifier
 from gramsieve.model.inspection import explain
 from gramsieve.model.persistence import load_model, save_model
 from gramsieve.operators import ranking
@@ -16,6 +17,7 @@ from gramsieve.operators.metrics import with_expected
 from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.staging import scratch_path
 from gramsieve.queries.inputs import Inputs, byte_grams
+from gramsieve.sources.predictions import read_prediction_object, write_prediction_object
 
 NEGLIGIBLE_POSTERIOR = 1e-12
 COMPACT_BUCKETS = 50_000
@@ -55,6 +57,19 @@ def predict_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(model, inputs.unlabelled(inputs.dumps), scratch_path(spark, "predictions")).predictions
 
 
+def export_prediction_object(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions for the unlabelled dumps, written as one JSON object and read back."""
+    predictions = ranking.best_class(class_scores(spark, data_dir))
+    return read_prediction_object(spark, write_prediction_object(predictions, scratch_path(spark, "predictions")))
+
+
+def predict_with_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unlabelled dump file with its document's prediction, if any, through the ``pyspark.ml`` interface."""
+    inputs = Inputs(spark, data_dir)
+    fitted = DocumentClassifier(profile="multinomial").fit(inputs.labelled(inputs.dumps))
+    return fitted.transform(inputs.unlabelled(inputs.dumps)).select("folder", "file_name", "doc_id", "prediction")
+
+
 def predict_byte_4grams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dumps classified by every one of their byte 4-grams, a model that grows with the corpus."""
     inputs = Inputs(spark, data_dir)

@@ -43,6 +43,15 @@ EXPLAIN_PREDICTIONS = statement(
 
 PREDICT_DOCUMENTS = statement("SELECT doc_id, prediction FROM predictions", **DEFAULT_MODEL)
 
+EXPORT_PREDICTION_OBJECT = PREDICT_DOCUMENTS
+
+PREDICT_WITH_ESTIMATOR = statement(
+    """SELECT folder, file_name, doc_id, prediction
+       FROM corpus ANTI JOIN trained USING (doc_id) LEFT JOIN predictions USING (doc_id)""",
+    **corpus_terms("byte_files", labels="train_labels SEMI JOIN corpus USING (doc_id)"),
+    **model(OBSERVED_VOCABULARY, idf="none", log_prior=True),
+)
+
 PREDICT_BYTE_4GRAMS = statement(_PREDICTIONS, **corpus_terms("byte_files", 4, IS_BYTE), **model("pow(256, 4)"))
 
 PREDICT_MULTINOMIAL = statement(

@@ -52,3 +52,11 @@ def write_prediction_object(predictions: DataFrame, output: str, part_bytes: int
         folder = draft.new_folder("prediction_object")
         ordered.select("line").write.text(folder, lineSep="\n")
     return folder
+
+
+def read_prediction_object(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, prediction`` from a folder of :func:`write_prediction_object`, which has a member per line."""
+    members = spark.read.text(folder, lineSep="\n").where(~F.col("value").isin("{", "}"))
+    as_object = F.concat(F.lit("{"), F.substring("value", 2, F.length("value")), F.lit("}"))
+    pairs = F.from_json(as_object, "map<string, string>", {"mode": "FAILFAST"})
+    return members.select(F.explode(pairs).alias("doc_id", "prediction"))

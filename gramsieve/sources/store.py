@@ -8,29 +8,38 @@ ever deleted or overwritten. One job at a time may write to a store.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gramsieve.plans.sizing import Pinned, constant_rows, pin
+from gramsieve.plans.sizing import Pinned, constant_rows, pin, rows_with_keys
 from gramsieve.sources.hadoop import HadoopPath
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store: ``schema`` describes it while empty, ``merge`` combines appended changes."""
+    """A table of a store.
+
+    Attributes:
+        name: its folder.
+        schema: its columns while it is empty.
+        merge: combines the rows of several appended changes.
+        key: the column it is looked up by. Its files are sorted by it.
+    """
 
     name: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    merge: Merge = lambda rows: rows
+    key: str | None = None
 
 
-def latest_by(key: str, order: str) -> Callable[[DataFrame], DataFrame]:
+def latest_by(key: str, order: str) -> Merge:
     """Merge rule for upserts: the row with the highest ``order`` stands for its key."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -40,7 +49,7 @@ def latest_by(key: str, order: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def summed_by(*keys: str, drop_zero: str | None = None) -> Callable[[DataFrame], DataFrame]:
+def summed_by(*keys: str, drop_zero: str | None = None) -> Merge:
     """Merge rule for counters: the other columns add up, and a row goes when ``drop_zero`` reaches 0."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -50,10 +59,15 @@ def summed_by(*keys: str, drop_zero: str | None = None) -> Callable[[DataFrame],
     return merge
 
 
+class _Part(TypedDict):
+    folder: str
+    n_bytes: int
+
+
 @dataclass
 class _Record:
     number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    parts: dict[str, list[_Part]] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
@@ -67,27 +81,34 @@ class Version:
         self.properties = record.properties
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold the named output."""
-        return [f"{self._root}/{folder}" for folder in self._record.folders.get(name, [])]
+        """The folders that hold the named table or output."""
+        return self._paths(self._record.parts.get(name, []))
 
     def changes(self, table: Table) -> DataFrame:
         """The table's rows as they were written, so that a caller can filter before merging."""
         folders = self.folders(table.name)
         if not folders:
             return constant_rows(self._spark, [], table.schema)
-        return self._spark.read.schema(self._record.schemas[table.name]).parquet(*folders)
+        return self._scan(table, folders)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
         return self._merged(table, self.changes(table))
 
-    def look_up(self, table: Table, wanted: Pinned, key: str) -> DataFrame:
-        """The current rows whose ``key`` occurs in ``wanted``. Only those are merged."""
-        return self._merged(table, self.changes(table).join(wanted.side(), key, "left_semi"))
+    def look_up(self, table: Table, wanted: Pinned) -> DataFrame:
+        """The current rows whose key occurs in ``wanted``. Only those are merged."""
+        rows = self.changes(table)
+        return self._merged(table, rows_with_keys(rows, wanted, table.key)) if self.folders(table.name) else rows
 
     def _merged(self, table: Table, rows: DataFrame) -> DataFrame:
         return table.merge(rows) if len(self.folders(table.name)) > 1 else rows
 
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._record.schemas[table.name]).parquet(*folders)
+
+    def _paths(self, parts: Sequence[_Part]) -> list[str]:
+        return [f"{self._root}/{part['folder']}" for part in parts]
+
 
 class Draft(Version):
     """The next version while it is being written. It reads its own writes."""
@@ -95,45 +116,53 @@ class Draft(Version):
     def append(self, table: Table, rows: DataFrame) -> Pinned:
         """Add a change, whose rows are already merged among themselves; return it as written."""
         folder = self._unused_folder(table.name)
-        written = pin(rows, keep=partial(self._write, folder))
+        path = f"{self._root}/{folder}"
+
+        def write(measured: DataFrame) -> DataFrame:
+            measured.write.parquet(path)
+            return self._spark.read.schema(rows.schema).parquet(path)
+
+        written = pin(rows.sortWithinPartitions(table.key) if table.key else rows, keep=write)
         if written.n_rows:
-            self._record.folders.setdefault(table.name, []).append(folder)
+            self._record.parts.setdefault(table.name, []).append({"folder": folder, "n_bytes": written.n_bytes})
             self._record.schemas[table.name] = written.frame.schema.toDDL()
         return written
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Let ``rows`` be the whole table."""
-        folder = self._unused_folder(table.name)
-        self._record.schemas[table.name] = self._write(folder, rows).schema.toDDL()
-        self._record.folders[table.name] = [folder]
+        rows.write.parquet(self.new_folder(table.name))
+        self._record.schemas[table.name] = rows.schema.toDDL()
+
+    def new_folder(self, name: str) -> str:
+        """An unused path whose content, in any format, replaces the named output."""
+        self._record.parts[name] = [{"folder": self._unused_folder(name), "n_bytes": 0}]
+        return self.folders(name)[0]
 
     def drop(self, name: str) -> None:
         """Leave the named table or output out of this version."""
-        self._record.folders.pop(name, None)
+        self._record.parts.pop(name, None)
 
     def clear(self) -> None:
         """Leave everything earlier out of this version."""
-        self._record.folders.clear()
+        self._record.parts.clear()
         self.properties.clear()
 
     def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Rewrite a table as one folder if it has grown to more than ``max_folders``."""
-        if len(self.folders(table.name)) > max_folders:
-            self.replace(table, self.read(table))
-
-    def new_folder(self, name: str) -> str:
-        """An unused path whose content, in any format, replaces the named output."""
-        self._record.folders[name] = [self._unused_folder(name)]
-        return self.folders(name)[0]
+        """Merge a table's newest folders if it has more than ``max_folders``.
+
+        A folder that outweighs all later ones together stays, so a row is rewritten only a few times.
+        """
+        parts = self._record.parts.get(table.name, [])
+        if len(parts) <= max_folders:
+            return
+        sizes = [part["n_bytes"] for part in parts]
+        n_kept = next((i for i in range(max_folders - 1) if sizes[i] <= sum(sizes[i + 1 :])), max_folders - 1)
+        self._record.parts[table.name] = parts[:n_kept]
+        self.append(table, table.merge(self._scan(table, self._paths(parts[n_kept:]))))
 
     def _unused_folder(self, name: str) -> str:
         return f"{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, folder: str, rows: DataFrame) -> DataFrame:
-        path = f"{self._root}/{folder}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
 
 @dataclass(frozen=True)
 class Store:
@@ -153,9 +182,8 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[Draft]:
         """Publish everything written in the block as one new version, if anything changed."""
-        number = self._newest_number()
-        record = self._read_record(number)
-        record.number = number + 1
+        record = self._read_record(self._newest_number())
+        record.number += 1
         unchanged = asdict(record)
         yield Draft(self.spark, self.root, record)
         if asdict(record) != unchanged:

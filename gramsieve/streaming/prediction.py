@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gramsieve.functions.dates import utc_day
 from gramsieve.model.classifier import Model
 from gramsieve.model.config import ModelConfig
-from gramsieve.operators.labels import known_labels
+from gramsieve.operators.corpus import unlabelled_corpus
 from gramsieve.operators.metrics import count_matches, with_expected
 from gramsieve.operators.ranking import best_class
 from gramsieve.plans.sizing import pin
@@ -22,7 +22,7 @@ from gramsieve.streaming.training import (
 )
 from gramsieve.streaming.verdicts import VERDICTS
 
-EVIDENCE = Table("evidence", "doc_id string, label string, evidence double", summed_by("doc_id", "label"))
+EVIDENCE = Table("evidence", "doc_id string, label string, evidence double", summed_by("doc_id", "label"), key="doc_id")
 PREDICTIONS = Table(
     "predictions", "doc_id string, prediction string, score double, version int", latest_by("doc_id", "version")
 )
@@ -41,12 +41,11 @@ def prediction_stream(files: DataFrame, model: Model, labels: DataFrame, output:
     Evidence adds up over files, so a later file revises its document's prediction without the
     earlier ones being read again. A store must therefore stay with one model.
     """
-    labelled = pin(known_labels(labels).select("doc_id"))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        scores = model.scores(take_new_files(draft, batch).join(labelled.side(), "doc_id", "left_anti"))
+        scores = model.scores(take_new_files(draft, unlabelled_corpus(batch, labels)))
         touched = draft.append(EVIDENCE, scores.select("doc_id", "label", "evidence"))
-        so_far = draft.look_up(EVIDENCE, touched, "doc_id").join(model.candidates("prior"), "label")
+        so_far = draft.look_up(EVIDENCE, touched).join(model.candidates("prior"), "label")
         revised = best_class(so_far.withColumn("score", F.col("prior") + F.col("evidence")))
         draft.append(PREDICTIONS, revised.withColumn("version", F.lit(draft.number)))
 
@@ -57,10 +56,9 @@ def daily_accuracy_stream(
     files: DataFrame, model: Model, labels: DataFrame, expected_labels: DataFrame, output: str
 ) -> StreamJob:
     """Predict each file outside ``labels`` on its own and add the outcome to its UTC day in ``DAYS``."""
-    labelled = pin(known_labels(labels).select("doc_id"))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        arrived = take_new_files(draft, batch).join(labelled.side(), "doc_id", "left_anti")
+        arrived = take_new_files(draft, unlabelled_corpus(batch, labels))
         predictions = model.predict(arrived, ["path", "doc_id", "file_day"])
         draft.append(DAYS, count_matches(with_expected(predictions, expected_labels), ["file_day"]))
 
@@ -87,8 +85,8 @@ def learning_prediction_stream(
         if not model.training_size:
             draft.replace(WAITING, due.frame)
             return
-        scores = model.score_terms(draft.changes(DOCUMENT_COUNTS).join(due.side(), "doc_id", "left_semi"))
-        verdicts = draft.look_up(VERDICTS, due, "doc_id").select("doc_id", F.col("label").alias("verdict"))
+        scores = model.score_terms(draft.look_up(DOCUMENT_COUNTS, due))
+        verdicts = draft.look_up(VERDICTS, due).select("doc_id", F.col("label").alias("verdict"))
         versions = {"model_version": F.lit(draft.properties["model_version"]), "version": F.lit(draft.number)}
         draft.append(LEARNER_PREDICTIONS, best_class(scores).join(verdicts, "doc_id", "left").withColumns(versions))
         draft.drop(WAITING.name)

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gramsieve.operators.corpus import distinct_files
 from gramsieve.plans.sizing import constant_rows, pin
 from gramsieve.plans.staging import materialize
 from gramsieve.sources.store import Draft, Store, Table, Version
 
-SEEN_PATHS = Table("seen_paths", "path string")
+SEEN_PATHS = Table("seen_paths", "path string", key="path")
 
 
 @dataclass(frozen=True)
@@ -20,8 +19,8 @@ class StreamJob:
 
     A batch's changes to all tables are published together, and ``apply_batch`` passes over whatever
     the store already holds. So a batch that Spark offers again after a stop changes nothing, and
-    neither does the whole stream if its checkpoint is lost. The ``compacted`` tables are rewritten
-    as one folder whenever they have grown to more than ``max_folders``.
+    neither does the whole stream if its checkpoint is lost. The ``compacted`` tables are kept to
+    at most ``max_folders`` folders each.
     """
 
     stream: DataFrame
@@ -56,15 +55,15 @@ class StreamJob:
                 draft.compact(table, self.max_folders)
 
 
-def take_new_files(draft: Draft, files: DataFrame) -> DataFrame:
-    """The corpus of the files in a batch that no earlier batch had, which are added to ``SEEN_PATHS``.
+def take_new_files(draft: Draft, corpus: DataFrame) -> DataFrame:
+    """The part of a batch's corpus that no earlier batch had. Its paths are added to ``SEEN_PATHS``.
 
-    Unlike a stateful ``dropDuplicates``, this collapses copies before they are shuffled, and it keeps
-    the ever-growing set of paths in Parquet rather than on the executors.
+    A stateful ``dropDuplicates`` would send all copies of a file to one task and keep the ever-growing
+    set of paths on the executors.
     """
-    corpus = materialize(distinct_files(files))
+    corpus = materialize(corpus)
     if draft.folders(SEEN_PATHS.name):
-        repeats = pin(draft.look_up(SEEN_PATHS, pin(corpus.select("path")), "path"))
+        repeats = pin(draft.look_up(SEEN_PATHS, pin(corpus.select("path"))))
         corpus = corpus.join(repeats.side(), "path", "left_anti")
     draft.append(SEEN_PATHS, corpus.select("path"))
     return corpus

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gramsieve.model.classifier import Model
 from gramsieve.model.config import ModelConfig
 from gramsieve.model.counts import tally
-from gramsieve.operators.labels import class_sizes, known_labels, signed_labels
+from gramsieve.operators.corpus import distinct_files, labelled_corpus
+from gramsieve.operators.labels import class_sizes, signed_labels
 from gramsieve.operators.terms import TermSpec, term_frequencies
 from gramsieve.plans.sizing import Pinned, pin
 from gramsieve.plans.staging import materialize
@@ -17,7 +18,9 @@ from gramsieve.streaming.runner import SEEN_PATHS, StreamJob, take_new_files
 from gramsieve.streaming.verdicts import CLASS_SIZES, VERDICT_TABLES, VERDICTS, apply_verdicts
 
 CLASS_COUNTS = Table("class_counts", "label string, term string, tf bigint", summed_by("label", "term", drop_zero="tf"))
-DOCUMENT_COUNTS = Table("document_counts", "doc_id string, term string, tf bigint", summed_by("doc_id", "term"))
+DOCUMENT_COUNTS = Table(
+    "document_counts", "doc_id string, term string, tf bigint", summed_by("doc_id", "term"), key="doc_id"
+)
 LEARNING_TABLES = (*VERDICT_TABLES, SEEN_PATHS, CLASS_COUNTS, DOCUMENT_COUNTS)
 
 FILE_COLUMNS = ("path", "doc_id", "text")
@@ -25,12 +28,11 @@ FILE_COLUMNS = ("path", "doc_id", "text")
 
 def training_stream(files: DataFrame, labels: DataFrame, spec: TermSpec, output: str) -> StreamJob:
     """Add each arriving file to ``CLASS_COUNTS`` under its label in a fixed label map."""
-    label_map = pin(known_labels(labels))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         if not draft.folders(CLASS_SIZES.name):
-            draft.replace(CLASS_SIZES, class_sizes(label_map.frame))
-        labelled = take_new_files(draft, batch).join(label_map.side(), "doc_id")
+            draft.replace(CLASS_SIZES, class_sizes(labels))
+        labelled = take_new_files(draft, labelled_corpus(batch, labels))
         draft.append(CLASS_COUNTS, term_frequencies(labelled, spec, ["label"]))
 
     return StreamJob(files.select(*FILE_COLUMNS), output, apply_batch, [SEEN_PATHS, CLASS_COUNTS])
@@ -59,13 +61,13 @@ def learn(draft: Draft, batch: DataFrame, spec: TermSpec) -> Pinned:
 
     Every document's counts are kept, so a verdict moves them between classes without the text.
     """
-    files = take_new_files(draft, batch.dropna(subset="path").select(*FILE_COLUMNS))
+    files = take_new_files(draft, distinct_files(batch.dropna(subset="path").select(*FILE_COLUMNS)))
     moves = apply_verdicts(draft, materialize(batch.dropna(subset="line_no").select("line_no", "line")))
-    earlier = signed_labels(draft.changes(DOCUMENT_COUNTS).join(moves.side(), "doc_id"))
+    earlier = signed_labels(draft.look_up(DOCUMENT_COUNTS, moves).join(moves.side(), "doc_id"))
     moved = earlier.select("label", "term", (F.col("tf") * F.col("sign")).alias("tf"))
 
     touched = pin(files.select("doc_id").distinct())
-    labels = pin(draft.look_up(VERDICTS, touched, "doc_id").select("doc_id", "label"))
+    labels = pin(draft.look_up(VERDICTS, touched).select("doc_id", "label"))
     arrived = draft.append(DOCUMENT_COUNTS, term_frequencies(files, spec))
     added = arrived.frame.join(labels.side(), "doc_id").select("label", "term", "tf")
 

@@ -9,7 +9,10 @@ from gramsieve.sources.store import Draft, Table, latest_by, summed_by
 from gramsieve.streaming.runner import StreamJob
 
 VERDICTS = Table(
-    "verdicts", "doc_id string, label string, line_no bigint, old_label string", latest_by("doc_id", "line_no")
+    "verdicts",
+    "doc_id string, label string, line_no bigint, old_label string",
+    latest_by("doc_id", "line_no"),
+    key="doc_id",
 )
 CLASS_SIZES = Table("class_sizes", "label string, n_docs bigint", summed_by("label", drop_zero="n_docs"))
 MALFORMED_LINES = Table("malformed_lines", "line_no bigint, line string", lambda lines: lines.distinct())
@@ -28,7 +31,7 @@ def apply_verdicts(draft: Draft, lines: DataFrame) -> Pinned:
     """
     draft.append(MALFORMED_LINES, malformed_verdicts(lines).distinct())
     arrived = pin(parse_verdicts(lines))
-    stored = draft.look_up(VERDICTS, arrived, "doc_id").select(
+    stored = draft.look_up(VERDICTS, arrived).select(
         "doc_id", F.col("label").alias("old_label"), F.col("line_no").alias("old_line_no")
     )
     newer = arrived.frame.join(stored, "doc_id", "left").where(

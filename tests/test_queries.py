@@ -3,6 +3,7 @@
 import inspect
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import numpy as np
@@ -38,12 +39,25 @@ def database(data_dir):
     return connect(data_dir)
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected queries, run a few at a time: on tables this small each is mostly planning on one core."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result.columns, rows_of(result), result._jdf.queryExecution().executedPlan().toString()
+
+    chosen = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {query: pool.submit(run, query) for query in dict.fromkeys(params["query"] for params in chosen)}
+
+
 @pytest.mark.parametrize("query, statement", list(queries_with_sql()))
-def test_query_equals_its_sql(spark, data_dir, database, query, statement):
-    result, expected = query(spark, data_dir), database.sql(statement)
-    assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_query_equals_its_sql(runs, database, query, statement):
+    columns, rows, plan = runs[query].result()
+    expected = database.sql(statement)
+    assert columns == expected.columns
+    assert_rows(rows, expected.fetchall())
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 

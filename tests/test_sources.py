@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gramsieve.plans.sizing import pin
 from gramsieve.sources import transport
 from gramsieve.sources.files import read_corpus, write_files
 from gramsieve.sources.lines import read_line_files, read_lines, write_lines, written_lines_folder
@@ -22,7 +23,7 @@ from tests.helpers import assert_rows, final_plan, frame, lines_of, read_parts,
 
 PREDICTIONS = "doc_id string, prediction string"
 ODD_PREDICTIONS = {'say "hi"\\': "1", "caf\xe9 \N{SNOWMAN}": "03", "": "", "a\nb": "null"}
-COUNTERS = Table("counters", "key string, n bigint", summed_by("key", drop_zero="n"))
+COUNTERS = Table("counters", "key string, n bigint", summed_by("key", drop_zero="n"), key="key")
 
 
 def test_a_tree_comes_back_exactly_without_its_hidden_files(spark, tmp_path):
@@ -139,6 +140,20 @@ def test_a_store_merges_its_changes_and_keeps_old_versions(spark, tmp_path):
     assert rows_of(store.at(2).read(COUNTERS)) == [("b", 2)]
 
 
+def test_compaction_leaves_a_large_old_folder_alone(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for change in ([(str(key), 1) for key in range(50)], [("0", -1)], [("1", 2)], [("1", -2), ("2", 1)]):
+        with store.commit() as draft:
+            draft.append(COUNTERS, frame(spark, COUNTERS.schema, change))
+            draft.compact(COUNTERS, max_folders=2)
+    first, _ = store.current().folders("counters")
+    assert [first] == store.at(1).folders("counters")
+
+    found = store.current().look_up(COUNTERS, pin(frame(spark, "key string", ["0", "1", "2"])))
+    assert_rows(found, [("1", 1), ("2", 2)])
+    assert "PushedFilters: [In(key" in final_plan(found)
+
+
 def test_a_store_finds_its_newest_version_and_refuses_a_second_writer(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for number in range(1, 14):
