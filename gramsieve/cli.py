@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gramsieve.functions.filters import NAMED_FILTERS, KeepList, Matching, TokenFilter
 from gramsieve.jobs import classify, fetch, paste, selection
+from gramsieve.jobs.run_inputs import Manifest, audit_inputs, read_manifest
 from gramsieve.model import incremental
 from gramsieve.model.classifier import train
 from gramsieve.model.config import PROFILES, ModelConfig
@@ -22,6 +23,7 @@ from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
 from gramsieve.session import session_builder
 from gramsieve.sources import corpus_store
+from gramsieve.sources.file_sources import FileSource, FileTable, LooseFiles
 from gramsieve.sources.files import qualify, read_corpus
 from gramsieve.sources.lines import read_lines
 from gramsieve.sources.predictions import write_prediction_object
@@ -69,7 +71,7 @@ def _select(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> dict:
     """List the manifest lines that would stop a strict run or distort its accuracy."""
-    problems = classify.audit_inputs(*_run_inputs(spark, args), args.extension)
+    problems = audit_inputs(*_run_inputs(spark, args), args.extension)
     finding = _reporter(args).report("audit", problems)
     return {"problems": _count_by(finding.rows, "problem"), "report": finding.path}
 
@@ -210,19 +212,17 @@ def _strict_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--strict", action="store_true", help="stop on faulty input instead of reporting it")
 
 
-def _run_inputs(
-    spark: SparkSession, args: argparse.Namespace
-) -> tuple[classify.FileSource, classify.Manifest, classify.Manifest]:
+def _run_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[FileSource, Manifest, Manifest]:
     train_folder, test_folder = args.train_folder, args.test_folder or args.train_folder
     if args.corpus_store:
-        source = classify.FileTable(corpus_store.stored_files(spark, args.corpus_store))
+        source = FileTable(corpus_store.stored_files(spark, args.corpus_store))
     else:
-        source = classify.LooseFiles()
+        source = LooseFiles()
         train_folder, test_folder = qualify(spark, train_folder), qualify(spark, test_folder)
     return (
         source,
-        classify.read_manifest(spark, train_folder, args.train_manifest, args.train_labels),
-        classify.read_manifest(spark, test_folder, args.test_manifest, args.expected_labels),
+        read_manifest(spark, train_folder, args.train_manifest, args.train_labels),
+        read_manifest(spark, test_folder, args.test_manifest, args.expected_labels),
     )
 
 

@@ -3,22 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space, in code point order: the characters on which Python's str.split() splits.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
-# Any other character. Java matches the Unicode property over ten times faster than a list of ranges.
+# White space is what Python's str.split() splits on: Unicode's White_Space and the separators U+001C to U+001F.
+# Java matches the property many times faster than the same characters listed as ranges.
+_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
 _TOKEN_CHARACTER = r"[^\p{IsWhite_Space}\x1C-\x1F]"
+
+_PADDING = rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
 _TOKEN = f"{_TOKEN_CHARACTER}+"
 _BYTE_TOKEN = f"(?<!{_TOKEN_CHARACTER})[0-9A-F][0-9A-F](?!{_TOKEN_CHARACTER})"
 
 
 def trim(value: Column | str) -> Column:
     """Take white space of every kind off both ends."""
-    return F.btrim(value, F.lit(WHITE_SPACE))
+    return F.regexp_replace(value, _PADDING, "")
 
 
 def stem(path: Column | str) -> Column:

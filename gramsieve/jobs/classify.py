@@ -1,94 +1,23 @@
 """The main job: train on the files that one manifest names, classify those of another, and evaluate."""
 
 from dataclasses import dataclass
-from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from gramsieve.jobs.run_inputs import Manifest, read_manifest, resolve_inputs
 from gramsieve.model.classifier import Model, fit, train
 from gramsieve.model.config import ModelConfig
-from gramsieve.operators.corpus import select_paths, unlabelled_corpus
-from gramsieve.operators.labels import known_labels, parse_verdicts
-from gramsieve.operators.manifests import align_labels, audit, blank_lines, resolve
+from gramsieve.operators.corpus import unlabelled_corpus
+from gramsieve.operators.labels import parse_verdicts
 from gramsieve.operators.metrics import accuracy, with_expected
 from gramsieve.operators.terms import TermSpec
-from gramsieve.plans.sizing import Pinned, pin
 from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
-from gramsieve.sources.files import inspect_files, qualify, with_text
-from gramsieve.sources.lines import read_lines
+from gramsieve.sources.file_sources import FileSource, LooseFiles
+from gramsieve.sources.files import qualify
 from gramsieve.sources.predictions import read_predictions, write_predictions
 
 
-class FileSource(Protocol):
-    """Where the files that a manifest names are kept."""
-
-    def missing(self, listed: DataFrame) -> DataFrame:
-        """The rows whose ``path`` has no file."""
-
-    def read(self, listed: Pinned) -> DataFrame:
-        """Add ``text`` to rows with a distinct ``path``; null where there is no file."""
-
-
-@dataclass(frozen=True)
-class FileTable:
-    """Files that are rows ``path, text`` of a table."""
-
-    files: DataFrame
-
-    def missing(self, listed: DataFrame) -> DataFrame:
-        """The rows whose ``path`` is not in the table."""
-        return listed.join(self.files.select("path").distinct(), "path", "left_anti")
-
-    def read(self, listed: Pinned) -> DataFrame:
-        """Add the table's ``text``."""
-        return select_paths(self.files, listed)
-
-
-class LooseFiles:
-    """Files on a file system. Only the listed ones are opened, and compressed ones are unpacked."""
-
-    def missing(self, listed: DataFrame) -> DataFrame:
-        """The rows whose ``path`` is not a file."""
-        return inspect_files(listed).where(~F.col("found")).select(*listed.columns)
-
-    def read(self, listed: Pinned) -> DataFrame:
-        """Add each file's ``text``."""
-        return with_text(listed.frame, decompress=True)
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """The lines ``line_no, line`` of a manifest and of its label file, and the folder its names lie below."""
-
-    folder: str
-    names: DataFrame
-    labels: DataFrame | None = None
-
-
-@dataclass(frozen=True)
-class RunInputs:
-    """Both manifests of a run, resolved and checked."""
-
-    source: FileSource
-    listed: Pinned
-    documents: DataFrame
-
-    def files(self, role: str) -> Pinned:
-        """``path, doc_id, label`` of the files that the ``train`` or the ``test`` manifest names."""
-        usable = (F.col("list_name") == role) & (F.col("label").isNotNull() | F.lit(role == "test"))
-        return self.listed.part(self.listed.frame.where(usable).select("path", "doc_id", "label"))
-
-    def corpus(self, role: str) -> DataFrame:
-        """Those files with their ``text``."""
-        return self.source.read(self.files(role))
-
-    def labels(self, role: str) -> DataFrame:
-        """The label map of the ``train`` or the ``test`` manifest."""
-        return known_labels(self.documents.where(F.col("list_name") == role)).select("doc_id", "label")
-
-
 @dataclass(frozen=True)
 class Classification:
     """What a run made. ``predictions`` are read back from ``folder``; ``accuracy`` needs expected labels."""
@@ -137,8 +66,8 @@ def classify(
     first, together with blank lines.
     """
     inputs = resolve_inputs(source, training, test, extension, reporter or Reporter())
-    model = fit(inputs.corpus("train"), inputs.labels("train"), config)
-    return publish(model, inputs.corpus("test"), output, None if test.labels is None else inputs.labels("test"))
+    model = fit(source.read(inputs.training_files), inputs.training_labels, config)
+    return publish(model, source.read(inputs.test_files), output, inputs.expected_labels)
 
 
 def classify_rest(
@@ -156,55 +85,3 @@ def publish(model: Model, corpus: DataFrame, output: str, expected_labels: DataF
     if expected_labels is None:
         return Classification(model, folder, predictions)
     return Classification(model, folder, predictions, accuracy(with_expected(predictions, expected_labels)))
-
-
-def read_manifest(spark: SparkSession, folder: str, names_path: str, labels_path: str | None = None) -> Manifest:
-    """A manifest from text files."""
-    return Manifest(folder, read_lines(spark, names_path), read_lines(spark, labels_path) if labels_path else None)
-
-
-def resolve_inputs(
-    source: FileSource, training: Manifest, test: Manifest, extension: str, reporter: Reporter
-) -> RunInputs:
-    """Work out each listed file's label, and report faulty lines before any text is read."""
-    names, label_lines, folder = _as_two_lists(training, test)
-    entries = resolve(names, folder, extension)
-    documents = pin(align_labels(entries, label_lines).drop("line_no"))
-    last_lines = entries.groupBy("list_name", "path", "doc_id").agg(F.max("line_no").alias("line_no"))
-    listed = pin(last_lines.join(documents.side(), ["list_name", "doc_id"]))
-
-    unlabelled = listed.frame.where((F.col("list_name") == "train") & F.col("label").isNull())
-    faults = (
-        _faults("blank", blank_lines(names).withColumn("path", F.lit(None).cast("string")))
-        .union(_faults("absent", source.missing(listed.frame)))
-        .union(_faults("unlabelled", unlabelled))
-    )
-    reporter.report("manifest_faults", faults)
-    return RunInputs(source, listed, documents.frame)
-
-
-def audit_inputs(source: FileSource, training: Manifest, test: Manifest, extension: str = "") -> DataFrame:
-    """``list_name, line_no, problem`` for every line of a run's manifests that would harm it."""
-    names, label_lines, folder = _as_two_lists(training, test)
-    paths = materialize(resolve(names, folder, extension).select("path").distinct())
-    present = source.read(pin(paths.join(source.missing(paths), "path", "left_anti")))
-    return audit(names, label_lines, present, folder, extension)
-
-
-def _as_two_lists(training: Manifest, test: Manifest) -> tuple[DataFrame, DataFrame, Column]:
-    """The names and labels of both manifests as the lists ``train`` and ``test``, and a line's folder."""
-    if training.labels is None:
-        raise ValueError("The training manifest needs labels")
-    names = _as_list("train", training.names).union(_as_list("test", test.names))
-    label_lines = _as_list("train", training.labels)
-    if test.labels is not None:
-        label_lines = label_lines.union(_as_list("test", test.labels))
-    return names, label_lines, F.when(F.col("list_name") == "train", training.folder).otherwise(test.folder)
-
-
-def _as_list(name: str, lines: DataFrame) -> DataFrame:
-    return lines.select(F.lit(name).alias("list_name"), "line_no", "line")
-
-
-def _faults(problem: str, lines: DataFrame) -> DataFrame:
-    return lines.select("list_name", "line_no", F.lit(problem).alias("problem"), "path")

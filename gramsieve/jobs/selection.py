@@ -8,7 +8,8 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from gramsieve.functions.filters import NAMED_FILTERS
-from gramsieve.jobs.classify import Classification, FileSource, Manifest, publish, resolve_inputs
+from gramsieve.jobs.classify import Classification, publish
+from gramsieve.jobs.run_inputs import Manifest, resolve_inputs
 from gramsieve.model.classifier import fit
 from gramsieve.model.config import PROFILES, ModelConfig
 from gramsieve.model.persistence import save_model
@@ -17,6 +18,7 @@ from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.sizing import pin
 from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
+from gramsieve.sources.file_sources import FileSource
 
 logger = logging.getLogger(__name__)
 
@@ -80,8 +82,8 @@ def select_and_classify(
     candidates = candidates or candidate_grid()
     configs = [candidate.config() for candidate in candidates]
     inputs = resolve_inputs(source, training, test, extension, reporter or Reporter())
-    folds = pin(assign_folds(inputs.labels("train"), n_folds))
-    labelled = materialize(source.read(pin(inputs.files("train").frame.join(folds.side(), ["doc_id", "label"]))))
+    folds = pin(assign_folds(inputs.training_labels, n_folds))
+    labelled = materialize(source.read(pin(inputs.training_files.frame.join(folds.side(), ["doc_id", "label"]))))
 
     per_candidate = cross_validate(labelled, folds.frame, n_folds, configs).groupBy("config_no").agg(F.sum("matches"))
     matches = dict(map(tuple, per_candidate.collect()))
@@ -91,5 +93,5 @@ def select_and_classify(
 
     model = fit(labelled, folds.frame, chosen.config())
     save_model(model, model_path)
-    expected_labels = None if test.labels is None else inputs.labels("test")
-    return Selection(chosen, cv_accuracy, publish(model, inputs.corpus("test"), output, expected_labels))
+    classification = publish(model, source.read(inputs.test_files), output, inputs.expected_labels)
+    return Selection(chosen, cv_accuracy, classification)

@@ -95,12 +95,12 @@ def partial_counts(
     labelled: DataFrame, labels: DataFrame, spec: TermSpec, count_documents: bool = False, keys: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` and ``sizes`` for :func:`tally` of a labelled corpus and its label map."""
-    keys = [*keys, "label"]
-    sizes = entry_counts(labels, keys[:-1])
+    per_class = [*keys, "label"]
+    sizes = entry_counts(labels, keys)
     if not count_documents:
-        return _single_occurrences(labelled, spec, keys), sizes
-    with_file = labelled.groupBy(*keys).agg(F.count_distinct("doc_id").alias("n_documents"))
-    return term_and_document_parts(labelled, spec, keys), sizes.unionByName(with_file, allowMissingColumns=True)
+        return _single_occurrences(labelled, spec, per_class), sizes
+    with_file = labelled.groupBy(*per_class).agg(F.count_distinct("doc_id").alias("n_documents"))
+    return term_and_document_parts(labelled, spec, per_class), sizes.unionByName(with_file, allowMissingColumns=True)
 
 
 def entry_counts(labels: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

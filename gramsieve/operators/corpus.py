@@ -76,7 +76,7 @@ def split_off_pooled(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     pooled = _pooled_documents(corpus)
     if not pooled.is_small:
-        return corpus.limit(0), corpus
+        return corpus.where(F.lit(False)), corpus
     return corpus.join(pooled.side(), "doc_id", "left_anti"), corpus.join(pooled.side(), "doc_id", "left_semi")
 
 

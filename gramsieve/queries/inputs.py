@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramsieve.functions.filters import ByteTokens, KeepList
-from gramsieve.jobs.classify import Manifest
+from gramsieve.jobs.run_inputs import Manifest
 from gramsieve.operators.corpus import key_files, labelled_corpus, unlabelled_corpus
 from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.sizing import spread

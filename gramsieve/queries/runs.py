@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramsieve.jobs import selection
-from gramsieve.jobs.classify import FileTable, classify, classify_rest
+from gramsieve.jobs.classify import classify, classify_rest
 from gramsieve.jobs.fetch import FILE_TYPES, fetch, refresh
 from gramsieve.model.config import ModelConfig
 from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.staging import scratch_path
 from gramsieve.queries.inputs import DUMP_EXTENSION, DUMP_FOLDER, Inputs, byte_grams
+from gramsieve.sources.file_sources import FileTable
 
 LAST_FETCHED_AT = datetime(2025, 5, 1, tzinfo=timezone.utc)
 

@@ -24,6 +24,11 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Kiritimati")
         .config("spark.ui.showConsoleProgress", "false")
+        # The history of thousands of plans would fill the default heap.
+        .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.ui.retainedJobs", "100")
+        .config("spark.ui.retainedStages", "100")
+        .config("spark.buffer.pageSize", "1m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

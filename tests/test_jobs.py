@@ -9,10 +9,11 @@ import pytest
 from gramsieve import InputError, Reporter, classify_files, load_model
 from gramsieve.cli import main
 from gramsieve.jobs import selection
-from gramsieve.jobs.classify import FileTable, Manifest
 from gramsieve.jobs.fetch import fetch, refresh
 from gramsieve.jobs.paste import paste
+from gramsieve.jobs.run_inputs import Manifest
 from gramsieve.sources import corpus_store
+from gramsieve.sources.file_sources import FileTable
 from gramsieve.sources.lines import written_lines_folder
 from gramsieve.sources.store import Store
 from gramsieve.sources.tables import SCHEMAS

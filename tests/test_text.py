@@ -10,26 +10,27 @@ from gramsieve.functions.filters import ByteTokens, ColumnPredicate, KeepList, M
 from gramsieve.operators.terms import TermSpec, occurrences
 from tests.helpers import frame, rows_of
 
+CHARACTERS = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
+WHITE_SPACE = "".join(filter(str.isspace, CHARACTERS))
+
 
 def evaluate(spark, expression, *values):
     return [row[0] for row in rows_of(frame(spark, "value string", [(value,) for value in values]).select(expression))]
 
 
 def test_white_space_is_pythons_over_all_of_unicode(spark):
-    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
-    assert text.WHITE_SPACE == "".join(filter(str.isspace, characters))
-    everything = "x".join(characters)
+    everything = "x".join(CHARACTERS)
     assert evaluate(spark, text.tokens("value"), everything) == [everything.split()]
 
 
 def test_texts_without_tokens(spark):
-    assert evaluate(spark, text.tokens("value"), None, "", text.WHITE_SPACE) == [[], [], []]
-    assert evaluate(spark, text.has_tokens("value"), None, text.WHITE_SPACE, " x") == [False, False, True]
+    assert evaluate(spark, text.tokens("value"), None, "", WHITE_SPACE) == [[], [], []]
+    assert evaluate(spark, text.has_tokens("value"), None, WHITE_SPACE, " x") == [False, False, True]
 
 
 def test_trim_takes_off_white_space_only(spark):
     core = "\N{ZERO WIDTH SPACE}a \t\xe0"
-    assert evaluate(spark, text.trim("value"), text.WHITE_SPACE + core + text.WHITE_SPACE) == [core]
+    assert evaluate(spark, text.trim("value"), WHITE_SPACE + core + WHITE_SPACE) == [core]
 
 
 def test_stems(spark):
