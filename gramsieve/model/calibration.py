@@ -34,7 +34,7 @@ def fit_alpha(model: Model, held_out: DataFrame, low: float = 0.001, high: float
     n_occurrences = histogram.agg(F.sum("tf")).first()[0] or 0
     result = {"alpha": None, "mean_log_likelihood": None, "n_occurrences": n_occurrences}
     if n_occurrences:
-        likelihood = smoothed(F.col("weight"), F.col("total_weight"), F.col("point"), model.formulas.vocab_size)
+        likelihood = smoothed(F.col("weight"), F.col("total_weight"), F.col("point"), model.vocab_size)
         loss = -F.sum(F.col("tf") * F.log(likelihood)) / n_occurrences
         losses = _search(histogram, lambda rows: rows.groupBy("point").agg(loss), low, high)
         best = min(losses, key=losses.get)

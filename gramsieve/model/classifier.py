@@ -7,8 +7,7 @@ unseen value by ln(1 + weight / alpha), so
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +27,10 @@ class Model:
     config: ModelConfig
     counts: ClassCounts
 
-    @cached_property
-    def formulas(self) -> Formulas:
-        """The model's arithmetic."""
-        return Formulas(self.config, self.counts)
+    @property
+    def vocab_size(self) -> float:
+        """The number of possible terms that smoothing assumes."""
+        return self.config.fixed_vocab_size or float(round(self.counts.overall("vocabulary")))
 
     @property
     def training_size(self) -> int:
@@ -44,26 +43,29 @@ class Model:
 
         A class without terms keeps its prior but is never a candidate; its ``unseen`` is null.
         """
-        formulas = self.formulas
-        derived = {"total_weight": formulas.total_weight, "unseen": formulas.unseen, "prior": formulas.prior}
-        classes = self.counts.classes.frame.withColumns(derived)
-        return classes.drop("class_spread", "doc_spread", "vocabulary", "key_bytes")
+        formulas = Formulas(self.config)
+        classes = self.counts.with_totals(self.counts.classes.frame).selectExpr(
+            "*",
+            f"{formulas.total_weight} AS total_weight",
+            f"{formulas.unseen} AS unseen",
+            f"{formulas.prior} AS prior",
+        )
+        return classes.drop("class_spread", "doc_spread", "vocabulary", "key_bytes", "totals")
 
     @property
     def idfs(self) -> DataFrame:
         """A row per term with ``class_df``, ``doc_df`` if documents were counted, and ``idf``."""
-        return self.counts.layout.vocabulary().withColumn("idf", self.formulas.idf)
+        return self._with_idf(self.counts.layout.vocabulary())
 
     @property
     def terms(self) -> DataFrame:
         """A row per class and term that occurs in it, with ``tf, idf, weight, log_likelihood``."""
         return (
-            self.counts.layout.cells()
-            .withColumn("idf", self.formulas.idf)
+            self._with_idf(self.counts.layout.cells())
             .withColumn("weight", F.col("tf") * F.col("idf"))
-            .join(self.candidates("total_weight"), [*self.counts.by, "label"])
-            .withColumn("log_likelihood", self.formulas.log_likelihood(F.col("weight"), F.col("total_weight")))
-            .drop("class_df", "doc_df", "total_weight")
+            .join(self.candidates("unseen"), [*self.counts.by, "label"])
+            .withColumn("log_likelihood", F.col("unseen") + F.log1p(F.col("weight") / self.config.alpha))
+            .drop("class_df", "doc_df", "unseen")
         )
 
     def candidates(self, *columns: str) -> DataFrame:
@@ -86,6 +88,9 @@ class Model:
         """``<keys>, prediction, score`` for every document with terms."""
         return best_class(self.scores(corpus, keys), keys)
 
+    def _with_idf(self, rows: DataFrame) -> DataFrame:
+        return self.counts.with_totals(rows).selectExpr("*", f"{Formulas(self.config).idf} AS idf").drop("totals")
+
 
 def train(files: DataFrame, labels: DataFrame, config: ModelConfig = ModelConfig()) -> Model:
     """Train on the files whose ``doc_id`` has a label. Priors count every label, with a file or not."""
@@ -108,15 +113,16 @@ def score_variants(
     """
     if configs[0].min_docs is not None:
         frequencies = frequencies.join(pin(counts.layout.vocabulary()).side(), [*counts.by, "term"], "left_semi")
-    readings = [Formulas(config, counts) for config in configs]
-    scales = [reading.idf / reading.config.alpha for reading in readings]
-    gains = counts.layout.gains(frequencies, keys, scales, counts.lookup_bytes(len(scales)))
+    readings = [Formulas(config) for config in configs]
+    layout = replace(counts.layout, table=counts.with_totals(counts.layout.table))
+    scales = [reading.gain_scale for reading in readings]
+    gains = layout.gains(frequencies, keys, scales, counts.lookup_bytes(len(scales)))
 
-    baselines = counts.classes.frame.where(F.col("n_terms") > 0).select(
+    baselines = counts.with_totals(counts.classes.frame.where(F.col("n_terms") > 0)).selectExpr(
         *counts.by,
         "label",
-        *[reading.prior.alias(f"prior_{i}") for i, reading in enumerate(readings)],
-        *[reading.unseen.alias(f"unseen_{i}") for i, reading in enumerate(readings)],
+        *[f"{reading.prior} AS prior_{i}" for i, reading in enumerate(readings)],
+        *[f"{reading.unseen} AS unseen_{i}" for i, reading in enumerate(readings)],
     )
     variants = [
         F.expr(f"struct({i} AS variant, prior_{i} AS prior, length * unseen_{i} + gain_{i} AS evidence)")

@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from typing import Any
 
-from gramsieve.operators.terms import TermSpec
+from gramsieve.operators.terms import BYTE_VALUES, TermSpec
 from gramsieve.operators.weighting import check_alpha
 
 IDF_MODES = ("class", "document", "none")
@@ -60,6 +60,13 @@ class ModelConfig:
         _check_choice("profile", name, tuple(PROFILES))
         return cls(**{**PROFILES[name], **settings})
 
+    @property
+    def fixed_vocab_size(self) -> float | None:
+        """V, or None if it is observed in training."""
+        if self.vocab_size == "observed":
+            return None
+        return float(BYTE_VALUES**self.terms.n if self.vocab_size == "bytes" else self.vocab_size)
+
     @property
     def counts_documents(self) -> bool:
         """Whether training must count the documents of each term as well as its occurrences."""

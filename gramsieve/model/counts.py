@@ -5,6 +5,8 @@ Smoothing, IDF and priors are only arithmetic on these, so one pass serves every
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -36,15 +38,9 @@ class ClassCounts:
         """The columns that tell the models apart; none for a single model."""
         return self.layout.by
 
-    def total(self, name: str) -> Column:
-        """One of the ``totals`` as a double, for the model that a row belongs to."""
-        value = F.lit(None).cast("double")
-        for row in self.totals:
-            same_model = F.lit(True)
-            for key in self.by:
-                same_model &= F.col(key) == row[key]
-            value = F.when(same_model, float(row[name])).otherwise(value)
-        return value
+    def with_totals(self, rows: DataFrame) -> DataFrame:
+        """Add ``totals``, a struct of doubles, for the model that each row belongs to."""
+        return rows.withColumn("totals", self._totals_column)
 
     def overall(self, name: str) -> float:
         """One of the ``totals``, summed over all models."""
@@ -71,6 +67,16 @@ class ClassCounts:
             return _single_occurrences(corpus, spec, keys)
         return term_frequencies(corpus, spec, keys)
 
+    @cached_property
+    def _totals_column(self) -> Column:
+        names = [name for name in self.classes.frame.columns if name not in (*self.by, "label")]
+        column = F.lit(None).cast(f"struct<{', '.join(f'{name}: double' for name in names)}>")
+        for row in self.totals:
+            own = F.expr(f"struct({', '.join(f'{float(row[name])}D AS {name}' for name in names)})")
+            same_model = reduce(and_, [F.col(key) == row[key] for key in self.by], F.lit(True))
+            column = F.when(same_model, own).otherwise(column)
+        return column
+
 
 def tally(rows: DataFrame, sizes: DataFrame, by: Sequence[str] = (), min_docs: int | None = None) -> ClassCounts:
     """Sum up partial counts.

@@ -1,15 +1,8 @@
-"""The arithmetic of a model, as column expressions over its counts."""
+"""The arithmetic of a model, as SQL expressions over its counts and the ``totals`` of all classes."""
 
 from dataclasses import dataclass
-from functools import cached_property
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from gramsieve.model.config import ModelConfig
-from gramsieve.model.counts import ClassCounts
-from gramsieve.operators.terms import BYTE_VALUES
-from gramsieve.operators.weighting import smoothed
 
 # Per IDF mode: the total in the numerator, the term's divisor, and its logarithm summed over a class.
 _IDF_PARTS = {
@@ -20,47 +13,44 @@ _IDF_PARTS = {
 
 @dataclass(frozen=True)
 class Formulas:
-    """``idf`` applies to the rows of ``counts.layout``, and the others to those of ``counts.classes``."""
+    """``idf`` and ``gain_scale`` apply to a term's row, and the others to a class's."""
 
     config: ModelConfig
-    counts: ClassCounts
 
-    @cached_property
-    def idf(self) -> Column:
+    @property
+    def idf(self) -> str:
         """The factor on a term's counts."""
         if self.config.idf_mode == "none":
-            return F.lit(1.0)
+            return "1D"
         total, divisor, _ = _IDF_PARTS[self.config.idf_mode]
-        return F.log(self.counts.total(total) / F.col(divisor))
+        return f"ln(totals.{total} / {divisor})"
+
+    @property
+    def gain_scale(self) -> str:
+        """What one count of a term is worth against the smoothing."""
+        return f"{self.idf} / {self._alpha}"
 
-    @cached_property
-    def total_weight(self) -> Column:
+    @property
+    def total_weight(self) -> str:
         """The sum of tf * ln(total / divisor) over a class, taken apart so that it needs no second pass."""
         if self.config.idf_mode == "none":
-            return F.col("n_occurrences").cast("double")
+            return "double(n_occurrences)"
         total, _, spread = _IDF_PARTS[self.config.idf_mode]
-        return F.greatest(F.col("n_occurrences") * F.log(self.counts.total(total)) - F.col(spread), F.lit(0.0))
-
-    @cached_property
-    def vocab_size(self) -> Column:
-        """The number of possible terms that smoothing assumes."""
-        if self.config.vocab_size == "observed":
-            return F.rint(self.counts.total("vocabulary"))
-        if self.config.vocab_size == "bytes":
-            return F.lit(float(BYTE_VALUES) ** self.config.terms.n)
-        return F.lit(float(self.config.vocab_size))
+        return f"greatest(n_occurrences * ln(totals.{total}) - {spread}, 0D)"
 
-    @cached_property
-    def unseen(self) -> Column:
+    @property
+    def unseen(self) -> str:
         """The log-likelihood of a term that the class lacks; null for a class without any terms."""
-        return F.when(F.col("n_terms") > 0, self.log_likelihood(0.0, self.total_weight))
+        fixed = self.config.fixed_vocab_size
+        vocab_size = "rint(totals.vocabulary)" if fixed is None else f"{fixed}D"
+        return f"if(n_terms > 0, ln({self._alpha} / ({self.total_weight} + {self._alpha} * {vocab_size})), NULL)"
 
-    @cached_property
-    def prior(self) -> Column:
+    @property
+    def prior(self) -> str:
         """What a class adds to every score."""
-        share = F.col("n_entries") / self.counts.total("n_entries")
-        return F.log(share) if self.config.prior_mode == "log" else share
+        share = "n_entries / totals.n_entries"
+        return f"ln({share})" if self.config.prior_mode == "log" else share
 
-    def log_likelihood(self, weight: Column | float, total_weight: Column) -> Column:
-        """The smoothed log-likelihood of a term with this weight."""
-        return F.log(smoothed(weight, total_weight, self.config.alpha, self.vocab_size))
+    @property
+    def _alpha(self) -> str:
+        return f"{float(self.config.alpha)}D"

@@ -9,7 +9,7 @@ Both shapes carry ``class_df``, the number of classes with the term. If the coun
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,7 +48,7 @@ class Layout(ABC):
         """The size of the table that :meth:`gains` joins to the documents."""
 
     @abstractmethod
-    def gains(self, rows: DataFrame, keys: Sequence[str], scales: Sequence[Column], n_bytes: float) -> DataFrame:
+    def gains(self, rows: DataFrame, keys: Sequence[str], scales: Sequence[str], n_bytes: float) -> DataFrame:
         """Sum rows ``<keys>, term, tf`` to one row per key and label.
 
         ``length`` is the key's number of occurrences. ``gain_<i>`` adds ln(1 + count * scales[i]) over
@@ -95,26 +95,26 @@ class ColumnPerClass(Layout):
     def lookup_bytes(self, n_terms: float, n_cells: float, term_bytes: float, n_scales: int) -> float:
         return n_terms * (ROW_OVERHEAD_BYTES + term_bytes + FIELD_BYTES * self.width * n_scales)
 
-    def gains(self, rows: DataFrame, keys: Sequence[str], scales: Sequence[Column], n_bytes: float) -> DataFrame:
-        grid = [(i, slot) for i in range(len(scales)) for slot in range(self.width)]
-        vector = ", ".join(f"if(tf_{slot} > 0, log1p(tf_{slot} * scale_{i}), 0D)" for i, slot in grid)
-        scaled = self.table.withColumns({f"scale_{i}": scale for i, scale in enumerate(scales)})
-        lookup = scaled.selectExpr(*self.by, "term", f"array({vector}) AS vector")
-        vector_sums = [
-            F.expr(f"coalesce(sum(tf * get(vector, {index})), 0D) AS gain_{i}_{slot}")
-            for index, (i, slot) in enumerate(grid)
+    def gains(self, rows: DataFrame, keys: Sequence[str], scales: Sequence[str], n_bytes: float) -> DataFrame:
+        gains = [
+            f"if(tf_{slot} > 0, log1p(tf_{slot} * scale_{i}), 0D)"
+            for i in range(len(scales))
+            for slot in range(self.width)
         ]
-        sums = (
+        scaled = self.table.selectExpr("*", *[f"{scale} AS scale_{i}" for i, scale in enumerate(scales)])
+        lookup = scaled.select(*self.by, "term", _array_of(gains).alias("gains"))
+        summed_gains = _array_of(f"sum(tf * get(gains, {index}))" for index in range(len(gains)))
+        own_gains = [f"coalesce(gains[{i * self.width} + slot], 0D) AS gain_{i}" for i in range(len(scales))]
+        return (
             rows.join(join_side(lookup, n_bytes), [*self.by, "term"], "left")
             .groupBy(*keys)
-            .agg(F.sum("tf").alias("length"), *vector_sums)
+            .agg(F.sum("tf").alias("length"), summed_gains.alias("gains"))
+            .select("*", F.posexplode(self.labels).alias("slot", "label"))
+            .select(*keys, "label", "length", *map(F.expr, own_gains))
         )
-        gains = [self._array(f"gain_{i}")[F.col("slot")].alias(f"gain_{i}") for i in range(len(scales))]
-        per_label = sums.select("*", F.posexplode(self.labels).alias("slot", "label"))
-        return per_label.select(*keys, "label", "length", *gains)
 
     def _array(self, prefix: str) -> Column:
-        return F.expr(f"array({', '.join(f'{prefix}_{slot}' for slot in range(self.width))})")
+        return _array_of(f"{prefix}_{slot}" for slot in range(self.width))
 
 
 @dataclass(frozen=True)
@@ -138,9 +138,9 @@ class RowPerClass(Layout):
     def lookup_bytes(self, n_terms: float, n_cells: float, term_bytes: float, n_scales: int) -> float:
         return n_cells * (ROW_OVERHEAD_BYTES + term_bytes + FIELD_BYTES * n_scales)
 
-    def gains(self, rows: DataFrame, keys: Sequence[str], scales: Sequence[Column], n_bytes: float) -> DataFrame:
+    def gains(self, rows: DataFrame, keys: Sequence[str], scales: Sequence[str], n_bytes: float) -> DataFrame:
         rows = materialize(rows)
-        gains = {f"gain_{i}": F.log1p(F.col("tf") * scale) for i, scale in enumerate(scales)}
+        gains = {f"gain_{i}": F.expr(f"log1p(tf * ({scale}))") for i, scale in enumerate(scales)}
         lookup = self.table.withColumns(gains).select(*self.by, "term", "label", *gains)
         sums = (
             rows.join(join_side(lookup, n_bytes), [*self.by, "term"])
@@ -151,6 +151,10 @@ class RowPerClass(Layout):
         return self.with_each_label(lengths).join(sums.hint("merge"), [*keys, "label"], "left").fillna(0.0, list(gains))
 
 
+def _array_of(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def _few_labels(sizes: Pinned) -> list:
     """The labels in order, or none at all if they are too many for a column each."""
     if sizes.n_rows > MAX_LOCAL_ROWS:

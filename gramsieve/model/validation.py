@@ -125,7 +125,7 @@ def leave_one_out(files: DataFrame, labels: DataFrame, spec: TermSpec, alpha: fl
     )
     class_counts = counts.layout.cells().select("label", "term", F.col("tf").alias("class_tf"))
     remaining = F.col("n_occurrences") - F.col("length")
-    evidence = F.col("numerators") - F.col("length") * F.log(remaining + alpha * model.formulas.vocab_size)
+    evidence = F.col("numerators") - F.col("length") * F.log(remaining + alpha * model.vocab_size)
     own_class = (
         frequencies.join(join_side(class_counts, counts.cell_bytes), ["label", "term"])
         .groupBy("doc_id", "label")
@@ -137,7 +137,7 @@ def leave_one_out(files: DataFrame, labels: DataFrame, spec: TermSpec, alpha: fl
         .where(remaining > 0)
         .select("doc_id", F.col("label").alias("own"), "label", evidence, F.col("n_entries") - 1)
     )
-    score = F.col("evidence") + F.log("n_entries") - F.log(counts.total("n_entries") - 1)
+    score = F.col("evidence") + F.log("n_entries") - F.log(F.lit(counts.overall("n_entries") - 1))
     scores = other_classes.union(own_class).withColumn("score", score)
     return best_class(scores, ["doc_id", "own"]).withColumnRenamed("own", "label")
 

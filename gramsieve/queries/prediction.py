@@ -20,7 +20,8 @@ from gramsieve.queries.inputs import Inputs, byte_grams
 from gramsieve.sources.predictions import read_prediction_object, write_prediction_object
 
 NEGLIGIBLE_POSTERIOR = 1e-12
-COMPACT_BUCKETS = 50_000
+# Adding a whole count to each of so many buckets would drown the small families.
+COMPACT_BUCKETS, COMPACT_ALPHA = 50_000, 0.2
 HOLDOUT_EVERY = 5
 
 
@@ -129,7 +130,7 @@ def compact_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     hashed = TermSpec(3, ByteTokens(), buckets=COMPACT_BUCKETS)
-    config = ModelConfig.profile("multinomial", terms=hashed, vocab_size=COMPACT_BUCKETS)
+    config = ModelConfig.profile("multinomial", terms=hashed, alpha=COMPACT_ALPHA, vocab_size=COMPACT_BUCKETS)
     model = train(inputs.dumps, inputs.labels, config)
     save_model(model, scratch_path(spark, "model"))
     return with_expected(model.predict(inputs.unlabelled(inputs.dumps)).drop("score"), inputs.expected_labels)

@@ -5,6 +5,7 @@ DataFrame and leave out empty files. Here the paths are ordinary rows: tasks lis
 file can be opened after the joins that select it, so that its text never crosses a shuffle.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
@@ -37,18 +38,19 @@ def decode(content: str) -> Column:
 
 
 def list_files(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
-    """``path, doc_id`` of every file at or below the locations, found one folder level at a time.
+    """``path, doc_id`` of every file at or below the locations. Folders are listed in parallel waves.
 
     Entries whose name starts with a dot or an underscore are hidden, unless given by name.
     """
     locations = [locations] if isinstance(locations, str) else locations
     pending = constant_rows(spark, [{"path": qualify(spark, location)} for location in locations], "path string")
-    levels = [pending.limit(0)]
-    while not pending.isEmpty():
-        entries = materialize(_deal(pending).mapInArrow(transport.entry_batches, "path string, is_folder boolean"))
-        levels.append(entries.where(~F.col("is_folder")).select("path"))
+    found = [constant_rows(spark, [], "path string")]
+    while n_pending := pending.count():
+        listing = _deal(pending, n_pending).mapInArrow(transport.entry_batches, "path string, is_folder boolean")
+        entries = materialize(listing)
+        found.append(entries.where(~F.col("is_folder")).select("path"))
         pending = entries.where("is_folder").select("path")
-    return reduce(DataFrame.union, levels).distinct().withColumn("doc_id", stem("path"))
+    return reduce(DataFrame.union, found).distinct().withColumn("doc_id", stem("path"))
 
 
 def read_files(paths: DataFrame, decompress: bool = False) -> DataFrame:
@@ -97,8 +99,8 @@ def _visit(paths: DataFrame, fetch: Callable[[transport.Transport, str], transpo
     return _deal(paths).withColumn("fetched", fetched("path")).select(*paths.columns, "fetched.*")
 
 
-def _deal(paths: DataFrame) -> DataFrame:
+def _deal(paths: DataFrame, n_paths: float = math.inf) -> DataFrame:
     # A fixed count, because adaptive execution would size tasks by the paths and not by the files.
     spark = paths.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return paths.repartition(tasks)
+    return paths.repartition(min(tasks, n_paths))

@@ -22,6 +22,7 @@ _ATOMIC_UPLOADS = ("s3", "gcs")
 _RETRY_PAUSES_SECONDS = (1, 5, 25)
 _TIMEOUT_SECONDS = 60
 _UNDATED = datetime.fromtimestamp(0, timezone.utc)
+_FURTHER_FOLDERS = 64
 _PIECE_BYTES = 32 * 1024 * 1024
 _FETCHED_TYPE = pa.struct({"found": pa.bool_(), "modified_at": pa.timestamp("us", "UTC"), "content": pa.binary()})
 
@@ -80,16 +81,16 @@ class Transport:
         if draft != path:
             system.move(draft, path)
 
-    def entries(self, location: str) -> list[tuple[str, bool]]:
-        """``(location, is_folder)`` for each visible entry of a folder, or for a file itself."""
+    def entries(self, location: str) -> tuple[list[str], list[str]]:
+        """The visible files and folders in a folder. A file stands for itself."""
         if self.inspect(location).found:
-            return [(location, False)]
+            return [location], []
         system, path = self._resolve(location)
-        return [
-            (f"{location}/{info.base_name}", info.type == fs.FileType.Directory)
-            for info in system.get_file_info(fs.FileSelector(path))
-            if not info.base_name.startswith((".", "_"))
-        ]
+        files, folders = [], []
+        for info in system.get_file_info(fs.FileSelector(path)):
+            if not info.base_name.startswith((".", "_")):
+                (folders if info.type == fs.FileType.Directory else files).append(f"{location}/{info.base_name}")
+        return files, folders
 
     def _resolve(self, location: str) -> tuple[fs.FileSystem, str]:
         parts = _LOCATION.fullmatch(location)
@@ -114,13 +115,21 @@ def fetched_arrays(path_arrays: Iterable[pa.Array], fetch: Callable[[Transport,
 
 
 def entry_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each ``path`` by its entries, as ``(path, is_folder)``."""
-    transport = Transport()
+    """Replace each ``path`` by what lies below it, as ``(path, is_folder)``.
+
+    A task opens a few of the folders it finds itself, and passes the others on for other tasks to list.
+    """
+    transport, spare = Transport(), _FURTHER_FOLDERS
     for batch in batches:
-        for path in batch["path"].to_pylist():
-            if entries := transport.entries(path):
-                paths, is_folder = zip(*entries)
-                yield pa.record_batch({"path": paths, "is_folder": is_folder})
+        to_list = batch["path"].to_pylist()
+        while to_list:
+            files, folders = transport.entries(to_list.pop())
+            opened, passed_on = folders[:spare], folders[spare:]
+            to_list += opened
+            spare -= len(opened)
+            if files or passed_on:
+                is_folder = [False] * len(files) + [True] * len(passed_on)
+                yield pa.record_batch({"path": files + passed_on, "is_folder": is_folder})
 
 
 def write_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

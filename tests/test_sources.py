@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gramsieve.plans.sizing import pin
 from gramsieve.sources import transport
-from gramsieve.sources.files import read_corpus, write_files
+from gramsieve.sources.files import list_files, read_corpus, write_files
 from gramsieve.sources.lines import read_line_files, read_lines, write_lines, written_lines_folder
 from gramsieve.sources.predictions import read_predictions, write_prediction_object, write_predictions
 from gramsieve.sources.store import Store, Table, summed_by
@@ -40,6 +40,12 @@ def test_a_tree_comes_back_exactly_without_its_hidden_files(spark, tmp_path):
     assert_rows(read_corpus(spark, root), expected)
 
 
+def test_a_tree_too_wide_and_deep_for_one_task_is_listed_completely(spark, tmp_path):
+    names = [f"wide/{number}/x/f{number}" for number in range(150)] + ["d/" * 150 + "deepest"]
+    write_tree(tmp_path, dict.fromkeys(names, ""))
+    assert_rows(list_files(spark, str(tmp_path)).select("path"), [(f"file:{tmp_path}/{name}",) for name in names])
+
+
 def test_a_corpus_from_a_list_of_paths(spark, tmp_path):
     # The stray byte in b is made up, to stand for a file that is not UTF-8.
     write_tree(tmp_path, {"x/a": "1", "x/b": b"2\xff", "y/_c": "3", "y/d.gz": gzip.compress(b"4"), "y/e": "5"})
