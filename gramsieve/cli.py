@@ -8,7 +8,9 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gramsieve.functions.filters import NAMED_FILTERS, KeepList, Matching, TokenFilter
 from gramsieve.jobs import classify, fetch, paste, selection
@@ -38,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         summary = args.command(spark, args)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"gramsieve: {error}", file=sys.stderr)
         return 1
     print(json.dumps(summary))
@@ -227,8 +229,14 @@ def _run_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[FileSour
 
 
 def _labelled_files(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    labels = materialize(parse_verdicts(read_lines(spark, args.labels), _reporter(args)).drop("line_no"))
-    return read_corpus(spark, args.corpus, decompress=True), labels
+    # A pasted manifest may name a document below a folder, which is not part of its id.
+    lines = read_lines(spark, args.labels, mapper=lambda line: F.regexp_replace(line, r"\A[^,]*/", ""))
+    reporter = _reporter(args)
+    labels = materialize(parse_verdicts(lines, reporter).drop("line_no"))
+    files = read_corpus(spark, args.corpus, decompress=True)
+    if args.command is _train:
+        reporter.report("unlabelled_files", files.select("path", "doc_id").join(labels, "doc_id", "left_anti"))
+    return files, labels
 
 
 def _config(spark: SparkSession, args: argparse.Namespace) -> ModelConfig:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramsieve.operators.manifests import named_lines
+from gramsieve.plans.sizing import Pinned, pin, thin_out
 from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
 from gramsieve.sources.corpus_store import inventory, inventory_changes, store_latest, stored_times
@@ -20,11 +21,11 @@ from gramsieve.sources.store import Store, Version
 FILE_TYPES = ("bytes", "asm")
 
 
-def wanted_objects(manifest: DataFrame, file_types: Sequence[str]) -> DataFrame:
+def wanted_objects(manifest: DataFrame, file_types: Sequence[str]) -> Pinned:
     """``name, file_type, file_name, object_key`` for each distinct name and file type."""
     if not file_types or not set(file_types) <= set(FILE_TYPES):
         raise ValueError(f"file_types must be a list out of {', '.join(FILE_TYPES)}, not {file_types!r}")
-    return (
+    return pin(
         named_lines(manifest)
         .select("name")
         .distinct()
@@ -51,14 +52,14 @@ def fetch(
     store = Store(manifest.sparkSession, output)
     versions = _versions(source, wanted, store.current())
     latest_is_readable = F.max_by(F.col("content").isNotNull(), "modified_at")
-    readable = versions.groupBy("object_key").agg(latest_is_readable.alias("readable"))
+    readable = thin_out(versions, wanted, "object_key").groupBy("object_key").agg(latest_is_readable.alias("readable"))
     status = F.when(F.col("readable"), "copied").when(~F.col("readable"), "unreadable").otherwise("absent")
-    plan = materialize(wanted.join(readable, "object_key", "left").withColumn("status", status))
+    plan = materialize(wanted.frame.join(readable, "object_key", "left").withColumn("status", status))
     copied = F.col("status") == "copied"
     (reporter or Reporter()).report("unfetched_objects", plan.where(~copied).select("name", "file_type", "status"))
 
     with store.commit() as draft:
-        store_latest(draft, versions, plan.select("object_key", "file_name"))
+        store_latest(draft, versions, wanted)
     described = [F.when(copied, F.col(name)).alias(name) for name in ("n_bytes", "sha256")]
     return plan.join(inventory(store.current()), "object_key", "left").select("name", "file_type", "status", *described)
 
@@ -68,7 +69,7 @@ def refresh(manifest: DataFrame, source: DataFrame | str, file_types: Sequence[s
 
     Only new and changed objects are written. Returns the store's inventory with each ``outcome``.
     """
-    wanted = wanted_objects(manifest, file_types).select("object_key", "file_name")
+    wanted = wanted_objects(manifest, file_types)
     store = Store(manifest.sparkSession, output)
     before = store.current()
     with store.commit() as draft:
@@ -76,11 +77,11 @@ def refresh(manifest: DataFrame, source: DataFrame | str, file_types: Sequence[s
     return inventory_changes(before, store.current())
 
 
-def _versions(source: DataFrame | str, wanted: DataFrame, stored: Version) -> DataFrame:
+def _versions(source: DataFrame | str, wanted: Pinned, stored: Version) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
-    base = qualify(wanted.sparkSession, source)
-    paths = wanted.join(stored_times(stored), "object_key", "left").select(
+    base = qualify(wanted.frame.sparkSession, source)
+    paths = wanted.frame.join(stored_times(stored), "object_key", "left").select(
         "object_key", "stored_at", F.concat(F.lit(f"{base}/"), "object_key").alias("path")
     )
     unchanged = inspect_files(paths.dropna(subset="stored_at")).where(F.col("modified_at") <= F.col("stored_at"))

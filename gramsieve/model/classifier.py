@@ -17,7 +17,7 @@ from gramsieve.model.counts import ClassCounts, partial_counts, tally
 from gramsieve.model.formulas import Formulas
 from gramsieve.operators.corpus import labelled_corpus
 from gramsieve.operators.ranking import best_class
-from gramsieve.plans.sizing import join_side, pin
+from gramsieve.plans.sizing import join_side
 
 
 @dataclass(frozen=True)
@@ -111,12 +111,10 @@ def score_variants(
     The result is that of :meth:`Model.scores` with ``variant``, the index into ``configs``. The
     configs must agree on ``terms`` and ``min_docs``, and ``keys`` must include ``counts.by``.
     """
-    if configs[0].min_docs is not None:
-        frequencies = frequencies.join(pin(counts.layout.vocabulary()).side(), [*counts.by, "term"], "left_semi")
     readings = [Formulas(config) for config in configs]
     layout = replace(counts.layout, table=counts.with_totals(counts.layout.table))
     scales = [reading.gain_scale for reading in readings]
-    gains = layout.gains(frequencies, keys, scales, counts.lookup_bytes(len(scales)))
+    gains = layout.gains(frequencies, keys, scales, counts.lookup_bytes(len(scales)), configs[0].min_docs is not None)
 
     baselines = counts.with_totals(counts.classes.frame.where(F.col("n_terms") > 0)).selectExpr(
         *counts.by,

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gramsieve.model.layouts import ColumnPerClass, Layout, arrange
+from gramsieve.operators.document_counts import partial_frequencies, term_and_document_parts
 from gramsieve.operators.labels import class_sizes
-from gramsieve.operators.terms import TermSpec, occurrences, term_and_document_parts, term_frequencies
+from gramsieve.operators.terms import TermSpec, occurrences
 from gramsieve.plans.sizing import ROW_OVERHEAD_BYTES, Pinned, fits_broadcast, pin_summary
 
 
@@ -61,11 +62,11 @@ class ClassCounts:
         """A corpus as rows ``<keys>, term, tf``, in the form that is cheapest to score.
 
         Occurrences stream past a model that can be broadcast. Before a shuffle to a larger one they
-        are counted, so that a hot term travels once per document.
+        are counted, so that a hot term travels once per file.
         """
         if isinstance(self.layout, ColumnPerClass) and fits_broadcast(corpus.sparkSession, self.lookup_bytes(n_scales)):
             return _single_occurrences(corpus, spec, keys)
-        return term_frequencies(corpus, spec, keys)
+        return partial_frequencies(corpus, spec, keys)
 
     @cached_property
     def _totals_column(self) -> Column:

@@ -48,11 +48,14 @@ class Layout(ABC):
         """The size of the table that :meth:`gains` joins to the documents."""
 
     @abstractmethod
-    def gains(self, rows: DataFrame, keys: Sequence[str], scales: Sequence[str], n_bytes: float) -> DataFrame:
+    def gains(
+        self, rows: DataFrame, keys: Sequence[str], scales: Sequence[str], n_bytes: float, known_only: bool
+    ) -> DataFrame:
         """Sum rows ``<keys>, term, tf`` to one row per key and label.
 
         ``length`` is the key's number of occurrences. ``gain_<i>`` adds ln(1 + count * scales[i]) over
         them, where count is the term's count in the class, so a term the class lacks adds nothing.
+        With ``known_only``, terms that no class has are left out of ``length`` as well.
         """
 
     def _term_columns(self) -> list[str]:
@@ -95,7 +98,9 @@ class ColumnPerClass(Layout):
     def lookup_bytes(self, n_terms: float, n_cells: float, term_bytes: float, n_scales: int) -> float:
         return n_terms * (ROW_OVERHEAD_BYTES + term_bytes + FIELD_BYTES * self.width * n_scales)
 
-    def gains(self, rows: DataFrame, keys: Sequence[str], scales: Sequence[str], n_bytes: float) -> DataFrame:
+    def gains(
+        self, rows: DataFrame, keys: Sequence[str], scales: Sequence[str], n_bytes: float, known_only: bool
+    ) -> DataFrame:
         gains = [
             f"if(tf_{slot} > 0, log1p(tf_{slot} * scale_{i}), 0D)"
             for i in range(len(scales))
@@ -106,7 +111,7 @@ class ColumnPerClass(Layout):
         summed_gains = _array_of(f"sum(tf * get(gains, {index}))" for index in range(len(gains)))
         own_gains = [f"coalesce(gains[{i * self.width} + slot], 0D) AS gain_{i}" for i in range(len(scales))]
         return (
-            rows.join(join_side(lookup, n_bytes), [*self.by, "term"], "left")
+            rows.join(join_side(lookup, n_bytes), [*self.by, "term"], "inner" if known_only else "left")
             .groupBy(*keys)
             .agg(F.sum("tf").alias("length"), summed_gains.alias("gains"))
             .select("*", F.posexplode(self.labels).alias("slot", "label"))
@@ -138,7 +143,11 @@ class RowPerClass(Layout):
     def lookup_bytes(self, n_terms: float, n_cells: float, term_bytes: float, n_scales: int) -> float:
         return n_cells * (ROW_OVERHEAD_BYTES + term_bytes + FIELD_BYTES * n_scales)
 
-    def gains(self, rows: DataFrame, keys: Sequence[str], scales: Sequence[str], n_bytes: float) -> DataFrame:
+    def gains(
+        self, rows: DataFrame, keys: Sequence[str], scales: Sequence[str], n_bytes: float, known_only: bool
+    ) -> DataFrame:
+        if known_only:
+            rows = rows.join(pin(self.vocabulary()).side(), [*self.by, "term"], "left_semi")
         rows = materialize(rows)
         gains = {f"gain_{i}": F.expr(f"log1p(tf * ({scale}))") for i, scale in enumerate(scales)}
         lookup = self.table.withColumns(gains).select(*self.by, "term", "label", *gains)

@@ -12,8 +12,9 @@ from gramsieve.model.classifier import Model, fit, train
 from gramsieve.model.config import ModelConfig
 from gramsieve.model.counts import tally
 from gramsieve.operators.corpus import labelled_corpus, unlabelled_corpus
+from gramsieve.operators.document_counts import document_term_frequencies
 from gramsieve.operators.ranking import best_class, best_two, lead, with_posteriors
-from gramsieve.operators.terms import TermSpec, term_frequencies
+from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.sizing import Pinned, pin
 from gramsieve.plans.staging import materialize
 
@@ -27,7 +28,7 @@ def self_train(files: DataFrame, labels: DataFrame, config: ModelConfig, min_lea
     if max_passes < 1 or config.counts_documents:
         raise ValueError("Self-training needs at least one pass and a model that does not count documents per term")
     model = train(files, labels, config)
-    undecided = materialize(term_frequencies(unlabelled_corpus(files, labels), config.terms))
+    undecided = materialize(document_term_frequencies(unlabelled_corpus(files, labels), config.terms))
     adoptions = []
     for pass_no in range(1, max_passes + 1):
         confident = best_two(model.score_terms(undecided)).where(lead() >= min_lead)
@@ -53,7 +54,7 @@ def expectation_maximisation(
     tokenized = spec.token_filter.tokenize(labelled)
     with_terms = tokenized.where(F.size("tokens") >= spec.n).select("doc_id", "label").distinct()
     supervised = fit(labelled, with_terms, ModelConfig(spec, alpha, idf_mode="none", prior_mode="log"))
-    unlabelled = materialize(term_frequencies(unlabelled_corpus(files, labels), spec))
+    unlabelled = materialize(document_term_frequencies(unlabelled_corpus(files, labels), spec))
     model = supervised
     for _ in range(n_passes):
         posteriors = with_posteriors(model.score_terms(unlabelled))

@@ -16,10 +16,11 @@ from gramsieve.model.classifier import Model, score_variants
 from gramsieve.model.config import ModelConfig
 from gramsieve.model.counts import ClassCounts, entry_counts, partial_counts, tally
 from gramsieve.operators.corpus import annotate_documents, labelled_corpus, unlabelled_corpus
+from gramsieve.operators.document_counts import document_term_frequencies
 from gramsieve.operators.labels import known_labels
 from gramsieve.operators.metrics import accuracy, accuracy_over, with_expected
 from gramsieve.operators.ranking import best_class
-from gramsieve.operators.terms import TermSpec, term_frequencies
+from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.numbering import number_rows
 from gramsieve.plans.sizing import constant_rows, join_side
 from gramsieve.plans.staging import materialize
@@ -113,7 +114,7 @@ def leave_one_out(files: DataFrame, labels: DataFrame, spec: TermSpec, alpha: fl
     The model has raw counts, log priors and the byte vocabulary. Leaving a document out then changes
     only its own class, whose score is worked out by subtraction; nothing is trained twice.
     """
-    frequencies = materialize(term_frequencies(labelled_corpus(files, labels), spec, ["doc_id", "label"]))
+    frequencies = materialize(document_term_frequencies(labelled_corpus(files, labels), spec, ["doc_id", "label"]))
     counts = tally(frequencies.drop("doc_id"), entry_counts(labels))
     model = Model(ModelConfig(spec, alpha, idf_mode="none", prior_mode="log"), counts)
 

@@ -5,11 +5,11 @@ its row. A *corpus* has one row per path. Files with the same ``doc_id`` are one
 their terms, but they are never brought together as text: a document may be a third of the corpus.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramsieve.functions.text import has_tokens, stem
-from gramsieve.plans.sizing import Pinned, pin
+from gramsieve.plans.sizing import Pinned, pin, spark_broadcasts, thin_out
 from gramsieve.reporting import Reporter
 
 
@@ -32,29 +32,30 @@ def annotate_paths(files: DataFrame, notes: DataFrame) -> DataFrame:
     return distinct_files(files.unionByName(notes, allowMissingColumns=True))
 
 
-def annotate_documents(files: DataFrame, notes: DataFrame) -> DataFrame:
+def annotate_documents(files: DataFrame, notes: DataFrame, where: Column | str = "true") -> DataFrame:
     """The corpus with the columns of ``notes``, a table keyed by ``doc_id``; null where it has no row.
 
-    Only the paths take part in the join on ``doc_id``, so a hot document moves no text.
+    Notes that can be broadcast are joined first, so that only the files which satisfy ``where`` are
+    shuffled. Larger ones are joined to the paths alone, so that a hot document moves no text.
     """
-    return annotate_paths(files, files.select("path", "doc_id").join(notes, "doc_id"))
+    if spark_broadcasts(notes):
+        return distinct_files(files.join(notes, "doc_id", "left").where(where))
+    return annotate_paths(files, files.select("path", "doc_id").join(notes, "doc_id")).where(where)
 
 
 def labelled_corpus(files: DataFrame, labels: DataFrame) -> DataFrame:
     """The part of the corpus that has a label, with the columns of ``labels``."""
-    return annotate_documents(files, labels).where(F.col("label").isNotNull())
+    return annotate_documents(files, labels, F.col("label").isNotNull())
 
 
 def unlabelled_corpus(files: DataFrame, labels: DataFrame) -> DataFrame:
     """The part of the corpus that has no entry in ``labels``, or a null label."""
-    return annotate_documents(files, labels).where(F.col("label").isNull()).drop("label")
+    return annotate_documents(files, labels, F.col("label").isNull()).drop("label")
 
 
 def select_paths(files: DataFrame, wanted: Pinned) -> DataFrame:
     """The rows of ``wanted`` with the ``text`` of their ``path``, null if there is no such file."""
-    texts = files.select("path", "text")
-    if wanted.is_small:
-        texts = texts.join(wanted.side(), "path", "left_semi")
+    texts = thin_out(files.select("path", "text"), wanted, "path")
     return annotate_paths(texts, wanted.frame.withColumn("wanted", F.lit(True))).where("wanted").drop("wanted")
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gramsieve.operators.document_counts import document_frequencies, partial_frequencies
 from gramsieve.operators.ranking import highest_first
-from gramsieve.operators.terms import TermSpec, document_frequencies, occurrences, term_frequencies
+from gramsieve.operators.terms import TermSpec, occurrences
 from gramsieve.plans.sizing import pin, pin_summary
 
 _INFORMATION_DECIMALS = 9
@@ -34,7 +35,7 @@ def unseen_rates(training: DataFrame, corpus: DataFrame, spec: TermSpec) -> Data
     """Per document of ``corpus`` with terms: how many of its occurrences ``training`` never had."""
     vocabulary = pin(occurrences(training, spec).select("term").distinct().withColumn("seen", F.lit(True)))
     return (
-        term_frequencies(corpus, spec)
+        partial_frequencies(corpus, spec)
         .join(vocabulary.side(), "term", "left")
         .groupBy("doc_id")
         .agg(

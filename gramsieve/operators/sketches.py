@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from gramsieve.functions.filters import AllTokens, TokenFilter
 from gramsieve.operators.corpus import split_off_pooled
-from gramsieve.operators.terms import TermSpec, distinct_terms, occurrences, occurrences_by_order
+from gramsieve.operators.document_counts import distinct_terms
+from gramsieve.operators.terms import TermSpec, occurrences, occurrences_by_order
 from gramsieve.operators.weighting import count_documents
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, and 2^12 one of 1.6%.

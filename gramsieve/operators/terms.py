@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from gramsieve.functions.filters import AllTokens, TokenFilter
 from gramsieve.functions.text import check_order, ngram_count, ngrams, token_windows, window_term
-from gramsieve.operators.corpus import split_off_pooled
 from gramsieve.plans.sizing import constant_rows
 
 BYTE_VALUES = 256
@@ -56,6 +55,14 @@ def occurrences(corpus: DataFrame, spec: TermSpec = TermSpec()) -> DataFrame:
     return explode_terms(spec.token_filter.tokenize(corpus), spec)
 
 
+def term_lists(corpus: DataFrame, spec: TermSpec, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``<keys>, terms``: the occurrences of each row of the corpus as one list, in order."""
+    terms = ngrams(F.col("tokens"), spec.n)
+    if spec.buckets is not None:
+        terms = F.flatten(F.transform(terms, lambda term: _buckets(term, spec)))
+    return spec.token_filter.tokenize(corpus).select(*keys, terms.alias("terms"))
+
+
 def occurrences_by_order(tokenized: DataFrame, orders: Sequence[int]) -> DataFrame:
     """Replace ``tokens`` by one row ``n, term`` per occurrence at each order, in a single pass."""
     terms = [F.struct(F.lit(n).alias("n"), window_term(F.col("window"), n).alias("term")) for n in orders]
@@ -72,44 +79,6 @@ def term_frequencies(corpus: DataFrame, spec: TermSpec = TermSpec(), keys: Seque
     return occurrences(corpus, spec).groupBy(*keys, "term").agg(F.count("*").alias("tf"))
 
 
-def distinct_terms(corpus: DataFrame, spec: TermSpec, keys: Sequence[str]) -> DataFrame:
-    """``<keys>, term`` once for each row of the corpus and distinct term in it, without a shuffle."""
-    terms = F.explode_outer(F.array_distinct("terms")).alias("term")
-    return _term_lists(corpus, spec, keys).select(*keys, terms).dropna(subset="term")
-
-
-def document_frequencies(corpus: DataFrame, spec: TermSpec, keys: Sequence[str] = ()) -> DataFrame:
-    """``n_docs``, the exact number of documents that contain the term, per key and term.
-
-    Only documents with several files need their terms shuffled by document.
-    """
-    whole, pooled = split_off_pooled(corpus)
-    pooled_terms = distinct_terms(pooled, spec, [*keys, "doc_id"]).distinct().drop("doc_id")
-    presences = distinct_terms(whole, spec, keys).union(pooled_terms)
-    return presences.groupBy(*keys, "term").agg(F.count("*").alias("n_docs"))
-
-
-def term_and_document_counts(corpus: DataFrame, spec: TermSpec, keys: Sequence[str] = ("label",)) -> DataFrame:
-    """``tf`` and ``n_docs`` per key and term, from one pass over the text."""
-    parts = term_and_document_parts(corpus, spec, keys)
-    return parts.groupBy(*keys, "term").agg(F.sum("tf").alias("tf"), F.sum("n_docs").alias("n_docs"))
-
-
-def term_and_document_parts(corpus: DataFrame, spec: TermSpec, keys: Sequence[str]) -> DataFrame:
-    """Rows ``<keys>, term, tf, n_docs`` that add up to :func:`term_and_document_counts`."""
-    whole, pooled = split_off_pooled(corpus)
-    # A file's terms are followed by its distinct terms: the first count occurrences, the rest the document.
-    both = F.posexplode_outer(F.concat("terms", F.array_distinct("terms"))).alias("offset", "term")
-    whole_parts = (
-        _term_lists(whole, spec, keys)
-        .withColumn("length", F.size("terms"))
-        .select(*keys, "length", both)
-        .dropna(subset="term")
-        .selectExpr(*keys, "term", "bigint(offset < length) AS tf", "bigint(offset >= length) AS n_docs")
-    )
-    return whole_parts.union(term_frequencies(pooled, spec, [*keys, "doc_id"]).select(*keys, "term", "tf", F.lit(1)))
-
-
 def frequency_maps(frequencies: DataFrame, key: str = "doc_id", shards: int = 1) -> DataFrame:
     """Pack counts into ``key, shard, counts``, where ``counts`` maps terms, ascending, to ``tf``.
 
@@ -147,13 +116,6 @@ def corpus_size(corpus: DataFrame, orders: Sequence[int], token_filter: TokenFil
     )
 
 
-def _term_lists(corpus: DataFrame, spec: TermSpec, keys: Sequence[str]) -> DataFrame:
-    terms = ngrams(F.col("tokens"), spec.n)
-    if spec.buckets is not None:
-        terms = F.flatten(F.transform(terms, lambda term: _buckets(term, spec)))
-    return spec.token_filter.tokenize(corpus).select(*keys, terms.alias("terms"))
-
-
 def _buckets(term: Column, spec: TermSpec) -> Column:
     hashed = [term] if spec.n == 1 else [term, F.substring_index(term, " ", 1)]
     return F.array(*[F.pmod(F.xxhash64(value), F.lit(spec.buckets)).cast("string") for value in hashed])

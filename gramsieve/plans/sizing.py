@@ -71,6 +71,12 @@ def fits_broadcast(spark: SparkSession, n_bytes: float) -> bool:
     return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def spark_broadcasts(table: DataFrame) -> bool:
+    """Whether a stored table passes Spark's own size check, so that any join broadcasts it unasked."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def join_side(frame: DataFrame, n_bytes: float) -> DataFrame:
     """Ask for a broadcast if the size allows, else for a sort-merge join whose hot keys Spark splits."""
     return frame.hint("broadcast" if fits_broadcast(frame.sparkSession, n_bytes) else "merge")
@@ -83,6 +89,11 @@ def rows_with_keys(rows: DataFrame, wanted: Pinned, key: str) -> DataFrame:
     return rows.where(F.col(key).isin([row[key] for row in wanted.frame.select(key).collect()]))
 
 
+def thin_out(rows: DataFrame, wanted: Pinned, key: str) -> DataFrame:
+    """Drop unwanted keys ahead of a later join if that takes no shuffle; otherwise leave it to the join."""
+    return rows.join(wanted.side(), key, "left_semi") if wanted.is_small else rows
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core work when a scan has too few splits; a large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

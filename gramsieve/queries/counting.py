@@ -7,6 +7,7 @@ from gramsieve.model.classifier import train
 from gramsieve.model.config import ModelConfig
 from gramsieve.operators import features, terms, weighting
 from gramsieve.operators.corpus import distinct_files
+from gramsieve.operators.document_counts import document_term_frequencies, term_and_document_counts
 from gramsieve.operators.terms import BYTE_VALUES, TermSpec
 from gramsieve.plans.staging import scratch_path
 from gramsieve.queries.inputs import Inputs, byte_grams
@@ -15,18 +16,18 @@ from gramsieve.reporting import Reporter
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each token occurs in each dump."""
-    return terms.term_frequencies(distinct_files(Inputs(spark, data_dir).dumps))
+    return document_term_frequencies(distinct_files(Inputs(spark, data_dir).dumps))
 
 
 def class_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and in how many documents, each byte bigram occurs in each class."""
     inputs = Inputs(spark, data_dir)
-    return terms.term_and_document_counts(inputs.labelled(inputs.dumps), byte_grams(2))
+    return term_and_document_counts(inputs.labelled(inputs.dumps), byte_grams(2))
 
 
 def term_frequency_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump's byte counts, written as a table of maps and read back with the maps as JSON."""
-    counts = terms.term_frequencies(distinct_files(Inputs(spark, data_dir).dumps), byte_grams(1))
+    counts = document_term_frequencies(distinct_files(Inputs(spark, data_dir).dumps), byte_grams(1))
     maps = terms.frequency_maps(counts).drop("shard")
     path = scratch_path(spark, "frequency-maps")
     maps.write.parquet(path)
@@ -64,7 +65,7 @@ def tfidf_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump's distribution over bytes, as observed and with add-one smoothing."""
-    counts = terms.term_frequencies(distinct_files(Inputs(spark, data_dir).dumps), byte_grams(1))
+    counts = document_term_frequencies(distinct_files(Inputs(spark, data_dir).dumps), byte_grams(1))
     observed = weighting.likelihoods(weighting.with_totals(counts, "doc_id"), 0, BYTE_VALUES, logs=False)
     both = weighting.likelihoods(observed, 1, BYTE_VALUES, logs=False, name="smoothed")
     return both.select("doc_id", "term", "likelihood", "smoothed", "unseen")

@@ -33,3 +33,10 @@ STREAM_DAILY_ACCURACY = statement(
         SELECT make_timestamp(epoch_us(modified_at))::DATE AS file_day, prediction, e.label AS expected
         FROM predictions p JOIN corpus c ON c.path = p.doc_id LEFT JOIN expected_labels e ON e.doc_id = c.doc_id""",
 )
+
+PREDICTIONS_FROM_ALL_VERDICTS = statement(
+    "SELECT doc_id, prediction, score, label AS verdict FROM predictions LEFT JOIN trained USING (doc_id)",
+    **parts.corpus_terms("byte_files", 1, parts.IS_BYTE, labels=parts.VERDICTS)
+    | {"tested": "SELECT 0 AS model, * FROM occ"},
+    **parts.model(),
+)

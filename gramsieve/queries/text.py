@@ -7,7 +7,7 @@ from gramsieve.functions import text
 from gramsieve.functions.filters import AllTokens, PythonPredicate
 from gramsieve.operators.corpus import count_document_files, distinct_files, report_unlabelled
 from gramsieve.operators.line_terms import line_term_frequencies
-from gramsieve.operators.terms import occurrences
+from gramsieve.operators.terms import TermSpec, occurrences, term_lists
 from gramsieve.queries.inputs import Inputs, byte_grams
 from gramsieve.reporting import Reporter
 
@@ -44,12 +44,8 @@ def filter_tokens_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngrams(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Each text as its ordered list of n-grams."""
-    return (
-        AllTokens()
-        .tokenize(Inputs(spark, data_dir).prose)
-        .select("doc_id", text.ngrams(F.col("tokens"), n).alias("terms"))
-        .withColumn("n_terms", F.size("terms").cast("long"))
-    )
+    lists = term_lists(Inputs(spark, data_dir).prose, TermSpec(n))
+    return lists.withColumn("n_terms", F.size("terms").cast("long"))
 
 
 def ngram_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:

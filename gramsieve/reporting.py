@@ -39,7 +39,8 @@ class Reporter:
         path = f"{self.folder or shared_folder(spark)}/{subject}-{uuid.uuid4().hex}"
         seen = Observation()
         example = F.first(F.to_json(F.struct(*rows.columns)))
-        rows.observe(seen, F.count("*").alias("n_rows"), example.alias("example")).write.json(path)
+        in_few_files = rows.hint("rebalance")
+        in_few_files.observe(seen, F.count("*").alias("n_rows"), example.alias("example")).write.json(path)
 
         summary = seen.get
         finding = Finding(summary["n_rows"], path, spark.read.json(path, schema=rows.schema))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramsieve.functions.text import stem
+from gramsieve.plans.sizing import Pinned, thin_out
 from gramsieve.sources.files import decode, write_files
 from gramsieve.sources.store import Draft, Store, Table, Version, latest_by
 
@@ -14,16 +15,16 @@ OBJECTS = Table(
 )
 
 
-def store_latest(draft: Draft, versions: DataFrame, wanted: DataFrame) -> None:
+def store_latest(draft: Draft, versions: DataFrame, wanted: Pinned) -> None:
     """Store the latest of the ``versions`` of each wanted key, if it is readable and newer than the stored one.
 
     ``versions`` has ``object_key, modified_at, content`` and ``wanted`` has ``object_key, file_name``.
     All steps are keyed alike, so the content is shuffled once.
     """
     newer = (
-        OBJECTS.merge(versions.select("object_key", "modified_at", "content"))
+        OBJECTS.merge(thin_out(versions.select("object_key", "modified_at", "content"), wanted, "object_key"))
         .dropna(subset="content")
-        .join(wanted, "object_key")
+        .join(wanted.side().select("object_key", "file_name"), "object_key")
         .join(stored_times(draft), "object_key", "left")
         .where(F.col("stored_at").isNull() | (F.col("modified_at") > F.col("stored_at")))
     )

@@ -14,6 +14,7 @@ OBJECT_PART_BYTES = 256 * 1024 * 1024
 def write_predictions(predictions: DataFrame, output: str) -> str:
     """Write one JSON line per prediction; return the new folder below ``output``."""
     with Store(predictions.sparkSession, output).commit() as draft:
+        draft.drop("prediction_object")
         folder = draft.new_folder("predictions")
         predictions.write.json(folder)
         draft.properties["prediction_schema"] = predictions.schema.toDDL()

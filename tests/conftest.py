@@ -1,21 +1,17 @@
 """One local Spark session for all tests."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from gramsieve import session_builder
-from gramsieve.model.layouts import CLASS_COLUMNS_SETTING
-from gramsieve.plans.sizing import BROADCAST_SETTING
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import SIZES, changed_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Hundreds of tiny jobs never repay the optimizing compiler.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     session = (
         session_builder()
         .master("local[4]")
@@ -43,25 +39,11 @@ def data_root():
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(changed_settings(spark, settings))
 
 
-@pytest.fixture(params=["small model", "large model", "many classes"])
+@pytest.fixture(params=list(SIZES))
 def any_size(request, configure):
     """Runs a test on each path that a size check can choose."""
-    if request.param != "small model":
-        configure({BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    if request.param == "many classes":
-        configure({CLASS_COLUMNS_SETTING: "0"})
+    configure(SIZES[request.param])

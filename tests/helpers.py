@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,9 +9,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from gramsieve.model.layouts import CLASS_COLUMNS_SETTING
 from gramsieve.operators.corpus import key_files
+from gramsieve.plans.sizing import BROADCAST_SETTING
 from gramsieve.sources.tables import SCHEMAS
 
+_NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# Settings under which small inputs take the paths meant for large ones.
+SIZES = {
+    "small model": {},
+    "large model": _NO_BROADCASTS,
+    "many classes": _NO_BROADCASTS | {CLASS_COLUMNS_SETTING: "0"},
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -21,6 +33,21 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def changed_settings(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def arrow_table(schema, rows):
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

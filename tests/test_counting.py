@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gramsieve import ByteTokens, InputError, Reporter, TermSpec
 from gramsieve.operators import sketches, terms, weighting
 from gramsieve.operators.corpus import distinct_files, report_unlabelled
+from gramsieve.operators.document_counts import document_term_frequencies, partial_frequencies, term_and_document_counts
 from gramsieve.operators.line_terms import line_term_frequencies
 from gramsieve.sources.tables import SCHEMAS
 from tests import brute_force
@@ -30,15 +31,28 @@ def test_copies_count_once_and_files_pool_into_documents(spark, any_size, n):
 
     per_document = [(doc, *count) for doc, found in documents.items() for count in Counter(found).items()]
     assert_rows(terms.term_frequencies(corpus, TermSpec(n)), per_document)
-    assert_rows(terms.term_and_document_counts(corpus, TermSpec(n), []), [(term, tf[term], df[term]) for term in tf])
+    assert_rows(document_term_frequencies(corpus, TermSpec(n)), per_document)
+    assert_rows(term_and_document_counts(corpus, TermSpec(n), []), [(term, tf[term], df[term]) for term in tf])
     idfs = [(term, count, math.log(len(documents) / count)) for term, count in df.items()]
     assert_rows(weighting.document_idf(corpus, TermSpec(n)), idfs)
     assert_rows(sketches.approximate_idf(corpus, TermSpec(n)), idfs)
 
 
+def test_long_and_short_files_are_counted_alike(spark):
+    rng = random.Random(0)
+    lengths = [0, 1, 2, 300, 16_385, 16_386, 50_000]
+    texts = {f"d{length}": " ".join(rng.choices(["00", "00", "8B", "FF"], k=length)) for length in lengths}
+    expected = Counter((doc, term) for doc, found in brute_force.documents_of(texts, 2).items() for term in found)
+    rows = [(*pair, count) for pair, count in expected.items()]
+
+    corpus = files_of(spark, texts)
+    assert_rows(document_term_frequencies(corpus, TermSpec(2)), rows)
+    assert_rows(partial_frequencies(corpus, TermSpec(2)).groupBy("doc_id", "term").sum("tf"), rows)
+
+
 def test_hashing_bounds_the_vocabulary_and_counts_each_term_and_its_first_token(spark):
     corpus = files_of(spark, {"a": " ".join(map(str, range(500))), "x/b": "1 2 3", "y/b": "1 2"})
-    counts = terms.term_and_document_counts(corpus, TermSpec(2, buckets=8), []).collect()
+    counts = term_and_document_counts(corpus, TermSpec(2, buckets=8), []).collect()
     assert len(counts) == 8
     assert sum(row.tf for row in counts) == 2 * (499 + 2 + 1)
     assert max(row.n_docs for row in counts) == 2

@@ -100,9 +100,12 @@ def test_a_long_file_is_never_one_window(spark):
 def test_prediction_with_a_small_model_reads_the_text_once_and_shuffles_no_term(spark, data_root):
     inputs = Inputs(spark, str(data_root / "sf0.001"))
     model = train(inputs.dumps, inputs.labels, ModelConfig(TermSpec(2)))
-    plan = final_plan(model.predict(inputs.unlabelled(inputs.dumps)))
+    predictions = model.predict(inputs.unlabelled(inputs.dumps))
+    plan = final_plan(predictions)
     assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["doc_id", "path"]
-    assert plan.count("text:string") == plan.count("regexp_extract_all") == 1
+    assert plan.count("text:string") == 1
+    assert predictions._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert plan.index("Exchange hashpartitioning(path") < plan.index("Filter isnull(label")
     assert "modified_at" not in plan and "Python" not in plan
 
 

@@ -9,9 +9,19 @@ from importlib import import_module
 import numpy as np
 import pytest
 
-from gramsieve.queries import evaluation, evaluation_sql, prediction, sketches, sketches_sql
+from gramsieve.queries import (
+    evaluation,
+    evaluation_sql,
+    labels_sql,
+    prediction,
+    runs,
+    sketches,
+    sketches_sql,
+    streams,
+    streams_sql,
+)
 from tests import awkward_data
-from tests.helpers import add_table_file, assert_rows, connect, rows_of
+from tests.helpers import SIZES, add_table_file, assert_rows, changed_settings, connect, rows_of
 
 TOPICS = ("text", "counting", "labels", "training", "prediction", "evaluation", "runs", "streams")
 
@@ -24,14 +34,20 @@ def queries_with_sql():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.fixture(scope="module", params=["awkward", "sf0.001"])
-def data_dir(request, data_root, tmp_path_factory):
-    if request.param != "awkward":
-        return str(data_root / request.param)
-    folder = tmp_path_factory.mktemp("awkward")
-    for name, rows in awkward_data.TABLES.items():
-        add_table_file(folder, name, rows)
-    return str(folder)
+@pytest.fixture(
+    scope="module",
+    params=[("awkward", "small model"), ("awkward", "many classes"), ("sf0.001", "small model")],
+    ids=" as ".join,
+)
+def data_dir(request, spark, data_root, tmp_path_factory):
+    tables, size = request.param
+    folder = data_root / tables
+    if tables == "awkward":
+        folder = tmp_path_factory.mktemp("awkward")
+        for name, rows in awkward_data.TABLES.items():
+            add_table_file(folder, name, rows)
+    with changed_settings(spark, SIZES[size]):
+        yield str(folder)
 
 
 @pytest.fixture(scope="module")
@@ -40,21 +56,21 @@ def database(data_dir):
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, data_dir):
+def results(request, spark, data_dir):
     """The selected queries, run a few at a time: on tables this small each is mostly planning on one core."""
 
     def run(query):
         result = query(spark, data_dir)
         return result.columns, rows_of(result), result._jdf.queryExecution().executedPlan().toString()
 
-    chosen = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    chosen = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=5) as pool:
         return {query: pool.submit(run, query) for query in dict.fromkeys(params["query"] for params in chosen)}
 
 
 @pytest.mark.parametrize("query, statement", list(queries_with_sql()))
-def test_query_equals_its_sql(runs, database, query, statement):
-    columns, rows, plan = runs[query].result()
+def test_query_equals_its_sql(results, database, query, statement):
+    columns, rows, plan = results[query].result()
     expected = database.sql(statement)
     assert columns == expected.columns
     assert_rows(rows, expected.fetchall())
@@ -131,3 +147,19 @@ def test_compact_classifier_is_far_better_than_guessing_the_commonest_family(spa
     outcomes = prediction.compact_classifier(spark, str(data_root / "sf0.01")).dropna().collect()
     commonest = max(Counter(row.expected for row in outcomes).values())
     assert sum(row.prediction == row.expected for row in outcomes) >= commonest + 0.25 * len(outcomes)
+
+
+def test_the_selected_model_does_about_as_well_on_the_test_manifest_as_it_promised(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    rows = runs.select_and_classify(spark, folder).collect()
+    aligned = connect(folder).sql(labels_sql.ALIGN_LABELS).filter("list_name = 'test'")
+    expected = dict(aligned.select("doc_id, label").fetchall())
+    accuracy = sum(row.prediction == expected[row.doc_id] for row in rows) / len(rows)
+    assert accuracy > 2 * max(Counter(expected.values()).values()) / len(expected)
+    assert accuracy == pytest.approx(rows[0].cv_accuracy, abs=0.1)
+
+
+def test_a_learner_that_gets_everything_at_once_predicts_like_a_batch_model(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    expected = connect(folder).sql(streams_sql.PREDICTIONS_FROM_ALL_VERDICTS).fetchall()
+    assert_rows(streams.stream_predict_while_learning(spark, folder), [(*row, 1) for row in expected])
