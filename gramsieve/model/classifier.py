@@ -68,6 +68,12 @@ class Model:
             .drop("class_df", "doc_df", "unseen")
         )
 
+    def describe(self) -> str:
+        """The settings and the training size, in words that survive saving and loading."""
+        config = self.config
+        form = f"alpha {config.alpha:g}, {config.idf_mode} IDF, {config.prior_mode} priors, V {self.vocab_size:g}"
+        return f"a model of {self.training_size} {config.terms.describe()} ({form})"
+
     def candidates(self, *columns: str) -> DataFrame:
         """Some columns of the classes that have terms, as the lookup side of a join on ``label``."""
         with_terms = self.classes.where(F.col("n_terms") > 0).select(*self.counts.by, "label", *columns)

@@ -16,7 +16,7 @@ from gramsieve.model.classifier import Model, score_variants
 from gramsieve.model.config import ModelConfig
 from gramsieve.model.counts import ClassCounts, entry_counts, partial_counts, tally
 from gramsieve.operators.corpus import annotate_documents, labelled_corpus, unlabelled_corpus
-from gramsieve.operators.document_counts import document_term_frequencies
+from gramsieve.operators.document_counts import document_term_frequencies, partial_frequencies
 from gramsieve.operators.labels import known_labels
 from gramsieve.operators.metrics import accuracy, accuracy_over, with_expected
 from gramsieve.operators.ranking import best_class
@@ -86,7 +86,7 @@ def learning_curve(
     counts = _tally_family(labelled_corpus(files, tiers), tiers, config, "tier", from_tier_on, "train_pct")
 
     keys = ["train_pct", "doc_id"]
-    rows = counts.scoring_rows(unlabelled_corpus(files, labels), config.terms, ["doc_id"])
+    rows = partial_frequencies(unlabelled_corpus(files, labels), config.terms)
     scores = Model(config, counts).score_terms(rows.withColumn("train_pct", F.explode(shares)), keys)
     grid = constant_rows(files.sparkSession, [{"train_pct": pct} for pct in percents], "train_pct int")
     return accuracy_over(grid, with_expected(best_class(scores, keys), expected_labels))

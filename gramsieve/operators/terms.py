@@ -31,6 +31,11 @@ class TermSpec:
         if self.buckets is not None and self.buckets < 1:
             raise ValueError(f"buckets must be at least 1, not {self.buckets!r}")
 
+    def describe(self) -> str:
+        """The order, the kind of filter and the buckets, in words that are the same in every session."""
+        hashing = f" in {self.buckets} buckets" if self.buckets else ""
+        return f"{self.n}-grams of {type(self.token_filter).__name__}{hashing}"
+
 
 def explode_terms(tokenized: DataFrame, spec: TermSpec) -> DataFrame:
     """Replace ``tokens`` by one row per ``term``, with its ``term_pos`` from 1.

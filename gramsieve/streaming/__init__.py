@@ -1,5 +1,6 @@
 """Jobs that keep a store current as files, objects and verdicts arrive.
 
-None of them uses a watermark: a file or a correction counts however late it comes. Their results do
-not depend on the order of arrival, the size of the batches or restarts.
+None of them uses a watermark: a file or a correction counts however late it comes. What they store
+does not depend on the order of arrival, the size of the batches or restarts, except for the
+predictions of a model that is still learning.
 """

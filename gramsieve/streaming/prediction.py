@@ -49,7 +49,8 @@ def prediction_stream(files: DataFrame, model: Model, labels: DataFrame, output:
         revised = best_class(so_far.withColumn("score", F.col("prior") + F.col("evidence")))
         draft.append(PREDICTIONS, revised.withColumn("version", F.lit(draft.number)))
 
-    return StreamJob(files.select(*FILE_COLUMNS), output, apply_batch, [SEEN_PATHS, EVIDENCE, PREDICTIONS])
+    tables = [SEEN_PATHS, EVIDENCE, PREDICTIONS]
+    return StreamJob(files.select(*FILE_COLUMNS), output, apply_batch, tables, model.describe())
 
 
 def daily_accuracy_stream(
@@ -92,4 +93,4 @@ def learning_prediction_stream(
         draft.drop(WAITING.name)
 
     tables = [*LEARNING_TABLES, LEARNER_PREDICTIONS]
-    return StreamJob(files_and_verdicts(files, verdict_lines), output, apply_batch, tables)
+    return StreamJob(files_and_verdicts(files, verdict_lines), output, apply_batch, tables, config.terms.describe())

@@ -19,14 +19,18 @@ class StreamJob:
 
     A batch's changes to all tables are published together, and ``apply_batch`` passes over whatever
     the store already holds. So a batch that Spark offers again after a stop changes nothing, and
-    neither does the whole stream if its checkpoint is lost. The ``compacted`` tables are kept to
-    at most ``max_folders`` folders each.
+    neither does the whole stream if its checkpoint is lost.
+
+    Attributes:
+        compacted: tables to keep to at most ``max_folders`` folders each.
+        settings: what the stored numbers depend on. A store refuses a job with other settings.
     """
 
     stream: DataFrame
     output: str
     apply_batch: Callable[[Draft, DataFrame], object]
     compacted: Sequence[Table] = ()
+    settings: str | None = None
     max_folders: int = 32
 
     def run_available(self) -> Version:
@@ -50,6 +54,8 @@ class StreamJob:
         # The union moves the batch to the caller's session, where adaptive execution splits hot join keys.
         rows = constant_rows(spark, [], batch.schema.toDDL()).union(batch)
         with Store(spark, self.output).commit() as draft:
+            if self.settings and draft.properties.setdefault("settings", self.settings) != self.settings:
+                raise ValueError(f"{self.output} was built with {draft.properties['settings']}, not {self.settings}")
             self.apply_batch(draft, rows)
             for table in self.compacted:
                 draft.compact(table, self.max_folders)

@@ -35,12 +35,13 @@ def training_stream(files: DataFrame, labels: DataFrame, spec: TermSpec, output:
         labelled = take_new_files(draft, labelled_corpus(batch, labels))
         draft.append(CLASS_COUNTS, term_frequencies(labelled, spec, ["label"]))
 
-    return StreamJob(files.select(*FILE_COLUMNS), output, apply_batch, [SEEN_PATHS, CLASS_COUNTS])
+    return StreamJob(files.select(*FILE_COLUMNS), output, apply_batch, [SEEN_PATHS, CLASS_COUNTS], spec.describe())
 
 
 def late_label_stream(files: DataFrame, verdict_lines: DataFrame, spec: TermSpec, output: str) -> StreamJob:
     """Keep ``CLASS_COUNTS`` right when files and verdicts arrive in any order, with corrections."""
-    return StreamJob(files_and_verdicts(files, verdict_lines), output, partial(learn, spec=spec), LEARNING_TABLES)
+    arrivals = files_and_verdicts(files, verdict_lines)
+    return StreamJob(arrivals, output, partial(learn, spec=spec), LEARNING_TABLES, spec.describe())
 
 
 def current_model(version: Version, config: ModelConfig) -> Model:

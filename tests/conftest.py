@@ -14,7 +14,7 @@ from tests.helpers import SIZES, changed_settings
 def spark(tmp_path_factory):
     session = (
         session_builder()
-        .master("local[4]")
+        .master("local[4, 2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # Far from UTC, so that any dependence on the session's zone shows.

@@ -79,7 +79,10 @@ def add_table_file(folder, name, rows):
     """Add one Parquet file to a table of a data folder."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[name], rows), table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    part = table / f"part-{len(list(table.iterdir())):04d}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(SCHEMAS[name], rows), table / "_arriving")
+    (table / "_arriving").rename(part)
 
 
 def write_tree(folder, contents):

@@ -4,12 +4,13 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from gramsieve import ModelConfig, TermSpec, train
+from gramsieve import ModelConfig, PythonPredicate, TermSpec, train
 from gramsieve.operators.corpus import annotate_documents, distinct_files, key_files
 from gramsieve.operators.line_terms import line_term_frequencies
-from gramsieve.operators.terms import term_frequencies
+from gramsieve.operators.terms import occurrences, term_frequencies
 from gramsieve.operators.weighting import tfidf, with_totals
 from gramsieve.plans import sizing
 from gramsieve.plans.numbering import number_rows
@@ -123,6 +124,18 @@ def test_a_summary_that_turns_out_large_keeps_all_its_rows(spark):
     assert "LocalTableScan" not in final_plan(summary.frame)
 
 
+def test_retried_tasks_change_neither_results_nor_measures(spark, hot_files, labels):
+    def keep_on_the_second_attempt(token):
+        if token.startswith("b77") and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("failure made up for the test")
+        return True
+
+    flaky = TermSpec(token_filter=PythonPredicate(keep_on_the_second_attempt))
+    assert pin(occurrences(hot_files, flaky)).n_rows == 3 * N_FILES
+    model = train(hot_files, labels, ModelConfig(flaky))
+    assert_rows(model.predict(hot_files), train(hot_files, labels).predict(hot_files))
+
+
 def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_path(spark, "x")
     lineage = materialize(spark.range(3))._jdf.queryExecution().toRdd().toDebugString()

@@ -45,7 +45,7 @@ def test_a_loaded_model_scores_like_the_trained_one(spark, files, labels, tmp_pa
     model = train(files, labels, config)
     save_model(model, str(tmp_path))
     loaded = load_model(spark.newSession(), str(tmp_path))
-    assert loaded.config == config
+    assert loaded.config == config and loaded.describe() == model.describe()
     assert_rows(loaded.scores(files_of(loaded.terms.sparkSession, TEXTS)), model.scores(files))
 
 

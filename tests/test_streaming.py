@@ -70,6 +70,19 @@ def test_streamed_training_equals_batch_training(spark, inbox, dumps, output):
     assert_rows(training.current_model(state, config).scores(files), train(files, labels, config).scores(files))
 
 
+def test_a_running_stream_picks_up_new_files_and_its_store_refuses_other_settings(spark, inbox, dumps, output):
+    labels = labels_of(spark, {"a": "1"})
+    running = training.training_stream(dumps, labels, TermSpec(1), output).start(interval="1 second")
+    try:
+        add_table_file(inbox.folder, "byte_files", file_rows({"x/a": "00 00"}))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    with pytest.raises(ValueError, match="built with 1-grams of AllTokens, not 2-grams"):
+        training.training_stream(dumps, labels, TermSpec(2), output).publish(files_of(spark, {"y/a": "00 00"}))
+    assert_rows(Store(spark, output).current().read(training.CLASS_COUNTS), [("1", "00", 2)])
+
+
 def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, inbox, dumps, output):
     job = training.late_label_stream(dumps, inbox.stream("label_csv_lines"), TermSpec(), output)
 
