@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Kiritimati")
         .config("spark.ui.showConsoleProgress", "false")
-        # The history of thousands of plans would fill the default heap.
+        # Thousands of tiny plans would otherwise pile up history and idle threads.
+        .config("spark.sql.shuffleExchange.maxThreadThreshold", "64")
+        .config("spark.sql.resultQueryStage.maxThreadThreshold", "64")
         .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.ui.retainedJobs", "100")
         .config("spark.ui.retainedStages", "100")
