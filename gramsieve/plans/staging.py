@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gramsieve.sources.hadoop import HadoopPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,8 +16,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    # The session may name another folder than the one its context was started with.
+    if configured and not in_use.startswith(HadoopPath(spark, configured).qualified().rstrip("/") + "/"):
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        context.setCheckpointDir(_local_folder(context.master))
     return context.getCheckpointDir()
 
 
