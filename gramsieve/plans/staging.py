@@ -36,6 +36,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage_table(frame: DataFrame, name: str) -> DataFrame:
+    """Like :func:`materialize`, as Parquet: later plans know the table's size and read only the columns they use."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")

@@ -87,7 +87,7 @@ def write_files(files: DataFrame, output: str) -> str:
             F.raise_error(F.concat(F.lit("Path leaves the output folder: "), "path")),
         ).otherwise(F.concat(F.lit(f"{folder}/"), "path"))
         files.select(target.alias("path"), "content").mapInArrow(transport.write_batches, "path string").count()
-        HadoopPath(spark, f"{folder}/_SUCCESS").create_text("")
+        HadoopPath(spark, f"{folder}/_SUCCESS").create(b"")
     return folder
 
 

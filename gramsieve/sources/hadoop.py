@@ -21,20 +21,20 @@ class HadoopPath:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read(self) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Make a new file appear with all its content at once; never replace an existing one."""
         draft = HadoopPath(self._spark, f"{self._path.toString()}.{uuid.uuid4().hex}.draft")._path
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):

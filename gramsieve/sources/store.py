@@ -187,7 +187,7 @@ class Store:
         unchanged = asdict(record)
         yield Draft(self.spark, self.root, record)
         if asdict(record) != unchanged:
-            self._record_path(record.number).create_text(json.dumps(asdict(record), indent=1))
+            self._record_path(record.number).create(json.dumps(asdict(record), indent=1).encode())
 
     def _newest_number(self) -> int:
         # Versions have no gaps, so doubling and halving finds the last without listing them all.
@@ -200,7 +200,7 @@ class Store:
         return known
 
     def _read_record(self, number: int) -> _Record:
-        return _Record(**json.loads(self._record_path(number).read_text())) if number else _Record()
+        return _Record(**json.loads(self._record_path(number).read())) if number else _Record()
 
     def _record_path(self, number: int) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.root}/_versions/{number:08d}.json")

@@ -50,7 +50,7 @@ class Transport:
         """Whether a file is there and when it was modified, without its content."""
         if is_web(location):
             return _request(location, "HEAD")._replace(content=None)
-        system, path = self._resolve(location)
+        system, path = self.resolve(location)
         info = system.get_file_info(path)
         return Fetched(True, info.mtime or _UNDATED) if info.is_file else Fetched(False)
 
@@ -61,7 +61,7 @@ class Transport:
         outcome = self.inspect(location)
         if not outcome.found:
             return outcome
-        system, path = self._resolve(location)
+        system, path = self.resolve(location)
         try:
             with system.open_input_stream(path, compression="detect" if decompress else None) as stream:
                 return outcome._replace(content=stream.read())
@@ -70,7 +70,7 @@ class Transport:
 
     def write(self, location: str, content: bytes) -> None:
         """Make a file appear whole, even if two attempts of a task write it at once."""
-        system, path = self._resolve(location)
+        system, path = self.resolve(location)
         draft = path
         if system.type_name not in _ATOMIC_UPLOADS:
             folder = path.rpartition("/")[0]
@@ -85,14 +85,15 @@ class Transport:
         """The visible files and folders in a folder. A file stands for itself."""
         if self.inspect(location).found:
             return [location], []
-        system, path = self._resolve(location)
+        system, path = self.resolve(location)
         files, folders = [], []
         for info in system.get_file_info(fs.FileSelector(path)):
             if not info.base_name.startswith((".", "_")):
                 (folders if info.type == fs.FileType.Directory else files).append(f"{location}/{info.base_name}")
         return files, folders
 
-    def _resolve(self, location: str) -> tuple[fs.FileSystem, str]:
+    def resolve(self, location: str) -> tuple[fs.FileSystem, str]:
+        """The file system of a location, and the location's path in it."""
         parts = _LOCATION.fullmatch(location)
         origin = f"{_ARROW_SCHEMES.get(parts['scheme'], parts['scheme'])}://{parts['authority'] or ''}/"
         if origin not in self._systems:
