@@ -18,9 +18,9 @@ def generous_share(wanted: int, available: int) -> float:
     return (wanted + 6 * math.sqrt(wanted) + 20) / max(available, 1)
 
 
-def sample_rows(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+def sample_rows(rows: DataFrame, key: str, max_rows: int, seed: int = 0) -> DataFrame:
     """Up to ``max_rows`` of the rows, whose ``key`` must be unique. Hardly more than that leave the scan."""
-    ticket = lottery(key)
+    ticket = lottery(key, seed=seed)
     return rows.where(ticket <= generous_share(max_rows, rows.count())).orderBy(ticket).limit(max_rows)
 
 

@@ -35,6 +35,12 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def n_tasks(rows: DataFrame) -> int:
+    """A fixed number of partitions, for small rows that stand for much work and must not be coalesced by size."""
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column as tasks expect it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)

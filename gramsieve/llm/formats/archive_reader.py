@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gramsieve.llm.common.tasks import SLICE_BYTES, Batches, map_batches
-from gramsieve.llm.formats.byte_ranges import deal_ranges, n_reading_tasks, open_file, read_ranges
+from gramsieve.llm.common.tasks import SLICE_BYTES, Batches, map_batches, n_tasks
+from gramsieve.llm.formats.byte_ranges import deal_ranges, open_file, read_ranges
 from gramsieve.llm.formats.zip_directory import DEFLATED, STORED, read_directory
 from gramsieve.plans.staging import stage_table
 
@@ -33,7 +33,7 @@ _LINES_PER_BATCH = 10_000
 
 def list_members(packages: DataFrame) -> DataFrame:
     """``path, name, method, offset, n_bytes`` for each member of each distinct package with a qualified ``path``."""
-    paths = packages.select("path").dropna().repartition(n_reading_tasks(packages), "path").distinct()
+    paths = packages.select("path").dropna().repartition(n_tasks(packages), "path").distinct()
     return map_batches(paths, _list_members, "path string, name string, method bigint, offset bigint, n_bytes bigint")
 
 
@@ -49,7 +49,7 @@ def read_index(packages: DataFrame, split_bytes: int = INDEX_SPLIT_BYTES) -> Dat
         members.where(F.col("name").rlike(_INDEX_NAME) & (F.col("n_bytes") > 0))
         .withColumn("step", F.when(is_plain, split_bytes))
         .withColumn("start", F.explode(F.expr("sequence(0L, n_bytes - 1, coalesce(step, n_bytes))")))
-        .repartition(n_reading_tasks(packages))
+        .repartition(n_tasks(packages))
     )
     lines = map_batches(splits, _read_index_lines, "path string, line string")
     fields = F.split("line", " ", 3)

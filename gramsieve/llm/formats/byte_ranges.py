@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gramsieve.llm.common.tasks import SLICE_BYTES, cut_by_size, runs_by
+from gramsieve.llm.common.tasks import SLICE_BYTES, cut_by_size, n_tasks, runs_by
 from gramsieve.sources.transport import Transport
 
 _REGION_BYTES = 4 * 1024 * 1024
@@ -28,16 +28,10 @@ def create_file(location: str) -> pa.NativeFile:
     return system.open_output_stream(path, compression=None, buffer_size=SLICE_BYTES)
 
 
-def n_reading_tasks(rows: DataFrame) -> int:
-    """A fixed count, because adaptive execution would size tasks by the rows and not by the bytes they name."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def deal_ranges(rows: DataFrame) -> DataFrame:
     """Spread rows with ``path, offset, n_bytes`` over tasks, so that neighbours in a file stay together."""
     region = F.floor(F.col("offset") / _REGION_BYTES)
-    return rows.repartition(n_reading_tasks(rows), "path", region).sortWithinPartitions("path", "offset")
+    return rows.repartition(n_tasks(rows), "path", region).sortWithinPartitions("path", "offset")
 
 
 def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:

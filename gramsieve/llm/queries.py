@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from gramsieve.llm.assembly.mixing import plan_mix
 from gramsieve.llm.assembly.packing import cut_pieces, pack
 from gramsieve.llm.common.tokenizer import ID_TYPE, TokenEncoder
+from gramsieve.llm.filtering.co_training import co_train
+from gramsieve.llm.filtering.cross_entropy import cross_entropy_difference
 from gramsieve.llm.filtering.quality_rules import QualityRules, fit_quality_rules
+from gramsieve.llm.filtering.toxicity import ToxicityModel, fit_toxicity
+from gramsieve.llm.filtering.views import describe
 from gramsieve.llm.formats.archive_reader import read_index, read_records, resolve_revisits
 from gramsieve.llm.formats.archive_writer import PAGE_ID_FIELD, write_archives
 from gramsieve.llm.formats.token_store import read_token_store, write_token_store
+from gramsieve.llm.similarity.neighbours import build_index
 from gramsieve.llm.similarity.simhash import SimHash
+from gramsieve.plans.sizing import pin
 from gramsieve.plans.staging import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -52,12 +58,23 @@ def learnt_quality_rules(spark: SparkSession, data_dir: str) -> QualityRules:
     return fit_quality_rules(read_texts(spark, data_dir), training_labels(spark, data_dir, "quality"))
 
 
+def learnt_toxicity(spark: SparkSession, data_dir: str, corpus: DataFrame) -> ToxicityModel:
+    """A model from the votes on ``corpus`` and the folder's documents with toxicity labels."""
+    return fit_toxicity(corpus, training_labels(spark, data_dir, "toxic"), read_texts(spark, data_dir))
+
+
 def placed_pieces(docs: DataFrame) -> DataFrame:
     """The documents, each ended by id 1, packed into sequences: a row per piece, with a checksum of its ids."""
     pieces = cut_pieces(docs, _encoder(docs.sparkSession, end_id=1), SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings found for each one whose id is divisible by 100."""
+    vectors, k = read_table(spark, data_dir, "embeddings"), 10
+    return build_index(vectors).tuned(k).search(vectors.where(F.col("vec_id") % 100 == 0), k)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 5, 2, 1 in turn and none is used over three times."""
     return plan_mix(read_texts(spark, data_dir), SOURCE_WEIGHTS).report()
@@ -68,6 +85,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed_pieces(read_texts(spark, data_dir))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's loss under a bigram model of those labelled good, less its loss under one of all documents."""
+    good = training_labels(spark, data_dir, "quality").where(F.col("label") == 1).distinct()
+    docs = read_texts(spark, data_dir).select("doc_id", "text").join(pin(good).side(), "doc_id", "left")
+    return cross_entropy_difference(docs, F.col("label").isNotNull())
+
+
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document, ended by id 2, to a token store and describe what is read back."""
     path = scratch_path(spark, "token-store")
@@ -105,6 +129,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return learnt_quality_rules(spark, data_dir).judge(docs).drop("text")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by its content, by its page and by both."""
+    metadata = ["source", "lang", F.floor(F.log2("n_chars"))]
+    views = describe(read_texts(spark, data_dir), metadata)
+    classifier = co_train(views, training_labels(spark, data_dir, "quality"))
+    return classifier.score(views).withColumn("held_out", held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was kept from training."""
+    docs = read_texts(spark, data_dir)
+    scored = learnt_toxicity(spark, data_dir, docs).score(docs)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def _encoder(spark: SparkSession, end_id: int) -> TokenEncoder:
     # Without a scheme, the variable names a folder of this machine and not one of the cluster's file system.
     folder = os.environ["TOKENIZER_DIR"]
