@@ -40,7 +40,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A whole table of texts, dealt out anew only if its scan would leave cores without work."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+    # A file that is one row group gives all its rows to one of its splits.
+    is_narrow = table.rdd.getNumPartitions() <= 2 * cores and len(table.inputFiles()) < cores
+    return table.repartition(cores) if is_narrow else table
 
 
 def held_out() -> Column:
