@@ -8,7 +8,7 @@ from gramsieve.model.persistence import load_model, save_model
 from gramsieve.operators.terms import TermSpec
 from gramsieve.reporting import InputError, Reporter
 from gramsieve.session import session_builder
-from gramsieve.sources.files import read_corpus
+from gramsieve.sources.corpus_files import read_corpus
 
 __all__ = [
     "AllTokens",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramsieve.functions.filters import NAMED_FILTERS, KeepList, Matching, TokenFilter
-from gramsieve.jobs import classify, fetch, paste, selection
+from gramsieve.jobs import classify, fetch, paste, selection, workflows
 from gramsieve.jobs.run_inputs import Manifest, audit_inputs, read_manifest
 from gramsieve.model import incremental
 from gramsieve.model.classifier import train
@@ -25,8 +25,9 @@ from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
 from gramsieve.session import session_builder
 from gramsieve.sources import corpus_store
-from gramsieve.sources.file_sources import FileSource, FileTable, LooseFiles
-from gramsieve.sources.files import qualify, read_corpus
+from gramsieve.sources.corpus_files import read_corpus
+from gramsieve.sources.file_sources import FileSource, FileTable, files_below
+from gramsieve.sources.files import qualify
 from gramsieve.sources.lines import read_lines
 from gramsieve.sources.predictions import write_prediction_object
 
@@ -110,6 +111,22 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> dict:
     return summary
 
 
+def _download(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Copy the programs that a manifest names from a bucket into a folder, as loose NAME.TYPE files."""
+    manifest = read_lines(spark, args.manifest)
+    outcomes = fetch.fetch_files(manifest, args.source, args.file_type, args.output, _reporter(args))
+    return {"objects": _count_by(outcomes, "status"), "files": args.output}
+
+
+def _triage(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Fetch the programs that a manifest names into a corpus store and classify them with a saved model."""
+    manifest = read_lines(spark, args.manifest)
+    outcomes = workflows.fetch_and_classify(
+        manifest, args.source, args.corpus_store, args.model, args.output, args.file_type, _reporter(args)
+    )
+    return {"objects": _count_by(outcomes, "status"), "predictions": args.output}
+
+
 def _paste(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Paste a manifest and its label file together into 'name, label' lines."""
     return {"lines": paste.paste_files(spark, args.names, args.labels, args.output)}
@@ -156,12 +173,18 @@ def _parser() -> argparse.ArgumentParser:
     options = add("predict", _predict, "where predictions go", _corpus_options, _export_options)
     options.add_argument("--model", required=True, help="a saved model")
 
-    options = add("fetch", _fetch, "the corpus store", _strict_option)
-    options.add_argument("--manifest", required=True, help="one program name per line")
-    options.add_argument("--source", required=True, help="folder or HTTP address that holds TYPE/NAME.TYPE")
+    options = add("fetch", _fetch, "the corpus store", _bucket_options)
     options.add_argument("--file-type", required=True, nargs="+", choices=fetch.FILE_TYPES)
     options.add_argument("--export", help="also write the objects as loose files below this folder")
 
+    options = add("download", _download, "the folder for the files", _bucket_options)
+    options.add_argument("--file-type", required=True, nargs="+", choices=fetch.FILE_TYPES)
+
+    options = add("triage", _triage, "where predictions go", _bucket_options)
+    options.add_argument("--file-type", default="bytes", choices=fetch.FILE_TYPES)
+    options.add_argument("--corpus-store", required=True, help="where the fetched objects are kept")
+    options.add_argument("--model", required=True, help="a saved model")
+
     options = add("paste", _paste, "where the lines go")
     options.add_argument("--names", required=True, help="the file for the left column")
     options.add_argument("--labels", required=True, help="the file for the right column")
@@ -197,8 +220,14 @@ def _model_options(options: argparse.ArgumentParser) -> None:
     token_filter.add_argument("--keep-list", help="keep the tokens listed in this file, one per line")
 
 
+def _bucket_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--manifest", required=True, help="one program name per line")
+    options.add_argument("--source", required=True, help="folder or HTTP address that holds TYPE/NAME.TYPE")
+    _strict_option(options)
+
+
 def _corpus_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--corpus", required=True, nargs="+", help="folders or files")
+    options.add_argument("--corpus", required=True, nargs="+", help="folders, files or wildcard patterns")
 
 
 def _verdict_options(options: argparse.ArgumentParser) -> None:
@@ -207,7 +236,8 @@ def _verdict_options(options: argparse.ArgumentParser) -> None:
 
 
 def _export_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--as-object", action="store_true", help="also write one JSON object from id to label")
+    options.add_argument("--object-output", help="also write a JSON object from id to label into this folder")
+    options.add_argument("--object-parts", type=int, default=1, help="share the ids among this many objects")
 
 
 def _strict_option(options: argparse.ArgumentParser) -> None:
@@ -219,8 +249,8 @@ def _run_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[FileSour
     if args.corpus_store:
         source = FileTable(corpus_store.stored_files(spark, args.corpus_store))
     else:
-        source = LooseFiles()
         train_folder, test_folder = qualify(spark, train_folder), qualify(spark, test_folder)
+        source = files_below(spark, [train_folder, test_folder])
     return (
         source,
         read_manifest(spark, train_folder, args.train_manifest, args.train_labels),
@@ -252,13 +282,14 @@ def _token_filter(spark: SparkSession, args: argparse.Namespace) -> TokenFilter:
 
 
 def _reporter(args: argparse.Namespace) -> Reporter:
-    return Reporter(f"{args.output}/reports", args.strict)
+    return Reporter(f"{args.output}/_reports", args.strict)
 
 
 def _published(result: classify.Classification, args: argparse.Namespace) -> dict:
     summary = {"predictions": result.folder}
-    if args.as_object:
-        summary["prediction_object"] = write_prediction_object(result.predictions, args.output)
+    if args.object_output:
+        write_prediction_object(result.predictions, args.object_output, args.object_parts)
+        summary["prediction_object"] = args.object_output
     return summary if result.accuracy is None else summary | result.accuracy.first().asDict()
 
 

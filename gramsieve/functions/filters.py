@@ -23,6 +23,10 @@ class TokenFilter(ABC):
     def tokenize(self, corpus: DataFrame) -> DataFrame:
         """Replace the ``text`` column by ``tokens``, the kept tokens in order."""
 
+    def describe(self) -> str:
+        """Words that are the same in every session, and differ between filters that keep other tokens."""
+        return type(self).__name__
+
 
 @dataclass(frozen=True)
 class AllTokens(TokenFilter):
@@ -49,6 +53,9 @@ class Matching(TokenFilter):
     def tokenize(self, corpus: DataFrame) -> DataFrame:
         return ColumnPredicate(lambda token: token.rlike(rf"\A(?:{self.pattern})\z")).tokenize(corpus)
 
+    def describe(self) -> str:
+        return f"Matching({self.pattern!r})"
+
 
 @dataclass(frozen=True)
 class ColumnPredicate(TokenFilter):
@@ -59,15 +66,20 @@ class ColumnPredicate(TokenFilter):
     def tokenize(self, corpus: DataFrame) -> DataFrame:
         return _replace_text(corpus, F.filter(tokens("text"), self.accepts))
 
+    def describe(self) -> str:
+        return f"ColumnPredicate({self.accepts(F.col('token'))})"
+
 
 @dataclass(frozen=True)
 class PythonPredicate(TokenFilter):
     """Keep the tokens that an ordinary Python function accepts.
 
-    The function is asked once per distinct token of an Arrow batch, so it must not keep state.
+    The function is asked once per distinct token of an Arrow batch, so it must not keep state. What it
+    does cannot be compared between runs, so a stream needs a ``name`` that changes whenever that does.
     """
 
     accepts: Callable[[str], object]
+    name: str | None = None
 
     def tokenize(self, corpus: DataFrame) -> DataFrame:
         accepts = self.accepts
@@ -84,37 +96,49 @@ class PythonPredicate(TokenFilter):
 
         return _replace_text(corpus, keep_accepted(tokens("text")))
 
+    def describe(self) -> str:
+        if self.name is None:
+            raise ValueError("Give the PythonPredicate a name, by which a later run can tell it from another")
+        return f"PythonPredicate({self.name!r})"
+
 
 class KeepList(TokenFilter):
     """Keep the tokens that exactly equal an entry in the ``token`` column of a table.
 
     A short list becomes a set inside the tokenizing expression. A longer one is joined to the
-    tokens, which are then put back in order; for that, the other columns of the corpus must tell
-    its rows apart.
+    tokens, which are then put back in order. Both give the same rows.
     """
 
     def __init__(self, entries: DataFrame):
-        self.entries = entries.select("token").dropna()
+        self.entries = entries.select("token").dropna().distinct()
 
     def tokenize(self, corpus: DataFrame) -> DataFrame:
         if len(self._first_entries) <= MAX_INLINE_TOKENS:
             return ColumnPredicate(lambda token: token.isin(self._first_entries)).tokenize(corpus)
-        keys = [name for name in corpus.columns if name != "text"]
-        kept = F.collect_list(F.when(F.col("listed"), F.struct("token_pos", "token")))
+        others = [name for name in corpus.columns if name != "text"]
+        kept = F.sort_array(F.collect_set(F.when(F.col("listed"), F.struct("token_pos", "token"))))["token"]
+        # Rows that agree in every column have the same tokens, so they are regrouped as one and then repeated.
         return (
-            corpus.select(*keys, F.posexplode_outer(tokens("text")).alias("token_pos", "token"))
+            corpus.withColumn("text_hash", F.md5("text"))
+            .select(*others, "text_hash", F.posexplode_outer(tokens("text")).alias("token_pos", "token"))
             .join(self._table.side(), "token", "left")
-            .groupBy(*keys)
-            .agg(F.sort_array(kept)["token"].alias("tokens"))
+            .groupBy(*others, "text_hash")
+            .agg(kept.alias("tokens"), F.count_if(F.zeroifnull("token_pos") == 0).alias("n_rows"))
+            .withColumn("row_no", F.explode(F.sequence(F.lit(1), "n_rows")))
+            .select(*others, "tokens")
         )
 
+    def describe(self) -> str:
+        n_tokens, fingerprint = self.entries.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("token")))).first()
+        return f"KeepList({n_tokens} tokens, {fingerprint})"
+
     @cached_property
     def _first_entries(self) -> list[str]:
         return [row.token for row in self.entries.take(MAX_INLINE_TOKENS + 1)]
 
     @cached_property
     def _table(self) -> Pinned:
-        return pin(self.entries.distinct().withColumn("listed", F.lit(True)))
+        return pin(self.entries.withColumn("listed", F.lit(True)))
 
 
 NAMED_FILTERS = {"all": AllTokens(), "bytes": ByteTokens()}

@@ -13,7 +13,7 @@ from gramsieve.operators.metrics import accuracy, with_expected
 from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
-from gramsieve.sources.file_sources import FileSource, LooseFiles
+from gramsieve.sources.file_sources import FileSource, files_below
 from gramsieve.sources.files import qualify
 from gramsieve.sources.predictions import read_predictions, write_predictions
 
@@ -47,7 +47,8 @@ def classify_files(
     config = ModelConfig(TermSpec(n), alpha)
     training = read_manifest(spark, qualify(spark, train_folder), train_manifest, train_labels)
     test = read_manifest(spark, qualify(spark, test_folder or train_folder), test_manifest, expected_labels)
-    return classify(LooseFiles(), training, test, output, extension, config, reporter)
+    source = files_below(spark, [training.folder, test.folder])
+    return classify(source, training, test, output, extension, config, reporter)
 
 
 def classify(
@@ -62,8 +63,8 @@ def classify(
     """Train, predict, write the predictions as JSON to ``output`` and, if ``test`` has labels, evaluate.
 
     A name stands for the file ``folder/name + extension``, and a document has the label of its last
-    line. Absent files are empty and training files without a label are left out; both are reported
-    first, together with blank lines.
+    line. Absent and unreadable files, and training files without a label, are left out; all are
+    reported first, together with blank lines.
     """
     inputs = resolve_inputs(source, training, test, extension, reporter or Reporter())
     model = fit(source.read(inputs.training_files), inputs.training_labels, config)
@@ -80,8 +81,8 @@ def classify_rest(
 
 def publish(model: Model, corpus: DataFrame, output: str, expected_labels: DataFrame | None = None) -> Classification:
     """Classify a corpus and replace the predictions at ``output``."""
-    folder = write_predictions(model.predict(corpus).select("doc_id", "prediction"), output)
+    write_predictions(model.predict(corpus).select("doc_id", "prediction"), output)
     predictions = read_predictions(corpus.sparkSession, output)
     if expected_labels is None:
-        return Classification(model, folder, predictions)
-    return Classification(model, folder, predictions, accuracy(with_expected(predictions, expected_labels)))
+        return Classification(model, output, predictions)
+    return Classification(model, output, predictions, accuracy(with_expected(predictions, expected_labels)))

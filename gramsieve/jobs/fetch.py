@@ -1,4 +1,4 @@
-"""Copy the programs that a manifest names from a bucket into a corpus store.
+"""Copy the programs that a manifest names from a bucket into a corpus store or a plain folder.
 
 The bucket holds each program as ``bytes/NAME.bytes`` and ``asm/NAME.asm``. It is given either as a
 location (a file system path or an HTTP address) or as a table of object versions,
@@ -6,6 +6,7 @@ location (a file system path or an HTTP address) or as a table of object version
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from gramsieve.plans.sizing import Pinned, pin, thin_out
 from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
 from gramsieve.sources.corpus_store import inventory, inventory_changes, store_latest, stored_times
-from gramsieve.sources.files import inspect_files, qualify, read_files
+from gramsieve.sources.files import inspect_files, is_plain_path, put_files, qualify, read_files, required_content
 from gramsieve.sources.store import Store, Version
 
 FILE_TYPES = ("bytes", "asm")
@@ -50,9 +51,10 @@ def fetch(
     """
     wanted = wanted_objects(manifest, file_types)
     store = Store(manifest.sparkSession, output)
-    versions = _versions(source, wanted, store.current())
+    versions, unchanged = _versions(source, wanted, store.current())
     latest_is_readable = F.max_by(F.col("content").isNotNull(), "modified_at")
     readable = thin_out(versions, wanted, "object_key").groupBy("object_key").agg(latest_is_readable.alias("readable"))
+    readable = readable.union(unchanged.select("object_key", F.lit(True)))
     status = F.when(F.col("readable"), "copied").when(~F.col("readable"), "unreadable").otherwise("absent")
     plan = materialize(wanted.frame.join(readable, "object_key", "left").withColumn("status", status))
     copied = F.col("status") == "copied"
@@ -72,21 +74,59 @@ def refresh(manifest: DataFrame, source: DataFrame | str, file_types: Sequence[s
     wanted = wanted_objects(manifest, file_types)
     store = Store(manifest.sparkSession, output)
     before = store.current()
+    versions, _ = _versions(source, wanted, before)
     with store.commit() as draft:
-        store_latest(draft, _versions(source, wanted, before).dropna(subset="content"), wanted)
+        store_latest(draft, versions.dropna(subset="content"), wanted)
     return inventory_changes(before, store.current())
 
 
-def _versions(source: DataFrame | str, wanted: Pinned, stored: Version) -> DataFrame:
-    if isinstance(source, DataFrame):
-        return source
-    base = qualify(wanted.frame.sparkSession, source)
-    paths = wanted.frame.join(stored_times(stored), "object_key", "left").select(
-        "object_key", "stored_at", F.concat(F.lit(f"{base}/"), "object_key").alias("path")
+def fetch_files(
+    manifest: DataFrame, source: str, file_types: Sequence[str], folder: str, reporter: Reporter | None = None
+) -> DataFrame:
+    """Like :func:`fetch`, from a location into loose files ``NAME.TYPE`` in ``folder``, which is created if need be.
+
+    A file takes the place of an earlier one of its name all at once, and other files stay. The task that reads an
+    object also writes it, so no content is shuffled or kept in between.
+    """
+    objects = _located(wanted_objects(manifest, file_types).frame, source)
+    unusable = objects.where(~is_plain_path("object_key")).withColumn("problem", F.lit("absent"))
+    inspected = inspect_files(objects.where(is_plain_path("object_key"))).drop("modified_at")
+    faults = inspected.dropna().unionByName(unusable).select("name", "file_type", F.col("problem").alias("status"))
+    (reporter or Reporter()).report("unfetched_objects", faults)
+
+    sound = inspected.where(F.col("problem").isNull()).drop("problem")
+    put_files(read_files(sound).select(F.col("file_name").alias("path"), required_content().alias("content")), folder)
+    copies = read_files(_located(sound, folder, "file_name")).select(
+        "name",
+        "file_type",
+        F.lit("copied").alias("status"),
+        F.octet_length(required_content()).cast("long").alias("n_bytes"),
+        F.sha2("content", 256).alias("sha256"),
     )
-    unchanged = inspect_files(paths.dropna(subset="stored_at")).where(F.col("modified_at") <= F.col("stored_at"))
+    return copies.unionByName(faults, allowMissingColumns=True)
+
+
+def _located(objects: DataFrame, location: str, relative: str = "object_key") -> DataFrame:
+    return objects.withColumn("path", F.concat(F.lit(f"{qualify(objects.sparkSession, location)}/"), relative))
+
+
+def _versions(source: DataFrame | str, wanted: Pinned, stored: Version) -> tuple[DataFrame, DataFrame]:
+    """The versions to consider, and the ``object_key`` of the objects that are known to be stored as they are."""
+    if isinstance(source, DataFrame):
+        return source, source.select("object_key").limit(0)
+    usable = wanted.frame.where(is_plain_path("object_key")).select("object_key")
+    paths = _located(usable.join(stored_times(stored), "object_key", "left"), source)
+    not_newer = inspect_files(paths.dropna(subset="stored_at")).where(F.col("modified_at") <= F.col("stored_at"))
     # The checkpoint keeps the later steps, and their retries, from downloading again.
-    downloads = materialize(read_files(paths.join(unchanged, "object_key", "left_anti")))
-    # An object that the store already has is not downloaded. Its stand-in is not newer, so it is never stored.
-    stand_ins = unchanged.select("object_key", "modified_at", F.lit(b"").alias("content"))
-    return stand_ins.unionByName(downloads.where("found").select(*stand_ins.columns))
+    downloads = materialize(read_files(paths.join(not_newer, "object_key", "left_anti")))
+    unchanged = not_newer.select("object_key")
+
+    # An object without a date is downloaded every time, and counts as modified now if its content differs.
+    undated = downloads.where(F.col("modified_at").isNull()).dropna(subset=["stored_at", "content"])
+    if not undated.isEmpty():
+        hashed = undated.select("object_key", F.sha2("content", 256).alias("sha256"))
+        same = pin(hashed.join(inventory(stored), ["object_key", "sha256"], "left_semi").select("object_key"))
+        downloads, unchanged = downloads.join(same.side(), "object_key", "left_anti"), unchanged.union(same.frame)
+    modified_at = F.coalesce("modified_at", F.lit(datetime.now(timezone.utc))).alias("modified_at")
+    found = downloads.where(~F.col("problem").eqNullSafe("absent"))
+    return found.select("object_key", modified_at, "content"), unchanged

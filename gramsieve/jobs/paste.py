@@ -4,22 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramsieve.operators.manifests import line_counts, paste_lines
-from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
-from gramsieve.sources.lines import read_lines, write_lines, written_lines_folder
+from gramsieve.sources.lines import read_lines, read_written_lines, write_lines
 
 
 def paste(names: DataFrame, labels: DataFrame, output: str, reporter: Reporter | None = None) -> DataFrame:
-    """Write the pasted lines of every list to ``output`` and return them as ``list_name, line_no, line``.
+    """Write the pasted lines of every list to ``output`` and read them back as ``list_name, line_no, line``.
 
     A list whose two sides differ in length is refused, and reported with both counts before anything
     is written.
     """
     refused = line_counts(names, labels).where(~F.col("same_length")).drop("same_length")
     (reporter or Reporter()).report("unequal_lists", refused)
-    pasted = materialize(paste_lines(names, labels))
-    write_lines(pasted, output)
-    return pasted
+    write_lines(paste_lines(names, labels), output)
+    return read_written_lines(names.sparkSession, output)
 
 
 def paste_files(spark: SparkSession, names_path: str, labels_path: str, output: str) -> str:
@@ -27,4 +25,4 @@ def paste_files(spark: SparkSession, names_path: str, labels_path: str, output:
     names = read_lines(spark, names_path).withColumn("list_name", F.lit("pasted"))
     labels = read_lines(spark, labels_path).withColumn("list_name", F.lit("pasted"))
     paste(names, labels, output, Reporter(strict=True))
-    return f"{written_lines_folder(spark, output)}/list_name=pasted"
+    return f"{output}/list_name=pasted"

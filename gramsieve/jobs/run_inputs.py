@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gramsieve.operators.labels import known_labels
 from gramsieve.operators.manifests import align_labels, audit, blank_lines, resolve
 from gramsieve.plans.sizing import Pinned, pin
-from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
 from gramsieve.sources.file_sources import FileSource
 from gramsieve.sources.lines import read_lines
@@ -25,7 +24,7 @@ class Manifest:
 
 @dataclass(frozen=True)
 class RunInputs:
-    """Each manifest's label map and distinct files ``path, doc_id``; training files carry their ``label``."""
+    """Each manifest's label map and readable files ``path, doc_id``; training files carry their ``label``."""
 
     training_files: Pinned
     training_labels: DataFrame
@@ -41,26 +40,26 @@ def read_manifest(spark: SparkSession, folder: str, names_path: str, labels_path
 def resolve_inputs(
     source: FileSource, training: Manifest, test: Manifest, extension: str, reporter: Reporter
 ) -> RunInputs:
-    """Work out each listed file's label, and report faulty lines before any text is read."""
+    """Work out each listed file's label, and report faulty lines before anything is learnt."""
     names, label_lines, folder = _as_two_lists(training, test)
     entries = resolve(names, folder, extension)
     documents = pin(align_labels(entries, label_lines).drop("line_no"))
     last_lines = entries.groupBy("list_name", "path", "doc_id").agg(F.max("line_no").alias("line_no"))
-    listed = pin(last_lines.join(documents.side(), ["list_name", "doc_id"]))
+    listed = pin(source.check(last_lines.join(documents.side(), ["list_name", "doc_id"])))
 
     in_training = F.col("list_name") == "train"
     faults = (
         _faults("blank", blank_lines(names).withColumn("path", F.lit(None).cast("string")))
-        .union(_faults("absent", source.missing(listed.frame)))
+        .union(_faults(F.col("problem"), listed.frame.dropna(subset="problem")))
         .union(_faults("unlabelled", listed.frame.where(in_training & F.col("label").isNull())))
     )
     reporter.report("manifest_faults", faults)
 
-    labels = known_labels(documents.frame)
+    labels, sound = known_labels(documents.frame), listed.frame.where(F.col("problem").isNull())
     return RunInputs(
-        training_files=listed.part(known_labels(listed.frame).where(in_training).select("path", "doc_id", "label")),
+        training_files=listed.part(known_labels(sound).where(in_training).select("path", "doc_id", "label")),
         training_labels=labels.where(in_training).drop("list_name"),
-        test_files=listed.part(listed.frame.where(~in_training).select("path", "doc_id")),
+        test_files=listed.part(sound.where(~in_training).select("path", "doc_id")),
         expected_labels=None if test.labels is None else labels.where(~in_training).drop("list_name"),
     )
 
@@ -68,8 +67,8 @@ def resolve_inputs(
 def audit_inputs(source: FileSource, training: Manifest, test: Manifest, extension: str = "") -> DataFrame:
     """``list_name, line_no, problem`` for every line of a run's manifests that would harm it."""
     names, label_lines, folder = _as_two_lists(training, test)
-    paths = materialize(resolve(names, folder, extension).select("path").distinct())
-    present = source.read(pin(paths.join(source.missing(paths), "path", "left_anti")))
+    checked = source.check(resolve(names, folder, extension).select("path").distinct())
+    present = source.read(pin(checked.where(F.col("problem").isNull()).select("path")))
     return audit(names, label_lines, present, folder, extension)
 
 
@@ -88,5 +87,5 @@ def _as_list(name: str, lines: DataFrame) -> DataFrame:
     return lines.select(F.lit(name).alias("list_name"), "line_no", "line")
 
 
-def _faults(problem: str, lines: DataFrame) -> DataFrame:
+def _faults(problem: Column | str, lines: DataFrame) -> DataFrame:
     return lines.select("list_name", "line_no", F.lit(problem).alias("problem"), "path")

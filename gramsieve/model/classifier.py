@@ -69,10 +69,13 @@ class Model:
         )
 
     def describe(self) -> str:
-        """The settings and the training size, in words that survive saving and loading."""
+        """The settings, the training size and a hash of all counts, in words that survive saving and loading."""
         config = self.config
         form = f"alpha {config.alpha:g}, {config.idf_mode} IDF, {config.prior_mode} priors, V {self.vocab_size:g}"
-        return f"a model of {self.training_size} {config.terms.describe()} ({form})"
+        cells = self.counts.layout.cells().select(F.xxhash64("label", "term", "tf").alias("hash"))
+        hashes = cells.union(self.counts.classes.frame.select(F.xxhash64("label", "n_entries")))
+        fingerprint = hashes.agg(F.hex(F.bit_xor("hash"))).first()[0]
+        return f"model {fingerprint} of {self.training_size} {config.terms.describe()} ({form})"
 
     def candidates(self, *columns: str) -> DataFrame:
         """Some columns of the classes that have terms, as the lookup side of a join on ``label``."""

@@ -102,12 +102,16 @@ def partial_counts(
     labelled: DataFrame, labels: DataFrame, spec: TermSpec, count_documents: bool = False, keys: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` and ``sizes`` for :func:`tally` of a labelled corpus and its label map."""
-    per_class = [*keys, "label"]
-    sizes = entry_counts(labels, keys)
+    count = term_and_document_parts if count_documents else _single_occurrences
+    return count(labelled, spec, [*keys, "label"]), partial_sizes(labelled, labels, count_documents, keys)
+
+
+def partial_sizes(labelled: DataFrame, labels: DataFrame, count_documents: bool, keys: Sequence[str]) -> DataFrame:
+    """The ``sizes`` of :func:`partial_counts`, for which no text is read."""
     if not count_documents:
-        return _single_occurrences(labelled, spec, per_class), sizes
-    with_file = labelled.groupBy(*per_class).agg(F.count_distinct("doc_id").alias("n_documents"))
-    return term_and_document_parts(labelled, spec, per_class), sizes.unionByName(with_file, allowMissingColumns=True)
+        return entry_counts(labels, keys)
+    with_file = labelled.groupBy(*keys, "label").agg(F.count_distinct("doc_id").alias("n_documents"))
+    return entry_counts(labels, keys).unionByName(with_file, allowMissingColumns=True)
 
 
 def entry_counts(labels: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

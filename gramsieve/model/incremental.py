@@ -1,7 +1,8 @@
 """A saved model that follows its corpus and its labels without being trained again.
 
 Beside the model, the store keeps the label map and a ledger of the label under which each file is
-counted. An update tokenizes only the files whose ledger entry is missing or out of date.
+counted, which is null for a file that has none yet. An update tokenizes only the files whose ledger
+entry is missing or out of date.
 """
 
 from pyspark.sql import DataFrame
@@ -73,12 +74,12 @@ def compare_counts(before: Version, after: Version) -> DataFrame:
 
 
 def _record_moves(draft: Draft, files: DataFrame, label_map: Pinned) -> Pinned:
-    counted = draft.read(LEDGER).select("path", "doc_id", F.col("label").alias("old_label"))
+    entered = draft.read(LEDGER).selectExpr("path", "doc_id", "label AS old_label", "true AS entered")
     offered = files.select("path", "doc_id", F.lit(True).alias("offered"))
     moves = (
-        annotate_paths(offered, counted)
-        .join(label_map.side(), "doc_id")
-        .where(~F.col("label").eqNullSafe(F.col("old_label")))
+        annotate_paths(offered, entered)
+        .join(label_map.side(), "doc_id", "left")
+        .where(F.col("entered").isNull() | ~F.col("label").eqNullSafe(F.col("old_label")))
         .select("path", "doc_id", "label", "old_label", "offered", F.lit(draft.number).alias("version"))
     )
     return draft.append(LEDGER, moves)

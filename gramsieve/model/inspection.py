@@ -7,7 +7,7 @@ from gramsieve.model.classifier import Model
 from gramsieve.operators.document_counts import document_term_frequencies
 from gramsieve.operators.ranking import best_two, highest_first, top_rows
 from gramsieve.operators.terms import occurrences
-from gramsieve.plans.sizing import constant_rows, join_side, pin
+from gramsieve.plans.sizing import constant_rows, join_apart, join_side, pin
 from gramsieve.plans.staging import materialize
 
 _TERM_DECIMALS = 6
@@ -46,7 +46,7 @@ def look_up_vocabulary(model: Model, corpus: DataFrame) -> DataFrame:
 def explain(model: Model, corpus: DataFrame, k: int) -> DataFrame:
     """Per document, the ``k`` terms whose ``contribution`` most favours ``prediction`` over ``runner_up``."""
     frequencies = materialize(document_term_frequencies(corpus, model.config.terms))
-    rows = frequencies.join(pin(best_two(model.score_terms(frequencies))).side(), "doc_id")
+    rows = join_apart(frequencies, pin(best_two(model.score_terms(frequencies))), "doc_id")
     for side in ("prediction", "runner_up"):
         found = look_up(model, rows.withColumn("label", F.col(side)))
         rows = found.withColumnRenamed("log_likelihood", f"in_{side}").drop("label", "seen")

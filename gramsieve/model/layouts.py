@@ -69,12 +69,20 @@ def arrange(rows: DataFrame, sizes: Pinned, by: Sequence[str], min_docs: int | N
     labels = _few_labels(sizes)
     if not labels:
         return RowPerClass(materialize(_sum_rows(rows, by, measures).where(kept)), by, sizes.frame)
-    label_array = F.lit(labels).cast(ArrayType(sizes.frame.schema["label"].dataType))
+    label_array = _label_array(labels, sizes.frame)
     slotted = rows.withColumn("slot", F.array_position(label_array, F.col("label")) - 1)
     table = materialize(_sum_columns(slotted, by, measures, len(labels)).where(kept))
     return ColumnPerClass(table, by, label_array, len(labels))
 
 
+def restore(table: DataFrame, classes: DataFrame) -> Layout:
+    """The layout of a single model whose ``table`` was saved, in the shape that it had then."""
+    if "label" in table.columns:
+        return RowPerClass(table, (), classes)
+    labels = sorted(row.label for row in classes.select("label").collect())
+    return ColumnPerClass(table, (), _label_array(labels, classes), len(labels))
+
+
 @dataclass(frozen=True)
 class ColumnPerClass(Layout):
     """A row per term; ``tf_<slot>`` is its count in the class ``labels[slot]``."""
@@ -164,6 +172,10 @@ def _array_of(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
+def _label_array(labels: list, classes: DataFrame) -> Column:
+    return F.lit(labels).cast(ArrayType(classes.schema["label"].dataType))
+
+
 def _few_labels(sizes: Pinned) -> list:
     """The labels in order, or none at all if they are too many for a column each."""
     if sizes.n_rows > MAX_LOCAL_ROWS:

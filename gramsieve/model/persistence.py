@@ -1,19 +1,27 @@
-"""Saved models: a term table, a class table and the settings, published together as one store version."""
+"""Saved models, each published as one store version.
+
+``TERMS`` and ``CLASSES`` are for people and other tools. ``LAYOUT`` and ``TALLIES`` hold the same counts in the
+form that scoring uses, so loading a model aggregates nothing.
+"""
 
 from dataclasses import fields
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Row, SparkSession
 
 from gramsieve.functions.filters import AllTokens, ByteTokens, KeepList, Matching, TokenFilter
 from gramsieve.model.classifier import Model
 from gramsieve.model.config import ModelConfig
-from gramsieve.model.counts import tally
+from gramsieve.model.counts import ClassCounts
+from gramsieve.model.layouts import restore
 from gramsieve.operators.terms import TermSpec
+from gramsieve.plans.sizing import pin_summary
 from gramsieve.sources.store import Draft, Store, Table, Version
 
 TERMS = Table("terms", "label string, term string, tf bigint, idf double, weight double, log_likelihood double")
 CLASSES = Table("classes", "label string, n_entries bigint, total_weight double, unseen double, prior double")
+LAYOUT = Table("layout", "term string, class_df bigint")
+TALLIES = Table("tallies", "label string, n_entries bigint")
 KEEP_LIST = Table("keep_list", "token string")
 
 
@@ -31,15 +39,19 @@ def load_model(spark: SparkSession, path: str, token_filter: TokenFilter | None
     version = Store(spark, path).current()
     if "model" not in version.properties:
         raise FileNotFoundError(f"No model has been saved at {path}")
-    rows = _select_present(version.read(TERMS), "label", "term", "tf", "n_docs")
-    sizes = _select_present(version.read(CLASSES), "label", "n_entries", "n_documents")
-    return Model(read_config(version, token_filter), tally(rows, sizes))
+    classes = pin_summary(version.read(TALLIES))
+    totals = [Row(**sums) for sums in version.properties["totals"]]
+    counts = ClassCounts(restore(version.read(LAYOUT), classes.frame), classes, totals)
+    return Model(read_config(version, token_filter), counts)
 
 
 def write_model(draft: Draft, model: Model) -> None:
     """Put a model into a store version that is being written."""
     draft.replace(TERMS, model.terms)
     draft.replace(CLASSES, model.classes)
+    draft.replace(LAYOUT, model.counts.layout.table)
+    draft.replace(TALLIES, model.counts.classes.frame)
+    draft.properties["totals"] = [sums.asDict() for sums in model.counts.totals]
     spec = model.config.terms
     terms = _settings(spec) | {"token_filter": _write_filter(draft, spec.token_filter)}
     draft.properties["model"] = _settings(model.config) | {"terms": terms}
@@ -56,10 +68,6 @@ def _settings(config: ModelConfig | TermSpec) -> dict[str, Any]:
     return {field.name: getattr(config, field.name) for field in fields(config)}
 
 
-def _select_present(table: DataFrame, *names: str) -> DataFrame:
-    return table.select(*[name for name in names if name in table.columns])
-
-
 def _write_filter(draft: Draft, token_filter: TokenFilter) -> dict[str, str]:
     match token_filter:
         case AllTokens():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gramsieve.functions.dates import utc_month
 from gramsieve.model.classifier import Model, score_variants
 from gramsieve.model.config import ModelConfig
-from gramsieve.model.counts import ClassCounts, entry_counts, partial_counts, tally
+from gramsieve.model.counts import ClassCounts, entry_counts, partial_counts, partial_sizes, tally
 from gramsieve.operators.corpus import annotate_documents, labelled_corpus, unlabelled_corpus
 from gramsieve.operators.document_counts import document_term_frequencies, partial_frequencies
 from gramsieve.operators.labels import known_labels
@@ -23,7 +23,7 @@ from gramsieve.operators.ranking import best_class
 from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.numbering import number_rows
 from gramsieve.plans.sizing import constant_rows, join_side
-from gramsieve.plans.staging import materialize
+from gramsieve.plans.staging import materialize, stage_table
 
 
 def compare_on_holdout(
@@ -31,14 +31,14 @@ def compare_on_holdout(
 ) -> DataFrame:
     """``config_no, matches, total, accuracy``: each config trains on ``labels`` and predicts the rest."""
     corpus = annotate_documents(files, labels)
-    if len({config.terms for config in configs}) > 1:
-        corpus = materialize(corpus)
     labelled, others = corpus.dropna(subset="label"), corpus.where(F.col("label").isNull())
 
-    def count(config: ModelConfig) -> ClassCounts:
-        return tally(*partial_counts(labelled, labels, config.terms, config.counts_documents), min_docs=config.min_docs)
+    def prepare(config: ModelConfig, n_variants: int) -> tuple[ClassCounts, DataFrame]:
+        rows, sizes = partial_counts(labelled, labels, config.terms, config.counts_documents)
+        counts = tally(rows, sizes, min_docs=config.min_docs)
+        return counts, counts.scoring_rows(others, config.terms, ["doc_id"], n_variants)
 
-    predictions = _predict_under_each(configs, count, others, ["doc_id"])
+    predictions = _predict_under_each(configs, prepare, ["doc_id"])
     grid = constant_rows(files.sparkSession, [{"config_no": no} for no in range(len(configs))], "config_no int")
     return accuracy_over(grid, with_expected(predictions, expected_labels))
 
@@ -54,15 +54,20 @@ def assign_folds(labels: DataFrame, n_folds: int) -> DataFrame:
 def cross_validate(labelled: DataFrame, folds: DataFrame, n_folds: int, configs: Sequence[ModelConfig]) -> DataFrame:
     """``config_no, fold, matches, total, accuracy``: each fold is predicted from the other folds alone.
 
-    ``folds`` comes from :func:`assign_folds`, and ``labelled`` is a corpus with its columns.
+    ``folds`` comes from :func:`assign_folds`, and ``labelled`` is a corpus with its columns. The text is
+    tokenized once per kind of term, into counts per document that serve both training and scoring.
     """
     other_folds = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
 
-    def count(config: ModelConfig) -> ClassCounts:
-        return _tally_family(labelled, folds, config, "fold", other_folds, "fold")
+    def prepare(config: ModelConfig, n_variants: int) -> tuple[ClassCounts, DataFrame]:
+        counted = document_term_frequencies(labelled, config.terms, ["doc_id", "fold", "label"])
+        frequencies = stage_table(counted, "frequencies")
+        rows = frequencies.drop("doc_id").withColumns({"n_docs": F.lit(1)} if config.counts_documents else {})
+        sizes = partial_sizes(labelled, folds, config.counts_documents, ["fold"])
+        counts = _share_out(rows, sizes, config, "fold", other_folds, "fold")
+        return counts, frequencies.withColumnRenamed("label", "expected")
 
-    held_out = labelled.withColumnRenamed("label", "expected")
-    outcomes = _predict_under_each(configs, count, held_out, ["fold", "doc_id", "expected"])
+    outcomes = _predict_under_each(configs, prepare, ["fold", "doc_id", "expected"])
     cells = [{"config_no": no, "fold": fold} for no in range(len(configs)) for fold in range(n_folds)]
     return accuracy_over(constant_rows(labelled.sparkSession, cells, "config_no int, fold int"), outcomes)
 
@@ -143,11 +148,44 @@ def leave_one_out(files: DataFrame, labels: DataFrame, spec: TermSpec, alpha: fl
     return best_class(scores, ["doc_id", "own"]).withColumnRenamed("own", "label")
 
 
+def scores_without_own_counts(model: Model, frequencies: DataFrame) -> DataFrame:
+    """``doc_id, own, label, score`` for rows ``doc_id, own, term, tf``, each term of a document once.
+
+    ``own`` is the class in which the model has counted the document, or null. That class is scored without the
+    document's weights, and not at all if they are all it has. IDF values and priors stay those of the model.
+    """
+    other_classes = model.score_terms(frequencies, ["doc_id", "own"]).where(~F.col("label").eqNullSafe(F.col("own")))
+    weights = join_side(model.terms.select("label", "term", "idf", "weight"), model.counts.cell_bytes)
+    alpha, own_weight = model.config.alpha, F.col("tf") * F.col("idf")
+    divisor = F.col("total_weight") - F.col("own_weight") + alpha * model.vocab_size
+    own_class = (
+        frequencies.withColumn("label", F.col("own"))
+        .join(weights, ["label", "term"])
+        .groupBy("doc_id", "own", "label")
+        .agg(
+            F.sum("tf").alias("length"),
+            F.sum(own_weight).alias("own_weight"),
+            F.sum(F.col("tf") * F.log(F.col("weight") - own_weight + alpha)).alias("numerators"),
+        )
+        .join(model.candidates("prior", "total_weight", "n_occurrences"), "label")
+        .where(F.col("length") < F.col("n_occurrences"))
+        .withColumn("score", F.col("prior") + F.col("numerators") - F.col("length") * F.log(divisor))
+    )
+    columns = ["doc_id", "own", "label", "score"]
+    return other_classes.select(columns).union(own_class.select(columns))
+
+
 def _tally_family(
     labelled: DataFrame, labels: DataFrame, config: ModelConfig, part: str, trains: Column, by: str
 ) -> ClassCounts:
     """Count each ``part`` of the corpus once, and add it to every model in the array ``trains``."""
     rows, sizes = partial_counts(labelled, labels, config.terms, config.counts_documents, [part])
+    return _share_out(rows, sizes, config, part, trains, by)
+
+
+def _share_out(
+    rows: DataFrame, sizes: DataFrame, config: ModelConfig, part: str, trains: Column, by: str
+) -> ClassCounts:
     cell = [part, "label", "term"]
     rows = rows.groupBy(*cell).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in cell])
 
@@ -158,18 +196,20 @@ def _tally_family(
 
 
 def _predict_under_each(
-    configs: Sequence[ModelConfig], count: Callable[[ModelConfig], ClassCounts], corpus: DataFrame, keys: Sequence[str]
+    configs: Sequence[ModelConfig],
+    prepare: Callable[[ModelConfig, int], tuple[ClassCounts, DataFrame]],
+    keys: Sequence[str],
 ) -> DataFrame:
-    """Predictions with ``config_no``. Configs with the same terms share one count and one scoring pass."""
+    """Predictions with ``config_no``. Configs with the same terms share the counts and rows that ``prepare`` gives."""
     numbers_by_terms = defaultdict(list)
     for number, config in enumerate(configs):
         numbers_by_terms[config.terms, config.min_docs].append(number)
 
     predictions = []
-    for (spec, _), numbers in numbers_by_terms.items():
+    for numbers in numbers_by_terms.values():
         variants = [configs[number] for number in numbers]
-        counts = count(max(variants, key=lambda config: config.counts_documents))
-        scores = score_variants(counts, variants, counts.scoring_rows(corpus, spec, keys, len(variants)), keys)
+        counts, rows = prepare(max(variants, key=lambda config: config.counts_documents), len(variants))
+        scores = score_variants(counts, variants, rows, keys)
         numbered = scores.withColumn("config_no", F.lit(numbers)[F.col("variant")])
         predictions.append(best_class(numbered, [*keys, "config_no"]))
     return reduce(DataFrame.union, predictions)

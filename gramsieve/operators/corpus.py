@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramsieve.functions.text import has_tokens, stem
-from gramsieve.plans.sizing import Pinned, pin, spark_broadcasts, thin_out
+from gramsieve.plans.copies import drop_copies, merge_copies
+from gramsieve.plans.sizing import Pinned, pin, spark_broadcasts
 from gramsieve.reporting import Reporter
 
 
@@ -19,44 +20,48 @@ def key_files(table: DataFrame) -> DataFrame:
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
-    """One row per path. Copies collapse before the shuffle, however many there are."""
-    values = [F.first(name, ignorenulls=True).alias(name) for name in files.columns if name != "path"]
-    return files.groupBy("path").agg(*values)
+    """One row per path. The repeated paths are found from the paths alone, and no other file's text moves."""
+    return drop_copies(files, ["path"])
 
 
 def annotate_paths(files: DataFrame, notes: DataFrame) -> DataFrame:
     """The corpus with the columns of ``notes``, matched on ``path`` like a full outer join.
 
-    The notes ride on the shuffle that removes copies, so the text crosses the network only once.
+    This is for notes that are too many to broadcast. They ride on a shuffle that also removes the copies.
     """
-    return distinct_files(files.unionByName(notes, allowMissingColumns=True))
+    return merge_copies(files.unionByName(notes, allowMissingColumns=True), ["path"])
 
 
-def annotate_documents(files: DataFrame, notes: DataFrame, where: Column | str = "true") -> DataFrame:
+def annotate_documents(files: DataFrame, notes: DataFrame) -> DataFrame:
     """The corpus with the columns of ``notes``, a table keyed by ``doc_id``; null where it has no row.
 
-    Notes that can be broadcast are joined first, so that only the files which satisfy ``where`` are
-    shuffled. Larger ones are joined to the paths alone, so that a hot document moves no text.
+    Notes that can be broadcast come to the text. Larger ones are joined to the paths alone and then meet
+    the text by path, so that a hot document is spread over all tasks.
     """
-    if spark_broadcasts(notes):
-        return distinct_files(files.join(notes, "doc_id", "left").where(where))
-    return annotate_paths(files, files.select("path", "doc_id").join(notes, "doc_id")).where(where)
+    if not spark_broadcasts(notes):
+        measured = pin(notes)
+        notes = measured.side()
+        if not measured.is_small:
+            return annotate_paths(files, files.select("path", "doc_id").join(notes, "doc_id"))
+    return distinct_files(files).join(notes, "doc_id", "left")
 
 
 def labelled_corpus(files: DataFrame, labels: DataFrame) -> DataFrame:
     """The part of the corpus that has a label, with the columns of ``labels``."""
-    return annotate_documents(files, labels, F.col("label").isNotNull())
+    return annotate_documents(files, labels).where(F.col("label").isNotNull())
 
 
 def unlabelled_corpus(files: DataFrame, labels: DataFrame) -> DataFrame:
     """The part of the corpus that has no entry in ``labels``, or a null label."""
-    return annotate_documents(files, labels, F.col("label").isNull()).drop("label")
+    return annotate_documents(files, labels).where(F.col("label").isNull()).drop("label")
 
 
 def select_paths(files: DataFrame, wanted: Pinned) -> DataFrame:
-    """The rows of ``wanted`` with the ``text`` of their ``path``, null if there is no such file."""
-    texts = thin_out(files.select("path", "text"), wanted, "path")
-    return annotate_paths(texts, wanted.frame.withColumn("wanted", F.lit(True))).where("wanted").drop("wanted")
+    """The rows of ``wanted``, whose paths are distinct and all among ``files``, with their ``text``."""
+    if wanted.is_small:
+        return distinct_files(files).select("path", "text").join(wanted.side(), "path")
+    marked = wanted.frame.withColumn("wanted", F.lit(True))
+    return annotate_paths(files.select("path", "text"), marked).where("wanted").drop("wanted")
 
 
 def report_unlabelled(files: DataFrame, labels: DataFrame, reporter: Reporter) -> None:
@@ -70,15 +75,18 @@ def count_document_files(corpus: DataFrame) -> DataFrame:
     return corpus.join(_pooled_documents(corpus).side(), "doc_id", "left").fillna({"n_files": 1})
 
 
-def split_off_pooled(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two parts of a corpus: files known to be a whole document, and all others.
+def split_off_pooled(corpus: DataFrame, eligible: Column | bool = True) -> tuple[DataFrame, DataFrame]:
+    """Two parts of a corpus: ``eligible`` files known to be a whole document, and all others.
 
-    If the documents with several files are too many to broadcast, the first part is empty.
+    If the documents with several files are too many to broadcast, the first part is empty. So both parts
+    must be treated in ways that give the same result.
     """
     pooled = _pooled_documents(corpus)
     if not pooled.is_small:
         return corpus.where(F.lit(False)), corpus
-    return corpus.join(pooled.side(), "doc_id", "left_anti"), corpus.join(pooled.side(), "doc_id", "left_semi")
+    marked = corpus.join(pooled.side(), "doc_id", "left")
+    is_whole = F.col("n_files").isNull() & F.lit(eligible).eqNullSafe(True)
+    return marked.where(is_whole).drop("n_files"), marked.where(~is_whole).drop("n_files")
 
 
 def _pooled_documents(corpus: DataFrame) -> Pinned:

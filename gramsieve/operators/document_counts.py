@@ -22,10 +22,8 @@ def document_term_frequencies(
     corpus: DataFrame, spec: TermSpec = TermSpec(), keys: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """``tf`` per document and term. ``keys`` are ``doc_id`` and any columns that follow from it."""
-    whole, pooled = split_off_pooled(corpus)
-    is_short = F.octet_length("text") <= MAX_SORTED_TEXT_BYTES
-    in_place = _count_in_place(term_lists(whole.where(is_short), spec, keys), keys)
-    return in_place.union(term_frequencies(pooled.unionByName(whole.where(~is_short)), spec, keys))
+    short, others = split_off_pooled(corpus, F.octet_length("text") <= MAX_SORTED_TEXT_BYTES)
+    return _count_in_place(term_lists(short, spec, keys), keys).union(term_frequencies(others, spec, keys))
 
 
 def partial_frequencies(corpus: DataFrame, spec: TermSpec, keys: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramsieve.functions.filters import AllTokens, TokenFilter
-from gramsieve.operators.corpus import split_off_pooled
+from gramsieve.operators.corpus import count_document_files
 from gramsieve.operators.document_counts import distinct_terms
 from gramsieve.operators.terms import TermSpec, occurrences, occurrences_by_order
 from gramsieve.operators.weighting import count_documents
@@ -56,9 +56,10 @@ def frequent_terms(labelled: DataFrame, spec: TermSpec, min_share: float) -> Dat
 def approximate_idf(corpus: DataFrame, spec: TermSpec) -> DataFrame:
     """``term, approx_df, approx_idf`` for every term, without shuffling pairs of document and term.
 
-    Documents of one file are simply counted; only those with several need a sketch.
+    Documents of one file are simply counted; only those with several need a sketch, however many they are.
     """
-    whole, pooled = split_off_pooled(corpus)
+    files = count_document_files(corpus)
+    whole, pooled = files.where(F.col("n_files") == 1), files.where(F.col("n_files") > 1)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("doc_id"), _DOCUMENT_PRECISION))
     sketched = distinct_terms(pooled, spec, ["doc_id"]).groupBy("term").agg(estimate.alias("n_docs"))
     counted = distinct_terms(whole, spec, []).withColumn("n_docs", F.lit(1))

@@ -32,9 +32,9 @@ class TermSpec:
             raise ValueError(f"buckets must be at least 1, not {self.buckets!r}")
 
     def describe(self) -> str:
-        """The order, the kind of filter and the buckets, in words that are the same in every session."""
+        """The order, the filter and the buckets, in words that are the same in every session."""
         hashing = f" in {self.buckets} buckets" if self.buckets else ""
-        return f"{self.n}-grams of {type(self.token_filter).__name__}{hashing}"
+        return f"{self.n}-grams of {self.token_filter.describe()}{hashing}"
 
 
 def explode_terms(tokenized: DataFrame, spec: TermSpec) -> DataFrame:
@@ -69,10 +69,10 @@ def term_lists(corpus: DataFrame, spec: TermSpec, keys: Sequence[str] = ("doc_id
 
 
 def occurrences_by_order(tokenized: DataFrame, orders: Sequence[int]) -> DataFrame:
-    """Replace ``tokens`` by one row ``n, term`` per occurrence at each order, in a single pass."""
+    """Replace ``tokens`` by one row ``offset, n, term`` per occurrence at each order, in a single pass."""
     terms = [F.struct(F.lit(n).alias("n"), window_term(F.col("window"), n).alias("term")) for n in orders]
     return (
-        tokenized.withColumn("window", F.explode(token_windows(F.col("tokens"), max(orders))))
+        tokenized.select("*", F.posexplode(token_windows(F.col("tokens"), max(orders))).alias("offset", "window"))
         .select("*", F.inline(F.array(*terms)))
         .where(F.col("term").isNotNull())
         .drop("tokens", "window")
@@ -102,20 +102,23 @@ def corpus_size(corpus: DataFrame, orders: Sequence[int], token_filter: TokenFil
 
     ``vocabulary_ratio`` sets the distinct terms against the 256^n that byte smoothing assumes.
     """
-    tokenized = token_filter.tokenize(corpus.select("path", "doc_id", "text"))
-    lengths = [F.struct(F.lit(n).alias("n"), F.sum(ngram_count(F.col("tokens"), n)).alias("length")) for n in orders]
-    documents = (
-        tokenized.groupBy("doc_id")
-        .agg(F.array(*lengths).alias("lengths"))
-        .select(F.inline("lengths"))
+    rows = occurrences_by_order(token_filter.tokenize(corpus.select("doc_id", "text")), orders)
+    # A file's first term brings its document along, so that one aggregate finds the distinct ones of both.
+    sizes = (
+        rows.selectExpr("n", "stack(2, true, term, false, if(offset = 0, string(doc_id), NULL)) AS (is_term, key)")
+        .dropna()
+        .groupBy("n", "is_term", "key")
+        .count()
         .groupBy("n")
-        .agg(F.count_if(F.col("length") > 0).alias("n_docs"), F.sum("length").alias("n_occurrences"))
+        .agg(
+            F.count_if(~F.col("is_term")).alias("n_docs"),
+            F.sum(F.when(F.col("is_term"), F.col("count"))).alias("n_occurrences"),
+            F.count_if("is_term").alias("n_terms"),
+        )
     )
-    vocabulary = occurrences_by_order(tokenized, orders).groupBy("n").agg(F.count_distinct("term").alias("n_terms"))
     return (
         constant_rows(corpus.sparkSession, [{"n": n} for n in orders], "n int")
-        .join(documents, "n", "left")
-        .join(vocabulary, "n", "left")
+        .join(sizes, "n", "left")
         .fillna(0)
         .withColumn("vocabulary_ratio", F.col("n_terms") / F.pow(F.lit(BYTE_VALUES), "n"))
     )

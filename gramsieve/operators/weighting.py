@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gramsieve.operators.document_counts import document_frequencies, document_term_frequencies
 from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.sizing import pin
-from gramsieve.plans.staging import materialize
+from gramsieve.plans.staging import materialize, stage_table
 from gramsieve.reporting import Reporter
 
 
@@ -43,8 +43,9 @@ def weigh(frequencies: DataFrame, weights: DataFrame, reporter: Reporter | None
 
 def tfidf(corpus: DataFrame, spec: TermSpec = TermSpec()) -> DataFrame:
     """Sparse TF-IDF vectors as rows ``doc_id, term, tf, tfidf``, neither smoothed nor normalised."""
-    weights = document_idf(corpus, spec).withColumnRenamed("idf", "weight")
-    return weigh(document_term_frequencies(corpus, spec), weights).withColumnRenamed("weighted", "tfidf")
+    frequencies = stage_table(document_term_frequencies(corpus, spec), "frequencies")
+    weights = inverse_frequencies(frequencies, count_documents(corpus)).withColumnRenamed("idf", "weight")
+    return weigh(frequencies, weights).withColumnRenamed("weighted", "tfidf")
 
 
 def check_alpha(alpha: float, logs: bool = True) -> None:

@@ -82,10 +82,20 @@ def join_side(frame: DataFrame, n_bytes: float) -> DataFrame:
     return frame.hint("broadcast" if fits_broadcast(frame.sparkSession, n_bytes) else "merge")
 
 
+def join_apart(rows: DataFrame, lookup: Pinned, key: str, how: str = "inner") -> DataFrame:
+    """A join for rows that are grouped by the same key afterwards.
+
+    By default Spark does not split a hot key if a later step relies on the join's partitioning. Null-safe
+    equality partitions by other expressions, so that no later step does.
+    """
+    other = lookup.side().withColumnRenamed(key, "lookup_key")
+    return rows.join(other, F.col(key).eqNullSafe(F.col("lookup_key")), how).drop("lookup_key")
+
+
 def rows_with_keys(rows: DataFrame, wanted: Pinned, key: str) -> DataFrame:
     """A semi-join. A few keys become a filter instead, with which a Parquet scan can skip most pages."""
     if wanted.n_rows > MAX_PUSHED_KEYS:
-        return rows.join(wanted.side(), key, "left_semi")
+        return join_apart(rows, wanted, key, "left_semi")
     return rows.where(F.col(key).isin([row[key] for row in wanted.frame.select(key).collect()]))
 
 

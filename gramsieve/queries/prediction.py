@@ -60,8 +60,9 @@ def predict_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_prediction_object(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions for the unlabelled dumps, written as one JSON object and read back."""
-    predictions = ranking.best_class(class_scores(spark, data_dir))
-    return read_prediction_object(spark, write_prediction_object(predictions, scratch_path(spark, "predictions")))
+    output = scratch_path(spark, "predictions")
+    write_prediction_object(ranking.best_class(class_scores(spark, data_dir)), output)
+    return read_prediction_object(spark, output)
 
 
 def predict_with_estimator(spark: SparkSession, data_dir: str) -> DataFrame:

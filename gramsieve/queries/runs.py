@@ -6,10 +6,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gramsieve.jobs import selection
-from gramsieve.jobs.classify import classify, classify_rest
+from gramsieve.jobs import selection, workflows
+from gramsieve.jobs.classify import classify, classify_rest, publish
 from gramsieve.jobs.fetch import FILE_TYPES, fetch, refresh
+from gramsieve.model.classifier import train
 from gramsieve.model.config import ModelConfig
+from gramsieve.model.persistence import save_model
 from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.staging import scratch_path
 from gramsieve.queries.inputs import DUMP_EXTENSION, DUMP_FOLDER, Inputs, byte_grams
@@ -64,6 +66,22 @@ def fetch_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch(manifest, bucket, FILE_TYPES, scratch_path(spark, "corpus"))
 
 
+def fetch_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name of the fetch manifest with what became of its dump, and a saved model's prediction for it."""
+    inputs = Inputs(spark, data_dir)
+    store, model_path, output = (scratch_path(spark, name) for name in ("corpus", "model", "predictions"))
+    save_model(train(inputs.dumps, inputs.labels), model_path)
+    manifest, bucket = inputs.manifest_lines("fetch"), inputs.read("bucket_objects")
+    return workflows.fetch_and_classify(manifest, bucket, store, model_path, output)
+
+
+def republish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one path holds for each dump before and after the analysts' verdicts correct the training labels."""
+    inputs, output = Inputs(spark, data_dir), scratch_path(spark, "predictions")
+    publish(train(inputs.dumps, inputs.labels), inputs.unlabelled(inputs.dumps), output)
+    return workflows.republish(inputs.dumps, inputs.labels, inputs.read("label_csv_lines"), output)
+
+
 def refresh_corpus_store(spark: SparkSession, data_dir: str, fetched_at: datetime = LAST_FETCHED_AT) -> DataFrame:
     """A store of the dumps uploaded before ``fetched_at``, after a refresh from the whole bucket."""
     inputs = Inputs(spark, data_dir)

@@ -55,6 +55,38 @@ FETCH_CORPUS = statement(
     latest=parts.latest_objects("true"),
 )
 
+# DuckDB turns a malformed byte into a question mark, so the real ones pass as a private-use character meanwhile.
+_AS_TEXT = r"""
+    translate(decode(replace(content::VARCHAR, '?', '\xEE\x80\x80')::BLOB, 'replace'),
+              '?' || chr(57344), chr(65533) || '?')"""
+
+FETCH_AND_CLASSIFY = statement(
+    """SELECT name, status, prediction, score
+       FROM outcomes LEFT JOIN predictions ON doc_id = name WHERE file_type = 'bytes'""",
+    outcomes=FETCH_CORPUS,
+    fetched=f"""
+        SELECT DISTINCT name AS path, name AS doc_id, {_AS_TEXT} AS text
+        FROM bucket_objects JOIN ({parts.WANTED_OBJECTS}) USING (object_key) WHERE file_type = 'bytes'
+        QUALIFY modified_at = max(modified_at) OVER (PARTITION BY object_key)""",
+    **parts.corpus_terms("byte_files")
+    | {"tested": f"SELECT 0 AS model, * FROM ({parts.occurrences(corpus='fetched')})"},
+    **parts.model(),
+)
+
+_CORRECTED_LABELS = f"""(
+    SELECT doc_id, coalesce(verdict.label, given.label) AS label
+    FROM train_labels given FULL JOIN {parts.VERDICTS} verdict USING (doc_id))"""
+
+
+def _published(labels: str, name: str) -> str:
+    relations = parts.corpus_terms("byte_files", labels=labels) | parts.model()
+    return statement(f"SELECT doc_id, prediction AS {name} FROM predictions", **relations)
+
+
+REPUBLISH_PREDICTIONS = f"""
+    SELECT * FROM ({_published("train_labels", "old_prediction")})
+    FULL JOIN ({_published(_CORRECTED_LABELS, "new_prediction")}) USING (doc_id)"""
+
 REFRESH_CORPUS_STORE = statement(
     """SELECT now.*,
               CASE WHEN earlier.modified_at IS NULL THEN 'added'

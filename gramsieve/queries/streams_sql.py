@@ -35,8 +35,19 @@ STREAM_DAILY_ACCURACY = statement(
 )
 
 PREDICTIONS_FROM_ALL_VERDICTS = statement(
-    "SELECT doc_id, prediction, score, label AS verdict FROM predictions LEFT JOIN trained USING (doc_id)",
-    **parts.corpus_terms("byte_files", 1, parts.IS_BYTE, labels=parts.VERDICTS)
-    | {"tested": "SELECT 0 AS model, * FROM occ"},
+    f"""SELECT doc_id, label AS prediction, score, verdict FROM scored_without_own
+        QUALIFY row_number() OVER (PARTITION BY doc_id {parts.BY_SCORE}) = 1""",
+    **parts.corpus_terms("byte_files", 1, parts.IS_BYTE, labels=parts.VERDICTS),
     **parts.model(),
+    pairs="""
+        SELECT doc_id, t.label AS verdict, c.label, prior, divisor, times, coalesce(weight, 0) AS weight,
+               if(t.label = c.label, times * idf, 0) AS own_weight
+        FROM (SELECT 0 AS model, doc_id, term, count(*) AS times FROM occ GROUP BY ALL)
+        JOIN classes c USING (model) LEFT JOIN weights USING (model, label, term) LEFT JOIN trained t USING (doc_id)""",
+    scored_without_own="""
+        SELECT doc_id, verdict, label,
+               prior + fsum(times * ln(weight - own_weight + 1)) - sum(times) * ln(divisor - fsum(own_weight)) AS score
+        FROM pairs JOIN (SELECT label, count(*) AS class_size FROM seen GROUP BY label) USING (label)
+        GROUP BY doc_id, verdict, label, prior, divisor, class_size
+        HAVING verdict IS DISTINCT FROM label OR sum(times) < class_size""",
 )

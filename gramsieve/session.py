@@ -8,7 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A megabyte of text is a second of work, so small shuffles should not be merged into one task.
+    # A megabyte of text is a second of work, so small scans and shuffles should not be merged into one task.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Passes and micro-batches repeat more generated code than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

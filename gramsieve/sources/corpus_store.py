@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramsieve.functions.text import stem
-from gramsieve.plans.sizing import Pinned, thin_out
+from gramsieve.plans.copies import drop_copies, keep_keys
+from gramsieve.plans.sizing import Pinned, pin
 from gramsieve.sources.files import decode, write_files
 from gramsieve.sources.store import Draft, Store, Table, Version, latest_by
 
@@ -13,27 +14,41 @@ OBJECTS = Table(
     "object_key string, file_name string, modified_at timestamp, content binary",
     latest_by("object_key", "modified_at"),
 )
+STORED_TIMES = Table(
+    "stored_times", "object_key string, stored_at timestamp", latest_by("object_key", "stored_at"), key="object_key"
+)
+
+_VERSION = ["object_key", "modified_at"]
 
 
 def store_latest(draft: Draft, versions: DataFrame, wanted: Pinned) -> None:
     """Store the latest of the ``versions`` of each wanted key, if it is readable and newer than the stored one.
 
-    ``versions`` has ``object_key, modified_at, content`` and ``wanted`` has ``object_key, file_name``.
-    All steps are keyed alike, so the content is shuffled once.
+    ``versions`` has ``object_key, modified_at, content``. The choice is made from keys and times, with the
+    store's own index of them, and the chosen content goes from the scan to the store.
     """
-    newer = (
-        OBJECTS.merge(thin_out(versions.select("object_key", "modified_at", "content"), wanted, "object_key"))
-        .dropna(subset="content")
-        .join(wanted.side().select("object_key", "file_name"), "object_key")
-        .join(stored_times(draft), "object_key", "left")
-        .where(F.col("stored_at").isNull() | (F.col("modified_at") > F.col("stored_at")))
-    )
-    draft.append(OBJECTS, newer.select("object_key", "file_name", "modified_at", "content"))
+    latest = versions.groupBy("object_key").agg(F.max("modified_at").alias("modified_at"))
+    chosen = pin(latest.join(wanted.side(), "object_key", "left_semi"))
+    if draft.folders(STORED_TIMES.name):
+        compared = chosen.frame.join(draft.look_up(STORED_TIMES, chosen), "object_key", "left")
+        chosen = pin(compared.where(F.col("stored_at").isNull() | (F.col("modified_at") > F.col("stored_at"))))
+    objects = keep_keys(drop_copies(versions, _VERSION), chosen, _VERSION).dropna(subset="content")
+    file_name = F.regexp_replace("object_key", r"\A[^/]*/", "").alias("file_name")
+    stored = draft.append(OBJECTS, objects.select("object_key", file_name, "modified_at", "content"))
+    draft.append(STORED_TIMES, stored.frame.select("object_key", F.col("modified_at").alias("stored_at")))
 
 
 def stored_times(version: Version) -> DataFrame:
     """``object_key, stored_at``: when the stored version of each object was modified. No content is read."""
-    return version.changes(OBJECTS).groupBy("object_key").agg(F.max("modified_at").alias("stored_at"))
+    return version.read(STORED_TIMES)
+
+
+def current_objects(version: Version) -> DataFrame:
+    """The stored objects without their superseded versions."""
+    objects = version.changes(OBJECTS)
+    if len(version.folders(OBJECTS.name)) < 2:
+        return objects
+    return keep_keys(objects, pin(stored_times(version).toDF(*_VERSION)), _VERSION)
 
 
 def inventory(version: Version) -> DataFrame:
@@ -60,7 +75,7 @@ def inventory_changes(before: Version, after: Version) -> DataFrame:
 
 def stored_files(spark: SparkSession, path: str) -> DataFrame:
     """The store as a corpus whose ``path`` is the object key, such as ``bytes/NAME.bytes``."""
-    objects = Store(spark, path).current().read(OBJECTS)
+    objects = current_objects(Store(spark, path).current())
     return objects.select(
         F.col("object_key").alias("path"), stem("object_key").alias("doc_id"), decode("content").alias("text")
     )
@@ -68,7 +83,7 @@ def stored_files(spark: SparkSession, path: str) -> DataFrame:
 
 def export_files(spark: SparkSession, path: str, output: str) -> str:
     """Write every stored object as a loose file ``NAME.TYPE``; return the new folder below ``output``."""
-    objects = Store(spark, path).current().read(OBJECTS)
+    objects = current_objects(Store(spark, path).current())
     return write_files(objects.select(F.col("file_name").alias("path"), "content"), output)
 
 
@@ -76,3 +91,4 @@ def compact(spark: SparkSession, path: str) -> None:
     """Rewrite the store without superseded versions. It copies all content, so run it rarely."""
     with Store(spark, path).commit() as draft:
         draft.compact(OBJECTS)
+        draft.compact(STORED_TIMES)

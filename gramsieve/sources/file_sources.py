@@ -1,46 +1,75 @@
-"""The two places in which the files that a manifest names may be kept."""
+"""The places in which the files that a manifest names may be kept."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramsieve.operators.corpus import select_paths
 from gramsieve.plans.sizing import Pinned
+from gramsieve.sources.corpus_files import FoundFiles
 from gramsieve.sources.files import inspect_files, with_text
+from gramsieve.sources.transport import is_web
 
 
 class FileSource(ABC):
     """Gives the text for a table of paths."""
 
     @abstractmethod
-    def missing(self, listed: DataFrame) -> DataFrame:
-        """The rows whose ``path`` has no file. No text is read."""
+    def check(self, listed: DataFrame) -> DataFrame:
+        """Add ``problem`` to rows with a ``path``: ``absent``, ``unreadable`` or null. No text is moved."""
 
     @abstractmethod
     def read(self, listed: Pinned) -> DataFrame:
-        """Add ``text`` to rows with a distinct ``path``; null where there is no file."""
+        """Add ``text`` to rows with a distinct ``path`` that has no problem."""
 
 
 @dataclass(frozen=True)
 class FileTable(FileSource):
-    """Files that are rows ``path, text`` of a table."""
+    """Files that are rows ``path, text`` of a table. A null text is an empty file."""
 
     files: DataFrame
 
-    def missing(self, listed: DataFrame) -> DataFrame:
-        return listed.join(self.files.select("path").distinct(), "path", "left_anti")
+    def check(self, listed: DataFrame) -> DataFrame:
+        return _with_problems(listed, self.files.select("path", F.lit(True).alias("readable")).distinct())
 
     def read(self, listed: Pinned) -> DataFrame:
         return select_paths(self.files, listed)
 
 
 class LooseFiles(FileSource):
-    """Files on a file system. Only the listed ones are opened, and compressed ones are unpacked."""
+    """Files that tasks open themselves. Only the listed ones are touched, and compressed ones are unpacked."""
 
-    def missing(self, listed: DataFrame) -> DataFrame:
-        return inspect_files(listed).where(~F.col("found")).select(*listed.columns)
+    def check(self, listed: DataFrame) -> DataFrame:
+        return inspect_files(listed).drop("modified_at")
 
     def read(self, listed: Pinned) -> DataFrame:
         return with_text(listed.frame, decompress=True)
+
+
+@dataclass(frozen=True)
+class SessionFiles(FileSource):
+    """Files that Spark's readers find, with the session's mounts and credentials. Hidden ones count as absent."""
+
+    found: FoundFiles
+
+    def check(self, listed: DataFrame) -> DataFrame:
+        unreadable = self.found.unreadable(decompress=True).withColumn("readable", F.lit(False))
+        return _with_problems(listed, self.found.paths.join(unreadable, "path", "left").fillna({"readable": True}))
+
+    def read(self, listed: Pinned) -> DataFrame:
+        return self.found.corpus(decompress=True, skip_unreadable=True).drop("doc_id").join(listed.side(), "path")
+
+
+def files_below(spark: SparkSession, folders: Sequence[str]) -> FileSource:
+    """The source for qualified folders. Only mounted disks and web addresses need nothing from the session."""
+    if all(folder.startswith("file:") or is_web(folder) for folder in folders):
+        return LooseFiles()
+    return SessionFiles(FoundFiles(spark, folders))
+
+
+def _with_problems(listed: DataFrame, present: DataFrame) -> DataFrame:
+    problem = F.when(F.col("readable").isNull(), "absent").when(~F.col("readable"), "unreadable")
+    return listed.join(present, "path", "left").withColumn("problem", problem).drop("readable")

@@ -1,21 +1,17 @@
-"""Loose files, each read whole.
+"""Loose files whose paths are rows of a table, each read or written whole.
 
-Spark's own file sources hold the complete listing in one process, cannot take their paths from a
-DataFrame and leave out empty files. Here the paths are ordinary rows: tasks list the folders, and a
-file can be opened after the joins that select it, so that its text never crosses a shuffle.
+Spark's own file sources cannot take their paths from a DataFrame, download, or write a file under a given name.
+Here a file is opened after the joins that select it, so that its text never crosses a shuffle.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gramsieve.functions.text import stem
-from gramsieve.plans.sizing import constant_rows
 from gramsieve.plans.staging import materialize
 from gramsieve.sources import transport
 from gramsieve.sources.hadoop import HadoopPath
@@ -24,7 +20,7 @@ from gramsieve.sources.store import Store
 # The task-side code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(transport)
 
-_LEAVES_FOLDER = r"(\A|/)\.\.(/|\z)"
+_MAX_NAME_BYTES = 255
 
 
 def qualify(spark: SparkSession, location: str) -> str:
@@ -37,24 +33,16 @@ def decode(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
-def list_files(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
-    """``path, doc_id`` of every file at or below the locations. Folders are listed in parallel waves.
-
-    Entries whose name starts with a dot or an underscore are hidden, unless given by name.
-    """
-    locations = [locations] if isinstance(locations, str) else locations
-    pending = constant_rows(spark, [{"path": qualify(spark, location)} for location in locations], "path string")
-    found = [constant_rows(spark, [], "path string")]
-    while n_pending := pending.count():
-        listing = _deal(pending, n_pending).mapInArrow(transport.entry_batches, "path string, is_folder boolean")
-        entries = materialize(listing)
-        found.append(entries.where(~F.col("is_folder")).select("path"))
-        pending = entries.where("is_folder").select("path")
-    return reduce(DataFrame.union, found).distinct().withColumn("doc_id", stem("path"))
+def is_plain_path(path: Column | str) -> Column:
+    """Whether a relative path can name a file, and only one that lies below the folder it starts from."""
+    return F.forall(
+        F.split(path, "/"),
+        lambda name: ~name.isin("", ".", "..") & ~name.contains("\0") & (F.octet_length(name) <= _MAX_NAME_BYTES),
+    )
 
 
 def read_files(paths: DataFrame, decompress: bool = False) -> DataFrame:
-    """Add ``found``, ``modified_at`` and the raw ``content`` to rows with a qualified ``path``.
+    """Add ``problem``, ``modified_at`` and the raw ``content`` to rows with a qualified ``path``.
 
     A plan that uses none of the three opens no file.
     """
@@ -62,45 +50,51 @@ def read_files(paths: DataFrame, decompress: bool = False) -> DataFrame:
 
 
 def inspect_files(paths: DataFrame) -> DataFrame:
-    """Add ``found`` and ``modified_at`` to rows with a qualified ``path``. No file is opened."""
+    """Add ``problem`` and ``modified_at`` to rows with a qualified ``path``. No content is read."""
     # The checkpoint also keeps a later filter from being pushed ahead of the shuffle that spreads the work.
     return materialize(_visit(paths, transport.Transport.inspect).drop("content"))
 
 
+def required_content() -> Column:
+    """The ``content`` of :func:`read_files`, which fails the job for a file that could not be read."""
+    return F.coalesce("content", F.raise_error(F.concat("path", F.lit(" is "), "problem")))
+
+
 def with_text(paths: DataFrame, decompress: bool = False) -> DataFrame:
-    """Add ``text`` to rows with a qualified ``path``; null where there is no readable file."""
-    return read_files(paths, decompress).select(*paths.columns, decode("content").alias("text"))
+    """Add ``text`` to rows with the qualified ``path`` of a readable file."""
+    files = read_files(paths, decompress).withColumn("content", required_content())
+    return files.select(*paths.columns, decode("content").alias("text"))
 
 
-def read_corpus(spark: SparkSession, locations: str | Sequence[str], decompress: bool = False) -> DataFrame:
-    """A folder tree or a list of paths as a corpus: ``path, doc_id, text`` per file."""
-    return with_text(list_files(spark, locations), decompress)
+def put_files(files: DataFrame, folder: str) -> None:
+    """Write each ``content`` under its distinct relative ``path`` in a folder. A file appears whole or not at all."""
+    root = HadoopPath(files.sparkSession, folder)
+    root.make_folder()
+    refusal = F.raise_error(F.concat(F.lit("Path leaves the output folder or names no file: "), "path"))
+    target = F.when(is_plain_path("path"), F.concat(F.lit(f"{root.qualified()}/"), "path")).otherwise(refusal)
+    files.select(target.alias("path"), "content").mapInArrow(transport.write_batches, "path string").count()
 
 
 def write_files(files: DataFrame, output: str) -> str:
-    """Write each ``content`` under its distinct relative ``path``; return the new folder below ``output``."""
+    """Like :func:`put_files` into a new folder below ``output``, which is returned once it is complete."""
     spark = files.sparkSession
     with Store(spark, output).commit() as draft:
         folder = qualify(spark, draft.new_folder("files"))
-        target = F.when(
-            F.col("path").rlike(_LEAVES_FOLDER),
-            F.raise_error(F.concat(F.lit("Path leaves the output folder: "), "path")),
-        ).otherwise(F.concat(F.lit(f"{folder}/"), "path"))
-        files.select(target.alias("path"), "content").mapInArrow(transport.write_batches, "path string").count()
+        put_files(files, folder)
         HadoopPath(spark, f"{folder}/_SUCCESS").create(b"")
     return folder
 
 
 def _visit(paths: DataFrame, fetch: Callable[[transport.Transport, str], transport.Fetched]) -> DataFrame:
-    @F.arrow_udf("struct<found: boolean, modified_at: timestamp, content: binary>")
+    @F.arrow_udf("struct<problem: string, modified_at: timestamp, content: binary>")
     def fetched(path_arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return transport.fetched_arrays(path_arrays, fetch)
 
     return _deal(paths).withColumn("fetched", fetched("path")).select(*paths.columns, "fetched.*")
 
 
-def _deal(paths: DataFrame, n_paths: float = math.inf) -> DataFrame:
+def _deal(paths: DataFrame) -> DataFrame:
     # A fixed count, because adaptive execution would size tasks by the paths and not by the files.
     spark = paths.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return paths.repartition(min(tasks, n_paths))
+    return paths.repartition(tasks)

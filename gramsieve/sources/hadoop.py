@@ -1,8 +1,45 @@
-"""Small metadata files on the file systems that the Spark session itself uses."""
+"""Paths and small files on the file systems that the Spark session itself uses."""
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def is_hidden(path: str) -> bool:
+    """Whether readers pass over a file or folder of this name."""
+    return path.rpartition("/")[2].startswith((".", "_"))
+
+
+def literally(path: str) -> str:
+    """A path as Spark's readers must be given it, so that they take none of its characters for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def percent_decoded(value: Column | str) -> Column:
+    """Undo ``%`` escapes. A plus sign stays."""
+    return F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+
+
+def plain_path(uri: Column | str) -> Column:
+    """A file's URI, as Spark reports it, in the form of :meth:`HadoopPath.qualified`."""
+    return F.regexp_replace(percent_decoded(uri), r"\A([^:/]+):///", "$1:/")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan. The listing stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(listing, spark).select(plain_path("value").alias("path"))
+
+
+def _hadoop_settings(spark: SparkSession, location: str):
+    """A session may add mounts and credentials to those of its context. A local disk needs neither."""
+    if location.startswith("file:"):
+        return spark._jsc.hadoopConfiguration()
+    return spark._jsparkSession.sessionState().newHadoopConf()
 
 
 class HadoopPath:
@@ -11,7 +48,7 @@ class HadoopPath:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path.getFileSystem(_hadoop_settings(spark, location))
 
     def qualified(self) -> str:
         """The absolute form with a scheme, which means the same on every machine."""
@@ -21,6 +58,31 @@ class HadoopPath:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a file is there."""
+        return self._system.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The names of the entries of a folder that holds few."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+
+    def make_folder(self) -> None:
+        """Create the folder unless it is there."""
+        if not self.exists():
+            self._system.mkdirs(self._path)
+
+    def move(self, name: str, folder: "HadoopPath") -> None:
+        """Move an entry of this folder into another, which has none of that name."""
+        source, target = (HadoopPath(self._spark, f"{side._path.toString()}/{name}") for side in (self, folder))
+        folder.make_folder()
+        if target.exists() or not self._system.rename(source._path, target._path):
+            raise OSError(f"Cannot move {source.qualified()} to {target.qualified()}")
+
+    def copy_to(self, target: "HadoopPath") -> None:
+        """Copy this file to a new one."""
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._system, self._path, target._system, target._path, False, False, self._system.getConf())
+
     def read(self) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._path)

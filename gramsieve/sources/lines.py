@@ -7,44 +7,74 @@ from pyspark.sql import functions as F
 
 from gramsieve.functions.text import trim
 from gramsieve.plans.numbering import number_runs
-from gramsieve.sources.store import Store
+from gramsieve.plans.sizing import pin_summary
+from gramsieve.plans.staging import scratch_path
+from gramsieve.sources.hadoop import HadoopPath, is_hidden, literally, percent_decoded, plain_path
+from gramsieve.sources.published import publish_files, published_files
 
 LineMapper = Callable[[Column], Column]
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
 
 def read_lines(spark: SparkSession, path: str, mapper: LineMapper = trim) -> DataFrame:
-    """``line_no, line`` of one list: a text file, or a folder whose files in name order make it up.
+    """``line_no, line`` of one list: a text file of any name, or a folder whose files in name order make it up.
 
-    Lines count from 1. Only LF ends one, and blank ones are kept. ``mapper`` turns the raw line into
-    ``line``. A large file is read in parallel splits, which has no effect on the numbers. A byte
-    order mark that opens a file is not part of its first line.
+    Lines count from 1. Only LF ends one, and blank ones are kept, as is a byte order mark that opens
+    an uncompressed file. ``mapper`` turns the raw line into ``line``. A large file is read in parallel
+    splits, which has no effect on the numbers.
     """
     return _numbered(spark, [path], F.lit(path), mapper).drop("source")
 
 
 def read_line_files(spark: SparkSession, paths: Sequence[str], mapper: LineMapper = trim) -> DataFrame:
     """Like :func:`read_lines` for many lists at once: each file, named in ``source``, is its own list."""
-    decoded = F.url_decode(F.replace("source", F.lit("+"), F.lit("%2B")))
-    return _numbered(spark, paths, F.col("_metadata.file_path"), mapper).withColumn("source", decoded)
+    return _numbered(spark, paths, F.col("file"), mapper)
 
 
 def write_lines(lines: DataFrame, output: str) -> None:
     """Write ``list_name, line_no, line`` as text, replacing earlier output.
 
-    Each list gets a folder ``list_name=<name>`` whose part files, in name order, hold its lines.
+    Each list gets a folder ``<output>/list_name=<name>`` whose part files, in name order, hold its lines.
     """
     ordered = lines.repartitionByRange("list_name", "line_no").sortWithinPartitions("list_name", "line_no")
-    with Store(lines.sparkSession, output).commit() as draft:
-        ordered.select("list_name", "line").write.partitionBy("list_name").text(draft.new_folder("lines"), lineSep="\n")
+    writer = ordered.select("list_name", "line").write.partitionBy("list_name")
+    publish_files(lines.sparkSession, output, lambda folder: writer.text(folder, lineSep="\n"))
 
 
-def written_lines_folder(spark: SparkSession, output: str) -> str:
-    """The folder that the last complete :func:`write_lines` filled."""
-    return Store(spark, output).current().folders("lines")[0]
+def read_written_lines(spark: SparkSession, output: str) -> DataFrame:
+    """``list_name, line_no, line`` from the files of the last :func:`write_lines`."""
+    paths, _ = published_files(spark, output)
+    folder_name = F.regexp_extract("file", r"/list_name=([^/]*)/[^/]*\z", 1)
+    list_name = percent_decoded(F.replace(folder_name, F.lit("__HIVE_DEFAULT_PARTITION__")))
+    return _numbered(spark, [output] if paths else [], list_name, F.lit).withColumnRenamed("source", "list_name")
 
 
 def _numbered(spark: SparkSession, paths: Sequence[str], source: Column, mapper: LineMapper) -> DataFrame:
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    raw = spark.read.text(list(paths), lineSep="\n").select(source.alias("source"), split.alias("run"), "value")
-    line = mapper(F.col("value"))
-    return number_runs(raw, ["source"]).select("source", F.col("position").alias("line_no"), line.alias("line"))
+    file, readable = plain_path("_metadata.file_path"), []
+    for path in paths:
+        given = HadoopPath(spark, path)
+        # Spark's readers pass over a hidden name even when it is asked for, so they get a copy.
+        if is_hidden(path) and given.is_file():
+            path = f"{scratch_path(spark, 'list')}/copy{path.rpartition('/')[2]}"
+            given.copy_to(HadoopPath(spark, path))
+            file = F.replace(file, F.lit(HadoopPath(spark, path).qualified()), F.lit(given.qualified()))
+        readable.append(literally(path))
+    raw = spark.read.text(readable, lineSep="\n", recursiveFileLookup=True).select(
+        file.alias("file"), "_metadata.file_block_start", "_metadata.file_size", "value"
+    )
+    splits = raw.withColumns({"source": source, "run": F.struct("file", "file_block_start")})
+    lines = _with_byte_order_marks(number_runs(splits, ["source"]))
+    return lines.select("source", F.col("position").alias("line_no"), mapper(F.col("value")).alias("line"))
+
+
+def _with_byte_order_marks(lines: DataFrame) -> DataFrame:
+    """Spark's reader drops the mark. The lines then fall three bytes short of the file, or two without a last LF."""
+    unread = F.max("file_size") - F.sum(F.octet_length("value") + 1)
+    files = lines.groupBy("file").agg(unread.alias("unread"), F.min("position").alias("position"))
+    marked = pin_summary(files.where(F.col("unread").isin(2, 3) & ~F.col("file").rlike(_COMPRESSED)))
+    if not marked.n_rows:
+        return lines
+    mark = F.when(F.col("unread").isNotNull(), _BYTE_ORDER_MARK)
+    return lines.join(marked.side(), ["file", "position"], "left").withColumn("value", F.concat_ws("", mark, "value"))

@@ -1,63 +1,57 @@
-"""Predictions as JSON. Every export replaces the earlier one as a whole."""
+"""Predictions as JSON at the very path that the caller names. Every export replaces the earlier one."""
 
-import math
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gramsieve.plans.sizing import constant_rows, pin
-from gramsieve.sources.store import Store
+from gramsieve.sources.hadoop import literally
+from gramsieve.sources.published import publish_files, published_files
 
-OBJECT_PART_BYTES = 256 * 1024 * 1024
 
-
-def write_predictions(predictions: DataFrame, output: str) -> str:
-    """Write one JSON line per prediction; return the new folder below ``output``."""
-    with Store(predictions.sparkSession, output).commit() as draft:
-        draft.drop("prediction_object")
-        folder = draft.new_folder("predictions")
-        predictions.write.json(folder)
-        draft.properties["prediction_schema"] = predictions.schema.toDDL()
-    return folder
+def write_predictions(predictions: DataFrame, output: str) -> None:
+    """Write one JSON line per prediction into part files in the folder ``output``."""
+    publish_files(predictions.sparkSession, output, predictions.write.json, schema=predictions.schema.toDDL())
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
-    """The predictions of the last complete :func:`write_predictions`."""
-    version = Store(spark, output).current()
-    if not version.folders("predictions"):
-        raise FileNotFoundError(f"No predictions have been written to {output}")
-    return spark.read.json(version.folders("predictions"), version.properties["prediction_schema"], mode="FAILFAST")
+    """The predictions of the last :func:`write_predictions`, with their types; valid until the next one."""
+    paths, properties = published_files(spark, output)
+    return spark.read.json([literally(path) for path in paths], properties["schema"], mode="FAILFAST")
 
 
-def write_prediction_object(predictions: DataFrame, output: str, part_bytes: int = OBJECT_PART_BYTES) -> str:
-    """Write one JSON object from ``doc_id`` to ``prediction``; return the new folder below ``output``.
+def write_prediction_object(predictions: DataFrame, output: str, n_parts: int = 1) -> None:
+    """Write part files into the folder ``output``, each a whole JSON object from ``doc_id`` to ``prediction``.
 
-    Up to about ``part_bytes`` the object is a single part file. A larger one is written in parallel,
-    and is the concatenation of the part files in name order.
+    The caller chooses the form, which does not change with the size: one object, or up to ``n_parts`` that share
+    the documents between them. A part is streamed by one task, so ask for several if one would take too long.
     """
-    spark = predictions.sparkSession
-    doc_id = F.col("doc_id").cast("string")
-    pairs = pin(predictions.select(doc_id, F.to_json(F.create_map(doc_id, "prediction")).alias("pair")))
-    first_id = pairs.frame.agg(F.min("doc_id")).scalar()
-    separator = F.when(F.col("doc_id") == first_id, " ").otherwise(",")
-    member = F.concat(separator, F.substring("pair", 2, F.length("pair") - 2))
-    braces = constant_rows(
-        spark,
-        [{"section": 0, "doc_id": "", "line": "{"}, {"section": 2, "doc_id": "", "line": "}"}],
-        "section int, doc_id string, line string",
-    )
-    lines = braces.union(pairs.frame.select(F.lit(1), "doc_id", member))
-    n_parts = max(1, math.ceil(pairs.n_bytes / part_bytes))
-    ordered = lines.repartitionByRange(n_parts, "section", "doc_id").sortWithinPartitions("section", "doc_id")
-    with Store(spark, output).commit() as draft:
-        folder = draft.new_folder("prediction_object")
-        ordered.select("line").write.text(folder, lineSep="\n")
-    return folder
-
-
-def read_prediction_object(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, prediction`` from a folder of :func:`write_prediction_object`, which has a member per line."""
-    members = spark.read.text(folder, lineSep="\n").where(~F.col("value").isin("{", "}"))
+
+    def enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"line": ["{"]})
+        separator = " "
+        for batch in batches:
+            separators = pa.array([separator] + [","] * (len(batch) - 1))
+            yield pa.record_batch({"line": pc.binary_join_element_wise(separators, batch["member"], "")})
+            separator = ","
+        yield pa.record_batch({"line": ["}"]})
+
+    spark, doc_id = predictions.sparkSession, F.col("doc_id").cast("string")
+    pair = F.to_json(F.create_map(doc_id, "prediction"))
+    members = predictions.select(F.substring(pair, 2, F.length(pair) - 2).alias("member"))
+    # A task without rows never runs, so a blank line stands in when there are no predictions. It sorts last.
+    blank = spark.range(1).select(F.lit(None).cast("string"))
+    parts = members.union(blank).repartition(n_parts, "member").sortWithinPartitions(F.asc_nulls_last("member"))
+    lines = parts.mapInArrow(enclose, "line string").dropna()
+    publish_files(spark, output, lambda folder: lines.write.text(folder, lineSep="\n"))
+
+
+def read_prediction_object(spark: SparkSession, output: str) -> DataFrame:
+    """``doc_id, prediction`` from the last :func:`write_prediction_object`, which wrote a member per line."""
+    paths, _ = published_files(spark, output)
+    members = spark.read.text([literally(path) for path in paths], lineSep="\n").where(~F.col("value").isin("{", "}"))
     as_object = F.concat(F.lit("{"), F.substring("value", 2, F.length("value")), F.lit("}"))
     pairs = F.from_json(as_object, "map<string, string>", {"mode": "FAILFAST"})
     return members.select(F.explode(pairs).alias("doc_id", "prediction"))

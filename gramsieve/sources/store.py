@@ -11,9 +11,9 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from typing import Any, TypedDict
+from typing import Any, NotRequired, TypedDict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramsieve.plans.sizing import Pinned, constant_rows, pin, rows_with_keys
@@ -21,6 +21,9 @@ from gramsieve.sources.hadoop import HadoopPath
 
 Merge = Callable[[DataFrame], DataFrame]
 
+BUCKET_SETTING = "spark.gramsieve.storeBucketBytes"
+DEFAULT_BUCKET_BYTES = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Table:
@@ -30,7 +33,8 @@ class Table:
         name: its folder.
         schema: its columns while it is empty.
         merge: combines the rows of several appended changes.
-        key: the column it is looked up by. Its files are sorted by it.
+        key: the column it is looked up by. Its files are sorted by it, and compaction hashes them into buckets of
+            a fixed size, so that a lookup reads the recent changes and only its own keys' buckets of the rest.
     """
 
     name: str
@@ -59,9 +63,14 @@ def summed_by(*keys: str, drop_zero: str | None = None) -> Merge:
     return merge
 
 
+def _bucket(table: Table, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(table.key).cast("string")), F.lit(n_buckets))
+
+
 class _Part(TypedDict):
     folder: str
     n_bytes: int
+    n_buckets: NotRequired[int]
 
 
 @dataclass
@@ -97,14 +106,30 @@ class Version:
 
     def look_up(self, table: Table, wanted: Pinned) -> DataFrame:
         """The current rows whose key occurs in ``wanted``. Only those are merged."""
-        rows = self.changes(table)
-        return self._merged(table, rows_with_keys(rows, wanted, table.key)) if self.folders(table.name) else rows
+        folders = self._folders_with(table, wanted)
+        if not folders:
+            return self.changes(table).limit(0)
+        return self._merged(table, rows_with_keys(self._scan(table, folders), wanted, table.key))
+
+    def _folders_with(self, table: Table, wanted: Pinned) -> list[str]:
+        parts = self._record.parts.get(table.name, [])
+        finest = max((part.get("n_buckets", 1) for part in parts), default=1)
+        if finest == 1:
+            return self._paths(parts)
+        # Bucket counts are powers of two, so a key's finest bucket tells all its coarser ones.
+        touched = [row[0] for row in wanted.frame.select(_bucket(table, finest)).distinct().collect()]
+        folders = {
+            f"{path}/bucket={bucket % part['n_buckets']}" if part.get("n_buckets", 1) > 1 else path
+            for part, path in zip(parts, self._paths(parts))
+            for bucket in touched
+        }
+        return [folder for folder in sorted(folders) if HadoopPath(self._spark, folder).exists()]
 
     def _merged(self, table: Table, rows: DataFrame) -> DataFrame:
         return table.merge(rows) if len(self.folders(table.name)) > 1 else rows
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._record.schemas[table.name]).parquet(*folders)
+        return self._spark.read.schema(self._record.schemas[table.name]).parquet(*folders, recursiveFileLookup=True)
 
     def _paths(self, parts: Sequence[_Part]) -> list[str]:
         return [f"{self._root}/{part['folder']}" for part in parts]
@@ -113,18 +138,21 @@ class Version:
 class Draft(Version):
     """The next version while it is being written. It reads its own writes."""
 
-    def append(self, table: Table, rows: DataFrame) -> Pinned:
+    def append(self, table: Table, rows: DataFrame, n_buckets: int = 1) -> Pinned:
         """Add a change, whose rows are already merged among themselves; return it as written."""
-        folder = self._unused_folder(table.name)
-        path = f"{self._root}/{folder}"
+        folder, schema = self._unused_folder(table.name), rows.schema
+        path, bucketed = f"{self._root}/{folder}", ["bucket"] if n_buckets > 1 else []
 
         def write(measured: DataFrame) -> DataFrame:
-            measured.write.parquet(path)
-            return self._spark.read.schema(rows.schema).parquet(path)
+            measured.write.parquet(path, partitionBy=bucketed)
+            return self._spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
-        written = pin(rows.sortWithinPartitions(table.key) if table.key else rows, keep=write)
+        if bucketed:
+            rows = rows.withColumn("bucket", _bucket(table, n_buckets)).hint("rebalance", "bucket")
+        written = pin(rows.sortWithinPartitions(*bucketed, table.key) if table.key else rows, keep=write)
         if written.n_rows:
-            self._record.parts.setdefault(table.name, []).append({"folder": folder, "n_bytes": written.n_bytes})
+            part = _Part(folder=folder, n_bytes=written.n_bytes, n_buckets=n_buckets)
+            self._record.parts.setdefault(table.name, []).append(part)
             self._record.schemas[table.name] = written.frame.schema.toDDL()
         return written
 
@@ -158,7 +186,9 @@ class Draft(Version):
         sizes = [part["n_bytes"] for part in parts]
         n_kept = next((i for i in range(max_folders - 1) if sizes[i] <= sum(sizes[i + 1 :])), max_folders - 1)
         self._record.parts[table.name] = parts[:n_kept]
-        self.append(table, table.merge(self._scan(table, self._paths(parts[n_kept:]))))
+        bucket_bytes = int(self._spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        n_buckets = 2 ** (sum(sizes[n_kept:]) // bucket_bytes).bit_length() if table.key else 1
+        self.append(table, table.merge(self._scan(table, self._paths(parts[n_kept:]))), n_buckets)
 
     def _unused_folder(self, name: str) -> str:
         return f"{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"

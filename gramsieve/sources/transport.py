@@ -5,7 +5,7 @@ import time
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from datetime import datetime, timezone
+from datetime import datetime
 from email.utils import parsedate_to_datetime
 from http import HTTPStatus
 from typing import NamedTuple
@@ -21,16 +21,14 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ATOMIC_UPLOADS = ("s3", "gcs")
 _RETRY_PAUSES_SECONDS = (1, 5, 25)
 _TIMEOUT_SECONDS = 60
-_UNDATED = datetime.fromtimestamp(0, timezone.utc)
-_FURTHER_FOLDERS = 64
 _PIECE_BYTES = 32 * 1024 * 1024
-_FETCHED_TYPE = pa.struct({"found": pa.bool_(), "modified_at": pa.timestamp("us", "UTC"), "content": pa.binary()})
+_FETCHED_TYPE = pa.struct({"problem": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "content": pa.binary()})
 
 
 class Fetched(NamedTuple):
-    """The outcome of reading one file. A file that is there but may not be read has no content."""
+    """The outcome of reading one file. ``problem`` is ``absent``, ``unreadable`` or None; a server may give no date."""
 
-    found: bool
+    problem: str | None
     modified_at: datetime | None = None
     content: bytes | None = None
 
@@ -47,26 +45,12 @@ class Transport:
         self._systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
     def inspect(self, location: str) -> Fetched:
-        """Whether a file is there and when it was modified, without its content."""
-        if is_web(location):
-            return _request(location, "HEAD")._replace(content=None)
-        system, path = self.resolve(location)
-        info = system.get_file_info(path)
-        return Fetched(True, info.mtime or _UNDATED) if info.is_file else Fetched(False)
+        """Whether a file can be opened and when it was modified, without its content."""
+        return _request(location, "HEAD")._replace(content=None) if is_web(location) else self._open(location, 0)
 
     def read(self, location: str, decompress: bool = False) -> Fetched:
         """A whole file, unpacked on request if its extension names a compression."""
-        if is_web(location):
-            return _request(location, "GET")
-        outcome = self.inspect(location)
-        if not outcome.found:
-            return outcome
-        system, path = self.resolve(location)
-        try:
-            with system.open_input_stream(path, compression="detect" if decompress else None) as stream:
-                return outcome._replace(content=stream.read())
-        except PermissionError:
-            return outcome
+        return _request(location, "GET") if is_web(location) else self._open(location, None, decompress)
 
     def write(self, location: str, content: bytes) -> None:
         """Make a file appear whole, even if two attempts of a task write it at once."""
@@ -81,17 +65,6 @@ class Transport:
         if draft != path:
             system.move(draft, path)
 
-    def entries(self, location: str) -> tuple[list[str], list[str]]:
-        """The visible files and folders in a folder. A file stands for itself."""
-        if self.inspect(location).found:
-            return [location], []
-        system, path = self.resolve(location)
-        files, folders = [], []
-        for info in system.get_file_info(fs.FileSelector(path)):
-            if not info.base_name.startswith((".", "_")):
-                (folders if info.type == fs.FileType.Directory else files).append(f"{location}/{info.base_name}")
-        return files, folders
-
     def resolve(self, location: str) -> tuple[fs.FileSystem, str]:
         """The file system of a location, and the location's path in it."""
         parts = _LOCATION.fullmatch(location)
@@ -101,6 +74,17 @@ class Transport:
         system, base = self._systems[origin]
         return system, base.rstrip("/") + parts["path"]
 
+    def _open(self, location: str, n_bytes: int | None, decompress: bool = False) -> Fetched:
+        system, path = self.resolve(location)
+        try:
+            info = system.get_file_info(path)
+            if not info.is_file:
+                return Fetched("absent" if info.type == fs.FileType.NotFound else "unreadable")
+            with system.open_input_stream(path, compression="detect" if decompress else None) as stream:
+                return Fetched(None, info.mtime, stream.read(n_bytes))
+        except PermissionError:
+            return Fetched("unreadable")
+
 
 def fetched_arrays(path_arrays: Iterable[pa.Array], fetch: Callable[[Transport, str], Fetched]) -> Iterator[pa.Array]:
     """A ``Fetched`` struct per path, passed on in pieces so that few files are in memory at a time."""
@@ -115,24 +99,6 @@ def fetched_arrays(path_arrays: Iterable[pa.Array], fetch: Callable[[Transport,
                 held, held_bytes = [], 0
 
 
-def entry_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each ``path`` by what lies below it, as ``(path, is_folder)``.
-
-    A task opens a few of the folders it finds itself, and passes the others on for other tasks to list.
-    """
-    transport, spare = Transport(), _FURTHER_FOLDERS
-    for batch in batches:
-        to_list = batch["path"].to_pylist()
-        while to_list:
-            files, folders = transport.entries(to_list.pop())
-            opened, passed_on = folders[:spare], folders[spare:]
-            to_list += opened
-            spare -= len(opened)
-            if files or passed_on:
-                is_folder = [False] * len(files) + [True] * len(passed_on)
-                yield pa.record_batch({"path": files + passed_on, "is_folder": is_folder})
-
-
 def write_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each ``content`` to its ``path`` and pass the paths on."""
     transport = Transport()
@@ -157,10 +123,10 @@ def _request_once(location: str, method: str) -> Fetched:
     try:
         with urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
             stamp = response.headers.get("Last-Modified")
-            return Fetched(True, parsedate_to_datetime(stamp) if stamp else _UNDATED, response.read())
+            return Fetched(None, parsedate_to_datetime(stamp) if stamp else None, response.read())
     except HTTPError as error:
         if error.code in (HTTPStatus.NOT_FOUND, HTTPStatus.GONE):
-            return Fetched(False)
+            return Fetched("absent")
         if error.code in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):
-            return Fetched(True, _UNDATED)
+            return Fetched("unreadable")
         raise

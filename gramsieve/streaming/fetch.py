@@ -1,11 +1,12 @@
 """Keep a corpus store current while object versions arrive."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gramsieve.jobs.fetch import FILE_TYPES, wanted_objects
-from gramsieve.sources.corpus_store import store_latest
+from gramsieve.sources.corpus_store import STORED_TIMES, store_latest
 from gramsieve.streaming.runner import StreamJob
 
 
@@ -14,4 +15,4 @@ def fetch_stream(
 ) -> StreamJob:
     """Upsert the readable versions of the wanted objects. An older version never replaces a newer one."""
     wanted = wanted_objects(manifest, file_types)
-    return StreamJob(versions.dropna(subset="content"), output, lambda draft, batch: store_latest(draft, batch, wanted))
+    return StreamJob(versions.dropna(subset="content"), output, partial(store_latest, wanted=wanted), [STORED_TIMES])

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from gramsieve.functions.dates import utc_day
 from gramsieve.model.classifier import Model
 from gramsieve.model.config import ModelConfig
+from gramsieve.model.validation import scores_without_own_counts
 from gramsieve.operators.corpus import unlabelled_corpus
 from gramsieve.operators.metrics import count_matches, with_expected
 from gramsieve.operators.ranking import best_class
 from gramsieve.plans.sizing import pin
+from gramsieve.plans.staging import materialize
 from gramsieve.sources.store import Draft, Table, latest_by, summed_by
 from gramsieve.streaming.runner import SEEN_PATHS, StreamJob, take_new_files
 from gramsieve.streaming.training import (
@@ -64,7 +66,7 @@ def daily_accuracy_stream(
         draft.append(DAYS, count_matches(with_expected(predictions, expected_labels), ["file_day"]))
 
     dated = files.select("path", "doc_id", "text", utc_day("modified_at").alias("file_day"))
-    return StreamJob(dated, output, apply_batch, [SEEN_PATHS, DAYS])
+    return StreamJob(dated, output, apply_batch, [SEEN_PATHS, DAYS], model.describe())
 
 
 def learning_prediction_stream(
@@ -73,8 +75,9 @@ def learning_prediction_stream(
     """Learn from each batch, then classify the documents that got a file in it, into ``LEARNER_PREDICTIONS``.
 
     ``model_version`` is the store version whose counts made the prediction, so ``current_model`` can
-    rebuild that very model. ``verdict`` is the document's label at the time, if it had one and was
-    thus part of the model. Documents that arrive before there is any model wait for the first.
+    rebuild that very model. ``verdict`` is the document's label at the time, if it had one; its own
+    counts are then left out of the model that scores it, so the prediction is a second opinion.
+    Documents that arrive before there is any model wait for the first.
     Unlike the counts, the predictions do depend on the order of arrival.
     """
 
@@ -86,10 +89,12 @@ def learning_prediction_stream(
         if not model.training_size:
             draft.replace(WAITING, due.frame)
             return
-        scores = model.score_terms(draft.look_up(DOCUMENT_COUNTS, due))
-        verdicts = draft.look_up(VERDICTS, due).select("doc_id", F.col("label").alias("verdict"))
+        verdicts = pin(draft.look_up(VERDICTS, due).select("doc_id", F.col("label").alias("own")))
+        frequencies = materialize(draft.look_up(DOCUMENT_COUNTS, due).join(verdicts.side(), "doc_id", "left"))
+        best = best_class(scores_without_own_counts(model, frequencies), ["doc_id", "own"])
         versions = {"model_version": F.lit(draft.properties["model_version"]), "version": F.lit(draft.number)}
-        draft.append(LEARNER_PREDICTIONS, best_class(scores).join(verdicts, "doc_id", "left").withColumns(versions))
+        predictions = best.select("doc_id", "prediction", "score", F.col("own").alias("verdict"))
+        draft.append(LEARNER_PREDICTIONS, predictions.withColumns(versions))
         draft.drop(WAITING.name)
 
     tables = [*LEARNING_TABLES, LEARNER_PREDICTIONS]

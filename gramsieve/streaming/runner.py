@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gramsieve.plans.sizing import constant_rows, pin
-from gramsieve.plans.staging import materialize
 from gramsieve.sources.store import Draft, Store, Table, Version
 
 SEEN_PATHS = Table("seen_paths", "path string", key="path")
@@ -67,7 +66,6 @@ def take_new_files(draft: Draft, corpus: DataFrame) -> DataFrame:
     A stateful ``dropDuplicates`` would send all copies of a file to one task and keep the ever-growing
     set of paths on the executors.
     """
-    corpus = materialize(corpus)
     if draft.folders(SEEN_PATHS.name):
         repeats = pin(draft.look_up(SEEN_PATHS, pin(corpus.select("path"))))
         corpus = corpus.join(repeats.side(), "path", "left_anti")

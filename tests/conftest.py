@@ -1,6 +1,7 @@
 """One local Spark session for all tests."""
 
 import os
+import uuid
 from contextlib import ExitStack
 from pathlib import Path
 
@@ -23,7 +24,7 @@ def spark(tmp_path_factory):
         # Thousands of tiny plans would otherwise pile up history and idle threads.
         .config("spark.sql.shuffleExchange.maxThreadThreshold", "64")
         .config("spark.sql.resultQueryStage.maxThreadThreshold", "64")
-        .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.sql.ui.retainedExecutions", "50")
         .config("spark.ui.retainedJobs", "100")
         .config("spark.ui.retainedStages", "100")
         .config("spark.buffer.pageSize", "1m")
@@ -35,9 +36,19 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def mount(configure, tmp_path):
+    """The test's folder under an address that only the session's own file systems can resolve."""
+    name = uuid.uuid4().hex
+    configure({f"fs.viewfs.mounttable.{name}.link./in": tmp_path.as_uri()})
+    return f"viewfs://{name}/in"
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -127,6 +128,42 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plans_of(spark, action):
+    """The formatted nodes of the final plan of each Spark query that an action runs."""
+    history, listeners = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def executions():
+        listeners.waitUntilEmpty()
+        known = history.executionsList()
+        return {run.executionId(): run for run in map(known.apply, range(known.size()))}
+
+    def nodes_that_ran(description):
+        tree, *nodes = re.split(r"\n\n+(?=\(\d+\) )", description)
+        final_tree = tree.split("== Initial Plan ==")[0]
+        return "\n".join(node for node in nodes if node.split()[0] in final_tree)
+
+    before = executions()
+    action()
+    new = [run for number, run in executions().items() if number not in before]
+    return [nodes_that_ran(run.physicalPlanDescription()) for run in new]
+
+
+def shuffled_rows(result, column):
+    """How many rows carry a column, or the first value of any, into a shuffle while a result is computed."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange" and {column, "first"} & set(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += map(node.children().apply, range(node.children().size()))
+    return total
+
+
 def _sort_key(row):
     return [repr(value) for value in row if not isinstance(value, float)], [v for v in row if isinstance(v, float)]
 

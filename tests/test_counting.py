@@ -14,7 +14,7 @@ from gramsieve.operators.document_counts import document_term_frequencies, parti
 from gramsieve.operators.line_terms import line_term_frequencies
 from gramsieve.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.helpers import assert_rows, files_of, frame, labels_of, rows_of
+from tests.helpers import SIZES, assert_rows, files_of, frame, labels_of, rows_of
 
 COUNTS = "key string, term string, tf bigint"
 
@@ -38,6 +38,13 @@ def test_copies_count_once_and_files_pool_into_documents(spark, any_size, n):
     assert_rows(sketches.approximate_idf(corpus, TermSpec(n)), idfs)
 
 
+def test_estimated_idf_does_not_depend_on_the_broadcast_limit(spark, configure):
+    corpus = spark.range(9000).selectExpr("string(if(id < 6000, id div 2, id)) AS doc_id", "'00' AS text")
+    with_broadcasts = sketches.approximate_idf(corpus, TermSpec()).collect()
+    configure(SIZES["large model"])
+    assert_rows(sketches.approximate_idf(corpus, TermSpec()), with_broadcasts)
+
+
 def test_long_and_short_files_are_counted_alike(spark):
     rng = random.Random(0)
     lengths = [0, 1, 2, 300, 16_385, 16_386, 50_000]

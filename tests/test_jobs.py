@@ -5,20 +5,21 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gramsieve import InputError, Reporter, classify_files, load_model
 from gramsieve.cli import main
-from gramsieve.jobs import selection
-from gramsieve.jobs.fetch import fetch, refresh
+from gramsieve.jobs import fetch as fetch_jobs
+from gramsieve.jobs import selection, workflows
+from gramsieve.jobs.fetch import fetch, fetch_files, refresh
 from gramsieve.jobs.paste import paste
 from gramsieve.jobs.run_inputs import Manifest
 from gramsieve.sources import corpus_store
 from gramsieve.sources.file_sources import FileTable
-from gramsieve.sources.lines import written_lines_folder
 from gramsieve.sources.store import Store
 from gramsieve.sources.tables import SCHEMAS
 from tests.awkward_data import at
-from tests.helpers import add_table_file, assert_rows, files_of, frame, lines_of, read_parts, write_tree
+from tests.helpers import add_table_file, assert_rows, files_of, frame, labels_of, lines_of, read_parts, write_tree
 
 TREE = {
     "bytes/a1.bytes": "00 00 FF",
@@ -72,7 +73,7 @@ def command(spark, tree, capsys):
 
 
 def predictions_in(folder):
-    return dict(json.loads(line).values() for line in read_parts(folder).splitlines())
+    return {row["doc_id"]: row["prediction"] for row in map(json.loads, read_parts(folder).splitlines())}
 
 
 def test_classify_defaults_and_skips_evaluation_without_expected_labels(spark, arguments):
@@ -102,6 +103,28 @@ def test_faults_are_reported_and_stop_a_strict_run(spark, tree, arguments):
     assert_rows(lenient.classes.select("label", "prior"), [("1", 0.5), ("2", 0.25), ("3", 0.25)])
 
 
+def test_an_unreadable_file_stops_a_strict_run(spark, tree, arguments):
+    write_tree(tree, {"_test.txt": "t1\nsub.x", "bytes/sub.x.bytes/inner": ""})
+    with pytest.raises(InputError, match='1 found.*"line_no":2,"problem":"unreadable"'):
+        classify_files(spark, **arguments | {"test_manifest": f"{tree}/_test.txt"}, reporter=Reporter(strict=True))
+
+
+def test_the_main_job_runs_wholly_on_a_mount_of_the_session(spark, tree, arguments, mount):
+    write_tree(tree, {"bytes/b1.bytes": TREE["bytes/_b1.bytes"], "train.txt": TREE["train.txt"].replace("_", "")})
+    mounted = {option: value.replace(str(tree), mount) for option, value in arguments.items()}
+    classify_files(spark, **mounted, reporter=Reporter(strict=True))
+    assert predictions_in(tree / "out") == PREDICTED
+
+
+def test_classifying_by_patterns_reports_unlabelled_training_files(spark, tree, mount):
+    labels = labels_of(spark, {"a1": "1", "a.2": "1", "t2": "2"})
+    inputs = f"{mount}/bytes/a*,{mount}/bytes/sub,{mount}/bytes/t2.bytes", f"{mount}/other", labels, f"{tree}/out"
+    with pytest.raises(InputError, match="unlabelled_files: 1 found.*a3"):
+        workflows.classify_sources(spark, *inputs, reporter=Reporter(strict=True))
+    assert not (tree / "out").exists()
+    assert_rows(workflows.classify_sources(spark, *inputs).drop("score"), [("t1", "2")])
+
+
 @pytest.mark.parametrize("setting", [{"n": 0}, {"alpha": 0}])
 def test_classify_rejects_bad_settings(spark, arguments, setting):
     with pytest.raises(ValueError, match="must be"):
@@ -135,7 +158,7 @@ def test_unequal_lists_are_refused_with_both_counts(spark, tmp_path):
     reporter = Reporter()
     paste(names, labels, str(tmp_path), reporter)
     assert_rows(reporter.findings["unequal_lists"].rows, [("uneven", 2, 1)])
-    (written,) = Path(written_lines_folder(spark, str(tmp_path))).glob("list_name=*")
+    (written,) = tmp_path.glob("list_name=*")
     assert read_parts(written) == "A, 1\nB, 2\n, \n"
 
 
@@ -179,6 +202,33 @@ def test_a_second_fetch_downloads_only_what_is_newer(spark, tmp_path):
     assert_rows(outcomes, [("a", "copied", 3), ("b", "copied", 5)])
 
 
+def test_an_undated_object_is_stored_again_only_if_it_has_changed(spark, tmp_path, monkeypatch):
+    def without_dates(visit):
+        return lambda paths: visit(paths).withColumn("modified_at", F.lit(None).cast("timestamp"))
+
+    for name in ("inspect_files", "read_files"):
+        monkeypatch.setattr(fetch_jobs, name, without_dates(getattr(fetch_jobs, name)))
+    manifest, path = lines_of(spark, fetch=["a", "b"]), str(tmp_path / "store")
+    for content in ("old", "newer"):
+        write_tree(tmp_path, {"asm/a.asm": "same", "asm/b.asm": content})
+        outcomes = fetch(manifest, str(tmp_path), ["asm"], path).select("name", "status", "n_bytes")
+    assert_rows(outcomes, [("a", "copied", 4), ("b", "copied", 5)])
+    assert Store(spark, path).current().changes(corpus_store.OBJECTS).count() == 3
+    assert_rows(corpus_store.stored_files(spark, path).select("text"), [("same",), ("newer",)])
+
+
+def test_loose_copies_replace_their_namesakes_and_nothing_else(spark, tmp_path):
+    write_tree(tmp_path, {"asm/a.asm": b"\xff", "asm/b.asm/inner": "", "secret.asm": ""})
+    write_tree(tmp_path, {"out/a.asm": "old", "out/z": ""})
+    arguments = lines_of(spark, fetch=["a", "b", "gone", "../secret"]), str(tmp_path), ["asm"], f"{tmp_path}/out"
+    with pytest.raises(InputError, match="3 found"):
+        fetch_files(*arguments, Reporter(strict=True))
+    assert (tmp_path / "out/a.asm").read_text() == "old"
+    outcomes = fetch_files(*arguments).select("name", "status")
+    assert_rows(outcomes, [("a", "copied"), ("b", "unreadable"), ("gone", "absent"), ("../secret", "absent")])
+    assert {file.name: file.read_bytes() for file in (tmp_path / "out").iterdir()} == {"a.asm": b"\xff", "z": b""}
+
+
 def test_commands_fetch_and_classify_from_the_store(command, tree):
     write_tree(tree, {"all.txt": TREE["train.txt"] + TREE["test.txt"] + "\ngone"})
     fetched = command("fetch --manifest {0}/all.txt --source {0} --file-type bytes --output {0}/store --export {0}/x")
@@ -187,7 +237,7 @@ def test_commands_fetch_and_classify_from_the_store(command, tree):
 
     summary = command(
         f"classify {LISTS} --corpus-store {{0}}/store --train-folder bytes --extension .bytes "
-        "--expected-labels {0}/test_labels.txt --output {0}/out --as-object"
+        "--expected-labels {0}/test_labels.txt --output {0}/out --object-output {0}/object"
     )
     assert (summary["matches"], summary["total"], summary["accuracy"]) == (3, 4, 0.75)
     assert json.loads(read_parts(summary["prediction_object"])) == PREDICTED
@@ -201,6 +251,11 @@ def test_commands_paste_train_update_and_predict(command):
     summary = command("predict --model {0}/model --corpus {0}/other --output {0}/out")
     assert predictions_in(summary["predictions"]) == {"t1": "2"}
 
+    bucket = "--manifest {0}/test.txt --source {0}"
+    assert command(f"download {bucket} --file-type bytes --output {{0}}/loose")["objects"] == {"copied": 5}
+    summary = command(f"triage {bucket} --corpus-store {{0}}/store --model {{0}}/model --output {{0}}/out")
+    assert predictions_in(summary["predictions"]) == PREDICTED
+
 
 def test_command_select(command):
     summary = command(

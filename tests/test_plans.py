@@ -7,7 +7,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from gramsieve import ModelConfig, PythonPredicate, TermSpec, train
+from gramsieve import ModelConfig, PythonPredicate, TermSpec, load_model, save_model, train
+from gramsieve.model.inspection import explain
+from gramsieve.model.validation import cross_validate
 from gramsieve.operators.corpus import annotate_documents, distinct_files, key_files
 from gramsieve.operators.line_terms import line_term_frequencies
 from gramsieve.operators.terms import occurrences, term_frequencies
@@ -16,8 +18,11 @@ from gramsieve.plans import sizing
 from gramsieve.plans.numbering import number_rows
 from gramsieve.plans.sizing import BROADCAST_SETTING, pin, pin_summary
 from gramsieve.plans.staging import CHECKPOINT_SETTING, materialize, scratch_path, shared_folder
+from gramsieve.queries import counting, prediction, runs, training
 from gramsieve.queries.inputs import Inputs
-from tests.helpers import assert_rows, final_plan, frame
+from gramsieve.sources.store import Store
+from gramsieve.streaming.training import DOCUMENT_COUNTS
+from tests.helpers import assert_rows, final_plan, frame, plans_of, shuffled_rows
 
 N_FILES = 9_000
 
@@ -77,8 +82,62 @@ def test_hot_keys_are_split_when_an_aggregate_is_joined_back(as_if_huge, hot_fil
     assert "skew=true" in final_plan(with_totals(term_frequencies(hot_files), "doc_id"))
 
 
-def test_copies_collapse_before_the_shuffle(hot_files):
-    assert re.search(r"Exchange hashpartitioning\(path.*\n.*partial_first\(text", final_plan(distinct_files(hot_files)))
+@pytest.mark.parametrize("stored", [True, False], ids=["parquet", "any table"])
+def test_only_the_text_of_repeated_paths_can_enter_a_shuffle(spark, tmp_path, hot_files, stored):
+    files = hot_files.union(hot_files.where("doc_id IN ('1', '2')"))
+    if stored:
+        files.write.parquet(str(tmp_path / "files"))
+        files = spark.read.parquet(str(tmp_path / "files"))
+    corpus = distinct_files(files)
+    assert shuffled_rows(corpus, "text") == (0 if stored else 4)
+    assert_rows(corpus, hot_files)
+    assert distinct_files(files.union(files)).count() == N_FILES
+
+
+def test_copies_that_are_too_many_to_broadcast_collapse_before_the_shuffle(as_if_huge, hot_files):
+    plan = final_plan(distinct_files(hot_files.union(hot_files)))
+    assert re.search(r"Exchange hashpartitioning\(path.*\n.*partial_first\(text", plan)
+
+
+@pytest.mark.parametrize(
+    "query, payload, n_scans",
+    [
+        (training.train_model, "text", 1),
+        (prediction.class_scores, "text", 2),
+        (runs.classify_corpus, "text", 2),
+        (counting.training_size, "text", 1),
+        (runs.fetch_corpus, "content", 3),
+    ],
+)
+def test_no_job_of_a_query_shuffles_its_payload(spark, data_root, query, payload, n_scans):
+    plans = "".join(plans_of(spark, lambda: query(spark, str(data_root / "sf0.01")).collect()))
+    assert not re.search(rf"\) Exchange\nInput .*\b({payload}|first)#", plans)
+    assert 1 <= len(re.findall(rf"ReadSchema: .*\b{payload}:", plans)) <= n_scans
+
+
+def test_cross_validation_and_tfidf_tokenize_once_per_kind_of_term(spark, tmp_path):
+    spark.range(60).selectExpr("string(id) AS doc_id", "concat('00 a', id % 7) AS text").write.parquet(f"{tmp_path}/t")
+    corpus = spark.read.parquet(f"{tmp_path}/t")
+    assert sum("regexp_extract_all" in plan for plan in plans_of(spark, lambda: tfidf(corpus).collect())) == 1
+
+    folds = corpus.selectExpr("doc_id", "string(int(doc_id) % 2) AS label", "int(doc_id) % 3 AS fold")
+    configs = [ModelConfig.profile(name, terms=TermSpec(n)) for n in (1, 2) for name in ("compat", "tfidf")]
+    plans = plans_of(spark, lambda: cross_validate(corpus.join(folds, "doc_id"), folds, 3, configs).collect())
+    assert sum("regexp_extract_all" in plan for plan in plans) == 2
+
+
+def test_loading_a_model_aggregates_nothing(spark, tmp_path, hot_files, labels):
+    save_model(train(hot_files, labels), str(tmp_path))
+    assert "Aggregate" not in "".join(plans_of(spark, lambda: load_model(spark, str(tmp_path))))
+
+
+def test_a_hot_document_is_split_in_lookups_and_explanations(spark, as_if_huge, tmp_path, hot_files, labels):
+    with Store(spark, str(tmp_path)).commit() as draft:
+        for _ in range(2):
+            draft.append(DOCUMENT_COUNTS, term_frequencies(hot_files))
+    assert "skew=true" in final_plan(draft.look_up(DOCUMENT_COUNTS, pin(hot_files.select("doc_id").distinct())))
+    plan = final_plan(explain(train(hot_files, labels), hot_files, k=2))
+    assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(doc_id", plan)
 
 
 def test_one_group_is_numbered_by_many_tasks(spark, as_if_huge):
@@ -98,15 +157,14 @@ def test_a_long_file_is_never_one_window(spark):
     assert "Window" not in final_plan(counts)
 
 
-def test_prediction_with_a_small_model_reads_the_text_once_and_shuffles_no_term(spark, data_root):
+def test_prediction_with_a_small_model_reads_the_text_once_and_shuffles_no_text_or_term(spark, data_root):
     inputs = Inputs(spark, str(data_root / "sf0.001"))
     model = train(inputs.dumps, inputs.labels, ModelConfig(TermSpec(2)))
     predictions = model.predict(inputs.unlabelled(inputs.dumps))
     plan = final_plan(predictions)
-    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["doc_id", "path"]
+    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["doc_id"]
     assert plan.count("text:string") == 1
     assert predictions._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
-    assert plan.index("Exchange hashpartitioning(path") < plan.index("Filter isnull(label")
     assert "modified_at" not in plan and "Python" not in plan
 
 

@@ -159,7 +159,7 @@ def test_the_selected_model_does_about_as_well_on_the_test_manifest_as_it_promis
     assert accuracy == pytest.approx(rows[0].cv_accuracy, abs=0.1)
 
 
-def test_a_learner_that_gets_everything_at_once_predicts_like_a_batch_model(spark, data_root):
+def test_a_learner_that_gets_everything_at_once_scores_each_document_without_its_own_counts(spark, data_root):
     folder = str(data_root / "sf0.001")
     expected = connect(folder).sql(streams_sql.PREDICTIONS_FROM_ALL_VERDICTS).fetchall()
     assert_rows(streams.stream_predict_while_learning(spark, folder), [(*row, 1) for row in expected])

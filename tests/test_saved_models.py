@@ -94,6 +94,15 @@ def test_a_correction_without_its_files_changes_nothing(spark, tmp_path):
     assert_rows(load_model(spark, path).terms.select("label", "term"), [("1", "00"), ("1", "FF")])
 
 
+def test_a_first_label_needs_the_files_that_came_before_it(spark, tmp_path):
+    path, files = str(tmp_path), files_of(spark, {"x/a": "00", "x/b": "FF"})
+    start_model(path, files, labels_of(spark, {"a": "1"}))
+    with pytest.raises(InputError, match="x/b was not given"):
+        update_model(path, files_of(spark, {}), labels_of(spark, {"b": "2"}))
+    updated = update_model(path, files, labels_of(spark, {"b": "2"}))
+    assert_rows(updated.read(TERMS).select("label", "term"), [("1", "00"), ("2", "FF")])
+
+
 def test_the_estimator_fits_transforms_and_persists_as_an_ml_stage(spark, tmp_path):
     schema = "id bigint, body string, family int"
     training = frame(spark, schema, [(1, "00 8B ?? 00", 7), (2, "FF E8 FF", 8), (3, "00 00", None)])

@@ -4,7 +4,6 @@ import gzip
 import io
 import json
 from datetime import datetime, timezone
-from pathlib import Path
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
@@ -13,12 +12,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gramsieve import InputError, Reporter, read_corpus
 from gramsieve.plans.sizing import pin
 from gramsieve.sources import transport
-from gramsieve.sources.files import list_files, read_corpus, write_files
-from gramsieve.sources.lines import read_line_files, read_lines, write_lines, written_lines_folder
-from gramsieve.sources.predictions import read_predictions, write_prediction_object, write_predictions
-from gramsieve.sources.store import Store, Table, summed_by
+from gramsieve.sources.files import write_files
+from gramsieve.sources.hadoop import HadoopPath
+from gramsieve.sources.lines import read_line_files, read_lines, read_written_lines, write_lines
+from gramsieve.sources.predictions import (
+    read_prediction_object,
+    read_predictions,
+    write_prediction_object,
+    write_predictions,
+)
+from gramsieve.sources.store import BUCKET_SETTING, Store, Table, summed_by
 from tests.helpers import assert_rows, final_plan, frame, lines_of, read_parts, rows_of, write_tree
 
 PREDICTIONS = "doc_id string, prediction string"
@@ -40,10 +46,10 @@ def test_a_tree_comes_back_exactly_without_its_hidden_files(spark, tmp_path):
     assert_rows(read_corpus(spark, root), expected)
 
 
-def test_a_tree_too_wide_and_deep_for_one_task_is_listed_completely(spark, tmp_path):
+def test_a_wide_and_deep_tree_is_listed_completely(spark, tmp_path):
     names = [f"wide/{number}/x/f{number}" for number in range(150)] + ["d/" * 150 + "deepest"]
     write_tree(tmp_path, dict.fromkeys(names, ""))
-    assert_rows(list_files(spark, str(tmp_path)).select("path"), [(f"file:{tmp_path}/{name}",) for name in names])
+    assert_rows(read_corpus(spark, str(tmp_path)).select("path"), [(f"file:{tmp_path}/{name}",) for name in names])
 
 
 def test_a_corpus_from_a_list_of_paths(spark, tmp_path):
@@ -55,6 +61,27 @@ def test_a_corpus_from_a_list_of_paths(spark, tmp_path):
     assert "ArrowEvalPython" not in final_plan(corpus.select("doc_id"))
 
 
+def test_patterns_and_lists_on_a_mount_of_the_session(spark, tmp_path, mount):
+    names = ["a/1.x", "a/2.X", "a/_3.x", "a/4.x/5", "a/4.x/deep/6", "b/7", "b/[c]/8", "b/.d/9", "e,f/10"]
+    write_tree(tmp_path, {name: name for name in names} | {"a/empty.x": ""})
+    source, reporter = ",".join(f"{mount}/{pattern}" for pattern in ("a/*.x", "a/1.?", "b/*", "gone/*")), Reporter()
+    corpus = read_corpus(spark, source, recursive=False, reporter=reporter).drop("doc_id")
+    given = [(f"{mount}/{name}", name) for name in ("a/1.x", "a/4.x/5", "b/7", "b/[c]/8")]
+    assert_rows(corpus, [*given, (f"{mount}/a/empty.x", "")])
+    assert_rows(reporter.findings["source_faults"].rows, [("unmatched", f"{mount}/gone/*")])
+    assert_rows(read_corpus(spark, f"{mount}/e,f").select("text"), [("e,f/10",)])
+    with pytest.raises(FileNotFoundError, match="gone"):
+        read_corpus(spark, source)
+
+
+def test_an_unreadable_file_is_never_taken_for_an_empty_one(spark, tmp_path):
+    # The second file is deliberately not the gzip that its name promises.
+    write_tree(tmp_path, {"good.gz": gzip.compress(b"00"), "bad.gz": "plain"})
+    with pytest.raises(InputError, match="unreadable.*bad.gz"):
+        read_corpus(spark, str(tmp_path), decompress=True, reporter=Reporter(strict=True))
+    assert_rows(read_corpus(spark, str(tmp_path), decompress=True, reporter=Reporter()).select("text"), [("00",)])
+
+
 def test_no_file_is_written_outside_the_output(spark, tmp_path):
     files = frame(spark, "path string, content binary", [("../../../escaped", b"x")])
     with pytest.raises(PySparkException, match="leaves the output folder"):
@@ -83,10 +110,9 @@ def test_downloads_retry_and_tell_absent_from_unreadable(monkeypatch):
     monkeypatch.setattr("urllib.request.urlopen", answer)
     monkeypatch.setattr(transport, "_RETRY_PAUSES_SECONDS", (0,))
     web = transport.Transport()
-    assert web.read(f"{base}/a b+.bytes") == (True, datetime(2025, 1, 1, tzinfo=timezone.utc), b"00")
-    assert not web.inspect(f"{base}/gone").found
-    locked = web.read(f"{base}/locked")
-    assert locked.found and locked.content is None
+    assert web.read(f"{base}/a b+.bytes") == (None, datetime(2025, 1, 1, tzinfo=timezone.utc), b"00")
+    assert web.inspect(f"{base}/gone").problem == "absent"
+    assert web.read(f"{base}/locked") == ("unreadable", None, None)
 
 
 @pytest.mark.parametrize("split_bytes", ["3000", "128m"])
@@ -101,6 +127,14 @@ def test_line_numbers_do_not_depend_on_splits(spark, configure, tmp_path, split_
     assert_rows(read_lines(spark, str(tmp_path)), [*numbered, (4001, "last"), (4002, "without end")])
 
 
+@pytest.mark.parametrize("name, end", [("_train.txt", "\n"), ("t[1].txt", ""), (".{a,b}*", "\r\n")])
+def test_a_list_of_any_name_keeps_its_byte_order_marks(spark, tmp_path, name, end):
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    write_tree(tmp_path, {name: f"{mark}a\n{mark}b{end}", "t1.txt": "another list"})
+    lines = read_line_files(spark, [str(tmp_path / name)])
+    assert_rows(lines, [(f"file:{tmp_path}/{name}", 1, f"{mark}a"), (f"file:{tmp_path}/{name}", 2, f"{mark}b")])
+
+
 def test_a_mapper_replaces_trimming(spark, tmp_path):
     write_tree(tmp_path, {"list": " ab \r\n\n", "empty": ""})
     assert_rows(read_lines(spark, str(tmp_path / "list"), F.length), [(1, 5), (2, 0)])
@@ -111,10 +145,14 @@ def test_written_lines_keep_their_order_across_parts(spark, configure, tmp_path)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lines = [str(number * 7919 % 1000) for number in range(1000)]
     write_lines(lines_of(spark, big=lines, small=["", "x"]).repartition(3), str(tmp_path))
-    folder = Path(written_lines_folder(spark, str(tmp_path)))
-    assert len(list(folder.glob("list_name=big/part-*"))) > 1
-    assert read_parts(folder / "list_name=big") == "\n".join(lines) + "\n"
-    assert read_parts(folder / "list_name=small") == "\nx\n"
+    assert len(list(tmp_path.glob("list_name=big/part-*"))) > 1
+    assert read_parts(tmp_path / "list_name=big") == "\n".join(lines) + "\n"
+    assert read_parts(tmp_path / "list_name=small") == "\nx\n"
+
+    second_run = lines_of(spark, **{"small": [" y"], "a/b+%": ["z"], "": ["w"]})
+    write_lines(second_run, str(tmp_path))
+    assert_rows(read_written_lines(spark, str(tmp_path)), second_run)
+    assert not (tmp_path / "list_name=big").exists()
 
 
 def test_predictions_replace_earlier_ones_only_when_complete(spark, tmp_path):
@@ -125,13 +163,51 @@ def test_predictions_replace_earlier_ones_only_when_complete(spark, tmp_path):
     with pytest.raises(PySparkException, match="stopped"):
         write_predictions(failing, output)
     assert_rows(read_predictions(spark, output), ODD_PREDICTIONS.items())
+    assert_rows(spark.read.json(output, recursiveFileLookup=True), ODD_PREDICTIONS.items())
+
 
+@pytest.mark.parametrize("n_moves", [1, 3])
+def test_an_interrupted_publication_is_completed_and_spares_other_files(spark, tmp_path, monkeypatch, n_moves):
+    def run(name):
+        write_predictions(spark.range(2, numPartitions=2).select("id", F.lit(name).alias("run")), str(tmp_path))
 
-@pytest.mark.parametrize("predictions, part_bytes, several", [({}, 100, False), (ODD_PREDICTIONS, 100, True)])
-def test_predictions_as_one_json_object(spark, tmp_path, predictions, part_bytes, several):
-    folder = write_prediction_object(frame(spark, PREDICTIONS, predictions.items()), str(tmp_path), part_bytes)
-    assert json.loads(read_parts(folder)) == predictions
-    assert (len(list(Path(folder).glob("part-*"))) > 1) == several
+    def move_and_stop(*arguments):
+        if next(moves_left, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    write_tree(tmp_path, {"part-mine.json": ""})
+    run("first")
+    move, moves_left = HadoopPath.move, iter(range(n_moves))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(HadoopPath, "move", move_and_stop)
+        run("stopped")
+    run("last")
+    assert_rows(spark.read.json(str(tmp_path)), [(0, "last"), (1, "last")])
+    assert (tmp_path / "part-mine.json").exists() and len(list(tmp_path.rglob("part-0*"))) == 6
+
+
+@pytest.mark.parametrize("predictions, n_parts", [({}, 1), (ODD_PREDICTIONS, 1), (ODD_PREDICTIONS, 5)])
+def test_each_part_of_an_exported_object_is_json_by_itself(spark, tmp_path, predictions, n_parts):
+    write_prediction_object(frame(spark, PREDICTIONS, predictions.items()), str(tmp_path), n_parts)
+    parts = [json.loads(part.read_text()) for part in tmp_path.glob("part-*")]
+    assert_rows([member for part in parts for member in part.items()], predictions.items())
+    assert len(parts) == 1 if n_parts == 1 else 1 < len(parts) <= n_parts
+    assert_rows(read_prediction_object(spark, str(tmp_path)), predictions.items())
+
+
+def test_a_lookup_reads_only_its_own_buckets_of_a_long_history(spark, configure, tmp_path):
+    configure({BUCKET_SETTING: "4000"})
+    store = Store(spark, str(tmp_path))
+    for batch in range(7):
+        keys = spark.range(batch * 100, batch * 100 + 150)
+        with store.commit() as draft:
+            draft.append(COUNTERS, keys.selectExpr("string(id) AS key", "1L AS n"))
+            draft.compact(COUNTERS, max_folders=3)
+    found = store.current().look_up(COUNTERS, pin(frame(spark, "key string", [("7",), ("620",), ("absent",)])))
+    assert_rows(found, [("7", 1), ("620", 2)])
+    assert spark.read.parquet(*found.inputFiles()).count() < 750 / 3
+    assert store.current().read(COUNTERS).count() == 750
 
 
 def test_a_store_merges_its_changes_and_keeps_old_versions(spark, tmp_path):

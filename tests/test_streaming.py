@@ -146,23 +146,29 @@ def test_late_files_count_for_their_own_day(spark, inbox, dumps, output):
     days = deliver_all_dumps(job, inbox).read(prediction.DAYS)
     assert_rows(days, [(day, matches[day], totals[day]) for day in totals])
 
+    renamed = labels_of(spark, {doc: label and f"new {label}" for doc, label in LABELS.items()})
+    other_job = prediction.daily_accuracy_stream(dumps, train(files_of(spark, TEXTS), renamed), labels, labels, output)
+    with pytest.raises(ValueError, match="was built with model"):
+        other_job.publish(files_of(spark, {}))
+
 
 def test_each_prediction_names_the_model_that_made_it(spark, inbox, dumps, output):
     config = ModelConfig()
     job = prediction.learning_prediction_stream(dumps, inbox.stream("label_csv_lines"), config, output)
-    texts = {"x/a": "00 00 8B", "x/early": "FF E8 FF"}
+    texts = {"x/a": "00 00 8B", "x/a2": "00 8B", "x/early": "FF E8 FF"}
     assert deliver(job, inbox, byte_files=file_rows(texts)).read(prediction.LEARNER_PREDICTIONS).isEmpty()
-    deliver(job, inbox, label_csv_lines=[(1, "a, 1")])
-    deliver(job, inbox, byte_files=file_rows({"x/b": "FF FF E8"}), label_csv_lines=[(2, "b, 2")])
+    deliver(job, inbox, label_csv_lines=[(1, "a, 1"), (2, "a2, 1")])
+    deliver(job, inbox, byte_files=file_rows({"x/b": "FF FF E8"}), label_csv_lines=[(3, "b, 2")])
     final = deliver(job, inbox, byte_files=file_rows({"x/late": "FF E8 FF"})).read(prediction.LEARNER_PREDICTIONS)
 
+    # Class 2 has no text but that of b, so b's own verdict cannot be what predicts it.
     assert_rows(
         final.select("doc_id", "prediction", "verdict", "model_version"),
-        [("a", "1", "1", 2), ("early", "1", None, 2), ("b", "2", "2", 3), ("late", "2", None, 3)],
+        [("a", "1", "1", 2), ("a2", "1", "1", 2), ("early", "1", None, 2), ("b", "1", "2", 3), ("late", "2", None, 3)],
     )
     rebuilt = training.current_model(Store(spark, output).at(2), config)
-    by_first_model = final.where("model_version = 2").select("doc_id", "prediction", "score")
-    assert_rows(by_first_model, rebuilt.predict(files_of(spark, texts)))
+    by_first_model = final.where("doc_id = 'early'").select("doc_id", "prediction", "score")
+    assert_rows(by_first_model, rebuilt.predict(files_of(spark, texts).where("doc_id = 'early'")))
 
 
 def test_an_older_object_version_never_replaces_a_newer_one(spark, inbox, output):

@@ -74,6 +74,23 @@ def test_terms_bridge_dropped_tokens(spark, byte_filter):
     assert sorted(rows_of(terms)) == [(1, 1, "56 8D"), (1, 2, "8D 44"), (4, 1, "44 44")]
 
 
+def test_rows_that_agree_in_all_other_columns_stay_apart(spark, byte_filter):
+    corpus = frame(spark, "doc_id int, text string", [(1, "44 56"), (1, "8D 44"), (1, "8D 44"), (1, None), (1, None)])
+    token_lists = sorted(tokens for _, tokens in rows_of(byte_filter.tokenize(corpus)))
+    assert token_lists == [[], [], ["44", "56"], ["8D", "44"], ["8D", "44"]]
+
+
+def test_filters_that_keep_other_tokens_are_described_differently(spark):
+    def described(kept):
+        keep_list = KeepList(frame(spark, "token string", [(kept,)]))
+        predicates = ColumnPredicate(lambda token: token == kept), PythonPredicate(kept.__eq__, name=kept)
+        return {TermSpec(1, token_filter).describe() for token_filter in (Matching(kept), keep_list, *predicates)}
+
+    assert described("a") == described("a") and len(described("a") | described("b")) == 8
+    with pytest.raises(ValueError, match="name"):
+        PythonPredicate(str.isupper).describe()
+
+
 def test_an_empty_keep_list_keeps_nothing(spark):
     corpus = frame(spark, "doc_id int, text string", [(1, "mov")])
     assert rows_of(KeepList(frame(spark, "token string", [(None,)])).tokenize(corpus)) == [(1, [])]
