@@ -79,7 +79,8 @@ def plan_mix(
     sources = pin_summary(_with_weights(pin_summary(totals).frame, weights))
 
     target = _target(sources.frame, share, max_repeats)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    # A rate that is whole but for rounding errors must leave nothing to draw.
+    rate = F.zeroifnull(F.rint(F.try_divide("target", "source_size") * 2**30) / 2**30)
     units = (
         measured.groupBy(*measured.columns)
         .agg(F.count("*").alias("n_rows"))

@@ -103,7 +103,8 @@ def fit_toxicity(
     """
     if not voters:
         raise ValueError("Need at least one voter")
-    sample = _draw_sample(corpus, labels, labelled_docs or corpus, max_labelled, max_unlabelled)
+    labelled_docs = corpus if labelled_docs is None else labelled_docs
+    sample = _draw_sample(corpus, labels, labelled_docs, max_labelled, max_unlabelled)
     is_labelled = ~np.isnan(sample.labels)
     is_anchor = is_labelled & (np.cumsum(is_labelled) % _ANCHOR_ONE_IN == 0)
     panel = Panel([*voters, *_mined_voters(sample.telling_cues(np.where(is_anchor, np.nan, sample.labels), max_cues))])

@@ -91,6 +91,11 @@ def test_odd_rows_are_repeated_as_the_report_says(spark):
     assert_rows(mixed.select("doc_id", "source"), expected)
 
 
+def test_a_single_source_is_taken_exactly_once(spark):
+    docs = documents(spark, [(i, "w " * size, "en", "only", 1) for i, size in enumerate([0, 1, 0, 0])])
+    assert_rows(plan_mix(docs, [49]).report().select("copies"), [(1,)] * 4)
+
+
 def test_no_documents_and_bad_weights(spark):
     assert plan_mix(documents(spark, []), [1]).report().collect() == []
     with pytest.raises(ValueError, match="weight"):
