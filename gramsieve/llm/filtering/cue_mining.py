@@ -14,21 +14,21 @@ from gramsieve.llm.common.words import Words, hash_strings
 from gramsieve.llm.filtering.cues import Cues
 from gramsieve.plans.staging import stage_table
 
-MIN_EVIDENCE = 9.0
-
-_MIN_TOXIC_SHARE = 0.6
-_MIN_TOXIC_DOCUMENTS = 2.5
-# A cue's uses in one document count up to this many, so that no single document makes a case.
-_MAX_USES = 3
+_MIN_EVIDENCE = 15.0
+_MIN_TOXIC_SHARE = 0.3
+# It takes two documents to make a case, and a cue's uses in one of them count only up to a limit.
+_MIN_TOXIC_WEIGHT = 1.5
+_MAX_USES = 5
 _SHINGLE_WORDS = 5
 # Odd multipliers, each of which turns word hashes into another hash of a shingle.
 _MIXERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 class TellingCue(NamedTuple):
-    """``evidence`` is the log-likelihood ratio against the cue being spread like any word."""
+    """``toxic_share`` of the cue's uses are in toxic rows; ``evidence`` is the log-likelihood ratio against chance."""
 
     cue: str
+    toxic_share: float
     evidence: float
 
 
@@ -64,7 +64,7 @@ class Sample:
         return self.rows.select("doc_id", value.alias("value")).toArrow().sort_by("doc_id")["value"].combine_chunks()
 
     def telling_cues(self, toxic: np.ndarray, max_cues: int) -> list[TellingCue]:
-        """The best attested cues that mostly occur in toxic rows; ``toxic`` has each row's chance, or NaN."""
+        """The best attested cues that toxic rows use more than others; ``toxic`` has each row's chance, or NaN."""
         known = ~np.isnan(toxic)
         weights = self.weights[known] * [toxic[known], 1 - toxic[known]]
         toxic_bytes, harmless_bytes = weights @ self.sizes[known]
@@ -80,11 +80,12 @@ class Sample:
             return F.zeroifnull(observed * F.log(F.try_divide(observed, expected)))
 
         evidence = surprise(in_toxic, toxic_bytes) + surprise(in_harmless, harmless_bytes)
-        least_share = max(_MIN_TOXIC_SHARE, float(toxic_bytes / (toxic_bytes + harmless_bytes)))
+        share = F.try_divide(in_toxic, in_toxic + in_harmless)
+        by_chance = float(toxic_bytes / (toxic_bytes + harmless_bytes))
         telling = (
-            uses.where((in_toxic >= least_share * (in_toxic + in_harmless)) & (n_toxic_docs >= _MIN_TOXIC_DOCUMENTS))
-            .select("cue", F.round(evidence, 6).alias("evidence"))
-            .where(F.col("evidence") >= MIN_EVIDENCE)
+            uses.where(n_toxic_docs >= _MIN_TOXIC_WEIGHT)
+            .select("cue", F.round(share, 6).alias("toxic_share"), F.round(evidence, 6).alias("evidence"))
+            .where((F.col("toxic_share") > max(_MIN_TOXIC_SHARE, by_chance)) & (F.col("evidence") >= _MIN_EVIDENCE))
         )
         return [TellingCue(*row) for row in telling.orderBy(F.desc("evidence"), "cue").take(max_cues)]
 

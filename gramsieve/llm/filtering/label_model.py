@@ -104,8 +104,9 @@ def fit_label_model(
 
 
 def _first_guess(ballots: np.ndarray, says_toxic: np.ndarray) -> np.ndarray:
+    """One vote for toxic means little, and three mean much."""
     margins = votes_of(ballots, len(says_toxic)) @ np.where(says_toxic, 1.0, -0.5)
-    return np.clip((margins - 0.5) / 2, 0, 1)
+    return np.clip((margins - 1.5) / 2, 0, 1)
 
 
 def _moments(ballots: np.ndarray, toxic: np.ndarray, counts: np.ndarray, n_voters: int) -> np.ndarray:

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from gramsieve.llm.common.linear import LinearModel, SparseRows, fit_logistic, sigmoid
 from gramsieve.llm.common.sampling import one_per_document, sample_documents, sample_labelled
 from gramsieve.llm.common.tasks import from_text, list_array
-from gramsieve.llm.filtering.cue_mining import MIN_EVIDENCE, Sample, TellingCue
+from gramsieve.llm.filtering.cue_mining import Sample, TellingCue
 from gramsieve.llm.filtering.cues import STEM_MARK, Cues
 from gramsieve.llm.filtering.label_model import LabelModel, fit_label_model, votes_of
 from gramsieve.llm.filtering.voters import ENGLISH_VOTERS, Lexicon, Panel, Voter
 
 THRESHOLD = 0.5
 
-_ANCHOR_ONE_IN = 4
+_SURE_SHARE = 0.6
 _PENALTY = 0.2
 
 
@@ -97,21 +97,18 @@ def fit_toxicity(
     """Fit the label model to all of ``corpus``, and the classifier to ``max_unlabelled`` of its documents.
 
     ``labels`` (``doc_id, label``) optionally marks some of ``labelled_docs``, by default the corpus, as toxic (1) or
-    harmless (0). Up to ``max_labelled`` of them join the classifier's sample. Three quarters of those are mined for
-    up to ``max_cues`` cues, and the others show the label model how the mined lexicons do on documents they were
-    not made from. With no document and no label at all, every score is one half.
+    harmless (0). Up to ``max_labelled`` of them are mined for up to ``max_cues`` cues, anchor the label model and
+    join the classifier's sample. With no document and no label at all, every score is one half.
     """
     if not voters:
         raise ValueError("Need at least one voter")
     labelled_docs = corpus if labelled_docs is None else labelled_docs
     sample = _draw_sample(corpus, labels, labelled_docs, max_labelled, max_unlabelled)
-    is_labelled = ~np.isnan(sample.labels)
-    is_anchor = is_labelled & (np.cumsum(is_labelled) % _ANCHOR_ONE_IN == 0)
-    panel = Panel([*voters, *_mined_voters(sample.telling_cues(np.where(is_anchor, np.nan, sample.labels), max_cues))])
+    panel = Panel([*voters, *_mined_voters(sample.telling_cues(sample.labels, max_cues))])
 
     ballot = from_text(corpus.sparkSession, lambda texts: pa.array(panel.ballots(texts, Cues.of(texts))), "bigint")
-    sample_ballots = sample.collect(ballot).to_numpy()
-    anchors = sample_ballots[is_anchor], sample.labels[is_anchor]
+    sample_ballots, is_labelled = sample.collect(ballot).to_numpy(), ~np.isnan(sample.labels)
+    anchors = sample_ballots[is_labelled], sample.labels[is_labelled]
     label_model = fit_label_model(corpus.select(ballot.alias("ballot")), panel.says_toxic, *anchors)
 
     posteriors = np.where(is_labelled, sample.labels, label_model.posterior(sample_ballots))
@@ -133,10 +130,14 @@ def _draw_sample(
 
 
 def _mined_voters(mined: Sequence[TellingCue]) -> list[Lexicon]:
-    """Words and stems, all of them and the surest, each with a lenient and a strict rule."""
+    """For words and for stems: dense use of any of them, and any or dense use of those that are mostly toxic."""
     voters = []
     for kind, is_stem in (("words", False), ("stems", True)):
-        for grade, least in (("likely", MIN_EVIDENCE), ("sure", 2 * MIN_EVIDENCE)):
-            if cues := [cue for cue, evidence in mined if cue.endswith(STEM_MARK) == is_stem and evidence >= least]:
-                voters += [Lexicon(f"{grade} {kind}", cues), Lexicon(f"many {grade} {kind}", cues, 2, 0.005)]
-    return voters
+        shares = {found.cue: found.toxic_share for found in mined if found.cue.endswith(STEM_MARK) == is_stem}
+        sure = [cue for cue, share in shares.items() if share >= _SURE_SHARE]
+        voters += [
+            Lexicon(f"dense mined {kind}", list(shares), min_hits=2, min_share=0.01),
+            Lexicon(f"dense sure {kind}", sure, min_hits=2, min_share=0.01),
+            Lexicon(f"sure {kind}", sure),
+        ]
+    return [voter for voter in voters if voter.cues]
