@@ -5,9 +5,9 @@ than shuffling the corpus. Most documents are a single file, and their terms can
 the file lies. Only the others go through an aggregate by document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramsieve.operators.corpus import split_off_pooled
@@ -31,10 +31,12 @@ def partial_frequencies(corpus: DataFrame, spec: TermSpec, keys: Sequence[str] =
 
     A term has one row per file, or per stretch of a long file, however often it occurs there.
     """
-    stretches = F.expr(
-        f"transform(sequence(0, size(terms), {MAX_SORTED_TERMS}), start -> slice(terms, start + 1, {MAX_SORTED_TERMS}))"
-    )
-    return _count_in_place(term_lists(corpus, spec, keys).select(*keys, F.explode(stretches).alias("terms")), keys)
+    return _count_in_place(_stretches(corpus, spec, keys), keys)
+
+
+def counted_stretches(corpus: DataFrame, spec: TermSpec, keys: Sequence[str]) -> DataFrame:
+    """``<keys>, stretch_no, counts``: the ``term, tf`` of each stretch as one list. Every file has a stretch 0."""
+    return _count_in_place(_stretches(corpus, spec, keys), [*keys, "stretch_no"], lambda found: found.alias("counts"))
 
 
 def distinct_terms(corpus: DataFrame, spec: TermSpec, keys: Sequence[str]) -> DataFrame:
@@ -70,12 +72,19 @@ def term_and_document_parts(corpus: DataFrame, spec: TermSpec, keys: Sequence[st
     return whole_parts.union(term_frequencies(pooled, spec, [*keys, "doc_id"]).select(*keys, "term", "tf", F.lit(1)))
 
 
-def _count_in_place(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _stretches(corpus: DataFrame, spec: TermSpec, keys: Sequence[str]) -> DataFrame:
+    stretches = F.expr(
+        f"transform(sequence(0, size(terms), {MAX_SORTED_TERMS}), start -> slice(terms, start + 1, {MAX_SORTED_TERMS}))"
+    )
+    return term_lists(corpus, spec, keys).select(*keys, F.posexplode(stretches).alias("stretch_no", "terms"))
+
+
+def _count_in_place(lists: DataFrame, keys: Sequence[str], shape: Callable[[Column], Column] = F.inline) -> DataFrame:
     """Sort each list, cut it wherever the term changes, and measure the pieces."""
     cuts = "filter(sequence(0, size(terms)), i -> get(terms, i - 1) IS DISTINCT FROM get(terms, i))"
     piece = "(cut, i) -> struct(terms[cut - 1] AS term, bigint(cut - cuts[i]) AS tf)"
     return (
         lists.withColumn("terms", F.sort_array("terms"))
         .withColumn("cuts", F.expr(cuts))
-        .select(*keys, F.inline(F.expr(f"transform(slice(cuts, 2, size(cuts)), {piece})")))
+        .select(*keys, shape(F.expr(f"transform(slice(cuts, 2, size(cuts)), {piece})")))
     )

@@ -12,9 +12,10 @@ from gramsieve.operators.document_counts import distinct_terms
 from gramsieve.operators.terms import TermSpec, occurrences, occurrences_by_order
 from gramsieve.operators.weighting import count_documents
 
-# 2^14 HyperLogLog registers give a standard error of 0.8%, and 2^12 one of 1.6%.
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
 _VOCABULARY_PRECISION = 14
-_DOCUMENT_PRECISION = 12
+# A theta sketch keeps the 2^11 smallest hashes, whatever the order of merging, for a standard error of 2.2%.
+_DOCUMENT_PRECISION = 11
 _QUANTILE_ACCURACY = 10_000
 # A frequent-items sketch that tracks m terms overcounts by at most this many times (occurrences / m).
 _FREQUENT_ITEMS_ERROR = 2.625
@@ -60,7 +61,7 @@ def approximate_idf(corpus: DataFrame, spec: TermSpec) -> DataFrame:
     """
     files = count_document_files(corpus)
     whole, pooled = files.where(F.col("n_files") == 1), files.where(F.col("n_files") > 1)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("doc_id"), _DOCUMENT_PRECISION))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("doc_id"), _DOCUMENT_PRECISION))
     sketched = distinct_terms(pooled, spec, ["doc_id"]).groupBy("term").agg(estimate.alias("n_docs"))
     counted = distinct_terms(whole, spec, []).withColumn("n_docs", F.lit(1))
     n_documents = count_documents(corpus)

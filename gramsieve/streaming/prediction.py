@@ -13,7 +13,7 @@ from gramsieve.operators.ranking import best_class
 from gramsieve.plans.sizing import pin
 from gramsieve.plans.staging import materialize
 from gramsieve.sources.store import Draft, Table, latest_by, summed_by
-from gramsieve.streaming.runner import SEEN_PATHS, StreamJob, take_new_files
+from gramsieve.streaming.runner import SEEN_PATHS, StreamJob, count_new_files
 from gramsieve.streaming.training import (
     DOCUMENT_COUNTS,
     FILE_COLUMNS,
@@ -45,8 +45,8 @@ def prediction_stream(files: DataFrame, model: Model, labels: DataFrame, output:
     """
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        scores = model.scores(take_new_files(draft, unlabelled_corpus(batch, labels)))
-        touched = draft.append(EVIDENCE, scores.select("doc_id", "label", "evidence"))
+        counts = count_new_files(draft, unlabelled_corpus(batch, labels), model.config.terms, ["doc_id"])
+        touched = draft.append(EVIDENCE, model.score_terms(counts).select("doc_id", "label", "evidence"))
         so_far = draft.look_up(EVIDENCE, touched).join(model.candidates("prior"), "label")
         revised = best_class(so_far.withColumn("score", F.col("prior") + F.col("evidence")))
         draft.append(PREDICTIONS, revised.withColumn("version", F.lit(draft.number)))
@@ -61,8 +61,9 @@ def daily_accuracy_stream(
     """Predict each file outside ``labels`` on its own and add the outcome to its UTC day in ``DAYS``."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        arrived = take_new_files(draft, unlabelled_corpus(batch, labels))
-        predictions = model.predict(arrived, ["path", "doc_id", "file_day"])
+        keys = ["doc_id", "file_day"]
+        counts = count_new_files(draft, unlabelled_corpus(batch, labels), model.config.terms, keys)
+        predictions = best_class(model.score_terms(counts, ["path", *keys]), ["path", *keys])
         draft.append(DAYS, count_matches(with_expected(predictions, expected_labels), ["file_day"]))
 
     dated = files.select("path", "doc_id", "text", utc_day("modified_at").alias("file_day"))

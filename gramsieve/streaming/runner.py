@@ -4,9 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gramsieve.operators.document_counts import counted_stretches
+from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.sizing import constant_rows, pin
+from gramsieve.plans.staging import materialize
 from gramsieve.sources.store import Draft, Store, Table, Version
 
 SEEN_PATHS = Table("seen_paths", "path string", key="path")
@@ -60,14 +64,16 @@ class StreamJob:
                 draft.compact(table, self.max_folders)
 
 
-def take_new_files(draft: Draft, corpus: DataFrame) -> DataFrame:
-    """The part of a batch's corpus that no earlier batch had. Its paths are added to ``SEEN_PATHS``.
+def count_new_files(draft: Draft, corpus: DataFrame, spec: TermSpec, keys: Sequence[str]) -> DataFrame:
+    """Rows ``path, <keys>, term, tf`` that add up to the counts of the batch's files that no earlier batch had.
 
+    Only these counts are kept for the later steps, not the text, and their paths are added to ``SEEN_PATHS``.
     A stateful ``dropDuplicates`` would send all copies of a file to one task and keep the ever-growing
     set of paths on the executors.
     """
+    files = materialize(counted_stretches(corpus, spec, ["path", *keys]))
     if draft.folders(SEEN_PATHS.name):
-        repeats = pin(draft.look_up(SEEN_PATHS, pin(corpus.select("path"))))
-        corpus = corpus.join(repeats.side(), "path", "left_anti")
-    draft.append(SEEN_PATHS, corpus.select("path"))
-    return corpus
+        repeats = pin(draft.look_up(SEEN_PATHS, pin(files.select("path"))))
+        files = files.join(repeats.side(), "path", "left_anti")
+    draft.append(SEEN_PATHS, files.where("stretch_no = 0").select("path"))
+    return files.select("path", *keys, F.inline("counts"))

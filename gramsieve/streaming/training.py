@@ -10,11 +10,11 @@ from gramsieve.model.config import ModelConfig
 from gramsieve.model.counts import tally
 from gramsieve.operators.corpus import distinct_files, labelled_corpus
 from gramsieve.operators.labels import class_sizes, signed_labels
-from gramsieve.operators.terms import TermSpec, term_frequencies
+from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.sizing import Pinned, pin
 from gramsieve.plans.staging import materialize
 from gramsieve.sources.store import Draft, Table, Version, summed_by
-from gramsieve.streaming.runner import SEEN_PATHS, StreamJob, take_new_files
+from gramsieve.streaming.runner import SEEN_PATHS, StreamJob, count_new_files
 from gramsieve.streaming.verdicts import CLASS_SIZES, VERDICT_TABLES, VERDICTS, apply_verdicts
 
 CLASS_COUNTS = Table("class_counts", "label string, term string, tf bigint", summed_by("label", "term", drop_zero="tf"))
@@ -32,8 +32,8 @@ def training_stream(files: DataFrame, labels: DataFrame, spec: TermSpec, output:
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         if not draft.folders(CLASS_SIZES.name):
             draft.replace(CLASS_SIZES, class_sizes(labels))
-        labelled = take_new_files(draft, labelled_corpus(batch, labels))
-        draft.append(CLASS_COUNTS, term_frequencies(labelled, spec, ["label"]))
+        counts = count_new_files(draft, labelled_corpus(batch, labels), spec, ["label"])
+        draft.append(CLASS_COUNTS, CLASS_COUNTS.merge(counts.drop("path")))
 
     return StreamJob(files.select(*FILE_COLUMNS), output, apply_batch, [SEEN_PATHS, CLASS_COUNTS], spec.describe())
 
@@ -58,18 +58,19 @@ def files_and_verdicts(files: DataFrame, verdict_lines: DataFrame) -> DataFrame:
 
 
 def learn(draft: Draft, batch: DataFrame, spec: TermSpec) -> Pinned:
-    """Apply a batch of :func:`files_and_verdicts`; return the ``doc_id`` of each document that got a file.
+    """Apply a batch of :func:`files_and_verdicts`; return the ``doc_id`` of each document that got terms.
 
     Every document's counts are kept, so a verdict moves them between classes without the text.
     """
-    files = take_new_files(draft, distinct_files(batch.dropna(subset="path").select(*FILE_COLUMNS)))
+    files = distinct_files(batch.dropna(subset="path").select(*FILE_COLUMNS))
+    counts = count_new_files(draft, files, spec, ["doc_id"]).drop("path")
     moves = apply_verdicts(draft, materialize(batch.dropna(subset="line_no").select("line_no", "line")))
     earlier = signed_labels(draft.look_up(DOCUMENT_COUNTS, moves).join(moves.side(), "doc_id"))
     moved = earlier.select("label", "term", (F.col("tf") * F.col("sign")).alias("tf"))
 
-    touched = pin(files.select("doc_id").distinct())
+    touched = pin(counts.select("doc_id").distinct())
     labels = pin(draft.look_up(VERDICTS, touched).select("doc_id", "label"))
-    arrived = draft.append(DOCUMENT_COUNTS, term_frequencies(files, spec))
+    arrived = draft.append(DOCUMENT_COUNTS, DOCUMENT_COUNTS.merge(counts))
     added = arrived.frame.join(labels.side(), "doc_id").select("label", "term", "tf")
 
     changed = draft.append(CLASS_COUNTS, CLASS_COUNTS.merge(added.union(moved)))
