@@ -1,38 +1,40 @@
 """Running NumPy and Arrow code in Spark tasks, a bounded amount of text at a time."""
 
-import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import gramsieve
-from gramsieve.plans.staging import scratch_path
-from gramsieve.sources.hadoop import HadoopPath
 
 SLICE_BYTES = 1024 * 1024
 _ROW_BYTES = 16
 
 Batches = Iterator[pa.RecordBatch]
 
+_shipping = threading.Lock()
+
 
-@lru_cache(maxsize=1)
 def ship_package(spark: SparkSession) -> None:
-    """Send the library to the executors, so that they need not have it installed."""
-    package, archive = Path(gramsieve.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as members:
-        for module in package.rglob("*.py"):
-            members.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_path(spark, package.name)}.zip"
-    HadoopPath(spark, path).create(archive.getvalue())
-    spark.sparkContext.addPyFile(path)
+    """Have Spark serve the library to its executors, as ``--py-files`` would, so that it need not be installed."""
+    package = Path(gramsieve.__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-modules.zip")
+    with _shipping:
+        if archive.exists():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as members:
+            for module in package.rglob("*.py"):
+                members.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        spark.sparkContext.addPyFile(archive.as_uri())
 
 
 def n_tasks(rows: DataFrame) -> int:
