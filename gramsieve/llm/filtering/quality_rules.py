@@ -1,6 +1,6 @@
 """Quality rules: two fixed checks, then gradient-boosted trees over document statistics.
 
-The trees are fitted on a bounded sample of labelled documents. Judging is one pass without a shuffle.
+The trees are fitted on a bounded sample of labelled documents. Applying them is one pass without a shuffle.
 """
 
 from collections.abc import Mapping
@@ -38,7 +38,7 @@ class QualityRules:
     """Keeps a document that passes the base checks and whose ``quality_score`` is at least ``threshold``.
 
     The base checks fail with fewer than ``min_words`` words, as null and empty texts have, or with more than
-    ``max_repeat_percent`` of the words in repeated windows. Each row is judged by its text alone, so null or
+    ``max_repeat_percent`` of the words in repeated windows. Each row is assessed by its text alone, so null or
     repeated ids and repeated rows need no care.
     """
 
@@ -47,7 +47,7 @@ class QualityRules:
     max_repeat_percent: int = 20
     threshold: float = 0.5
 
-    def judge(self, docs: DataFrame) -> DataFrame:
+    def assess(self, docs: DataFrame) -> DataFrame:
         """Add ``COUNTS``, ``base_failed``, ``kept`` and ``quality_score``, replacing columns of those names."""
         verdict = self._verdict(docs)
         return docs.withColumns({name: verdict[name] for name in _VERDICT})
@@ -58,9 +58,9 @@ class QualityRules:
 
     def _verdict(self, docs: DataFrame) -> Column:
         fields = ", ".join(f"{name} {kind}" for name, kind in _VERDICT.items())
-        return from_text(docs.sparkSession, self._judge_texts, fields)
+        return from_text(docs.sparkSession, self._assess_texts, fields)
 
-    def _judge_texts(self, texts: pa.Array) -> pa.Array:
+    def _assess_texts(self, texts: pa.Array) -> pa.Array:
         statistics = measure(texts)
         n_words, n_repeat_words = statistics.counts["n_words"], statistics.counts["n_repeat_words"]
         base_failed = (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)

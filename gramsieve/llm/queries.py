@@ -128,7 +128,7 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's base counts and whether the quality rules keep it."""
     docs = read_texts(spark, data_dir).select("doc_id", "text")
-    return learnt_quality_rules(spark, data_dir).judge(docs).drop("text")
+    return learnt_quality_rules(spark, data_dir).assess(docs).drop("text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,22 +56,22 @@ def test_unseen_junk_goes_and_odd_rows_get_a_verdict_each(spark):
     rows = rows_from([junk(i) if i % 4 == 0 else prose(i) for i in range(240)])
     docs = documents(spark, rows + ODD_ROWS, clashing=True)
     rules = fit_quality_rules(docs, labels(spark, [(i, int(i % 4 > 0)) for i in range(120)] + [(9100, 1), (9000, 0)]))
-    judged = rules.judge(docs).collect()
+    assessed = rules.assess(docs).collect()
 
-    assert len(judged) == len(rows + ODD_ROWS)
-    for row in judged:
+    assert len(assessed) == len(rows + ODD_ROWS)
+    for row in assessed:
         assert tuple(row[name] for name in COUNTS) == plain_counts(row.text)
         assert row.base_failed == fails_base(row.text) and not (row.base_failed and row.kept)
         assert row.doc_id not in range(240) or row.kept == (row.doc_id % 4 > 0)
     kept = rules.keep(docs)
     assert kept.schema == docs.schema
-    assert_rows(kept.select("doc_id", "kept"), [(row.doc_id, "own") for row in judged if row.kept])
+    assert_rows(kept.select("doc_id", "kept"), [(row.doc_id, "own") for row in assessed if row.kept])
 
-    plan = final_plan(rules.judge(frame(spark, DOCUMENTS, rows)))
+    plan = final_plan(rules.assess(frame(spark, DOCUMENTS, rows)))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_without_labels_the_base_checks_decide(spark):
     rules = fit_quality_rules(documents(spark, []), labels(spark, []))
-    assert rules.judge(documents(spark, [])).collect() == []
+    assert rules.assess(documents(spark, [])).collect() == []
     assert_rows(rules.keep(documents(spark, rows_from([junk(1), "short"]))).select("doc_id"), [(0,)])
