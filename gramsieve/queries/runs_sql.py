@@ -55,10 +55,16 @@ FETCH_CORPUS = statement(
     latest=parts.latest_objects("true"),
 )
 
-# DuckDB turns a malformed byte into a question mark, so the real ones pass as a private-use character meanwhile.
-_AS_TEXT = r"""
-    translate(decode(replace(content::VARCHAR, '?', '\xEE\x80\x80')::BLOB, 'replace'),
-              '?' || chr(57344), chr(65533) || '?')"""
+# The well-formed UTF-8 sequences of two to four bytes, in the escaped form that DuckDB gives a blob.
+_TAIL = r"\\x[89AB]."
+_SEQUENCE = (
+    rf"\\x(C[2-9A-F]|D.){_TAIL}|\\x(E0\\x[AB].|ED\\x[89].|E[1-9ABCEF]{_TAIL}){_TAIL}"
+    rf"|\\x(F0\\x[9AB].|F4\\x8.|F[1-3]{_TAIL}){_TAIL}{_TAIL}"
+)
+_AS_TEXT = rf"""
+    decode(array_to_string([
+        if(regexp_full_match(piece, '\\x[89A-F].'), '\xEF\xBF\xBD', piece)
+        FOR piece IN regexp_extract_all(content::VARCHAR, '{_SEQUENCE}|\\x..|[^\\]+')], '')::BLOB)"""
 
 FETCH_AND_CLASSIFY = statement(
     """SELECT name, status, prediction, score

@@ -17,7 +17,7 @@ from gramsieve.functions.text import stem
 from gramsieve.plans.sizing import constant_rows
 from gramsieve.reporting import Reporter
 from gramsieve.sources.files import decode, with_text
-from gramsieve.sources.hadoop import HadoopPath, is_hidden, listed_files, literally, plain_path
+from gramsieve.sources.hadoop import COMPRESSED, HadoopPath, is_hidden, listed_files, literally, plain_path
 
 _WILDCARDS = {"*": "[^/]*", "?": "[^/]"}
 _VISIBLE = "/(?![._])"
@@ -37,19 +37,32 @@ class _Pattern:
 
 
 class FoundFiles:
-    """The files that a source gives, each once. A folder gives its immediate files or, if ``recursive``, its tree."""
+    """The files that a source gives, each once.
 
-    def __init__(self, spark: SparkSession, source: str | Sequence[str], recursive: bool = True):
+    Args:
+        recursive: a folder gives its whole tree, and not only its immediate files.
+        decompress: a file whose extension names a compression is unpacked.
+        skip_unreadable: an unreadable file is left out of the corpus instead of failing the job.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str | Sequence[str],
+        recursive: bool = True,
+        decompress: bool = False,
+        skip_unreadable: bool = False,
+    ):
         if isinstance(source, str):
             source = [source] if "," not in source or HadoopPath(spark, source).exists() else source.split(",")
-        self._spark = spark
+        self._spark, self._decompress, self._skip_unreadable = spark, decompress, skip_unreadable
         self._patterns = [_parse(spark, written, recursive) for written in source]
 
     @cached_property
     def paths(self) -> DataFrame:
         """The ``path`` of every file, empty ones included. None is opened."""
         named = constant_rows(self._spark, [{"path": path} for path in self._named_hidden], "path string")
-        return listed_files(self._binary_scan).where(self._is_given(F.col("path"))).union(named)
+        return listed_files(self._binary_scan).where(self._is_given()).union(named)
 
     def unmatched(self) -> list[str]:
         """The patterns that give no file."""
@@ -59,46 +72,52 @@ class FoundFiles:
         counts = self.paths.agg(*[F.count_if(F.col("path").rlike(pattern.regex)) for pattern in doubtful]).first()
         return [pattern.written for pattern, n_files in zip(doubtful, counts) if not n_files]
 
-    def unreadable(self, decompress: bool = False) -> DataFrame:
-        """The ``path`` of the files that cannot be read. Finding out reads every file, but moves no text."""
-        readable = self.corpus(decompress, skip_unreadable=True).where(F.octet_length("text") >= 0)
-        return self.paths.join(readable, "path", "left_anti")
+    def unreadable(self) -> DataFrame:
+        """The ``path`` of the files that are skipped. Finding out reads every file, but moves no text."""
+        return self.paths.join(self.corpus.where(F.octet_length("text") >= 0), "path", "left_anti")
 
-    def corpus(self, decompress: bool = False, skip_unreadable: bool = False) -> DataFrame:
-        """``path, doc_id, text`` per file. An unreadable one fails the job unless it is to be skipped."""
-        scan = self._scan(decompress, skip_unreadable) if decompress or skip_unreadable else self._binary_scan
-        path = plain_path("_metadata.file_path")
-        scanned = scan.where(self._is_given(path) & ~path.rlike(_LOCAL_WITH_COLON))
-        texts = scanned.select(path.alias("path"), decode("value" if decompress else "content").alias("text"))
-
-        # Spark's readers list the empty files but give no row for them, and cannot open a few names at all.
+    @cached_property
+    def corpus(self) -> DataFrame:
+        """``path, doc_id, text`` per file. A plan that uses no text opens only the files that are to be unpacked."""
         is_odd = F.col("path").rlike(_LOCAL_WITH_COLON) | F.col("path").isin(self._named_hidden)
-        empty = self.paths.where(~is_odd).join(self._binary_scan.select(path.alias("path")), "path", "left_anti")
-        texts = texts.union(empty.withColumn("text", F.lit("")))
-        if not self.paths.where(is_odd).isEmpty():
-            texts = texts.union(with_text(self.paths.where(is_odd), decompress))
+        is_packed = F.col("path").rlike(COMPRESSED) & F.lit(self._decompress)
+        n_odd, n_packed = self.paths.agg(F.count_if(is_odd), F.count_if(is_packed)).first()
+
+        def texts_of(scan: DataFrame, content: str) -> DataFrame:
+            texts = scan.select(plain_path("_metadata.file_path").alias("path"), decode(content).alias("text"))
+            return texts.where(self._is_given() & ~is_odd)
+
+        # Spark's readers list the empty files but give no row for them, and cannot open the odd names at all.
+        filled = texts_of(self._binary_scan, "content")
+        empty = self.paths.where(~is_odd).join(filled, "path", "left_anti").withColumn("text", F.lit(""))
+        texts = filled.where(~is_packed).union(empty)
+        if n_packed:
+            texts = texts.union(texts_of(self._scan("text"), "value").where(is_packed))
+        if n_odd:
+            texts = texts.union(with_text(self.paths.where(is_odd), self._decompress))
         return texts.select("path", stem("path").alias("doc_id"), "text")
 
     @cached_property
     def _binary_scan(self) -> DataFrame:
-        return self._scan(decompress=False, skip_unreadable=False)
+        return self._scan("binaryFile")
 
     @cached_property
     def _named_hidden(self) -> list[str]:
         return sorted({pattern.base for pattern in self._patterns if pattern.is_file and is_hidden(pattern.base)})
 
-    def _scan(self, decompress: bool, skip_unreadable: bool) -> DataFrame:
+    def _scan(self, file_format: str) -> DataFrame:
         bases = {pattern.base for pattern in self._patterns if pattern.exists}.difference(self._named_hidden)
         return self._spark.read.load(
             [literally(base) for base in sorted(bases)],
-            format="text" if decompress else "binaryFile",
+            format=file_format,
             wholetext=True,
             recursiveFileLookup=True,
-            ignoreCorruptFiles=skip_unreadable,
-            ignoreMissingFiles=skip_unreadable,
+            ignoreCorruptFiles=self._skip_unreadable,
+            ignoreMissingFiles=self._skip_unreadable,
         )
 
-    def _is_given(self, path: Column) -> Column:
+    def _is_given(self) -> Column:
+        path = F.col("path")
         files = [pattern.base for pattern in self._patterns if pattern.is_file]
         regexes = [pattern.regex for pattern in self._patterns if not pattern.is_file]
         return path.isin(files) | path.rlike("|".join(regexes)) if regexes else path.isin(files)
@@ -116,15 +135,15 @@ def read_corpus(
     A ``reporter`` is told of patterns that give no file and of unreadable files, which are then left out. Without
     one, such a pattern raises ``FileNotFoundError`` unless it names an empty folder, and such a file fails the job.
     """
-    found = FoundFiles(spark, source, recursive)
+    found = FoundFiles(spark, source, recursive, decompress, skip_unreadable=reporter is not None)
     if reporter is None:
         if absent := [pattern for pattern in found.unmatched() if not HadoopPath(spark, pattern).exists()]:
             raise FileNotFoundError(f"No file matches {', '.join(absent)}")
-        return found.corpus(decompress)
+        return found.corpus
     unmatched = [{"problem": "unmatched", "path": pattern} for pattern in found.unmatched()]
-    unreadable = found.unreadable(decompress).select(F.lit("unreadable"), "path")
+    unreadable = found.unreadable().select(F.lit("unreadable"), "path")
     reporter.report("source_faults", constant_rows(spark, unmatched, "problem string, path string").union(unreadable))
-    return found.corpus(decompress, skip_unreadable=True)
+    return found.corpus
 
 
 def _parse(spark: SparkSession, written: str, recursive: bool) -> _Pattern:

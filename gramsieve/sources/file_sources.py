@@ -56,18 +56,18 @@ class SessionFiles(FileSource):
     found: FoundFiles
 
     def check(self, listed: DataFrame) -> DataFrame:
-        unreadable = self.found.unreadable(decompress=True).withColumn("readable", F.lit(False))
+        unreadable = self.found.unreadable().withColumn("readable", F.lit(False))
         return _with_problems(listed, self.found.paths.join(unreadable, "path", "left").fillna({"readable": True}))
 
     def read(self, listed: Pinned) -> DataFrame:
-        return self.found.corpus(decompress=True, skip_unreadable=True).drop("doc_id").join(listed.side(), "path")
+        return self.found.corpus.drop("doc_id").join(listed.side(), "path")
 
 
 def files_below(spark: SparkSession, folders: Sequence[str]) -> FileSource:
     """The source for qualified folders. Only mounted disks and web addresses need nothing from the session."""
     if all(folder.startswith("file:") or is_web(folder) for folder in folders):
         return LooseFiles()
-    return SessionFiles(FoundFiles(spark, folders))
+    return SessionFiles(FoundFiles(spark, folders, decompress=True, skip_unreadable=True))
 
 
 def _with_problems(listed: DataFrame, present: DataFrame) -> DataFrame:

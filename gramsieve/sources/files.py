@@ -67,7 +67,10 @@ def with_text(paths: DataFrame, decompress: bool = False) -> DataFrame:
 
 
 def put_files(files: DataFrame, folder: str) -> None:
-    """Write each ``content`` under its distinct relative ``path`` in a folder. A file appears whole or not at all."""
+    """Write each ``content`` under its distinct relative ``path`` in a folder; null makes an empty folder.
+
+    A file appears whole or not at all, and takes the place of an earlier one of its name.
+    """
     root = HadoopPath(files.sparkSession, folder)
     root.make_folder()
     refusal = F.raise_error(F.concat(F.lit("Path leaves the output folder or names no file: "), "path"))

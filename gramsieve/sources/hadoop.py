@@ -6,6 +6,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The extensions by which Spark's text reader recognises a file that it must unpack.
+COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
 
 def is_hidden(path: str) -> bool:
     """Whether readers pass over a file or folder of this name."""

@@ -9,13 +9,12 @@ from gramsieve.functions.text import trim
 from gramsieve.plans.numbering import number_runs
 from gramsieve.plans.sizing import pin_summary
 from gramsieve.plans.staging import scratch_path
-from gramsieve.sources.hadoop import HadoopPath, is_hidden, literally, percent_decoded, plain_path
+from gramsieve.sources.hadoop import COMPRESSED, HadoopPath, is_hidden, literally, percent_decoded, plain_path
 from gramsieve.sources.published import publish_files, published_files
 
 LineMapper = Callable[[Column], Column]
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
 def read_lines(spark: SparkSession, path: str, mapper: LineMapper = trim) -> DataFrame:
@@ -73,7 +72,7 @@ def _with_byte_order_marks(lines: DataFrame) -> DataFrame:
     """Spark's reader drops the mark. The lines then fall three bytes short of the file, or two without a last LF."""
     unread = F.max("file_size") - F.sum(F.octet_length("value") + 1)
     files = lines.groupBy("file").agg(unread.alias("unread"), F.min("position").alias("position"))
-    marked = pin_summary(files.where(F.col("unread").isin(2, 3) & ~F.col("file").rlike(_COMPRESSED)))
+    marked = pin_summary(files.where(F.col("unread").isin(2, 3) & ~F.col("file").rlike(COMPRESSED)))
     if not marked.n_rows:
         return lines
     mark = F.when(F.col("unread").isNotNull(), _BYTE_ORDER_MARK)

@@ -52,9 +52,12 @@ class Transport:
         """A whole file, unpacked on request if its extension names a compression."""
         return _request(location, "GET") if is_web(location) else self._open(location, None, decompress)
 
-    def write(self, location: str, content: bytes) -> None:
-        """Make a file appear whole, even if two attempts of a task write it at once."""
+    def write(self, location: str, content: bytes | None) -> None:
+        """Make a file appear whole, even if two attempts of a task write it at once. No content makes a folder."""
         system, path = self.resolve(location)
+        if content is None:
+            system.create_dir(path)
+            return
         draft = path
         if system.type_name not in _ATOMIC_UPLOADS:
             folder = path.rpartition("/")[0]
