@@ -9,13 +9,11 @@ def row_hash(*names: str) -> Column:
     return F.xxhash64(*names, *[F.col(name).isNull() for name in names]).alias("row_hash")
 
 
-def join_decisions(docs: DataFrame, content: Column, decisions: DataFrame, once: bool = False) -> DataFrame:
-    """Each decision with every row of ``docs`` it was made for, or with ``once`` just one, as the struct ``row``.
+def join_decisions(docs: DataFrame, content: Column, decisions: DataFrame) -> DataFrame:
+    """Each decision with every row of ``docs`` it was made for, as the struct ``row``.
 
     Decisions are unique by ``doc_id`` and ``row_hash``, which ``content`` computes from ``docs``.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), content.alias("own_hash"))
-    if once:
-        rows = rows.dropDuplicates(["own_id", "own_hash"])
     same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("row_hash"))
     return rows.join(decisions, same).drop("own_id", "own_hash")

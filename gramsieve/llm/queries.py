@@ -89,8 +89,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's loss under a bigram model of those labelled good, less its loss under one of all documents."""
-    good = training_labels(spark, data_dir, "quality").where(F.col("label") == 1).distinct()
-    docs = read_texts(spark, data_dir).select("doc_id", "text").join(pin(good).side(), "doc_id", "left")
+    good = pin(training_labels(spark, data_dir, "quality").where(F.col("label") == 1).distinct())
+    docs = read_texts(spark, data_dir).select("doc_id", "text").join(good.side(), "doc_id", "left")
+    # The texts are read several times, so a join that has to shuffle them is done only once.
+    docs = docs if good.is_small else stage_table(docs, "labelled")
     return cross_entropy_difference(docs, F.col("label").isNotNull())
 
 

@@ -66,7 +66,7 @@ class SimHash:
         kept = join_decisions(docs, content, survivors.where(F.col("count") == 1))
         repeated = survivors.where(F.col("count") > 1)
         if not repeated.isEmpty():
-            kept = kept.union(join_decisions(docs, content, repeated, once=True))
+            kept = kept.union(join_decisions(docs, content, repeated).dropDuplicates(["doc_id", "row_hash"]))
         return kept.select("row.*")
 
     def _rooted(self, fingerprinted: DataFrame) -> DataFrame:
