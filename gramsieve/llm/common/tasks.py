@@ -129,6 +129,12 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets.buffers()[1], pa.py_buffer(values)])
 
 
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings or binary values laid end to end, and their offsets."""
+    joined = pc.binary_join(list_array(values.cast(pa.binary()), [0, len(values)]), b"")[0].as_py()
+    return np.frombuffer(joined, np.uint8), offsets_of(pc.binary_length(values).to_numpy())
+
+
 def matrix_of(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of one length as the rows of a matrix of doubles."""
     return np.asarray(pc.list_flatten(lists), np.float64).reshape(len(lists), width)

@@ -1,5 +1,6 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, chain
@@ -11,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gramsieve.llm.common.tasks import list_array, offsets_of
+from gramsieve.llm.common.tasks import binary_array, bytes_of, list_array, offsets_of
 from gramsieve.llm.common.words import Words
 from gramsieve.sources.hadoop import HadoopPath
 
@@ -21,7 +22,9 @@ ENCODING_SLICE_BYTES = 4 * 1024 * 1024
 
 _MAX_REMEMBERED_BYTES = 24 * 1024 * 1024
 _WORDS_PER_CALL = 256
-_PROBE = "It's 12 o'clock,  isn't\tit?\r\n\nNaïve ́ ΟΔΟΣ 漢字 a\x0bb\x0cc ... 's"
+_DETACHED = ".,;:!?#$%&*"
+_IS_LETTER, _IS_DETACHED = (np.isin(range(256), list(signs.encode())) for signs in (string.ascii_letters, _DETACHED))
+_PROBE = "It's 12 o'clock,  isn't\tit?\r\n\nNaïve \N{COMBINING ACUTE ACCENT} ΟΔΟΣ 漢字 a\x0bb\x0cc wait... 's"
 
 
 @dataclass(frozen=True)
@@ -49,24 +52,31 @@ class TokenEncoder:
 
 
 class _RememberingTokenizer:
-    """Looks up the words it has met before, if the tokenizer encodes a word alike wherever it stands."""
+    """Looks up the words it has met before, which is several times faster than encoding them.
+
+    That takes a tokenizer which never joins across white space, or from a letter to punctuation. A probe finds out,
+    and any other tokenizer is given the whole texts.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added])
-        self._word_by_word = self._ids(probe) == list(chain.from_iterable(map(self._ids, probe.split())))
         self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))})
         self._uses = np.zeros(0, np.int32)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *[f"word{sign} a{sign}b" for sign in _DETACHED]])
+        self._word_by_word = self._ids(probe) == self._encode_by_word(pa.array([probe]))[0].tolist()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._word_by_word:
-            lists = pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32()))
-            return lists.values.to_numpy(), lists.offsets.to_numpy()
-        words = Words.of(texts)
-        lists = self._look_up(words.vocabulary.cast(pa.string())).take(words.codes)
+        if self._word_by_word:
+            return self._encode_by_word(texts)
+        lists = pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32()))
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(_detach_punctuation(texts))
+        lists = self._look_up(words.vocabulary).take(words.codes)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[words.offsets]
 
     def _ids(self, text: str) -> list[int]:
@@ -96,6 +106,14 @@ class _RememberingTokenizer:
         return pa.record_batch({"word": words, "ids": id_lists})
 
 
+def _detach_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and punctuation, so that a word is the same word at the end of a sentence."""
+    data, offsets = bytes_of(texts)
+    marks = np.flatnonzero(_IS_DETACHED.take(data))
+    gaps = marks[_IS_LETTER[data[marks - 1]]]
+    return binary_array(np.insert(data, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets)).view(pa.string())
+
+
 @lru_cache(maxsize=1)
 def _worker_tokenizer(definition: str) -> _RememberingTokenizer:
     return _RememberingTokenizer(definition)

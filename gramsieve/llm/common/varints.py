@@ -5,9 +5,8 @@ All lists of a batch are coded in one pass, so short lists cost no more per numb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from gramsieve.llm.common.tasks import binary_array, list_array, offsets_of
+from gramsieve.llm.common.tasks import binary_array, bytes_of, offsets_of
 
 _MORE = 0x80
 
@@ -29,15 +28,14 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 
 def unpack(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets that :func:`pack` was given."""
-    joined = pc.binary_join(list_array(lists.cast(pa.binary()), [0, len(lists)]), b"")[0].as_py()
-    data = np.frombuffer(joined, np.uint8)
+    data, byte_offsets = bytes_of(lists)
     ends = np.flatnonzero(data < _MORE)
     values, widths = data[ends].astype(np.int64), np.diff(ends, prepend=-1)
     longer = np.arange(len(ends))
     for back in range(1, widths.max(initial=0)):
         longer = longer[widths[longer] > back]
         values[longer] = values[longer] << 7 | data[ends[longer] - back] - _MORE
-    return values, np.searchsorted(ends, offsets_of(pc.binary_length(lists).to_numpy()))
+    return values, np.searchsorted(ends, byte_offsets)
 
 
 def pack_ascending(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:

@@ -16,7 +16,7 @@ from gramsieve.llm.common.words import split_words
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, labels, plain_tokenizer, rows_from, token_ids, words_of
 
-TEXTS = st.lists(st.text("aB1' .s\t\n\r\x0b\x1c\x85\xa0́Σİ漢<|>", max_size=30), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("aB1' .;#s\t\n\r\x0b\x1c\x85\xa0́Σİ漢<|>", max_size=30), min_size=1, max_size=6)
 quick = settings(max_examples=60, deadline=None, database=None)
 
 
