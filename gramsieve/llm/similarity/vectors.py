@@ -64,7 +64,7 @@ class Block:
         return self[order[places - np.maximum.accumulate(places * differs) < n_copies]]
 
     def _nearest(self, queries: "Block", k: int) -> pa.RecordBatch:
-        # A matrix product is fast but rounds, so it only shortlists: all that could be among the nearest.
+        # A matrix product is fast but inexact, so it only shortlists: all that could be among the nearest.
         norms = np.square(queries.matrix).sum(axis=1)[:, None] + np.square(self.matrix).sum(axis=1)
         rough, error = norms - 2 * queries.matrix @ self.matrix.T, norms * (1e-15 * (self.matrix.shape[1] + 4))
         own = queries.ids[:, None] == self.ids
