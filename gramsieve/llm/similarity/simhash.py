@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gramsieve.llm.common.rows import join_decisions, row_hash
-from gramsieve.llm.common.tasks import from_text, list_array, offsets_of, ranges
+from gramsieve.llm.common.tasks import from_text, list_array, n_tasks, offsets_of, ranges
 from gramsieve.llm.common.words import split_words
 from gramsieve.llm.similarity.components import component_roots
 from gramsieve.llm.similarity.covering import BITS, MAX_BUCKET, spanning_links
@@ -72,7 +72,8 @@ class SimHash:
     def _rooted(self, fingerprinted: DataFrame) -> DataFrame:
         """Add ``root``, the smallest fingerprint of the row's group."""
         rows = stage_table(fingerprinted, "fingerprints")
-        links = spanning_links(rows.select("fingerprint").distinct(), self.max_distance, self.max_bucket)
+        distinct = rows.select("fingerprint").distinct().repartition(n_tasks(rows))
+        links = spanning_links(distinct, self.max_distance, self.max_bucket)
         roots = component_roots(links).withColumnRenamed("node", "fingerprint")
         return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
