@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramsieve.functions.filters import AllTokens, TokenFilter
-from gramsieve.functions.text import check_order, ngram_count, ngrams, token_windows, window_term
+from gramsieve.functions.text import check_order, ngrams, token_windows, window_term
 from gramsieve.plans.sizing import constant_rows
 
 BYTE_VALUES = 256
