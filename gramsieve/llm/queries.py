@@ -24,7 +24,7 @@ from gramsieve.llm.formats.token_store import read_token_store, write_token_stor
 from gramsieve.llm.similarity.neighbours import build_index
 from gramsieve.llm.similarity.simhash import SimHash
 from gramsieve.plans.sizing import pin
-from gramsieve.plans.staging import scratch_path
+from gramsieve.plans.staging import scratch_path, stage_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 4096

@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 
 from gramsieve.llm import queries
-from tests.helpers import rows_of
+from tests.helpers import assert_rows, rows_of
+from tests.llm.corpora import NO_BROADCASTS
 from tests.llm.test_neighbours import brute_force
 
 
@@ -38,6 +39,13 @@ def test_language_model_scores(held_out):
     assert by_quality[1] < by_quality[0]
 
 
+def test_language_model_scores_are_the_same_when_the_target_is_too_large_to_broadcast(spark, data_root, configure):
+    data_dir = str(data_root / "sf0.001")
+    expected = rows_of(queries.language_model_scores(spark, data_dir))
+    configure(NO_BROADCASTS)
+    assert_rows(queries.language_model_scores(spark, data_dir), expected)
+
+
 def test_nearest_neighbours(spark, data_root):
     table = pd.read_parquet(data_root / "sf0.1" / "embeddings.parquet")
     truth = list(brute_force(dict(zip(table.vec_id, table.embedding)), table.vec_id[table.vec_id % 100 == 0], 10))
