@@ -3,6 +3,7 @@
 A source's *rate* is its target divided by its size. Each of its documents is taken as often as the whole part of
 the rate says, and once more with the fractional part as its probability. The cube method draws those extra copies
 so that both their words and their number match what is expected, where independent draws would miss both.
+Repeated rows pool their expected copies first, so that however many they are, only one copy is left to chance.
 
 A source of any size is cut into blocks by hash. Each block settles all but a few of its documents, those of many
 blocks form a block of the next level, and the source's last block lands.
@@ -22,7 +23,7 @@ from gramsieve.llm.common.rows import join_decisions, row_hash
 from gramsieve.llm.common.tasks import from_text, ship_package
 from gramsieve.llm.common.words import split_words
 from gramsieve.plans.numbering import number_rows
-from gramsieve.plans.sizing import constant_rows, pin_summary
+from gramsieve.plans.sizing import constant_rows, pin, pin_summary
 from gramsieve.plans.staging import stage_table
 
 BLOCK_UNITS = 4096
@@ -35,7 +36,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 class Mix:
     """How often each document is taken.
 
-    Rows that agree in ``doc_id``, ``source`` and ``text`` all count towards their source and are drawn together.
+    Rows that agree in ``doc_id``, ``source`` and ``text`` all count towards their source. They have one decision,
+    whose ``copies`` its ``n_rows`` share as evenly as they can.
     """
 
     measured: DataFrame
@@ -43,15 +45,15 @@ class Mix:
 
     def report(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken, source, copies`` for every row; sizes are in words."""
-        return join_decisions(self.measured, F.col("row_hash"), self.decisions).selectExpr(
+        return _share_copies(self.measured, F.col("row_hash"), self.decisions).selectExpr(
             "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows that the mix was planned for, with their own columns, each as often as it is taken."""
-        taken = self.decisions.where(F.col("copies") > 0).select("doc_id", "row_hash", "copies")
-        rows = join_decisions(docs, _content(), taken)
-        return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        taken = self.decisions.where(F.col("copies") > 0).select("doc_id", "row_hash", "n_rows", "copies")
+        rows = _share_copies(docs, _content(), taken)
+        return rows.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("row.*")
 
 
 def plan_mix(
@@ -81,24 +83,40 @@ def plan_mix(
     target = _target(sources.frame, share, max_repeats)
     # A rate that is whole but for rounding errors must leave nothing to draw.
     rate = F.zeroifnull(F.rint(F.try_divide("target", "source_size") * 2**30) / 2**30)
+    expected = rate * F.col("n_rows")
     units = (
         measured.groupBy(*measured.columns)
         .agg(F.count("*").alias("n_rows"))
         .join(sources.side().withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
         .withColumns({"target": target, "n_blocks": F.ceil(F.col("n_docs") / block_units)})
-        .withColumns({"sure": F.floor(rate), "chance": rate - F.floor(rate)})
+        .withColumns({"sure": F.floor(expected), "chance": expected - F.floor(expected)})
         .drop("named", "n_docs", "weight")
     )
     most_docs = sources.frame.agg(F.max("n_docs")).first()[0] or 0
     drawn = _draw(units, -(-most_docs // block_units), block_units // _CARRIED_UNITS, seed)
-    copies = (F.col("sure") + F.col("chance")).cast("int").alias("copies")
-    return Mix(measured, drawn.select("doc_id", "row_hash", "source", "size", "source_size", "target", copies))
+    copies = F.col("sure") + F.col("chance").cast("bigint")
+    return Mix(measured, drawn.withColumn("copies", copies).drop("sure", "chance", "n_blocks"))
 
 
 def _content() -> Column:
     return row_hash("doc_id", "source", "text")
 
 
+def _share_copies(rows: DataFrame, content: Column, decisions: DataFrame) -> DataFrame:
+    """:func:`join_decisions` with each row's own ``copies``. Only rows that cannot all get the same are numbered."""
+    each, spare = F.expr("int(copies DIV n_rows)"), F.col("copies") % F.col("n_rows")
+    shared = join_decisions(rows, content, decisions.where(spare == 0)).withColumn("copies", each)
+    uneven = decisions.where(spare > 0)
+    if uneven.isEmpty():
+        return shared
+    # The partition breaks ties between equal rows, so that many of them do not end up in one range.
+    order = F.struct(F.xxhash64(F.col("row").cast("string")).alias("whole"), F.spark_partition_id().alias("origin"))
+    repeated = join_decisions(rows, content, pin(uneven).side())
+    keyed = repeated.withColumns({"unit": F.struct("doc_id", "row_hash"), "order": order})
+    dealt = number_rows(keyed, ["unit"], "order").withColumn("copies", each + (F.col("position") <= spare).cast("int"))
+    return shared.unionByName(dealt.select(shared.columns))
+
+
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or not all(0 <= weight < np.inf for weight in values):
@@ -143,9 +161,9 @@ def _draw(units: DataFrame, most_blocks: int, fan_in: int, seed: int) -> DataFra
 
 def _block_flight(seed: int, level: int):
     def fly_block(block: pa.Table) -> pa.Table:
-        words, documents, hashes = (block[name].to_numpy() for name in ("size", "n_rows", "row_hash"))
-        order = np.lexsort((hashes, -words * documents))
-        amounts = np.column_stack([words * documents, documents])[order].astype(np.float64)
+        words, hashes = block["size"].to_numpy(), block["row_hash"].to_numpy()
+        order = np.lexsort((hashes, -words))
+        amounts = np.column_stack([words[order], np.ones(len(order))])
         chances = block["chance"].to_numpy()[order]
         random = np.random.default_rng([seed, level, int(hashes.view(np.uint64).min())])
         cube.fly(chances, amounts, _CARRIED_UNITS, random)

@@ -91,6 +91,23 @@ def test_odd_rows_are_repeated_as_the_report_says(spark):
     assert_rows(mixed.select("doc_id", "source"), expected)
 
 
+def test_a_source_that_is_mostly_one_repeated_row_meets_its_target(spark, configure):
+    rows = [(None, "w " * 10, f"lang{i % 7}", "repeats", 1) for i in range(300)]
+    rows += [(1, "w " * 4, "en", "repeats", 1), *[(2, "w " * 6, "en", "other", 1)] * 100]
+    docs = documents(spark, rows).selectExpr("*", "map(1, lang) AS unit", "1 AS order", "2 AS position")
+    mix = plan_mix(docs, {"repeats": 5, "other": 2})
+    report = mix.report().toPandas()
+    assert len(report) == len(rows)
+    for _, source in report.groupby("source"):
+        assert source.taken.sum() == pytest.approx(source.target.max(), abs=5)
+        assert source.copies.max() - source.copies.min() == 1
+    mixed = mix.apply(docs).select("doc_id", "source", "lang").collect()
+    assert Counter(row.source for row in mixed) == report.groupby("source").copies.sum().to_dict()
+
+    configure(NO_BROADCASTS)
+    assert_rows(mix.apply(docs.repartition(5)).select("doc_id", "source", "lang"), mixed)
+
+
 def test_a_single_source_is_taken_exactly_once(spark):
     docs = documents(spark, [(i, "w " * size, "en", "only", 1) for i, size in enumerate([0, 1, 0, 0])])
     assert_rows(plan_mix(docs, [49]).report().select("copies"), [(1,)] * 4)
