@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramsieve.operators.manifests import named_lines
-from gramsieve.plans.sizing import Pinned, pin, thin_out
+from gramsieve.plans.sieve import thin_out
+from gramsieve.plans.sizing import Pinned, pin
 from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
 from gramsieve.sources.corpus_store import inventory, inventory_changes, store_latest, stored_times

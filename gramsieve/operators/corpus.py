@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gramsieve.functions.text import has_tokens, stem
 from gramsieve.plans.copies import drop_copies, merge_copies
+from gramsieve.plans.sieve import thin_out
 from gramsieve.plans.sizing import Pinned, pin, spark_broadcasts
 from gramsieve.reporting import Reporter
 
@@ -32,23 +33,25 @@ def annotate_paths(files: DataFrame, notes: DataFrame) -> DataFrame:
     return merge_copies(files.unionByName(notes, allowMissingColumns=True), ["path"])
 
 
-def annotate_documents(files: DataFrame, notes: DataFrame) -> DataFrame:
+def annotate_documents(files: DataFrame, notes: DataFrame, keep_others: bool = True) -> DataFrame:
     """The corpus with the columns of ``notes``, a table keyed by ``doc_id``; null where it has no row.
 
     Notes that can be broadcast come to the text. Larger ones are joined to the paths alone and then meet
-    the text by path, so that a hot document is spread over all tasks.
+    the text by path, so that a hot document is spread over all tasks. Without ``keep_others``, files that have
+    no note may be dropped ahead of that shuffle.
     """
     if not spark_broadcasts(notes):
         measured = pin(notes)
         notes = measured.side()
         if not measured.is_small:
-            return annotate_paths(files, files.select("path", "doc_id").join(notes, "doc_id"))
+            moved = files if keep_others else thin_out(files, measured, "doc_id")
+            return annotate_paths(moved, files.select("path", "doc_id").join(notes, "doc_id"))
     return distinct_files(files).join(notes, "doc_id", "left")
 
 
 def labelled_corpus(files: DataFrame, labels: DataFrame) -> DataFrame:
     """The part of the corpus that has a label, with the columns of ``labels``."""
-    return annotate_documents(files, labels).where(F.col("label").isNotNull())
+    return annotate_documents(files, labels, keep_others=False).where(F.col("label").isNotNull())
 
 
 def unlabelled_corpus(files: DataFrame, labels: DataFrame) -> DataFrame:
@@ -61,7 +64,8 @@ def select_paths(files: DataFrame, wanted: Pinned) -> DataFrame:
     if wanted.is_small:
         return distinct_files(files).select("path", "text").join(wanted.side(), "path")
     marked = wanted.frame.withColumn("wanted", F.lit(True))
-    return annotate_paths(files.select("path", "text"), marked).where("wanted").drop("wanted")
+    likely = thin_out(files.select("path", "text"), wanted, "path")
+    return annotate_paths(likely, marked).where("wanted").drop("wanted")
 
 
 def report_unlabelled(files: DataFrame, labels: DataFrame, reporter: Reporter) -> None:

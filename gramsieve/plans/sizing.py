@@ -66,9 +66,14 @@ def pin_summary(frame: DataFrame) -> Pinned:
     return Pinned(constant, head.num_rows, head.nbytes + ROW_OVERHEAD_BYTES * head.num_rows)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that ``spark.gramsieve.maxBroadcastBytes`` allows."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: float) -> bool:
-    """Whether a table of this size is within ``spark.gramsieve.maxBroadcastBytes``."""
-    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """Whether a table of this size may be broadcast."""
+    return n_bytes <= broadcast_limit(spark)
 
 
 def spark_broadcasts(table: DataFrame) -> bool:
@@ -99,11 +104,6 @@ def rows_with_keys(rows: DataFrame, wanted: Pinned, key: str) -> DataFrame:
     return rows.where(F.col(key).isin([row[key] for row in wanted.frame.select(key).collect()]))
 
 
-def thin_out(rows: DataFrame, wanted: Pinned, key: str) -> DataFrame:
-    """Drop unwanted keys ahead of a later join if that takes no shuffle; otherwise leave it to the join."""
-    return rows.join(wanted.side(), key, "left_semi") if wanted.is_small else rows
-
-
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core work when a scan has too few splits; a large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

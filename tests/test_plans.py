@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from gramsieve import ModelConfig, PythonPredicate, TermSpec, load_model, save_model, train
 from gramsieve.model.inspection import explain
 from gramsieve.model.validation import cross_validate
-from gramsieve.operators.corpus import annotate_documents, distinct_files, key_files
+from gramsieve.operators.corpus import annotate_documents, distinct_files, key_files, labelled_corpus, select_paths
 from gramsieve.operators.line_terms import line_term_frequencies
 from gramsieve.operators.terms import occurrences, term_frequencies
 from gramsieve.operators.weighting import tfidf, with_totals
 from gramsieve.plans import sizing
 from gramsieve.plans.numbering import number_rows
+from gramsieve.plans.sieve import sift
 from gramsieve.plans.sizing import BROADCAST_SETTING, pin, pin_summary
 from gramsieve.plans.staging import CHECKPOINT_SETTING, materialize, scratch_path, shared_folder
 from gramsieve.queries import counting, prediction, runs, training
@@ -99,6 +100,32 @@ def test_copies_that_are_too_many_to_broadcast_collapse_before_the_shuffle(as_if
     assert re.search(r"Exchange hashpartitioning\(path.*\n.*partial_first\(text", plan)
 
 
+@pytest.mark.parametrize("limit, most_strays", [(100_000, 70), (2_500, 1_200), (1_000, N_FILES), (-1, N_FILES)])
+def test_a_sieve_of_any_size_misses_no_key_and_loses_no_row(spark, configure, limit, most_strays):
+    configure({BROADCAST_SETTING: str(limit)})
+    rows = spark.range(N_FILES).selectExpr("nullif(id, 0) AS key", "'own' AS sieve_block")
+    wanted = pin(spark.range(0, N_FILES, 3).selectExpr("int(nullif(id, 0)) AS key"))
+    likely, others = (part.collect() for part in sift(rows, wanted, "key"))
+    assert {row.key for row in likely} >= {None, *range(3, N_FILES, 3)}
+    assert len(likely) <= wanted.n_rows + most_strays
+    assert_rows(likely + others, rows)
+
+
+def test_a_sieve_without_keys_lets_nothing_through(spark):
+    likely, others = sift(spark.range(5), pin(spark.range(5).where("id > 9")), "id")
+    assert (likely.count(), others.count()) == (0, 5)
+
+
+def test_lists_that_are_too_long_to_broadcast_move_little_text_but_their_own(configure, hot_files, labels):
+    configure({BROADCAST_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    listed = hot_files.where("doc_id LIKE '%7'").select("path", "doc_id", "text")
+    by_manifest = select_paths(hot_files, pin(listed.drop("text")))
+    for corpus in (by_manifest, labelled_corpus(hot_files, labels.where("doc_id LIKE '%7'"))):
+        # The list's own rows travel in the same shuffle as the files.
+        assert 0 < shuffled_rows(corpus, "text") < 2.2 * listed.count()
+        assert_rows(corpus.select(listed.columns), listed)
+
+
 @pytest.mark.parametrize(
     "query, payload, n_scans",
     [
