@@ -3,12 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gramsieve.plans.sieve import sift
+from gramsieve.plans.sizing import Pinned
+from gramsieve.plans.staging import stage_table
+
 
 def row_hash(*names: str) -> Column:
     """Together with ``doc_id``, tells apart rows that differ in the named columns, even if ids are null or shared."""
     return F.xxhash64(*names, *[F.col(name).isNull() for name in names]).alias("row_hash")
 
 
+def with_notes(docs: DataFrame, notes: Pinned) -> DataFrame:
+    """A left join on ``doc_id`` whose result is cheap to read several times.
+
+    If the notes are too many to broadcast, the documents that may have one are joined once and stored. All others
+    stay where they lie.
+    """
+    if notes.is_small:
+        return docs.join(notes.side(), "doc_id", "left")
+    likely, others = sift(docs, notes, "doc_id")
+    noted = stage_table(likely.join(notes.side(), "doc_id", "left"), "noted")
+    return noted.unionByName(others, allowMissingColumns=True)
+
+
 def join_decisions(docs: DataFrame, content: Column, decisions: DataFrame) -> DataFrame:
     """Each decision with every row of ``docs`` it was made for, as the struct ``row``.
 

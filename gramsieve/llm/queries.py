@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gramsieve.llm.assembly.mixing import plan_mix
 from gramsieve.llm.assembly.packing import cut_pieces, pack
+from gramsieve.llm.common.rows import with_notes
 from gramsieve.llm.common.tokenizer import ID_TYPE, TokenEncoder
 from gramsieve.llm.filtering.co_training import co_train
 from gramsieve.llm.filtering.cross_entropy import cross_entropy_difference
@@ -24,7 +25,7 @@ from gramsieve.llm.formats.token_store import read_token_store, write_token_stor
 from gramsieve.llm.similarity.neighbours import build_index
 from gramsieve.llm.similarity.simhash import SimHash
 from gramsieve.plans.sizing import pin
-from gramsieve.plans.staging import scratch_path, stage_table
+from gramsieve.plans.staging import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 4096
@@ -90,9 +91,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's loss under a bigram model of those labelled good, less its loss under one of all documents."""
     good = pin(training_labels(spark, data_dir, "quality").where(F.col("label") == 1).distinct())
-    docs = read_texts(spark, data_dir).select("doc_id", "text").join(good.side(), "doc_id", "left")
-    # The texts are read several times, so a join that has to shuffle them is done only once.
-    docs = docs if good.is_small else stage_table(docs, "labelled")
+    docs = with_notes(read_texts(spark, data_dir).select("doc_id", "text"), good)
     return cross_entropy_difference(docs, F.col("label").isNotNull())
 
 

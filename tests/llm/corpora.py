@@ -11,6 +11,8 @@ from tests.helpers import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.gramsieve.maxBroadcastBytes": "-1"}
+# Room for a sieve of a few thousand keys, but not for a table of more than twenty.
+ONLY_SIEVES = NO_BROADCASTS | {"spark.gramsieve.maxBroadcastBytes": "1500"}
 # Names that the operators use for their own columns.
 CLASHING = ("label", "score", "kept", "size", "length", "offset", "count", "row", "root", "target", "block", "origin")
 

@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 
 from gramsieve.llm import queries
+from gramsieve.plans.sizing import pin
 from tests.helpers import assert_rows, rows_of
-from tests.llm.corpora import NO_BROADCASTS
+from tests.llm.corpora import NO_BROADCASTS, ONLY_SIEVES
 from tests.llm.test_neighbours import brute_force
 
 
@@ -42,8 +43,10 @@ def test_language_model_scores(held_out):
 def test_language_model_scores_are_the_same_when_the_target_is_too_large_to_broadcast(spark, data_root, configure):
     data_dir = str(data_root / "sf0.001")
     expected = rows_of(queries.language_model_scores(spark, data_dir))
-    configure(NO_BROADCASTS)
-    assert_rows(queries.language_model_scores(spark, data_dir), expected)
+    for settings in (ONLY_SIEVES, NO_BROADCASTS):
+        configure(settings)
+        assert not pin(queries.training_labels(spark, data_dir, "quality").where("label = 1")).is_small
+        assert_rows(queries.language_model_scores(spark, data_dir), expected)
 
 
 def test_nearest_neighbours(spark, data_root):
