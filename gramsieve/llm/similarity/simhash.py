@@ -18,6 +18,8 @@ from gramsieve.llm.common.tasks import from_text, list_array, n_tasks, offsets_o
 from gramsieve.llm.common.words import split_words
 from gramsieve.llm.similarity.components import component_roots
 from gramsieve.llm.similarity.covering import BITS, MAX_BUCKET, spanning_links
+from gramsieve.plans.sieve import sift
+from gramsieve.plans.sizing import pin
 from gramsieve.plans.staging import stage_table
 
 
@@ -56,18 +58,24 @@ class SimHash:
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Exactly one row of each group, with its own columns: one with the smallest ``doc_id``, null last."""
+        """Exactly one row of each group, with its own columns: one with the smallest ``doc_id``, null last.
+
+        Most ids lose no row, and a sieve lets their texts pass where they lie. Only the others meet the survivors.
+        """
         content = row_hash("doc_id", "text")
         rows = self._rooted(docs.select("doc_id", content, self._fingerprint(docs)))
         ranked = F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash", "count")
         firsts = rows.groupBy("root", "doc_id", "row_hash").count().groupBy("root").agg(F.min(ranked).alias("first"))
         survivors = stage_table(firsts.select("first.doc_id", "first.row_hash", "first.count"), "survivors")
 
-        kept = join_decisions(docs, content, survivors.where(F.col("count") == 1))
-        repeated = survivors.where(F.col("count") > 1)
+        single = survivors.where(F.col("count") == 1).drop("count")
+        losing = pin(rows.select(single.columns).distinct().subtract(single).select("doc_id"))
+        contested, safe = sift(docs, losing, "doc_id")
+        kept = join_decisions(contested, content, pin(sift(single, losing, "doc_id")[0]).side())
+        repeated = survivors.where(F.col("count") > 1).drop("count")
         if not repeated.isEmpty():
-            kept = kept.union(join_decisions(docs, content, repeated).dropDuplicates(["doc_id", "row_hash"]))
-        return kept.select("row.*")
+            kept = kept.union(join_decisions(contested, content, repeated).dropDuplicates(["doc_id", "row_hash"]))
+        return safe.union(kept.select("row.*"))
 
     def _rooted(self, fingerprinted: DataFrame) -> DataFrame:
         """Add ``root``, the smallest fingerprint of the row's group."""

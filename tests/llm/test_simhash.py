@@ -10,8 +10,8 @@ import xxhash
 from gramsieve.llm.similarity.components import component_roots
 from gramsieve.llm.similarity.covering import covering_masks, spanning_links
 from gramsieve.llm.similarity.simhash import SimHash
-from tests.helpers import assert_rows, frame, rows_of
-from tests.llm.corpora import NO_BROADCASTS, ODD_ROWS, documents, prose, rows_from
+from tests.helpers import assert_rows, frame, rows_of, shuffled_rows
+from tests.llm.corpora import NO_BROADCASTS, ODD_ROWS, ONLY_SIEVES, documents, prose, rows_from
 
 
 def plain_fingerprint(text):
@@ -85,8 +85,9 @@ def test_groups_equal_the_plain_version(spark, planted):
     assert_rows([(doc_id, value % 2**64, *rest) for doc_id, value, *rest in found], expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, configure, planted):
-    configure(NO_BROADCASTS)
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["sieved", "shuffled"])
+def test_exactly_one_row_of_each_group_stays(spark, configure, planted, settings):
+    configure(settings)
     rows, _, first_ids, _, roots = planted
     docs = documents(spark, rows, clashing=True)
     kept = SimHash().deduplicate(docs)
@@ -94,5 +95,14 @@ def test_exactly_one_row_of_each_group_stays(spark, configure, planted):
     assert_rows(kept.select("doc_id", "root"), [(first, "own") for first in dict(zip(roots, first_ids)).values()])
 
 
+def test_no_text_is_shuffled_although_the_survivors_are_too_many_to_broadcast(spark, configure):
+    configure(ONLY_SIEVES)
+    docs = spark.range(1_200).selectExpr("id AS doc_id", "md5(string(id % 800)) AS text")
+    kept = SimHash().deduplicate(docs)
+    assert shuffled_rows(kept, "row") == 0
+    assert_rows(kept, docs.where("doc_id < 800"))
+
+
 def test_no_documents(spark):
     assert SimHash().groups(documents(spark, [])).collect() == []
+    assert SimHash().deduplicate(documents(spark, [])).collect() == []
