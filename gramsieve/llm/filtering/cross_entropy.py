@@ -22,18 +22,20 @@ from pyspark.sql import functions as F
 
 from gramsieve.llm.common.tasks import list_array, map_texts, n_tasks, owners_of, ranges
 from gramsieve.llm.common.varints import pack, unpack
-from gramsieve.llm.common.words import Words, split_words
+from gramsieve.llm.common.words import Words
 from gramsieve.llm.filtering.ngram_counts import CORPORA, PART, KeySpace, corpus_totals
+from gramsieve.llm.filtering.vocabulary import Vocabulary
 from gramsieve.plans.staging import stage_table
 
 BLOCK_BYTES = 3 * 1024 * 1024
 
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _BLOCKS_PER_SHARD = 3
+# A block's codes are the symbols up to the last common word, and from there on stand for its ``other_words``.
 _BLOCK = (
-    "docs array<struct<doc_id bigint, target boolean, background boolean, symbols binary>>, "
-    f"parts array<struct<{PART}>>, n_target bigint, n_background bigint"
+    "docs array<struct<doc_id bigint, target boolean, background boolean, codes binary>>, other_words array<string>"
 )
+_COUNTED = f"block bigint, other_symbols binary, parts array<struct<{PART}>>, n_target bigint, n_background bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -42,7 +44,7 @@ def cross_entropy_difference(
     target: DataFrame | Column,
     order: int = 2,
     prior_weight: float = 500.0,
-    min_word_share: float = 1e-6,
+    common_share: float = 1e-6,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``doc_id, n_tokens, target_loss, background_loss, score`` for every row; a lower score is nearer the target.
@@ -52,52 +54,58 @@ def cross_entropy_difference(
     nats per token, and ``score`` is their difference. Repeated rows all count, null ids are passed on, and with an
     empty target every score is zero. ``block_bytes`` bounds the text handled at once and does not change the result.
 
-    The shared vocabulary is the words that the target has at least twice and that make up ``min_word_share`` of
-    it, so there cannot be more than the inverse of that share. All other words count as one unknown word.
+    The shared vocabulary is all words that the target has at least twice; the others count as one unknown word.
+    Those that make up ``common_share`` of the target are broadcast, and the rest are joined to each block's distinct
+    words, so the share does not change the result either. An n-gram must fit 63 bits, which allows three billion
+    words at order 2 and two million at order 3; more raise a ``ValueError``.
     """
-    if prior_weight <= 0 or min_word_share <= 0:
-        raise ValueError("prior_weight and min_word_share must be above 0")
+    if prior_weight <= 0 or common_share <= 0:
+        raise ValueError("prior_weight and common_share must be above 0")
     rows = _both_corpora(docs, target)
-    vocabulary = shared_vocabulary(rows.where("target"), min_word_share)
+    vocabulary = Vocabulary.of(rows.where("target"), common_share)
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = 2 ** (n_bytes // (_BLOCKS_PER_SHARD * block_bytes)).bit_length()
-    space = KeySpace(_FIRST_WORD - 1 + len(vocabulary), order, n_shards)
-
-    encode = partial(_encode_block, vocabulary=docs.sparkSession.sparkContext.broadcast(vocabulary), space=space)
-    blocks = map_texts(rows, encode, _BLOCK, block_bytes).withColumn("block", F.monotonically_increasing_id())
-    blocks = stage_table(blocks, "blocks")
-    sizes = tuple(size or 0 for size in blocks.agg(F.sum("n_target"), F.sum("n_background")).first())
-    totals = corpus_totals(blocks.select("block", F.inline("parts")))
+    space, n_common = KeySpace(_FIRST_WORD - 1 + vocabulary.size, order, n_shards), len(vocabulary.common)
 
     def by_block(table: DataFrame):
+        # The alias makes a new column, so that two tables of one origin can be cogrouped.
+        table = table.withColumn("block", F.col("block").alias("block"))
         return table.repartition(n_tasks(table), "block").groupBy("block")
 
-    models = _Models(space, sizes, prior_weight)
-    paired = by_block(blocks.select("block", "docs")).cogroup(by_block(totals))
+    encode = partial(_encode_block, common=docs.sparkSession.sparkContext.broadcast(vocabulary.common))
+    blocks = map_texts(rows, encode, _BLOCK, block_bytes).withColumn("block", F.monotonically_increasing_id())
+    blocks = stage_table(blocks, "blocks")
+    other_words = blocks.select("block", F.posexplode("other_words").alias("place", "word"))
+    # Catalyst takes the exploded side for far smaller than it is, and must not broadcast it.
+    rare_words = other_words.join(vocabulary.rare.hint("merge"), "word").drop("word")
+    paired = by_block(blocks.select("block", "docs")).cogroup(by_block(rare_words))
+    counted = paired.applyInArrow(lambda block, rare: _count_block(block, rare, n_common, space), _COUNTED)
+    counted = stage_table(counted, "counted")
+    sizes = tuple(size or 0 for size in counted.agg(F.sum("n_target"), F.sum("n_background")).first())
+    totals = corpus_totals(counted.select("block", F.inline("parts")))
+
+    models = _Models(space, n_common, sizes, prior_weight)
+    symbols = counted.select("block", "other_symbols")
+    readable = blocks.select("block", "docs").unionByName(symbols, allowMissingColumns=True)
+    paired = by_block(readable).cogroup(by_block(totals))
     losses = paired.applyInArrow(lambda block, counts: models.score_block(block, counts), _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def shared_vocabulary(target: DataFrame, min_share: float) -> pa.Array:
-    """The words that occur twice or more and make up ``min_share`` of the texts, commonest first."""
-    partial_counts = map_texts(target.select("text"), _count_words, "word string, uses bigint", 2 * BLOCK_BYTES)
-    counts = stage_table(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")), "words")
-    n_words = counts.agg(F.sum("uses")).first()[0] or 0
-    kept = counts.where(F.col("uses") >= max(2, min_share * n_words)).toArrow()
-    return kept.sort_by([("uses", "descending"), ("word", "ascending")])["word"].combine_chunks()
-
-
 @dataclass(frozen=True)
 class _Models:
     """What the two models need besides their n-gram counts; ``sizes`` are their numbers of tokens."""
 
     space: KeySpace
+    n_common: int
     sizes: tuple[int, int]
     prior_weight: float
 
     def score_block(self, block: pa.Table, totals: pa.Table) -> pa.Table:
-        docs = pa.RecordBatch.from_struct_array(block["docs"][0].values)
-        symbols, offsets = unpack(docs["symbols"])
+        docs = pa.RecordBatch.from_struct_array(block["docs"].drop_null()[0].values)
+        codes, offsets = unpack(docs["codes"])
+        other_symbols, _ = unpack(block["other_symbols"].drop_null().combine_chunks())
+        symbols = np.append(np.arange(_FIRST_WORD + self.n_common), other_symbols)[codes]
         lengths, previous = np.diff(offsets), _previous(offsets)
         owners, places = owners_of(lengths), ranges(0, lengths)
         distinct, ngrams = np.unique(self.space.keys(symbols, previous), return_inverse=True)
@@ -128,23 +136,33 @@ def _both_corpora(docs: DataFrame, target: DataFrame | Column) -> DataFrame:
     return flagged(docs, F.col("doc_id"), F.lit(False), True).union(flagged(target, F.lit(None), F.lit(True), False))
 
 
-def _count_words(rows: pa.RecordBatch) -> pa.RecordBatch:
-    words, _ = split_words(pc.utf8_lower(rows["text"]))
-    return pa.record_batch(words.value_counts().flatten(), ["word", "uses"])
-
-
-def _encode_block(rows: pa.RecordBatch, vocabulary: Broadcast, space: KeySpace) -> pa.RecordBatch:
+def _encode_block(rows: pa.RecordBatch, common: Broadcast) -> pa.RecordBatch:
     words = Words.of(pc.utf8_lower(rows["text"]))
-    known = pc.add(pc.index_in(words.vocabulary, vocabulary.value), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
-    symbols = np.insert(known[words.codes], words.offsets[1:], _END)
+    numbers = pc.index_in(words.vocabulary, common.value).fill_null(-1).to_numpy()
+    is_other = numbers < 0
+    per_entry = _FIRST_WORD + np.where(is_other, len(common.value) + np.cumsum(is_other) - 1, numbers)
+    codes = np.insert(per_entry[words.codes], words.offsets[1:], _END)
     offsets = words.offsets + np.arange(len(words.offsets))
-    memberships = [np.repeat(rows[corpus].to_numpy(zero_copy_only=False), np.diff(offsets)) for corpus in CORPORA]
-    tables = {
-        "docs": rows.drop_columns("text").append_column("symbols", pack(symbols, offsets)),
-        "parts": space.parts(space.keys(symbols, _previous(offsets)), memberships),
+    docs = rows.drop_columns("text").append_column("codes", pack(codes, offsets))
+    lists = {"docs": docs.to_struct_array(), "other_words": words.vocabulary.filter(is_other)}
+    return pa.record_batch({name: list_array(values, [0, len(values)]) for name, values in lists.items()})
+
+
+def _count_block(block: pa.Table, rare_words: pa.Table, n_common: int, space: KeySpace) -> pa.Table:
+    docs = pa.RecordBatch.from_struct_array(block["docs"][0].values)
+    codes, offsets = unpack(docs["codes"])
+    first_other = _FIRST_WORD + n_common
+    other_symbols = np.full(max(codes.max() + 1 - first_other, 0), _UNKNOWN)
+    other_symbols[rare_words["place"].to_numpy()] = _FIRST_WORD + rare_words["number"].to_numpy()
+    symbols = np.append(np.arange(first_other), other_symbols)[codes]
+    memberships = [np.repeat(docs[corpus].to_numpy(zero_copy_only=False), np.diff(offsets)) for corpus in CORPORA]
+    parts = space.parts(space.keys(symbols, _previous(offsets)), memberships)
+    columns = {
+        "block": block["block"],
+        "other_symbols": pack(other_symbols, np.array([0, len(other_symbols)])),
+        "parts": list_array(parts.to_struct_array(), [0, len(parts)]),
     }
-    lists = {name: list_array(table.to_struct_array(), [0, len(table)]) for name, table in tables.items()}
-    return pa.record_batch(lists | {f"n_{corpus}": [mask.sum()] for corpus, mask in zip(CORPORA, memberships)})
+    return pa.table(columns | {f"n_{corpus}": [mask.sum()] for corpus, mask in zip(CORPORA, memberships)})
 
 
 def _previous(offsets: np.ndarray) -> np.ndarray:

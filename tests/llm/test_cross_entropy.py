@@ -13,10 +13,10 @@ from tests.llm.corpora import ODD_ROWS, documents, junk, prose, rows_from, words
 END, UNKNOWN = object(), object()
 
 
-def plain_scores(rows, in_target, other_target, order, prior_weight=500.0, min_share=1e-6):
+def plain_scores(rows, in_target, other_target, order, prior_weight=500.0):
     target = [row[1] for row in rows if in_target(row)] + other_target
     uses = Counter(word.lower() for text in target for word in words_of(text))
-    vocabulary = {word for word, count in uses.items() if count >= max(2, min_share * uses.total())}
+    vocabulary = {word for word, count in uses.items() if count >= 2}
 
     def events(text):
         symbols = [END, *[word if word in vocabulary else UNKNOWN for word in map(str.lower, words_of(text))], END]
@@ -48,7 +48,18 @@ def test_scores_equal_the_plain_models_for_any_blocks_and_shards(spark, order, b
     rows = rows_from([junk(i) if i % 3 == 2 else prose(i) for i in range(60)]) + ODD_ROWS
     docs = documents(spark, rows, clashing=True)
     scores = cross_entropy_difference(docs, F.col("source") == "s0", order, 20.0, 0.002, block_bytes)
-    assert_rows(scores, plain_scores(rows, lambda row: row[3] == "s0", [], order, 20.0, 0.002))
+    assert_rows(scores, plain_scores(rows, lambda row: row[3] == "s0", [], order, 20.0))
+
+
+@pytest.mark.parametrize("common_share", [1e-6, 0.01, 1.0], ids=["all common", "some common", "none common"])
+def test_a_rare_word_of_the_target_is_told_from_gibberish(spark, common_share):
+    target = ["the cat sat " * 200, "quokka wombat", "quokka wombat", "once"]
+    rows = rows_from(["quokka wombat", "xqzt vbnk", "the cat once", None])
+    docs = documents(spark, rows)
+    scores = cross_entropy_difference(docs, documents(spark, rows_from(target)), 2, 500.0, common_share).collect()
+    assert_rows(scores, plain_scores(rows, lambda row: False, target, order=2))
+    losses = {row.doc_id: row.target_loss for row in scores}
+    assert losses[0] < losses[1]
 
 
 def test_prose_is_nearer_a_separate_prose_target_than_junk_is(spark):
