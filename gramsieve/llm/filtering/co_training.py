@@ -32,15 +32,12 @@ class CoTraining:
         n_exchanges: how often the views teach each other.
         per_exchange: the most documents that a view hands over at a time, shared as the labels are.
         confidence: the calibrated probability from which a view is confident.
-        max_features: the most entries of content bags that one sample may bring together; long documents make it
-            end early.
     """
 
     max_labelled: int = 6_000
     n_exchanges: int = 3
     per_exchange: int = 500
     confidence: float = 0.9
-    max_features: int = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -90,10 +87,11 @@ def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining = CoTrain
     """Learn from the rows of :func:`describe`, some of which ``labels`` (``doc_id, label``) marks good (1) or bad (0).
 
     A null or empty text has only its page view. A text is handed over at most once, however many copies it has.
+    Labelled copies of a text are one example, unless their labels or pages differ.
     Without labels every score is one half, and with labels of one class every document gets that class.
     """
     sampled = sample_labelled(views, labels, settings.max_labelled).select("doc_id", "text_hash", "label", *VIEWS)
-    labelled = _collect(one_per_document(sampled).drop("doc_id"), settings)
+    labelled = _collect(one_per_document(sampled).drop("doc_id").dropDuplicates(["text_hash", "label", "page"]))
     calibrates = labelled["text_hash"].to_numpy() % _CALIBRATION_ONE_IN == 0
     calibration, seeds = labelled.filter(calibrates), labelled.filter(~calibrates)
     prior = prior_log_odds(labelled["label"].to_numpy())
@@ -147,10 +145,9 @@ def _pseudo_labels(classifier: QualityClassifier, views: DataFrame, settings: Co
         .select("student", "text_hash", "example.*")
         .withColumn("turn", F.row_number().over(Window.partitionBy("student", "label").orderBy(ticket)))
     )
-    return _collect(drawn.where(F.col("turn") <= F.col("quota")), settings)
+    return _collect(drawn.where(F.col("turn") <= F.col("quota")))
 
 
-def _collect(sample: DataFrame, settings: CoTraining) -> pa.Table:
-    """As much of a sample of bounded rows as ``max_features`` allows, in an order that the texts fix."""
-    n_features = F.sum(F.size("content.columns")).over(Window.orderBy("text_hash"))
-    return sample.withColumn("fits", n_features <= settings.max_features).where("fits").drop("fits").toArrow()
+def _collect(sample: DataFrame) -> pa.Table:
+    """All of a sample of bounded rows, in an order that the texts fix."""
+    return sample.repartition(1).sortWithinPartitions("text_hash", "label", "page").toArrow()

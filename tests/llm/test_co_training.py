@@ -1,7 +1,9 @@
 """Two views that teach each other."""
 
+import numpy as np
 import pytest
 
+from gramsieve.llm.common.linear import prior_log_odds
 from gramsieve.llm.filtering.co_training import CoTraining, co_train
 from gramsieve.llm.filtering.views import describe
 from tests.helpers import assert_rows
@@ -40,6 +42,20 @@ def test_the_page_view_teaches_the_content_view_a_kind_of_spam_that_no_label_sho
     assert content_score_of_new_spam(0) > 0.3 and content_score_of_new_spam(1) < 0.1
 
 
+@pytest.mark.parametrize("text_hash, n_examples", [("0L", 1), ("id", 50)], ids=["copies", "different texts"])
+def test_long_texts_push_no_labelled_document_out_of_the_sample(spark, text_hash, n_examples):
+    short = describe(documents(spark, rows_from([prose(i) for i in range(20)])), METADATA)
+    long = spark.range(20, 70).selectExpr(
+        "id AS doc_id",
+        f"{text_hash} AS text_hash",
+        "named_struct('columns', sequence(1, 90000), 'counts', array_repeat(1, 90000)) AS content",
+        "named_struct('columns', array(1), 'counts', array(1)) AS page",
+    )
+    known = labels(spark, [(i, int(i < 20)) for i in range(70)])
+    classifier = co_train(short.unionByName(long), known, CoTraining(n_exchanges=0))
+    assert classifier.prior == pytest.approx(prior_log_odds(np.repeat([1.0, 0.0], [20, n_examples])))
+
+
 @pytest.mark.parametrize("known, predicted", [([], 1), ([(0, 0), (1, 0), (2, 0)], 0)], ids=["none", "one class"])
 def test_too_few_labels(spark, known, predicted):
     views = describe(documents(spark, rows_from([prose(0), prose(1), prose(2), None])), [])
