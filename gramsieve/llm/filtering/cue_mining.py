@@ -63,8 +63,8 @@ class Sample:
         """A value for each row, in the order of the arrays."""
         return self.rows.select("doc_id", value.alias("value")).toArrow().sort_by("doc_id")["value"].combine_chunks()
 
-    def telling_cues(self, toxic: np.ndarray, max_cues: int) -> list[TellingCue]:
-        """The best attested cues that toxic rows use more than others; ``toxic`` has each row's chance, or NaN."""
+    def telling_cues(self, toxic: np.ndarray) -> list[TellingCue]:
+        """All well attested cues that toxic rows use more than others; ``toxic`` has each row's chance, or NaN."""
         known = ~np.isnan(toxic)
         weights = self.weights[known] * [toxic[known], 1 - toxic[known]]
         toxic_bytes, harmless_bytes = weights @ self.sizes[known]
@@ -87,7 +87,7 @@ class Sample:
             .select("cue", F.round(share, 6).alias("toxic_share"), F.round(evidence, 6).alias("evidence"))
             .where((F.col("toxic_share") > max(_MIN_TOXIC_SHARE, by_chance)) & (F.col("evidence") >= _MIN_EVIDENCE))
         )
-        return [TellingCue(*row) for row in telling.orderBy(F.desc("evidence"), "cue").take(max_cues)]
+        return [TellingCue(*row) for row in telling.orderBy(F.desc("evidence"), "cue").collect()]
 
 
 def _smallest_shingles(texts: pa.Array) -> pa.Array:

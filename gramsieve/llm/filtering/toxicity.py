@@ -92,19 +92,18 @@ def fit_toxicity(
     voters: Sequence[Voter] = ENGLISH_VOTERS,
     max_labelled: int = 10_000,
     max_unlabelled: int = 10_000,
-    max_cues: int = 2_000,
 ) -> ToxicityModel:
     """Fit the label model to all of ``corpus``, and the classifier to ``max_unlabelled`` of its documents.
 
     ``labels`` (``doc_id, label``) optionally marks some of ``labelled_docs``, by default the corpus, as toxic (1) or
-    harmless (0). Up to ``max_labelled`` of them are mined for up to ``max_cues`` cues, anchor the label model and
+    harmless (0). Up to ``max_labelled`` of them are mined for all their telling cues, anchor the label model and
     join the classifier's sample. With no document and no label at all, every score is one half.
     """
     if not voters:
         raise ValueError("Need at least one voter")
     labelled_docs = corpus if labelled_docs is None else labelled_docs
     sample = _draw_sample(corpus, labels, labelled_docs, max_labelled, max_unlabelled)
-    panel = Panel([*voters, *_mined_voters(sample.telling_cues(sample.labels, max_cues))])
+    panel = Panel([*voters, *_mined_voters(sample.telling_cues(sample.labels))])
 
     ballot = from_text(corpus.sparkSession, lambda texts: pa.array(panel.ballots(texts, Cues.of(texts))), "bigint")
     sample_ballots, is_labelled = sample.collect(ballot).to_numpy(), ~np.isnan(sample.labels)
@@ -112,7 +111,7 @@ def fit_toxicity(
     label_model = fit_label_model(corpus.select(ballot.alias("ballot")), panel.says_toxic, *anchors)
 
     posteriors = np.where(is_labelled, sample.labels, label_model.posterior(sample_ballots))
-    cues = {found.cue for found in sample.telling_cues(posteriors, max_cues)}.union(panel.cues.to_pylist())
+    cues = {found.cue for found in sample.telling_cues(posteriors)}.union(panel.cues.to_pylist())
     features = Features(panel, pa.array(sorted(cues), pa.string()))
     classifier = fit_logistic(features.of_sample(sample), posteriors, _PENALTY, sample.weights)
     return ToxicityModel(label_model, features, classifier)

@@ -86,6 +86,16 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     assert 2 * plain < hinted and plain < 0.1 and abusive > 0.9
 
 
+def test_every_telling_word_gets_a_vote_and_a_weight_however_many_there_are(spark):
+    abuse = [f"{i:04}x" for i in range(1200)]
+    texts = [" ".join(np.random.default_rng(i).permutation(abuse * 3)) for i in range(10)]
+    docs = documents(spark, rows_from(texts + [prose(i, 4000) for i in range(30)]))
+    model = fit_toxicity(docs, labels(spark, [(i, int(i < 10)) for i in range(40)]))
+    assert set(abuse) <= set(model.features.panel.cues.to_pylist())
+    weights = dict(zip(model.features.cues.to_pylist(), model.classifier.weights))
+    assert all(weights[word] > 0 for word in abuse)
+
+
 def test_no_documents(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, []))
     assert model.score(documents(spark, [])).collect() == []
