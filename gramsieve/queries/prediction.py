@@ -59,9 +59,10 @@ def predict_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_prediction_object(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions for the unlabelled dumps, written as one JSON object and read back."""
+    """The predictions for the unlabelled dumps, written in parallel as JSON objects and read back."""
     output = scratch_path(spark, "predictions")
-    write_prediction_object(ranking.best_class(class_scores(spark, data_dir)), output)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_prediction_object(ranking.best_class(class_scores(spark, data_dir)), output, n_parts)
     return read_prediction_object(spark, output)
 
 

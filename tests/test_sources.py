@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gramsieve import InputError, Reporter, read_corpus
 from gramsieve.plans.sizing import pin
+from gramsieve.queries import prediction
 from gramsieve.sources import transport
 from gramsieve.sources.files import write_files
 from gramsieve.sources.hadoop import HadoopPath
@@ -24,6 +25,7 @@ from gramsieve.sources.predictions import (
     write_prediction_object,
     write_predictions,
 )
+from gramsieve.sources.published import published_files
 from gramsieve.sources.store import BUCKET_SETTING, Store, Table, summed_by
 from tests.helpers import assert_rows, final_plan, frame, lines_of, read_parts, rows_of, write_tree
 
@@ -196,6 +198,14 @@ def test_each_part_of_an_exported_object_is_json_by_itself(spark, tmp_path, pred
     assert_rows(read_prediction_object(spark, str(tmp_path)), predictions.items())
 
 
+def test_the_export_query_shares_its_predictions_between_several_objects(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(prediction, "scratch_path", lambda *_: str(tmp_path))
+    exported = prediction.export_prediction_object(spark, str(data_root / "sf0.001"))
+    parts = [json.loads(HadoopPath(spark, path).read()) for path in published_files(spark, str(tmp_path))[0]]
+    assert sum(map(bool, parts)) > 1
+    assert_rows(exported, [member for part in parts for member in part.items()])
+
+
 def test_a_lookup_reads_only_its_own_buckets_of_a_long_history(spark, configure, tmp_path):
     configure({BUCKET_SETTING: "4000"})
     store = Store(spark, str(tmp_path))
