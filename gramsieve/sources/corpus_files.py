@@ -6,7 +6,8 @@ with a dot or an underscore are hidden, unless the source spells them out ahead
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 from gramsieve.functions.text import stem
 from gramsieve.plans.sizing import constant_rows
 from gramsieve.reporting import Reporter
-from gramsieve.sources.files import decode, with_text
+from gramsieve.sources.files import decode, file_tasks, with_text
 from gramsieve.sources.hadoop import COMPRESSED, HadoopPath, is_hidden, listed_files, literally, plain_path
 
 _WILDCARDS = {"*": "[^/]*", "?": "[^/]"}
 _VISIBLE = "/(?![._])"
 # Hadoop's local file system cannot open a file with a colon in its name.
 _LOCAL_WITH_COLON = r"\Afile:.*:[^/]*\z"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,8 @@ class FoundFiles:
 
         def texts_of(scan: DataFrame, content: str) -> DataFrame:
             texts = scan.select(plain_path("_metadata.file_path").alias("path"), decode(content).alias("text"))
-            return texts.where(self._is_given() & ~is_odd)
+            # Spark would start a task for every 32 small files, which costs more than reading them.
+            return texts.where(self._is_given() & ~is_odd).coalesce(file_tasks(self._spark))
 
         # Spark's readers list the empty files but give no row for them, and cannot open the odd names at all.
         filled = texts_of(self._binary_scan, "content")
@@ -107,14 +110,15 @@ class FoundFiles:
 
     def _scan(self, file_format: str) -> DataFrame:
         bases = {pattern.base for pattern in self._patterns if pattern.exists}.difference(self._named_hidden)
-        return self._spark.read.load(
-            [literally(base) for base in sorted(bases)],
-            format=file_format,
-            wholetext=True,
-            recursiveFileLookup=True,
-            ignoreCorruptFiles=self._skip_unreadable,
-            ignoreMissingFiles=self._skip_unreadable,
-        )
+        with _few_listing_tasks(self._spark):
+            return self._spark.read.load(
+                [literally(base) for base in sorted(bases) if not _is_listed_with(base, bases)],
+                format=file_format,
+                wholetext=True,
+                recursiveFileLookup=True,
+                ignoreCorruptFiles=self._skip_unreadable,
+                ignoreMissingFiles=self._skip_unreadable,
+            )
 
     def _is_given(self) -> Column:
         path = F.col("path")
@@ -146,6 +150,28 @@ def read_corpus(
     return found.corpus
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let a task list many folders instead of one, unless the session has chosen how many tasks list them."""
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, file_tasks(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
+def _is_listed_with(path: str, bases: set[str]) -> bool:
+    """Whether the tree of one of the bases holds the path, with no name on the way that a listing passes over."""
+    while "/" in path and not is_hidden(path) and not path.endswith("._COPYING_"):
+        path = path.rpartition("/")[0]
+        if path in bases:
+            return True
+    return False
+
+
 def _parse(spark: SparkSession, written: str, recursive: bool) -> _Pattern:
     location = HadoopPath(spark, written)
     segments = location.qualified().split("/")

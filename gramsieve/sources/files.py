@@ -41,6 +41,11 @@ def is_plain_path(path: Column | str) -> Column:
     )
 
 
+def file_tasks(spark: SparkSession) -> int:
+    """How many tasks share a pass over loose files: as many as a shuffle has, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def read_files(paths: DataFrame, decompress: bool = False) -> DataFrame:
     """Add ``problem``, ``modified_at`` and the raw ``content`` to rows with a qualified ``path``.
 
@@ -98,6 +103,4 @@ def _visit(paths: DataFrame, fetch: Callable[[transport.Transport, str], transpo
 
 def _deal(paths: DataFrame) -> DataFrame:
     # A fixed count, because adaptive execution would size tasks by the paths and not by the files.
-    spark = paths.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return paths.repartition(tasks)
+    return paths.repartition(file_tasks(paths.sparkSession))

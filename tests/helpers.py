@@ -2,8 +2,10 @@
 
 import math
 import re
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -164,6 +166,21 @@ def shuffled_rows(result, column):
     return total
 
 
+def work_of(spark, action):
+    """The number of tasks, and of the rows that they write to shuffles, for each stage that an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [history.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return [SimpleNamespace(tasks=stage.numCompleteTasks(), shuffled=stage.shuffleWriteRecords()) for stage in stages]
+
+
 def _sort_key(row):
     return [repr(value) for value in row if not isinstance(value, float)], [v for v in row if isinstance(v, float)]
 
