@@ -16,6 +16,7 @@ from typing import Any, NotRequired, TypedDict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gramsieve.plans.sieve import sift
 from gramsieve.plans.sizing import Pinned, constant_rows, pin, rows_with_keys
 from gramsieve.sources.hadoop import HadoopPath
 
@@ -106,10 +107,20 @@ class Version:
 
     def look_up(self, table: Table, wanted: Pinned) -> DataFrame:
         """The current rows whose key occurs in ``wanted``. Only those are merged."""
+        return self._merged(table, self.changes_of(table, wanted))
+
+    def changes_of(self, table: Table, wanted: Pinned) -> DataFrame:
+        """Like :meth:`look_up` without merging, for a caller that adds the rows up anyway."""
+        rows = self._scan_for(table, wanted)
+        return rows_with_keys(rows if wanted.is_small else sift(rows, wanted, table.key)[0], wanted, table.key)
+
+    def stored_keys(self, table: Table, wanted: Pinned) -> DataFrame:
+        """The keys of ``wanted`` that the table has rows of, each once."""
+        return rows_with_keys(self._scan_for(table, wanted).select(table.key).distinct(), wanted, table.key)
+
+    def _scan_for(self, table: Table, wanted: Pinned) -> DataFrame:
         folders = self._folders_with(table, wanted)
-        if not folders:
-            return self.changes(table).limit(0)
-        return self._merged(table, rows_with_keys(self._scan(table, folders), wanted, table.key))
+        return self._scan(table, folders) if folders else self.changes(table).limit(0)
 
     def _folders_with(self, table: Table, wanted: Pinned) -> list[str]:
         parts = self._record.parts.get(table.name, [])
@@ -138,8 +149,11 @@ class Version:
 class Draft(Version):
     """The next version while it is being written. It reads its own writes."""
 
-    def append(self, table: Table, rows: DataFrame, n_buckets: int = 1) -> Pinned:
-        """Add a change, whose rows are already merged among themselves; return it as written."""
+    def append(self, table: Table, rows: DataFrame, n_buckets: int = 1, in_order: bool = False) -> Pinned:
+        """Add a change, whose rows are already merged among themselves; return it as written.
+
+        With ``in_order``, each partition of the rows is already sorted by the table's key.
+        """
         folder, schema = self._unused_folder(table.name), rows.schema
         path, bucketed = f"{self._root}/{folder}", ["bucket"] if n_buckets > 1 else []
 
@@ -149,7 +163,9 @@ class Draft(Version):
 
         if bucketed:
             rows = rows.withColumn("bucket", _bucket(table, n_buckets)).hint("rebalance", "bucket")
-        written = pin(rows.sortWithinPartitions(*bucketed, table.key) if table.key else rows, keep=write)
+        if table.key and (bucketed or not in_order):
+            rows = rows.sortWithinPartitions(*bucketed, table.key)
+        written = pin(rows, keep=write)
         if written.n_rows:
             part = _Part(folder=folder, n_bytes=written.n_bytes, n_buckets=n_buckets)
             self._record.parts.setdefault(table.name, []).append(part)

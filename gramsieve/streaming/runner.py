@@ -65,7 +65,12 @@ class StreamJob:
 
 
 def count_new_files(draft: Draft, corpus: DataFrame, spec: TermSpec, keys: Sequence[str]) -> DataFrame:
-    """Rows ``path, <keys>, term, tf`` that add up to the counts of the batch's files that no earlier batch had.
+    """Rows ``path, <keys>, term, tf`` that add up to the counts of the batch's files that no earlier batch had."""
+    return count_new_stretches(draft, corpus, spec, keys).select("path", *keys, F.inline("counts"))
+
+
+def count_new_stretches(draft: Draft, corpus: DataFrame, spec: TermSpec, keys: Sequence[str]) -> DataFrame:
+    """``path, <keys>, counts``: the rows of :func:`count_new_files`, as one list per stretch of a file.
 
     Only these counts are kept for the later steps, not the text, and their paths are added to ``SEEN_PATHS``.
     A stateful ``dropDuplicates`` would send all copies of a file to one task and keep the ever-growing
@@ -76,4 +81,4 @@ def count_new_files(draft: Draft, corpus: DataFrame, spec: TermSpec, keys: Seque
         repeats = pin(draft.look_up(SEEN_PATHS, pin(files.select("path"))))
         files = files.join(repeats.side(), "path", "left_anti")
     draft.append(SEEN_PATHS, files.where("stretch_no = 0").select("path"))
-    return files.select("path", *keys, F.inline("counts"))
+    return files.where(F.size("counts") > 0).drop("stretch_no")
