@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramsieve.functions.text import stem
-from gramsieve.plans.sizing import constant_rows
+from gramsieve.plans.sizing import constant_rows, pin_summary
+from gramsieve.plans.staging import materialize
 from gramsieve.reporting import Reporter
 from gramsieve.sources.files import decode, file_tasks, with_text
 from gramsieve.sources.hadoop import COMPRESSED, HadoopPath, is_hidden, listed_files, literally, plain_path
@@ -64,7 +65,9 @@ class FoundFiles:
     def paths(self) -> DataFrame:
         """The ``path`` of every file, empty ones included. None is opened."""
         named = constant_rows(self._spark, [{"path": path} for path in self._named_hidden], "path string")
-        return listed_files(self._binary_scan).where(self._is_given()).union(named)
+        # As a constant, the listing would be decoded and matched by one thread whenever a plan is made from it.
+        listing = materialize(listed_files(self._binary_scan))
+        return listing.select(plain_path("uri").alias("path")).where(self._is_given()).union(named)
 
     def unmatched(self) -> list[str]:
         """The patterns that give no file."""
@@ -92,8 +95,8 @@ class FoundFiles:
 
         # Spark's readers list the empty files but give no row for them, and cannot open the odd names at all.
         filled = texts_of(self._binary_scan, "content")
-        empty = self.paths.where(~is_odd).join(filled, "path", "left_anti").withColumn("text", F.lit(""))
-        texts = filled.where(~is_packed).union(empty)
+        empty = pin_summary(self.paths.where(~is_odd).join(filled.hint("merge"), "path", "left_anti"))
+        texts = filled.where(~is_packed).union(empty.frame.withColumn("text", F.lit("")))
         if n_packed:
             texts = texts.union(texts_of(self._scan("text"), "value").where(is_packed))
         if n_odd:

@@ -31,11 +31,11 @@ def plain_path(uri: Column | str) -> Column:
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``path`` of each file that Spark has listed for a scan. The listing stays in the JVM."""
+    """The ``uri`` of each file that Spark has listed for a scan. The listing stays in the JVM."""
     spark = scan.sparkSession
     uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    return DataFrame(listing, spark).select(plain_path("value").alias("path"))
+    return DataFrame(listing, spark).toDF("uri")
 
 
 def _hadoop_settings(spark: SparkSession, location: str):

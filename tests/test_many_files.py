@@ -1,7 +1,8 @@
 """The cost of a corpus of many small files in many folders."""
 
 from gramsieve import Reporter, read_corpus
-from tests.helpers import assert_rows, rows_of, work_of, write_tree
+from gramsieve.sources.corpus_files import FoundFiles
+from tests.helpers import assert_rows, final_plan, rows_of, work_of, write_tree
 
 
 def test_tasks_do_not_multiply_with_files_or_folders(spark, configure, tmp_path):
@@ -13,3 +14,11 @@ def test_tasks_do_not_multiply_with_files_or_folders(spark, configure, tmp_path)
     assert_rows(found, [(f"file:{tmp_path}/{name}", "f", text) for name, text in texts.items()])
     assert max(stage.tasks for stage in stages) <= 12
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+
+
+def test_paths_are_matched_in_tasks_and_a_pass_scans_the_files_once(spark, tmp_path):
+    write_tree(tmp_path, {"a": "00", "deep/empty": ""})
+    found = FoundFiles(spark, str(tmp_path))
+    assert "LocalTableScan" not in final_plan(found.paths)
+    assert final_plan(found.corpus).count("FileScan") == 1
+    assert_rows(found.corpus.drop("path"), [("a", "00"), ("empty", "")])
