@@ -16,6 +16,7 @@ from gramsieve.model.persistence import save_model
 from gramsieve.model.validation import assign_folds, cross_validate
 from gramsieve.operators.terms import TermSpec
 from gramsieve.plans.sizing import pin
+from gramsieve.plans.staging import stage_table
 from gramsieve.reporting import Reporter
 from gramsieve.sources.file_sources import FileSource
 
@@ -82,7 +83,11 @@ def select_and_classify(
     configs = [candidate.config() for candidate in candidates]
     inputs = resolve_inputs(source, training, test, extension, reporter or Reporter())
     folds = pin(assign_folds(inputs.training_labels, n_folds))
-    labelled = source.read(pin(inputs.training_files.frame.join(folds.side(), ["doc_id", "label"])))
+    listed = pin(inputs.training_files.frame.join(folds.side(), ["doc_id", "label"]))
+    labelled = source.read(listed)
+    if not listed.is_small:
+        # A long list meets its text in a shuffle, which every pass below would repeat.
+        labelled = stage_table(labelled, "training")
 
     per_candidate = cross_validate(labelled, folds.frame, n_folds, configs).groupBy("config_no").agg(F.sum("matches"))
     matches = dict(map(tuple, per_candidate.collect()))

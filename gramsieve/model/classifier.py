@@ -7,7 +7,7 @@ unseen value by ln(1 + weight / alpha), so
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,7 +121,7 @@ def score_variants(
     configs must agree on ``terms`` and ``min_docs``, and ``keys`` must include ``counts.by``.
     """
     readings = [Formulas(config) for config in configs]
-    layout = replace(counts.layout, table=counts.with_totals(counts.layout.table))
+    layout = counts.scoring_layout(len(readings))
     scales = [reading.gain_scale for reading in readings]
     gains = layout.gains(frequencies, keys, scales, counts.lookup_bytes(len(scales)), configs[0].min_docs is not None)
 

@@ -3,8 +3,8 @@
 Smoothing, IDF and priors are only arithmetic on these, so one pass serves every such setting.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import and_
 
@@ -17,6 +17,9 @@ from gramsieve.operators.labels import class_sizes
 from gramsieve.operators.terms import TermSpec, occurrences
 from gramsieve.plans.sizing import ROW_OVERHEAD_BYTES, Pinned, fits_broadcast, pin_summary
 
+# Scoring the common terms apart reads the documents twice, which pays if they are most of the occurrences.
+_MIN_COMMON_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class ClassCounts:
@@ -68,14 +71,52 @@ class ClassCounts:
             return _single_occurrences(corpus, spec, keys)
         return partial_frequencies(corpus, spec, keys)
 
+    def scoring_layout(self, n_scales: int) -> Layout:
+        """The layout with ``totals``. One that is too large to broadcast is told which of its terms are common."""
+        layout = replace(self.layout, table=self.with_totals(self.layout.table))
+        band, share = self._common_terms(n_scales)
+        return layout if band is None or share < _MIN_COMMON_SHARE else replace(layout, common_band=band)
+
+    def broadcast_share(self, n_scales: int) -> float:
+        """The share of the training occurrences whose terms fit in one broadcast of a row per term."""
+        return self._common_terms(n_scales)[1]
+
+    def each_model(self) -> Iterator[tuple[Column, "ClassCounts"]]:
+        """The condition on the ``by`` columns and the counts of each model on its own."""
+        for row in self.totals:
+            own = self._same_model(row)
+            layout = replace(self.layout, table=self.layout.table.where(own))
+            yield own, ClassCounts(layout, self.classes.part(self.classes.frame.where(own)), [row])
+
+    def _common_terms(self, n_scales: int) -> tuple[int | None, float]:
+        """The lowest band that fits in a broadcast, if only some do, and the share of the occurrences that fit."""
+        spark = self.layout.table.sparkSession
+        if not isinstance(self.layout, ColumnPerClass):
+            return None, 0.0
+        if fits_broadcast(spark, self.lookup_bytes(n_scales)):
+            return None, 1.0
+        lowest, share, n_bytes = None, 0.0, 0.0
+        for band in self._bands if fits_broadcast(spark, ROW_OVERHEAD_BYTES) else []:
+            n_bytes += self.layout.lookup_bytes(band.n_terms, 0, (band.key_bytes or 0) / band.n_terms, n_scales)
+            if not fits_broadcast(spark, n_bytes):
+                break
+            lowest, share = band.band, share + band.n_occurrences / self.overall("n_occurrences")
+        return lowest, share
+
+    def _same_model(self, totals: Row) -> Column:
+        return reduce(and_, [F.col(key) == totals[key] for key in self.by], F.lit(True))
+
+    @cached_property
+    def _bands(self) -> list[Row]:
+        return self.layout.bands()
+
     @cached_property
     def _totals_column(self) -> Column:
         names = [name for name in self.classes.frame.columns if name not in (*self.by, "label")]
         column = F.lit(None).cast(f"struct<{', '.join(f'{name}: double' for name in names)}>")
         for row in self.totals:
             own = F.expr(f"struct({', '.join(f'{float(row[name])}D AS {name}' for name in names)})")
-            same_model = reduce(and_, [F.col(key) == row[key] for key in self.by], F.lit(True))
-            column = F.when(same_model, own).otherwise(column)
+            column = F.when(self._same_model(row), own).otherwise(column)
         return column
 
 

@@ -12,17 +12,27 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gramsieve.plans.numbering import number_rows
-from gramsieve.plans.sizing import FIELD_BYTES, MAX_LOCAL_ROWS, ROW_OVERHEAD_BYTES, Pinned, join_side, pin
+from gramsieve.plans.sizing import (
+    FIELD_BYTES,
+    MAX_LOCAL_ROWS,
+    ROW_OVERHEAD_BYTES,
+    Pinned,
+    fits_broadcast,
+    join_side,
+    pin,
+)
 from gramsieve.plans.staging import materialize
 
 CLASS_COLUMNS_SETTING = "spark.gramsieve.maxClassColumns"
 DEFAULT_CLASS_COLUMNS = 40
 
+_BANDS_PER_DOUBLING = 8
+
 
 @dataclass(frozen=True)
 class Layout(ABC):
@@ -85,10 +95,25 @@ def restore(table: DataFrame, classes: DataFrame) -> Layout:
 
 @dataclass(frozen=True)
 class ColumnPerClass(Layout):
-    """A row per term; ``tf_<slot>`` is its count in the class ``labels[slot]``."""
+    """A row per term; ``tf_<slot>`` is its count in the class ``labels[slot]``.
+
+    With ``common_band``, the terms from that one of the :meth:`bands` upwards are broadcast for scoring, and only
+    the rarer ones meet the documents in a shuffle.
+    """
 
     labels: Column
     width: int
+    common_band: int | None = None
+
+    def bands(self) -> list[Row]:
+        """``band, n_terms, key_bytes, n_occurrences`` of the terms that are about equally common, commonest first."""
+        sizes = self.table.groupBy(self._band().alias("band")).agg(
+            F.count("*").alias("n_terms"),
+            F.sum(F.octet_length(F.col("term").cast("string"))).alias("key_bytes"),
+            F.sum(self._occurrences()).alias("n_occurrences"),
+        )
+        # The bands are logarithmic, so there are a few hundred at most.
+        return sorted(sizes.collect(), reverse=True)
 
     def cells(self) -> DataFrame:
         columns = [*self.by, self.labels[F.col("slot")].alias("label"), "term", "tf", "class_df"]
@@ -109,23 +134,51 @@ class ColumnPerClass(Layout):
     def gains(
         self, rows: DataFrame, keys: Sequence[str], scales: Sequence[str], n_bytes: float, known_only: bool
     ) -> DataFrame:
-        gains = [
-            f"if(tf_{slot} > 0, log1p(tf_{slot} * scale_{i}), 0D)"
-            for i in range(len(scales))
-            for slot in range(self.width)
-        ]
-        scaled = self.table.selectExpr("*", *[f"{scale} AS scale_{i}" for i, scale in enumerate(scales)])
-        lookup = scaled.select(*self.by, "term", _array_of(gains).alias("gains"))
-        summed_gains = _array_of(f"sum(tf * get(gains, {index}))" for index in range(len(gains)))
+        summed_gains = _array_of(f"sum(tf * get(gains, {index}))" for index in range(self.width * len(scales)))
         own_gains = [f"coalesce(gains[{i * self.width} + slot], 0D) AS gain_{i}" for i in range(len(scales))]
         return (
-            rows.join(join_side(lookup, n_bytes), [*self.by, "term"], "inner" if known_only else "left")
+            self._look_up(rows, keys, scales, n_bytes, known_only)
             .groupBy(*keys)
-            .agg(F.sum("tf").alias("length"), summed_gains.alias("gains"))
+            .agg(F.sum("length").alias("length"), summed_gains.alias("gains"))
             .select("*", F.posexplode(self.labels).alias("slot", "label"))
             .select(*keys, "label", "length", *map(F.expr, own_gains))
         )
 
+    def _look_up(
+        self, rows: DataFrame, keys: Sequence[str], scales: Sequence[str], n_bytes: float, known_only: bool
+    ) -> DataFrame:
+        """Rows ``<keys>, tf, length, gains``, in which each occurrence has its gains once and counts once."""
+        on, how = [*self.by, "term"], "inner" if known_only else "left"
+        counts = [f"tf_{slot}" for slot in range(self.width)]
+        scaled = self.table.selectExpr(*on, *counts, *[f"{scale} AS scale_{i}" for i, scale in enumerate(scales)])
+        gains = _array_of(f"if({tf} > 0, log1p({tf} * scale_{i}), 0D)" for i in range(len(scales)) for tf in counts)
+
+        def in_place(terms: DataFrame) -> DataFrame:
+            lookup = F.broadcast(terms.select(*on, gains.alias("gains")))
+            return rows.join(lookup, on, how).select(*keys, "tf", F.col("tf").alias("length"), "gains")
+
+        def by_shuffle(moved: DataFrame, terms: DataFrame, how: str) -> DataFrame:
+            met = moved.join(terms.hint("merge"), on, how)
+            if len(scales) > 1:
+                # A term's few small counts travel back to the document, and only there become a gain per scale.
+                met = met.hint("rebalance", *keys)
+            return met.select(*keys, "tf", F.col("tf").alias("length"), gains.alias("gains"))
+
+        if fits_broadcast(rows.sparkSession, n_bytes):
+            return in_place(scaled)
+        if self.common_band is None:
+            return by_shuffle(rows, scaled, how)
+        is_common = self._band() >= self.common_band
+        common = scaled.where(is_common)
+        rare = by_shuffle(rows.join(F.broadcast(common), on, "left_anti"), scaled.where(~is_common), "inner")
+        return in_place(common).union(rare if known_only else rare.withColumn("length", F.lit(0)))
+
+    def _occurrences(self) -> Column:
+        return F.expr(" + ".join(f"greatest(tf_{slot}, 0)" for slot in range(self.width)))
+
+    def _band(self) -> Column:
+        return F.floor(F.log2(self._occurrences()) * _BANDS_PER_DOUBLING)
+
     def _array(self, prefix: str) -> Column:
         return _array_of(f"{prefix}_{slot}" for slot in range(self.width))
 

@@ -25,6 +25,9 @@ from gramsieve.plans.numbering import number_rows
 from gramsieve.plans.sizing import constant_rows, join_side
 from gramsieve.plans.staging import materialize, stage_table
 
+# Models that share one broadcast are scored together while it holds the terms of so many of their occurrences.
+_MIN_JOINT_SHARE = 0.97
+
 
 def compare_on_holdout(
     files: DataFrame, labels: DataFrame, expected_labels: DataFrame, configs: Sequence[ModelConfig]
@@ -209,7 +212,20 @@ def _predict_under_each(
     for numbers in numbers_by_terms.values():
         variants = [configs[number] for number in numbers]
         counts, rows = prepare(max(variants, key=lambda config: config.counts_documents), len(variants))
-        scores = score_variants(counts, variants, rows, keys)
-        numbered = scores.withColumn("config_no", F.lit(numbers)[F.col("variant")])
-        predictions.append(best_class(numbered, [*keys, "config_no"]))
+        numbered = _predict_variants(counts, variants, rows, keys)
+        predictions.append(numbered.withColumn("config_no", F.lit(numbers)[F.col("variant")]).drop("variant"))
     return reduce(DataFrame.union, predictions)
+
+
+def _predict_variants(
+    counts: ClassCounts, variants: Sequence[ModelConfig], rows: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Predictions with ``variant``. Models that would crowd each other out of a broadcast take turns."""
+
+    def predict(models: ClassCounts, their_rows: DataFrame) -> DataFrame:
+        return best_class(score_variants(models, variants, their_rows, keys), [*keys, "variant"])
+
+    if len(counts.totals) < 2 or not 0 < counts.broadcast_share(len(variants)) < _MIN_JOINT_SHARE:
+        return predict(counts, rows)
+    turns = [stage_table(predict(model, rows.where(own)), "predictions") for own, model in counts.each_model()]
+    return reduce(DataFrame.union, turns)
