@@ -70,7 +70,8 @@ def cross_validate(labelled: DataFrame, folds: DataFrame, n_folds: int, configs:
         counts = _share_out(rows, sizes, config, "fold", other_folds, "fold")
         return counts, frequencies.withColumnRenamed("label", "expected")
 
-    outcomes = _predict_under_each(configs, prepare, ["fold", "doc_id", "expected"])
+    # Scores are sorted by these keys, which is fastest if the first one tells them apart.
+    outcomes = _predict_under_each(configs, prepare, ["doc_id", "fold", "expected"])
     cells = [{"config_no": no, "fold": fold} for no in range(len(configs)) for fold in range(n_folds)]
     return accuracy_over(constant_rows(labelled.sparkSession, cells, "config_no int, fold int"), outcomes)
 

@@ -44,3 +44,7 @@ def test_common_rare_and_unseen_terms_each_count_once(spark, configure, min_docs
     files = files_of(spark, TEXTS)
     model = train(files, labels_of(spark, LABELS), ModelConfig(min_docs=min_docs))
     assert_same_with_small_shuffles(spark, configure, 6_000, lambda: model.scores(files))
+
+
+def test_cross_validation_shuffles_only_the_rare_terms_of_its_documents(spark, configure):
+    assert_same_with_small_shuffles(spark, configure, 30_000, lambda: validate(spark, [ModelConfig()]))
