@@ -64,10 +64,10 @@ class ClassCounts:
     def scoring_rows(self, corpus: DataFrame, spec: TermSpec, keys: Sequence[str], n_scales: int = 1) -> DataFrame:
         """A corpus as rows ``<keys>, term, tf``, in the form that is cheapest to score.
 
-        Occurrences stream past a model that can be broadcast. Before a shuffle to a larger one they
-        are counted, so that a hot term travels once per file.
+        Occurrences stream past a model that can be broadcast, or whose common terms can. Before a shuffle
+        of all terms they are counted, so that a hot term travels once per file.
         """
-        if isinstance(self.layout, ColumnPerClass) and fits_broadcast(corpus.sparkSession, self.lookup_bytes(n_scales)):
+        if self.broadcast_share(n_scales) >= _MIN_COMMON_SHARE:
             return _single_occurrences(corpus, spec, keys)
         return partial_frequencies(corpus, spec, keys)
 

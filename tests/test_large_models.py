@@ -5,10 +5,11 @@ import random
 import pytest
 
 from gramsieve import ModelConfig, train
+from gramsieve.model.combined import predict_from_views
 from gramsieve.model.validation import assign_folds, cross_validate
 from gramsieve.operators.corpus import labelled_corpus
 from gramsieve.plans.sizing import BROADCAST_SETTING
-from tests.helpers import assert_rows, files_of, labels_of, rows_of, work_of
+from tests.helpers import assert_rows, files_of, final_plan, labels_of, rows_of, work_of
 
 N_DOCUMENTS, N_COMMON = 300, 50
 N_PAIRS = N_DOCUMENTS * N_COMMON
@@ -48,3 +49,9 @@ def test_common_rare_and_unseen_terms_each_count_once(spark, configure, min_docs
 
 def test_cross_validation_shuffles_only_the_rare_terms_of_its_documents(spark, configure):
     assert_same_with_small_shuffles(spark, configure, 30_000, lambda: validate(spark, [ModelConfig()]))
+
+
+def test_views_are_scored_without_sorting_or_shuffling_their_common_terms(spark, configure):
+    views, labels = dict.fromkeys(("bytes", "asm"), files_of(spark, TEXTS)), labels_of(spark, LABELS)
+    assert_same_with_small_shuffles(spark, configure, 12_000, lambda: predict_from_views(views, labels))
+    assert "sort_array" not in final_plan(predict_from_views(views, labels))
