@@ -61,8 +61,8 @@ def smoothed(weight: Column | float, total: Column, alpha: float | Column, vocab
 
 def with_totals(counts: DataFrame, key: str, value: str = "tf") -> DataFrame:
     """Add ``total``, the sum of ``value`` over the row's key, without a window over a hot key."""
-    counts = materialize(counts)
-    return counts.join(pin(counts.groupBy(key).agg(F.sum(value).alias("total"))).side(), key)
+    counts = stage_table(counts, "counts")
+    return counts.join(pin(counts.groupBy(key).agg(F.sum(value).alias("total"))).unique_side(), key)
 
 
 def likelihoods(

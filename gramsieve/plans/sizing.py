@@ -41,6 +41,15 @@ class Pinned:
         """The table as the lookup side of a join."""
         return join_side(self.frame, self.n_bytes)
 
+    def unique_side(self) -> DataFrame:
+        """Like :meth:`side` for a table with one row per key, which a shuffle spreads evenly.
+
+        While a partition's share of it is as small as a broadcast, that is hashed and the other side is not sorted.
+        """
+        spark = self.frame.sparkSession
+        share = self.n_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.frame.hint("shuffle_hash") if not self.is_small and fits_broadcast(spark, share) else self.side()
+
     def part(self, rows: DataFrame) -> "Pinned":
         """Some rows or columns of the table, for which its measures are upper bounds."""
         return Pinned(rows, self.n_rows, self.n_bytes)

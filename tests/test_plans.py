@@ -83,6 +83,14 @@ def test_hot_keys_are_split_when_an_aggregate_is_joined_back(as_if_huge, hot_fil
     assert "skew=true" in final_plan(with_totals(term_frequencies(hot_files), "doc_id"))
 
 
+def test_counts_are_not_sorted_to_meet_totals_that_are_too_many_to_broadcast(as_if_huge, configure, hot_files):
+    configure({BROADCAST_SETTING: "100000"})
+    counts = with_totals(term_frequencies(hot_files), "doc_id")
+    plan = final_plan(counts)
+    assert "ShuffledHashJoin(skew=true)" in plan and "Sort" not in plan
+    assert_rows(counts.selectExpr("doc_id = 'sample'", "total").distinct(), [(True, N_FILES), (False, 3)])
+
+
 @pytest.mark.parametrize("stored", [True, False], ids=["parquet", "any table"])
 def test_only_the_text_of_repeated_paths_can_enter_a_shuffle(spark, tmp_path, hot_files, stored):
     files = hot_files.union(hot_files.where("doc_id IN ('1', '2')"))
