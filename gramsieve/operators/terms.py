@@ -100,20 +100,31 @@ def frequency_maps(frequencies: DataFrame, key: str = "doc_id", shards: int = 1)
 def corpus_size(corpus: DataFrame, orders: Sequence[int], token_filter: TokenFilter = AllTokens()) -> DataFrame:
     """Exact numbers of documents with terms, occurrences and distinct terms at each order ``n``.
 
-    ``vocabulary_ratio`` sets the distinct terms against the 256^n that byte smoothing assumes.
+    ``vocabulary_ratio`` sets the distinct terms against the 256^n that byte smoothing assumes. A task that
+    reads text holds only its terms of the highest order; the lower orders follow from the distinct ones.
     """
-    rows = occurrences_by_order(token_filter.tokenize(corpus.select("doc_id", "text")), orders)
-    # A file's first term brings its document along, so that one aggregate finds the distinct ones of both.
+    longest = max(orders)
+    # With empty tokens after its end, every shorter term of a file is the start of a longest one.
+    padded = token_filter.tokenize(corpus.select("doc_id", "text")).select(
+        F.struct("doc_id", F.size("tokens").alias("n_tokens")).alias("file"),
+        F.concat("tokens", F.array_repeat(F.lit(""), longest - 1)).alias("tokens"),
+    )
+    # A file's first term brings a row for the file along, so that one pass over the text finds both.
+    found = (
+        occurrences_by_order(padded, [longest])
+        .selectExpr("stack(2, term, NULL, NULL, if(offset = 0, file, NULL)) AS (term, file)")
+        .dropna(how="all")
+        .groupBy("term", "file")
+        .agg(F.count("file").alias("n_files"))
+    )
+    per_file = F.greatest(F.col("file.n_tokens") - F.col("n") + 1, F.lit(0))
     sizes = (
-        rows.selectExpr("n", "stack(2, true, term, false, if(offset = 0, string(doc_id), NULL)) AS (is_term, key)")
-        .dropna()
-        .groupBy("n", "is_term", "key")
-        .count()
+        _roll_up_terms(found, longest)
         .groupBy("n")
         .agg(
-            F.count_if(~F.col("is_term")).alias("n_docs"),
-            F.sum(F.when(F.col("is_term"), F.col("count"))).alias("n_occurrences"),
-            F.count_if("is_term").alias("n_terms"),
+            F.count_distinct(F.when(per_file > 0, F.col("file.doc_id"))).alias("n_docs"),
+            F.sum(per_file * F.col("n_files")).alias("n_occurrences"),
+            F.sum("n_terms").alias("n_terms"),
         )
     )
     return (
@@ -124,6 +135,24 @@ def corpus_size(corpus: DataFrame, orders: Sequence[int], token_filter: TokenFil
     )
 
 
+def _roll_up_terms(found: DataFrame, longest: int) -> DataFrame:
+    """Replace the distinct padded terms of order ``longest`` by rows ``n, n_terms`` that add up to each vocabulary.
+
+    Each step takes the last token off and merges the terms that have become equal. The rows of files pass through.
+    """
+    is_unpadded = (~F.col("term").endswith(" ")).cast("long")
+    names = [f"terms_{n}" for n in range(1, longest + 1)]
+    found = found.withColumn(names[-1], is_unpadded)
+    for n in range(longest - 1, 0, -1):
+        found = (
+            found.groupBy(F.substring_index("term", " ", n).alias("term"), "file")
+            .agg(*[F.sum(name).alias(name) for name in ["n_files", *names[n:]]])
+            .withColumn(names[n - 1], is_unpadded)
+        )
+    by_order = [F.struct(F.lit(n).alias("n"), F.col(name).alias("n_terms")) for n, name in enumerate(names, start=1)]
+    return found.select("file", "n_files", F.inline(F.array(*by_order)))
+
+
 def _buckets(term: Column, spec: TermSpec) -> Column:
     hashed = [term] if spec.n == 1 else [term, F.substring_index(term, " ", 1)]
     return F.array(*[F.pmod(F.xxhash64(value), F.lit(spec.buckets)).cast("string") for value in hashed])
