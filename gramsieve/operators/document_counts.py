@@ -19,11 +19,21 @@ MAX_SORTED_TEXT_BYTES = 65_536
 
 
 def document_term_frequencies(
-    corpus: DataFrame, spec: TermSpec = TermSpec(), keys: Sequence[str] = ("doc_id",)
+    corpus: DataFrame, spec: TermSpec = TermSpec(), keys: Sequence[str] = ("doc_id",), as_lists: bool = False
 ) -> DataFrame:
-    """``tf`` per document and term. ``keys`` are ``doc_id`` and any columns that follow from it."""
-    short, others = split_off_pooled(corpus, F.octet_length("text") <= MAX_SORTED_TEXT_BYTES)
-    return _count_in_place(term_lists(short, spec, keys), keys).union(term_frequencies(others, spec, keys))
+    """``tf`` per document and term. ``keys`` are ``doc_id`` and any columns that follow from it.
+
+    With ``as_lists`` the rows are ``<keys>, counts, is_whole``, where ``counts`` lists ``term, tf``. A document that
+    is counted where it lies stays one row, which ``is_whole``. Any other may be too large for that and has a row
+    per term. Files without an id are then one document.
+    """
+    is_short = F.octet_length("text") <= MAX_SORTED_TEXT_BYTES
+    whole, others = split_off_pooled(corpus, is_short & F.col("doc_id").isNotNull() if as_lists else is_short)
+    lists, summed = term_lists(whole, spec, keys), term_frequencies(others, spec, keys)
+    if not as_lists:
+        return _count_in_place(lists, keys).union(summed)
+    counted = _count_in_place(lists, keys, lambda found: found.alias("counts")).withColumn("is_whole", F.lit(True))
+    return counted.union(summed.select(*keys, F.array(F.struct("term", "tf")), F.lit(False)))
 
 
 def partial_frequencies(corpus: DataFrame, spec: TermSpec, keys: Sequence[str] = ("doc_id",)) -> DataFrame:

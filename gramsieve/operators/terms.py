@@ -89,8 +89,14 @@ def frequency_maps(frequencies: DataFrame, key: str = "doc_id", shards: int = 1)
 
     A map is one value in one task. One shard suits a closed vocabulary such as bytes; for an open
     one, ``shards`` divides each key's terms among that many maps.
+
+    ``frequencies`` has rows ``term, tf``, or lists ``counts`` of them. Gathering rows means sorting them, so a
+    list that ``is_whole``, the only one of its key, becomes a map where it lies.
     """
-    return frequencies.groupBy(key, F.pmod(F.hash("term"), F.lit(shards)).alias("shard")).agg(
+    if "is_whole" in frequencies.columns:
+        scattered = frequencies.where("NOT is_whole").select(key, F.inline("counts"))
+        return frequency_maps(scattered, key, shards).union(_maps_in_place(frequencies.where("is_whole"), key, shards))
+    return frequencies.groupBy(key, _shard(F.col("term"), shards).alias("shard")).agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "tf")))).alias("counts"),
         F.count("*").alias("n_terms"),
         F.sum("tf").alias("n_occurrences"),
@@ -135,6 +141,26 @@ def corpus_size(corpus: DataFrame, orders: Sequence[int], token_filter: TokenFil
     )
 
 
+def _maps_in_place(lists: DataFrame, key: str, shards: int) -> DataFrame:
+    """One map for each shard that has terms in a row's ``counts``, and so none for an empty list."""
+    used_shards = F.array_distinct(F.transform("counts", lambda entry: _shard(entry["term"], shards)))
+    return (
+        lists.withColumn("shard", F.explode(used_shards))
+        .withColumn("entries", F.filter("counts", lambda entry: _shard(entry["term"], shards) == F.col("shard")))
+        .select(
+            key,
+            "shard",
+            F.map_from_entries(F.sort_array("entries")).alias("counts"),
+            F.size("entries").cast("long").alias("n_terms"),
+            F.expr("aggregate(entries, 0L, (total, entry) -> total + entry.tf)").alias("n_occurrences"),
+        )
+    )
+
+
+def _shard(term: Column, shards: int) -> Column:
+    return F.pmod(F.hash(term), F.lit(shards))
+
+
 def _roll_up_terms(found: DataFrame, longest: int) -> DataFrame:
     """Replace the distinct padded terms of order ``longest`` by rows ``n, n_terms`` that add up to each vocabulary.
 

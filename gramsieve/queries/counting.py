@@ -27,7 +27,7 @@ def class_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_frequency_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump's byte counts, written as a table of maps and read back with the maps as JSON."""
-    counts = document_term_frequencies(distinct_files(Inputs(spark, data_dir).dumps), byte_grams(1))
+    counts = document_term_frequencies(distinct_files(Inputs(spark, data_dir).dumps), byte_grams(1), as_lists=True)
     maps = terms.frequency_maps(counts).drop("shard")
     path = scratch_path(spark, "frequency-maps")
     maps.write.parquet(path)

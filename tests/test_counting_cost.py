@@ -5,9 +5,11 @@ import random
 import pytest
 
 from gramsieve import ByteTokens
-from gramsieve.operators.terms import corpus_size
+from gramsieve.operators.document_counts import MAX_SORTED_TEXT_BYTES, document_term_frequencies
+from gramsieve.operators.terms import corpus_size, frequency_maps
+from gramsieve.queries import counting
 from tests import brute_force
-from tests.helpers import assert_rows, frame, work_of
+from tests.helpers import add_table_file, assert_rows, frame, work_of
 
 TEXTS = "doc_id string, text string"
 
@@ -27,6 +29,7 @@ ODD_ROWS = [
     (None, "C3 CC"),
     (None, "90 90 90 90"),
 ]
+LONG_TEXT = " ".join(f"{position % 700:03X}" for position in range(MAX_SORTED_TEXT_BYTES // 3))
 
 
 @pytest.mark.parametrize("orders", [(1, 2, 3, 4), (1,), (9, 2)])
@@ -49,3 +52,23 @@ def test_no_stage_of_corpus_size_gathers_the_terms_of_several_orders(spark):
     corpus = frame(spark, TEXTS, [(str(start), " ".join(tokens[start::20])) for start in range(20)])
     stages = work_of(spark, lambda: corpus_size(corpus, (1, 2, 3, 4)).collect())
     assert 0 < max(stage.shuffled for stage in stages) <= len(tokens) + 20
+
+
+@pytest.mark.parametrize("shards", [1, 3])
+@pytest.mark.parametrize("any_size", ["small model", "large model"], indirect=True)
+def test_maps_of_odd_rows_are_the_same_from_lists_as_from_rows(spark, any_size, shards):
+    corpus = frame(spark, TEXTS, [*ODD_ROWS, ("long", LONG_TEXT)])
+    from_rows = frequency_maps(document_term_frequencies(corpus), shards=shards)
+    from_lists = frequency_maps(document_term_frequencies(corpus, as_lists=True), shards=shards)
+    assert from_lists.dtypes == from_rows.dtypes
+    assert_rows(from_lists, from_rows)
+    assert {row.doc_id for row in from_lists.collect()} == {"one", "two", "whole", "pooled", "long", None}
+
+
+def test_the_map_of_a_single_file_is_not_gathered_by_a_shuffle(spark, tmp_path):
+    add_table_file(tmp_path, "byte_files", [(f"{number}.bytes", "data", None, "8B 00 ?? 00") for number in range(300)])
+    maps = []
+    stages = work_of(spark, lambda: maps.extend(counting.term_frequency_maps(spark, str(tmp_path)).collect()))
+    assert_rows(maps, [(str(number), '{"00":2,"8B":1}', 2, 3) for number in range(300)])
+    # Paths travel to find copies, and ids to find the documents of several files.
+    assert sum(stage.shuffled for stage in stages) <= 2 * 300
